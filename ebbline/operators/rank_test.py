@@ -1,0 +1,50 @@
+"""The Mann-Whitney test, on samples of any size."""
+
+from __future__ import annotations
+
+import math
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ebbline.operators.ranking import with_running_totals
+from ebbline.session import materialise
+
+
+class RankTest(NamedTuple):
+    """``u`` counts the pairs that the first sample wins. There is no test if a sample is empty or all tie."""
+
+    first_size: int
+    second_size: int
+    u: float
+    z: float | None
+    p_value: float | None
+
+
+def mann_whitney(rows: DataFrame, value: Column, in_first: Column, in_second: Column) -> RankTest:
+    """Test, two-sided, whether two samples differ: normal approximation, corrected for ties and continuity.
+
+    No row is ranked. Counting both samples per distinct value and running through the counts gives U.
+    """
+    per_value = materialise(
+        rows.where(value.isNotNull() & (in_first | in_second))
+        .groupBy(value.alias("value"))
+        .agg(F.count_if(in_first).alias("first"), F.count_if(in_second).alias("second"))
+    )
+    running = with_running_totals(per_value, ["value"], {"second_through": F.col("second")})
+    tied = (F.col("first") + F.col("second")).cast("double")
+    totals = running.agg(
+        F.count("*").alias("distinct"),
+        F.sum("first").alias("first"),
+        F.sum("second").alias("second"),
+        F.sum(F.col("first") * (F.col("second_through") - F.col("second") / 2)).alias("u"),
+        F.sum(tied**3 - tied).alias("ties"),
+    )
+    distinct, first, second, u, ties = totals.fillna(0).first()
+    pairs, size = first * second, first + second
+    if not pairs or distinct == 1:
+        return RankTest(first, second, u, None, None)
+    variance = pairs / 12 * (size + 1 - ties / (size * (size - 1)))
+    z = max(0.0, abs(u - pairs / 2) - 0.5) / math.sqrt(variance)
+    return RankTest(first, second, u, z, math.erfc(z / math.sqrt(2)))
