@@ -1,12 +1,16 @@
-"""The client-grain table that the models, the segments and the dashboard read."""
+"""The client-grain table that the models, the segments and the dashboard read.
+
+A client has churned once all their accounts have. A missing salary is flagged and takes the median. A missing
+balance is never filled: closed accounts lose theirs, so any filler would give the label away.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidDataError
-from ebbline.functions.arithmetic import flag
+from ebbline.functions.arithmetic import coarse_and_fine, flag
 from ebbline.operators.grouping import most_frequent
 from ebbline.operators.joins import lookup
 from ebbline.operators.quantiles import column_quantiles
@@ -30,49 +34,74 @@ CLIENT_COLUMNS = (
     "salary_missing",
 )
 
+_MEASURES = ("acct_balance", "salary", "amount", "fixedrate")
 
-def client_table_from(star: Star) -> DataFrame:
-    """Sum the fact up per client and add their attributes.
 
-    A client has churned once all their accounts have. A missing salary is flagged and takes the median. A
-    missing balance is never filled: closed accounts lose theirs, so any filler would give the label away.
-    """
-    totals = materialise(_totals_per_client(star))
-    median_salary = column_quantiles(totals, {"salary": 0.5})["salary"]
+def from_star(star: Star) -> DataFrame:
+    """Sum the fact up per client, and add their attributes from the client dimension."""
+    events = star.fact_with(dim_branch=["branch"])
     attributes = star.tables["dim_client"].select("client_key", "customer_no", "age", *CLIENT_ATTRIBUTES)
-    return (
-        lookup(totals, {"client_key": attributes}, "client_key")
-        .withColumn("salary_missing", flag(F.col("salary").isNull()))
-        .withColumn("salary", F.coalesce("salary", F.lit(median_salary)))
-        .select(*CLIENT_COLUMNS)
-    )
+    return _complete(_totals(events, "client_key", "nb_accounts"), attributes, "client_key")
+
 
+def from_events(events: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
+    """The same table from the cleaned events and their resolved accounts and clients, without a warehouse."""
+    labelled = lookup(events, {"account_no": accounts.select("account_no", "churn")}, "row_no")
+    attributes = clients.select("customer_no", "nb_accounts", "age", *CLIENT_ATTRIBUTES)
+    return _complete(_totals(labelled, "customer_no"), attributes, "customer_no")
 
-def _totals_per_client(star: Star) -> DataFrame:
+
+def _totals(events: DataFrame, client: str, *constant_per_client: str) -> DataFrame:
     """Going through client and branch gives the client's usual branch from the same pass as their totals."""
-    events = star.fact_with(dim_branch=["branch"]).dropna(subset=["client_key"])
-    measures = ["acct_balance", "salary", "amount", "fixedrate"]
-    per_branch = events.groupBy("client_key", "branch").agg(
-        *(F.sum(measure).alias(f"{measure}_sum") for measure in measures),
-        *(F.count(measure).alias(f"{measure}_count") for measure in measures),
-        F.count("*").alias("events"),
-        F.max("nb_accounts").alias("nb_accounts"),
-        F.min("churn").alias("churn"),
+    keys = [client, *constant_per_client]
+    parts = {}
+    for name in _MEASURES:
+        parts[f"{name}_coarse"], parts[f"{name}_fine"] = coarse_and_fine(F.col(name))
+        parts[f"{name}_count"] = flag(F.col(name).isNotNull())
+    per_branch = (
+        events.dropna(subset=[client])
+        .groupBy(*keys, "branch")
+        .agg(
+            *(F.sum(part).alias(name) for name, part in parts.items()),
+            F.count("*").alias("events"),
+            F.min("churn").alias("churn"),
+        )
     )
-    mean = {measure: F.try_divide(F.sum(f"{measure}_sum"), F.sum(f"{measure}_count")) for measure in measures}
-    return per_branch.groupBy("client_key").agg(
+    total = {name: F.sum(f"{name}_coarse") + F.sum(f"{name}_fine") for name in _MEASURES}
+    mean = {name: F.try_divide(total[name], F.sum(f"{name}_count")) for name in _MEASURES}
+    return per_branch.groupBy(*keys).agg(
         mean["acct_balance"].alias("acct_balance"),
         mean["salary"].alias("salary"),
-        F.coalesce(F.sum("amount_sum"), F.lit(0.0)).alias("amount_total"),
+        F.coalesce(total["amount"], F.lit(0.0)).alias("amount_total"),
         mean["fixedrate"].alias("fixedrate_mean"),
         F.sum("events").alias("nb_produits"),
-        F.max("nb_accounts").alias("nb_comptes"),
         F.min("churn").alias("churn"),
         most_frequent("branch", "events").alias("branch"),
     )
 
 
-def export_clients(clients: DataFrame, folder: Folder, name: str) -> None:
+def _complete(totals: DataFrame, attributes: DataFrame, client: str) -> DataFrame:
+    totals = materialise(totals)
+    median_salary = column_quantiles(totals, {"salary": 0.5})["salary"]
+    filled = {
+        "salary": F.coalesce("salary", F.lit(median_salary)),
+        "salary_missing": flag(F.col("salary").isNull()),
+        "nb_comptes": F.col("nb_accounts"),
+    }
+    return totals.join(attributes, client).withColumns(filled).select(*CLIENT_COLUMNS)
+
+
+def median_age(clients: DataFrame) -> float:
+    """The clients' median age, 0 if none has one. Ages take 101 values at most, so Spark's own median will do."""
+    return clients.agg(F.median("age")).first()[0] or 0.0
+
+
+def fill_gaps(feature: str, usual_age: float) -> Column:
+    """A numeric feature without nulls. Apart from ages, only salaries can be missing, and then all are."""
+    return F.coalesce(feature, F.lit(usual_age if feature == "age" else 0.0))
+
+
+def export_csv(clients: DataFrame, folder: Folder, name: str) -> None:
     """Write the client table as CSV for tools outside Spark, and check that it reads back with its columns."""
     folder.write_csv(name, clients)
     found = folder.read_csv(name).columns

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidDataError, MissingInputError
+from ebbline.features.clients import fill_gaps, median_age
 from ebbline.functions.labels import recode
 from ebbline.operators.frames import collect_at_most, melt
 from ebbline.operators.joins import lookup
-from ebbline.operators.quantiles import column_quantiles
 from ebbline.session import materialise, run_together
 from ebbline.sources.folder import Folder
 
@@ -99,7 +99,7 @@ class Frequencies:
 class Encoder:
     """Everything needed to give a new row the same columns, in the same order, as the training rows had."""
 
-    medians: dict[str, float]
+    usual_age: float
     frequencies: Frequencies
     indicators: Indicators
 
@@ -108,17 +108,16 @@ class Encoder:
 
     @classmethod
     def fit(cls, split_clients: DataFrame) -> Encoder:
-        """Learn the frequencies from the train clients, and the medians and the categories from all."""
+        """Learn the frequencies from the train clients, and the median age and the categories from all."""
         parts = run_together(
             split_clients.sparkSession,
             {
-                "medians": lambda: column_quantiles(split_clients, dict.fromkeys(NUMERIC_FEATURES, 0.5)),
+                "usual_age": lambda: median_age(split_clients),
                 "frequencies": lambda: Frequencies.fit(split_clients.where(is_train())),
                 "indicators": lambda: Indicators.fit(split_clients),
             },
         )
-        medians = {name: median or 0.0 for name, median in parts["medians"].items()}
-        return cls(medians, parts["frequencies"], parts["indicators"])
+        return cls(**parts)
 
     @property
     def columns(self) -> list[str]:
@@ -128,7 +127,7 @@ class Encoder:
     def encode(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Add the two frequencies and the unscaled vector ``features``."""
         positions = [
-            *(F.coalesce(name, F.lit(self.medians[name])) for name in NUMERIC_FEATURES),
+            *(fill_gaps(name, self.usual_age) for name in NUMERIC_FEATURES),
             *(F.col(f"{name}_freq") for name in FREQUENCY_ENCODED),
             *self.indicators.flags(),
         ]
@@ -140,7 +139,7 @@ class Encoder:
         stored = Frequencies(folder.write_table(self.FREQUENCIES_TABLE, self.frequencies.shares))
         description = {
             "columns": self.columns,
-            "medians": self.medians,
+            "usual_age": self.usual_age,
             "categories": [list(category) for category in self.indicators.categories],
             "frequencies_checksum": stored.checksum(),
         }
@@ -160,4 +159,4 @@ class Encoder:
         )
         if description != expected or frequencies.checksum() != expected["frequencies_checksum"]:
             raise InvalidDataError(f"The column order or the frequencies at {folder.path} are from another run.")
-        return cls(description["medians"], frequencies, Indicators([tuple(c) for c in description["categories"]]))
+        return cls(description["usual_age"], frequencies, Indicators(list(map(tuple, description["categories"]))))

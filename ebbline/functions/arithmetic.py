@@ -40,6 +40,16 @@ def signed_log(value: Column) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))
 
 
+def coarse_and_fine(value: Column) -> tuple[Column, Column]:
+    """Split a double into a multiple of 1/1024 and the rest, to be summed apart and added last.
+
+    A plain sum rounds at every step, so its last digits depend on the order of the rows. For amounts of money
+    each part has few enough digits to be summed without rounding, which makes the total repeatable.
+    """
+    coarse = F.rint(value * 1024) / 1024
+    return coarse, F.nanvl(value - coarse, F.lit(0.0))
+
+
 def varies(value: Column) -> Column:
     """Aggregate: whether a group holds two different values.
 

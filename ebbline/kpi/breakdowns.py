@@ -28,10 +28,6 @@ def _losses() -> dict[str, Column]:
     }
 
 
-def _no_item() -> Column:
-    return F.lit(None).cast("string")
-
-
 def by_segment(events: DataFrame) -> DataFrame:
     """Per client segment: churn, retention, how long churned accounts had lasted and what they held."""
     return churn_by(events, "partyclass", retention_pct=100 - churn_percent(), **_losses())
@@ -39,9 +35,10 @@ def by_segment(events: DataFrame) -> DataFrame:
 
 def by_product(events: DataFrame) -> DataFrame:
     """The same for each product line, each product group and all products together."""
-    axes = {"product_line": F.col("product_line"), "product_group": F.col("product_group"), "all": _no_item()}
-    along_axes = melt(events, axes, "axis", "item", keep=["churn", "acct_tenure_days", "acct_balance"])
-    return churn_by(along_axes, "axis", "item", **_losses())
+    measured = ["churn", "acct_tenure_days", "acct_balance"]
+    along_axes = melt(events, ["product_line", "product_group"], "axis", "item", keep=measured)
+    together = churn_by(events, **_losses()).withColumn("axis", F.lit("all"))
+    return churn_by(along_axes, "axis", "item", **_losses()).unionByName(together, allowMissingColumns=True)
 
 
 def by_kyc(events: DataFrame) -> DataFrame:
@@ -70,8 +67,8 @@ def by_depth(events: DataFrame) -> DataFrame:
 
 def by_reason_and_place(events: DataFrame) -> DataFrame:
     """Per closure reason, per branch and per region. The source has no regions, so that axis is one null row."""
-    axes = {"closure_reason": F.col("closure_reason"), "branch": F.col("branch"), "region": _no_item()}
-    return churn_by(melt(events, axes, "axis", "item", keep=["churn"]), "axis", "item")
+    placed = events.withColumn("region", F.lit(None).cast("string"))
+    return churn_by(melt(placed, ["closure_reason", "branch", "region"], "axis", "item", ["churn"]), "axis", "item")
 
 
 def worst_industries(events: DataFrame, labels: DataFrame, limit: int = 15, min_events: int = 30) -> DataFrame:

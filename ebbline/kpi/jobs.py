@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.kpi import breakdowns, dashboard, portfolio, reconciliation, risk, trends
+from ebbline.kpi.reporting import churn_by
 from ebbline.plans import tables
 from ebbline.plans.workspace import Workspace
 from ebbline.warehouse.codes import industry_labels
@@ -52,6 +53,11 @@ def churn_by_kyc(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.by_kyc(_events(spark, data_dir))
 
 
+def churn_by_lob(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the churn rate per line of business of the client."""
+    return churn_by(_events(spark, data_dir), "lob")
+
+
 def churn_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the churn rate per age band of the client."""
     return breakdowns.by_age_band(_events(spark, data_dir))
@@ -145,13 +151,13 @@ def dashboard_kpis(
 
     An empty list does not filter.
     """
-    clients = tables.client_table(Workspace(spark, data_dir))
+    clients = tables.exported_clients(Workspace(spark, data_dir))
     return dashboard.panels(clients, {"partyclass": partyclass, "lob": lob, "score_kyc": score_kyc})
 
 
 def dashboard_filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that the dashboard's three filters offer."""
-    return dashboard.filter_choices(tables.client_table(Workspace(spark, data_dir)))
+    return dashboard.filter_choices(tables.exported_clients(Workspace(spark, data_dir)))
 
 
 def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

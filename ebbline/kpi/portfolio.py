@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.arithmetic import percent
-from ebbline.kpi.reporting import DAYS_PER_YEAR, is_churned
+from ebbline.kpi.reporting import DAYS_PER_YEAR, client_churn, is_churned
 from ebbline.operators.frames import melt
 from ebbline.operators.quantiles import exact_quantiles
 from ebbline.vocabulary import FILE_COMPLETE
@@ -14,29 +16,33 @@ from ebbline.vocabulary import FILE_COMPLETE
 
 def overview(events: DataFrame) -> DataFrame:
     """One row: churn at event, account and client grain, retention, and the total balance."""
-    per_customer = events.groupBy("customer_no").agg(
-        F.count("*").alias("events"),
-        F.count_if(is_churned()).alias("churned_events"),
-        F.count_if(~is_churned()).alias("active_events"),
-        F.count_if("first_of_account").alias("accounts"),
-        F.count_if(F.col("first_of_account") & is_churned()).alias("churned_accounts"),
-        F.sum("acct_balance").alias("balance"),
+    grains = {
+        "events": events.select("churn", "acct_balance"),
+        "accounts": events.select("account_no", "churn").distinct().select("churn"),
+        "clients": client_churn(events).select("churn"),
+    }
+    stacked = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        (rows.withColumn("grain", F.lit(grain)) for grain, rows in grains.items()),
     )
-    summed = ["events", "churned_events", "active_events", "accounts", "churned_accounts"]
-    totals = per_customer.agg(
-        *(F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in summed),
-        F.count("customer_no").alias("clients"),
-        F.count_if(F.col("customer_no").isNotNull() & (F.col("active_events") == 0)).alias("churned_clients"),
-        F.sum("balance").alias("total_balance"),
+    totals = stacked.agg(
+        *(F.count_if(F.col("grain") == grain).alias(grain) for grain in grains),
+        *(F.count_if((F.col("grain") == grain) & is_churned()).alias(f"churned_{grain}") for grain in grains),
+        F.sum("acct_balance").alias("total_balance"),
     )
+    active_events = F.col("events") - F.col("churned_events")
     return totals.select(
-        *summed,
+        "events",
+        "churned_events",
+        active_events.alias("active_events"),
+        "accounts",
+        "churned_accounts",
         "clients",
         "churned_clients",
         percent(F.col("churned_events"), F.col("events")).alias("event_churn_pct"),
         percent(F.col("churned_accounts"), F.col("accounts")).alias("account_churn_pct"),
         percent(F.col("churned_clients"), F.col("clients")).alias("client_churn_pct"),
-        percent(F.col("active_events"), F.col("events")).alias("retention_pct"),
+        percent(active_events, F.col("events")).alias("retention_pct"),
         "total_balance",
     )
 

@@ -53,11 +53,10 @@ def widen(events: DataFrame, accounts: DataFrame, clients: DataFrame, as_of: dat
         calendar_years_since("cust_opening_date", as_of).alias("client_calendar_years"),
     )
     details = {
-        "account_no": accounts.select("account_no", "account_status", "churn", F.col("row_no").alias("first_row")),
+        "account_no": accounts.select("account_no", "account_status", "churn"),
         "customer_no": clients.select("customer_no", *CLIENT_COLUMNS),
     }
-    wide = lookup(own, details, "row_no")
-    return wide.withColumn("first_of_account", F.col("row_no") == F.col("first_row")).drop("first_row")
+    return lookup(own, details, "row_no")
 
 
 def is_churned() -> Column:

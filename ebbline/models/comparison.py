@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.features.encoding import is_train
 from ebbline.features.oversampling import oversample
-from ebbline.models import knn, trees
+from ebbline.models import decision_tree, knn
 from ebbline.models.families import BoostedTrees, Forest, Logistic, SupportVectors
 from ebbline.models.training import Classifier, TrainingSet, held_out_metrics
 from ebbline.operators.classification import CONFUSION_COUNTS, METRICS
@@ -42,7 +42,7 @@ class Contenders:
     svm: SupportVectors = field(default_factory=SupportVectors)
     forest: Forest = field(default_factory=Forest)
     boosted: BoostedTrees = field(default_factory=BoostedTrees)
-    tree_grid: tuple[trees.Tree, ...] = trees.GRID
+    tree_grid: tuple[decision_tree.Tree, ...] = decision_tree.GRID
 
 
 class Trial(NamedTuple):
@@ -89,7 +89,8 @@ def _balance(train: DataFrame, vector: str, seed: int) -> DataFrame:
 
 def _settle(name: str, contenders: Contenders, train: DataFrame, seed: int) -> Any:
     if name == "tree":
-        return trees.best_of(trees.cross_validate(TrainingSet.of(train, VECTOR_OF[name]), seed, contenders.tree_grid))
+        scores = decision_tree.cross_validate(TrainingSet.of(train, VECTOR_OF[name]), seed, contenders.tree_grid)
+        return decision_tree.best_of(scores)
     if name == "knn":
         scores = knn.cross_validate(train)
         return max(scores, key=scores.get)

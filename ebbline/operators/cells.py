@@ -1,96 +1,158 @@
-"""Cut a vector space into boxes with about equally many points, to partition a neighbour search by."""
+"""Partition vectors by the cell of their space that they lie in, as a range partitioner does for one column.
+
+A k-d tree grown on a bounded sample makes the cells. Where one tree cannot make them small enough, each of its
+cells is divided by a further tree, which is grown in a task and kept in a table. Nothing on the driver or in
+one task therefore grows with the data.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-
-from ebbline.session import ship_with_tasks
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+
+from ebbline.functions.draws import draw_fraction
+from ebbline.operators.joins import lookup
+from ebbline.operators.kd_tree import KdTree
+from ebbline.session import materialise, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_NO_AXIS = -1
+CELL = "_cell"
+RADIUS = "_radius"
+
+_BOXES = StructField("_boxes", ArrayType(LongType()))
+_TREE_SCHEMA = f"{CELL} long, node long, axis long, cut double, first_child long, low double, high double"
+
+Visit = Callable[[pa.Table, pa.Table], dict[str, pa.Array]]
 
 
 @dataclass(frozen=True)
-class Cells:
-    """A k-d tree as parallel arrays. Its leaves are the cells, each named by its node number.
+class Sizing:
+    """The bounds on the work of one task.
 
     Attributes:
-        axis: The coordinate that a node cuts, or -1 at a leaf.
-        cut: Where it cuts. Values up to here belong to the first child.
-        first_child: The number of that child; the second one follows it.
-        low: Where the node's own box begins along its axis.
-        high: Where it ends.
+        points_per_cell: About the most points in a cell.
+        samples_per_cell: The most rows of its sample that a tree leaves in a cell.
+        cells_per_tree: About how many full cells one tree makes.
+        rows_per_visit: About the most rows that meet a cell's content at once.
     """
 
-    axis: np.ndarray
-    cut: np.ndarray
-    first_child: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
+    points_per_cell: int = 4096
+    samples_per_cell: int = 128
+    cells_per_tree: int = 1024
+    rows_per_visit: int = 8192
+
+
+@dataclass(frozen=True)
+class Cells:
+    """The cells of a space: the first tree, and for each further level a table with a tree per cell."""
+
+    root: KdTree
+    levels: tuple[DataFrame, ...]
+    key: str
+    sizing: Sizing
 
     @classmethod
-    def from_sample(cls, sample: np.ndarray, per_cell: int) -> Cells:
-        """Halve the sample until a cell holds at most ``per_cell`` of its rows."""
-        unbounded = np.full(sample.shape[1], np.inf)
-        boxes = [(np.arange(len(sample)), -unbounded, unbounded)]
-        nodes = []
-        for rows, low, high in boxes:
-            split = _widest_cut(sample[rows], max(per_cell // 4, 1)) if len(rows) > per_cell else None
-            if split is None:
-                nodes.append((_NO_AXIS, 0.0, 0, 0.0, 0.0))
-                continue
-            axis, cut = split
-            nodes.append((axis, cut, len(boxes), low[axis], high[axis]))
-            on_axis, below = np.arange(len(low)) == axis, sample[rows, axis] <= cut
-            boxes.append((rows[below], low, np.where(on_axis, cut, high)))
-            boxes.append((rows[~below], np.where(on_axis, cut, low), high))
-        return cls(*map(np.array, zip(*nodes)))
-
-    def home(self, vectors: np.ndarray) -> np.ndarray:
-        """The cell that each vector lies in."""
-        node = np.zeros(len(vectors), dtype=np.int64)
-        while len(rows := np.flatnonzero(self.axis[node] != _NO_AXIS)):
-            at = node[rows]
-            node[rows] = self.first_child[at] + (vectors[rows, self.axis[at]] > self.cut[at])
-        return node
-
-    def within(self, vectors: np.ndarray, radius: np.ndarray, power: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pair each vector's row number, rising, with every cell that comes closer to it than its radius."""
-        reach = radius**power
-        row, node, gap = np.arange(len(vectors)), np.zeros(len(vectors), dtype=np.int64), np.zeros(len(vectors))
-        found_rows, found_cells = [], []
-        while len(row):
-            near, is_cell = gap < reach[row], self.axis[node] == _NO_AXIS
-            found_rows.append(row[near & is_cell])
-            found_cells.append(node[near & is_cell])
-            row, node, gap = (values[near & ~is_cell] for values in (row, node, gap))
-
-            # The child on the vector's side is as far as its parent. The other is farther along one axis only.
-            value = vectors[row, self.axis[node]]
-            to_parent = np.abs(value - np.clip(value, self.low[node], self.high[node]))
-            farther = np.abs(value - self.cut[node]) ** power - to_parent**power
-            above = value > self.cut[node]
-            row, gap = np.tile(row, 2), np.concatenate([gap, gap + farther])
-            node = np.concatenate([self.first_child[node] + above, self.first_child[node] + ~above])
-        rows, cells = np.concatenate(found_rows), np.concatenate(found_cells)
-        order = np.argsort(rows, kind="stable")
-        return rows[order], cells[order]
-
-
-def _widest_cut(points: np.ndarray, min_side: int) -> tuple[int, float] | None:
-    """The most even cut between two distinct values, on the widest axis where both sides stay large enough.
-
-    Width is the mean distance from the median, which a rare indicator or one outlier cannot inflate.
-    """
-    width = np.abs(points - np.median(points, axis=0)).mean(axis=0)
-    for axis in np.argsort(-width, kind="stable"):
-        values = np.sort(points[:, axis])
-        steps = np.flatnonzero(np.diff(values) > 0) + 1
-        steps = steps[(steps >= min_side) & (steps <= len(values) - min_side)]
-        if len(steps):
-            step = steps[np.argmin(np.abs(steps - len(values) / 2))]
-            return int(axis), float((values[step - 1] + values[step]) / 2)
-    return None
+    def fit(cls, points: DataFrame, key: str, sizing: Sizing) -> Cells:
+        """Lay out cells for points that have a ``key`` and a ``vector``."""
+        size, width = points.agg(F.count("*"), F.max(F.size("vector"))).fillna(1).first()
+        depth = math.floor(math.log(max(size / sizing.points_per_cell, 1), sizing.cells_per_tree))
+
+        def sample(levels_below: int) -> DataFrame:
+            share = sizing.samples_per_cell / (sizing.points_per_cell * sizing.cells_per_tree**levels_below)
+            return points.where(draw_fraction(0, "cells", key) < share).select(key, "vector")
+
+        root = KdTree.from_sample(as_matrix(sample(depth).toArrow(), width), sizing.samples_per_cell)
+        cells = cls(root, (), key, sizing)
+        for levels_below in reversed(range(depth)):
+            trees = _grow_trees(cells.with_home(sample(levels_below)), sizing.samples_per_cell)
+            cells = cls(root, (*cells.levels, trees), key, sizing)
+        return cells
+
+    def with_home(self, rows: DataFrame) -> DataFrame:
+        """Add the ``CELL`` that each row's vector lies in."""
+        return self._descend(rows, power=None)
+
+    def with_reached(self, rows: DataFrame, power: int) -> DataFrame:
+        """Repeat each row for every ``CELL`` that is nearer than its ``RADIUS``, by this Minkowski power."""
+        return self._descend(rows, power)
+
+    def meet(self, rows: DataFrame, content: DataFrame, visit: Visit, fields: Sequence[StructField]) -> DataFrame:
+        """Call ``visit`` on the rows of each ``CELL`` and its content, and return the ``fields`` of the rows.
+
+        ``visit`` gives the fields that the rows do not have yet. A cell with many rows is served by several
+        copies of its content, so no call grows with them.
+        """
+        demand = rows.groupBy(CELL).agg(F.ceil(F.count("*") / self.sizing.rows_per_visit).alias("_copies"))
+        copies = {CELL: materialise(demand)}
+        dealt = lookup(rows, copies, self.key).withColumn("_copy", F.pmod(F.xxhash64(self.key), "_copies"))
+        each_copy = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
+        served = content.join(copies[CELL], CELL).withColumn("_copy", each_copy)
+        schema = StructType(list(fields)).toNullable()
+        arrow_schema = to_arrow_schema(schema)
+
+        def run(visitors: pa.Table, found: pa.Table) -> pa.Table:
+            if not visitors.num_rows:
+                return arrow_schema.empty_table()
+            columns = {name: visitors[name] for name in visitors.column_names} | visit(visitors, found)
+            return pa.table({name: columns[name] for name in arrow_schema.names}).cast(arrow_schema)
+
+        return dealt.groupBy(CELL, "_copy").cogroup(served.groupBy(CELL, "_copy")).applyInArrow(run, schema)
+
+    def _descend(self, rows: DataFrame, power: int | None) -> DataFrame:
+        root = self.root
+
+        def through_root(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (batch.append_column(_BOXES.name, _boxes(root, batch, power)) for batch in batches)
+
+        placed = _enter(rows.mapInArrow(through_root, StructType([*rows.schema, _BOXES])).withColumn(CELL, F.lit(0)))
+        for trees in self.levels:
+            placed = _enter(self.meet(placed, trees, partial(_through_tree, power=power), [*placed.schema, _BOXES]))
+        return placed
+
+
+def as_matrix(rows: pa.Table | pa.RecordBatch, width: int = -1) -> np.ndarray:
+    """The column ``vector`` as a matrix with one row per row."""
+    return np.asarray(pc.list_flatten(rows["vector"]), dtype=np.float64).reshape(rows.num_rows, width)
+
+
+def as_lists(lengths: np.ndarray, values: pa.Array) -> pa.Array:
+    """The values, cut into consecutive lists of these lengths."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), values)
+
+
+def _grow_trees(sample: DataFrame, per_box: int) -> DataFrame:
+    def grow(rows: pa.Table) -> pa.Table:
+        tree = KdTree.from_sample(as_matrix(rows), per_box)
+        node = np.arange(len(tree.axis))
+        return pa.table({CELL: np.full_like(node, rows[CELL][0].as_py()), "node": node, **tree._asdict()})
+
+    return materialise(sample.groupBy(CELL).applyInArrow(grow, _TREE_SCHEMA))
+
+
+def _through_tree(rows: pa.Table, nodes: pa.Table, power: int | None) -> dict[str, pa.Array]:
+    nodes = nodes.sort_by("node")
+    return {_BOXES.name: _boxes(KdTree(*(nodes[name].to_numpy() for name in KdTree._fields)), rows, power)}
+
+
+def _boxes(tree: KdTree, rows: pa.Table | pa.RecordBatch, power: int | None) -> pa.Array:
+    if power is None:
+        return as_lists(np.ones(rows.num_rows, dtype=np.int64), pa.array(tree.home(as_matrix(rows))))
+    row, box = tree.within(as_matrix(rows), rows[RADIUS].to_numpy(), power)
+    return as_lists(np.bincount(row, minlength=rows.num_rows), pa.array(box))
+
+
+def _enter(rows: DataFrame) -> DataFrame:
+    """Move each row from its cell into each box of that cell which it lists."""
+    boxed = rows.withColumn("_box", F.explode(_BOXES.name))
+    return materialise(boxed.withColumn(CELL, F.xxhash64(CELL, "_box")).drop("_box", _BOXES.name))

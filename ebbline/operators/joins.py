@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from functools import partial
 
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
+from ebbline.functions.arithmetic import array_constant
 from ebbline.session import run_together
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
@@ -19,6 +21,9 @@ HOT_KEY_SAMPLE = 0.01
 HOT_KEY_SIGHTINGS = 20
 MAX_HOT_KEYS = 1000
 
+# Salts are hashed to tasks, so it takes many per task for each task to get its even share.
+SALTS_PER_TASK = 32
+
 _WORD_BYTES = 8
 
 
@@ -64,17 +69,22 @@ def _variable_bytes(field: StructField) -> Column:
     return F.lit(0)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The non-null values of ``key`` that hold the most rows, judged from a sample."""
+def hot_keys(rows: DataFrame, key: str) -> dict:
+    """The non-null values of ``key`` that hold the most rows, each with how often a sample saw it."""
     sightings = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).dropna().groupBy(key).count()
     hottest = sightings.where(F.col("count") >= HOT_KEY_SIGHTINGS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row[key] for row in hottest.collect()]
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot: list, row_id: str) -> DataFrame:
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(key).isNull() | F.col(key).isin(hot), 4 * tasks).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
-    copies = table.dropna(subset=[key]).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dict(hottest.collect())
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot: dict, row_id: str) -> DataFrame:
+    """Hot keys share a fixed number of salts by their weight. A null matches nothing, so any salt will do."""
+    available = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.lit(1)
+    if hot:
+        shares = [math.ceil(available * seen / sum(hot.values())) for seen in hot.values()]
+        place = F.array_position(F.lit(list(hot)), F.col(key)).cast("int")
+        salts = F.when(F.col(key).isin(*hot), F.element_at(array_constant(shares, "int"), place)).otherwise(salts)
+    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.nvl2(key, salts, F.lit(available))))
+    copies = table.dropna(subset=[key]).withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
     # The hint stops Spark from broadcasting, on the strength of its compressed size, what was just found too big.
     return spread.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")

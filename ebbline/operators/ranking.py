@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType
 
 from ebbline.functions.arithmetic import array_constant
 from ebbline.functions.labels import numbered_id
+from ebbline.operators.frames import named
 
 Order = Sequence[Column | str]
 
@@ -78,17 +79,25 @@ def slice_number(rows: DataFrame, order: Order, sizes: Sequence[int]) -> Column:
 
 def _cuts_below(cut_rows: DataFrame, order: Order, keep_every: int) -> Column:
     """Take cut points from a bounded set of rows, and count by binary search those that sort before a row."""
-    key = F.struct(*((F.col(c) if isinstance(c, str) else c).alias(f"k{i}") for i, c in enumerate(order)))
-    keys = cut_rows.select(key.alias("key"))
-    kept = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: (index + 1) % keep_every == 0)
+    parts = {f"k{index}": F.col(part) if isinstance(part, str) else part for index, part in enumerate(order)}
+    keys = cut_rows.select(*named(parts))
+    kept = F.filter(F.sort_array(F.collect_list(F.struct(*parts))), lambda _, index: (index + 1) % keep_every == 0)
     as_json, count = keys.agg(F.to_json(kept), F.size(kept)).first()
-    cuts = F.from_json(F.lit(as_json), ArrayType(keys.schema["key"].dataType))
-    steps = [2**power for power in range(count.bit_length(), -1, -1)]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda below, step: F.when(F.get(cuts, below + step - 1) < key, below + step).otherwise(below),
-    )
+    cuts = F.from_json(F.lit(as_json), ArrayType(keys.schema))
+
+    def advance(below: Column, step: Column) -> Column:
+        passed = (below + step <= count) & _sorts_before(F.get(cuts, below + step - 1), parts)
+        return F.when(passed, below + step).otherwise(below)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(count.bit_length() or 1))]), F.lit(0), advance)
+
+
+def _sorts_before(cut: Column, parts: Mapping[str, Column]) -> Column:
+    """Compare part by part, which inside a lambda is several times faster than comparing two structs."""
+    before = F.lit(False)
+    for name, value in reversed(parts.items()):
+        before = F.when(cut[name].eqNullSafe(value), before).otherwise(cut[name].isNull() | (cut[name] < value))
+    return before
 
 
 def _range_starts(ranged: DataFrame, counts: Mapping[str, Column]) -> dict[str, list[int]]:

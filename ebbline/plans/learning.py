@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 
 from ebbline.features.encoding import Encoder, is_train
 from ebbline.features.oversampling import oversample
-from ebbline.models import trees
-from ebbline.models.families import BoostedTrees
+from ebbline.models.decision_tree import Tree, best_of, cross_validate
+from ebbline.models.families import ENSEMBLE_TREES, BoostedTrees
 from ebbline.models.saved import ChurnModel
 from ebbline.models.training import SparkClassifier, TrainingSet
 from ebbline.operators.sampling import with_split
@@ -68,21 +68,21 @@ def training_set(workspace: Workspace, vector: str) -> TrainingSet:
     return TrainingSet.of(model_matrix(workspace).where(is_train()), vector)
 
 
-def best_tree(workspace: Workspace, scores: dict[trees.Tree, list[float]] | None = None) -> trees.Tree:
+def best_tree(workspace: Workspace, scores: dict[Tree, list[float]] | None = None) -> Tree:
     """The decision tree setting that cross-validates best. Pass the ``scores`` of a new search to record it."""
 
     def choose() -> dict:
-        found = scores or trees.cross_validate(training_set(workspace, "features"), workspace.settings.seed)
-        return asdict(trees.best_of(found))
+        found = scores or cross_validate(training_set(workspace, "features"), workspace.settings.seed)
+        return asdict(best_of(found))
 
-    return trees.Tree(**workspace.value("best_tree", choose, refresh=scores is not None))
+    return Tree(**workspace.value("best_tree", choose, refresh=scores is not None))
 
 
-def train_retained_model(workspace: Workspace) -> SparkClassifier:
+def train_retained_model(workspace: Workspace, trees: int = ENSEMBLE_TREES) -> SparkClassifier:
     """Fit the model that scoring uses: boosted trees on the rebalanced, unscaled train clients."""
     seed = workspace.settings.seed
     balanced = oversample(model_matrix(workspace).where(is_train()), "features", seed)
-    return BoostedTrees().fit(TrainingSet.of(balanced, "features"), seed)
+    return BoostedTrees(trees).fit(TrainingSet.of(balanced, "features"), seed)
 
 
 def retain(workspace: Workspace, classifier: SparkClassifier) -> None:

@@ -1,8 +1,8 @@
 """The tables that jobs share, from the raw extract to the warehouse and the client table.
 
-    account_events -> typed_rows -> clean_events -+-> accounts, clients -+-> reporting_events
-                                                  |                      |
-                                                  +----------------------+-> star -> client_table
+    raw_rows -> typed_rows -> clean_events -> accounts, clients -+-> reporting_events
+                                                                 +-> star -> exported_clients
+                                                                 +-> client_table
 
 Asking for one builds whatever it needs that is missing or out of date, and nothing else.
 """
@@ -14,11 +14,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ebbline.features.clients import client_table_from
+from ebbline.features.clients import from_events, from_star
 from ebbline.kpi.reporting import widen
 from ebbline.plans.workspace import Workspace
 from ebbline.preparation import cleaning
 from ebbline.session import run_together
+from ebbline.sources.delivery import read_extract
 from ebbline.warehouse import entities, load
 from ebbline.warehouse.build import StarBuilder
 from ebbline.warehouse.star import Star
@@ -27,8 +28,11 @@ WAREHOUSE = "warehouse"
 
 
 def raw_rows(workspace: Workspace) -> DataFrame:
-    """The main extract as delivered."""
-    return workspace.inputs.table("account_events")
+    """The main extract as delivered. One that comes as CSV is numbered and stored as Parquet first."""
+    entry = workspace.inputs.require("account_events", ("parquet", "csv"))
+    if entry.endswith(".parquet"):
+        return workspace.inputs.table("account_events")
+    return workspace.table("raw_rows", lambda: read_extract(workspace.spark, workspace.inputs.folder.path_of(entry)))
 
 
 def typed_rows(workspace: Workspace) -> DataFrame:
@@ -87,14 +91,29 @@ def load_warehouse(workspace: Workspace) -> list[load.TableStatus]:
         return load.load_star(star_builder(workspace), workspace.root / WAREHOUSE, workspace.version)
 
 
+def _warehouse_is_current(workspace: Workspace) -> bool:
+    return load.loaded_version(workspace.root / WAREHOUSE) == workspace.version
+
+
 def star(workspace: Workspace) -> Star:
     """The stored warehouse, loaded first if it is absent, incomplete or from another extract."""
     with workspace.lock(WAREHOUSE):
-        if load.loaded_version(workspace.root / WAREHOUSE) != workspace.version:
+        if not _warehouse_is_current(workspace):
             load.require_loaded(load_warehouse(workspace))
         return load.read_star(workspace.root / WAREHOUSE)
 
 
+def exported_clients(workspace: Workspace) -> DataFrame:
+    """The client table as it is exported from the warehouse, which the dashboard reads."""
+    return workspace.table("exported_clients", lambda: from_star(star(workspace)))
+
+
 def client_table(workspace: Workspace) -> DataFrame:
-    """One row per client, from the warehouse: what the models, the segments and the dashboard start from."""
-    return workspace.table("client_table", lambda: client_table_from(star(workspace)))
+    """One row per client, for the models and the segments.
+
+    This is the warehouse's export if the warehouse is current. Otherwise the same rows come straight from
+    the cleaned events, at a third of the cost of a load.
+    """
+    if _warehouse_is_current(workspace):
+        return exported_clients(workspace)
+    return workspace.table("client_table", lambda: from_events(**_events_and_entities(workspace)))

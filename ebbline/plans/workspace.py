@@ -57,7 +57,7 @@ class Workspace:
     @cached_property
     def version(self) -> str:
         """Identifies the extract, the code tables, the settings and the library release of this run."""
-        self.inputs.require("account_events")
+        self.inputs.require("account_events", ("parquet", "csv"))
         return _digest(f"{self.inputs.version(['account_events', *CODE_TABLES])} {self.settings} {__version__}")
 
     def lock(self, name: str) -> threading.RLock:

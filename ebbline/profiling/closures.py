@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbline.functions import parsing
 from ebbline.functions.arithmetic import percent
 from ebbline.operators.frames import melt, small_frame
-from ebbline.operators.rank_test import mann_whitney
+from ebbline.operators.mann_whitney import mann_whitney
 from ebbline.vocabulary import ACTIVE, CLOSED
 
 SIGNIFICANCE_LEVEL = 0.05

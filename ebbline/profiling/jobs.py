@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbline.plans import tables
+from ebbline.plans.workspace import Workspace
 from ebbline.profiling import closures, columns, numbers, sketches
 from ebbline.settings import Settings
-from ebbline.sources.folder import Folder
-from ebbline.sources.inputs import Inputs
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(Folder(spark, str(data_dir))).table("account_events")
+    return tables.raw_rows(Workspace(spark, data_dir))
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:

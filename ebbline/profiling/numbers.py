@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions import parsing
 from ebbline.functions.arithmetic import percent
-from ebbline.operators.frames import melt, named
+from ebbline.operators.frames import melt, named, with_every
 from ebbline.operators.quantiles import SUMMARY_COLUMNS, describe, exact_quantiles
 from ebbline.sources.schemas import NUMBER_FIELDS
 
@@ -25,7 +25,8 @@ def _birth_year() -> Column:
 def number_profile(raw: DataFrame) -> DataFrame:
     """Moments, exact quartiles and skewness of the four money and rate fields and of the birth year."""
     numbers = {name: parsing.number(F.col(name)) for name in NUMBER_FIELDS}
-    described = describe(melt(raw, {**numbers, "date_of_birth": _birth_year().cast("double")}), ["column_name"])
+    numbers["date_of_birth"] = _birth_year().cast("double")
+    described = with_every(describe(melt(raw, numbers), ["column_name"]), "column_name", numbers).fillna(0, "n")
     null_pct = percent(F.col("rows") - F.col("n"), F.col("rows"))
     return described.select("column_name", "n", null_pct.alias("null_pct"), *SUMMARY_COLUMNS, "skewness")
 

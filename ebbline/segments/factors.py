@@ -104,7 +104,7 @@ def correspondence_map(clients: DataFrame, attributes: Sequence[str], axes: int
 
 def _co_occurrences(coded: DataFrame, attributes: list[str], categories: int) -> np.ndarray:
     """The Burt table: how many clients have each two categories at once."""
-    pairs = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in combinations_with_replacement(attributes, 2)]
+    pairs = [F.struct(a.alias("a"), b.alias("b")) for a, b in combinations_with_replacement(map(F.col, attributes), 2)]
     profiles = coded.groupBy(*attributes).count()
     cells = profiles.select("count", F.inline(F.array(*pairs))).dropna().groupBy("a", "b").sum("count")
     table = np.zeros((categories, categories))

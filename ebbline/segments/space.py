@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.features.clients import fill_gaps, median_age
 from ebbline.functions.arithmetic import signed_log
-from ebbline.operators.frames import named
-from ebbline.operators.quantiles import column_quantiles
 from ebbline.operators.scaling import Scaling
 
 VARIABLES = ("salary", "amount_total", "fixedrate_mean", "nb_produits", "age")
@@ -18,12 +17,11 @@ def with_points(clients: DataFrame) -> DataFrame:
 
     Salary and amount span many orders of magnitude, so they enter on a logarithmic scale.
     """
-    variables = {name: F.col(name).cast("double") for name in VARIABLES} | {
-        "salary": F.log1p(F.when(F.col("salary") < 0, 0.0).otherwise(F.col("salary"))),
-        "amount_total": signed_log(F.col("amount_total")),
-    }
-    medians = column_quantiles(clients.select(*named(variables)), dict.fromkeys(VARIABLES, 0.5))
-    point = F.array(*(F.coalesce(variables[name], F.lit(medians[name] or 0.0)) for name in VARIABLES))
+    usual_age = median_age(clients)
+    variables = {name: fill_gaps(name, usual_age) for name in VARIABLES}
+    variables["salary"] = F.log1p(F.greatest(variables["salary"], F.lit(0.0)))
+    variables["amount_total"] = signed_log(variables["amount_total"])
+    point = F.array(*variables.values())
     placed = clients.select("customer_no", "churn", *VARIABLES, point.alias("point"))
     return placed.withColumn("point", Scaling.fit(placed, "point").apply("point"))
 

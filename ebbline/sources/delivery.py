@@ -1,14 +1,16 @@
-"""Turn the lines of delivered CSV files into raw rows, telling the well-formed from the damaged."""
+"""Turn delivered CSV files into raw rows, telling the well-formed lines from the damaged."""
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.errors import MissingInputError
+from ebbline.errors import InvalidDataError, MissingInputError
 from ebbline.functions.parsing import missing_as_null
+from ebbline.operators.frames import named
 from ebbline.operators.ranking import with_position
+from ebbline.session import materialise
 from ebbline.sources.folder import CSV_DIALECT
 from ebbline.sources.schemas import DELIVERED_FIELDS, FIELDS
 
@@ -20,21 +22,32 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}\z"
 
 
+def read_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Read sound CSV files, whose header names the 34 fields in any order and case, as the raw table."""
+    rows = spark.read.options(header=True, mode="FAILFAST", enforceSchema=False, **CSV_DIALECT).csv(path)
+    if absent := sorted(set(FIELDS) - {heading.lower() for heading in rows.columns}):
+        raise InvalidDataError(f"The extract at {path} lacks the columns {', '.join(absent)}")
+    return _numbered_through_files(rows, "row_no", *(missing_as_null(F.col(name)).alias(name) for name in FIELDS))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``line_id``, ``file_name`` and ``line_text``, numbered through the files in order."""
+    """Read files that may be damaged as ``line_id``, ``file_name`` and ``line_text``."""
     try:
         text = spark.read.option("lineSep", "\n").text(path)
     except AnalysisException as error:
         raise MissingInputError(f"No delivered files found at {path}") from error
-    lines = text.select(
-        "_metadata.file_path",
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("order_in_block"),
-        F.col("value").alias("line_text"),
-    )
-    numbered = with_position(lines, ["file_path", "file_block_start", "order_in_block"], "line_id")
-    return numbered.select("line_id", "file_name", "line_text")
+    return _numbered_through_files(text, "line_id", F.col("_metadata.file_name"), F.col("value").alias("line_text"))
+
+
+def _numbered_through_files(rows: DataFrame, name: str, *columns: Column) -> DataFrame:
+    """The columns, after a number that counts the rows from 1 through each file and from file to file."""
+    order = {
+        "_file": F.col("_metadata.file_path"),
+        "_block": F.col("_metadata.file_block_start"),
+        "_row": F.monotonically_increasing_id(),
+    }
+    placed = materialise(rows.select(*named(order), *columns))
+    return with_position(placed, list(order), name).select(name, *placed.drop(*order).columns)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

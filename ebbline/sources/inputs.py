@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -56,12 +56,13 @@ class Inputs:
         """All four code tables by name."""
         return {name: self.code_table(name) for name in CODE_TABLES}
 
-    def require(self, name: str) -> str:
-        """The table's entry in the folder. Fails, naming the expected place, if there is none."""
-        entry = f"{name}.parquet"
-        if not self.folder.has(entry):
-            raise MissingInputError(f"Input table {name} not found: expected {self.folder.path_of(entry)}")
-        return entry
+    def require(self, name: str, formats: Sequence[str] = ("parquet",)) -> str:
+        """The table's entry in the first of the formats that is there. Fails, naming the place, if none is."""
+        entries = [f"{name}.{suffix}" for suffix in formats]
+        for entry in entries:
+            if self.folder.has(entry):
+                return entry
+        raise MissingInputError(f"Input table {name} not found: expected {' or '.join(entries)} in {self.folder.path}")
 
     def version(self, names: Iterable[str]) -> str:
         """A short text that changes whenever a file of these tables is added, removed or rewritten.

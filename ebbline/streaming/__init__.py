@@ -1,5 +1,4 @@
 """Keep tables current as extracts and scoring requests arrive.
 
 No row is ever too late, so the streams set no watermark, and their state holds one entry per key for good.
-Run them on the RocksDB state store, as :func:`ebbline.session.build_session` does.
 """

@@ -11,10 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ebbline.operators.frames import small_frame
+from ebbline.session import default_options
 from ebbline.sources.folder import Folder
 
 BATCH = "batch"
 
+# The state grows with the number of clients and accounts, so it belongs on disk and not on the heap.
+STATE_STORE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class BatchedTable:
@@ -60,7 +70,8 @@ def start(
     """
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", folder.path_of("checkpoint"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(on_batch).start()
+    with default_options(changes.sparkSession, STATE_STORE_OPTIONS):
+        return writer.foreachBatch(on_batch).start()
 
 
 def keep_current(changes: DataFrame, keys: Sequence[str], folder: Folder, every: str | None = None) -> DataFrame:

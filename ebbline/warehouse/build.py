@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -30,6 +31,10 @@ class StarBuilder:
     code_tables: Mapping[str, DataFrame]
     settings: Settings
 
+    @cached_property
+    def _keyed_events(self) -> DataFrame:
+        return dimensions.with_product_key(self.events)
+
     def dimension(self, name: str) -> DataFrame:
         """Build one dimension by its table name."""
         sheets, as_of = self.code_tables, self.settings.as_of
@@ -39,7 +44,7 @@ class StarBuilder:
             "dim_account": lambda: dimensions.account_dimension(
                 self.accounts, self.clients, sheets["category_codes"], sheets["currency_codes"], as_of
             ),
-            "dim_product": lambda: dimensions.product_dimension(self.events),
+            "dim_product": lambda: dimensions.product_dimension(self._keyed_events),
             "dim_closure": lambda: dimensions.closure_dimension(
                 self.events, sheets["closure_reasons"], self.settings.bank_name
             ),
@@ -49,5 +54,4 @@ class StarBuilder:
 
     def fact(self, built_dimensions: Mapping[str, DataFrame]) -> DataFrame:
         """Build the fact against the given dimensions."""
-        keyed_events = dimensions.with_product_key(self.events)
-        return build_fact(keyed_events, self.clients, built_dimensions, self.settings.as_of)
+        return build_fact(self._keyed_events, self.clients, built_dimensions, self.settings.as_of)

@@ -99,9 +99,9 @@ def with_product_key(events: DataFrame) -> DataFrame:
     return with_surrogate_key(events, ["row_no"], "product_key", "PROD_")
 
 
-def product_dimension(events: DataFrame) -> DataFrame:
+def product_dimension(keyed_events: DataFrame) -> DataFrame:
     """One row per contract, with the churn risk level of its product line."""
-    return with_product_key(events).select(
+    return keyed_events.select(
         "product_key",
         "product_group",
         "product_line",

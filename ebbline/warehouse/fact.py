@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ebbline.errors import InvalidDataError
 from ebbline.functions.banking import account_tenure_days, client_tenure_days, closed_flag
 from ebbline.operators.joins import lookup
-from ebbline.session import run_together
+from ebbline.session import materialise, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -36,15 +36,13 @@ def build_fact(events: DataFrame, clients: DataFrame, dimensions: Mapping[str, D
         dimensions: The dimensions by name. The product dimension is not needed.
         as_of: The day that tenures run to.
     """
-    account_counts = {"customer_no": clients.select("customer_no", "nb_accounts")}
+    client_keys = dimensions["dim_client"].select("customer_no", "client_key")
     keys = {
         "branch": dimensions["dim_branch"].select("branch", "branch_key"),
         "closure_reason": dimensions["dim_closure"].select("closure_reason", "closure_key"),
         "acct_opening_date": dimensions["dim_date"].select(F.col("full_date").alias("acct_opening_date"), "date_key"),
         "account_no": dimensions["dim_account"].select("account_no", "account_key", closed_flag().alias("churn")),
-        "customer_no": lookup(
-            dimensions["dim_client"].select("customer_no", "client_key"), account_counts, "customer_no"
-        ),
+        "customer_no": materialise(client_keys.join(clients.select("customer_no", "nb_accounts"), "customer_no")),
     }
     return lookup(events, keys, "row_no").select(
         *KEY_SOURCES,

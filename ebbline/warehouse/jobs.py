@@ -11,7 +11,9 @@ from ebbline.operators.frames import small_frame
 from ebbline.plans import tables
 from ebbline.plans.workspace import Workspace
 from ebbline.session import materialise, run_together
+from ebbline.sources.folder import Folder
 from ebbline.warehouse import codes, dimensions, entities, integrity, load
+from ebbline.warehouse.database import copy_to_database
 from ebbline.warehouse.fact import check_fact
 from ebbline.warehouse.star import DIMENSION_KEYS
 
@@ -32,6 +34,31 @@ def build_warehouse(spark: SparkSession, data_dir: str, dry_run: bool = False) -
     return small_frame(spark, statuses, load.STATUS_SCHEMA)
 
 
+def reload_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the extract over whatever a warehouse holds, and read its events back through the stored keys.
+
+    This finishes a load that stopped half way. Without ``warehouse_dir`` the warehouse is the workspace's.
+    """
+    workspace = Workspace(spark, data_dir)
+    warehouse = Folder(spark, warehouse_dir) if warehouse_dir else workspace.root / tables.WAREHOUSE
+    load.require_loaded(load.load_star(tables.star_builder(workspace), warehouse, workspace.version))
+    return load.read_star(warehouse).events()
+
+
+def query_warehouse(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
+    """Answer a Spark SQL query over the seven warehouse tables."""
+    tables.star(Workspace(spark, data_dir)).create_views()
+    return spark.sql(sql)
+
+
+def copy_warehouse(spark: SparkSession, data_dir: str, jdbc_url: str) -> DataFrame:
+    """Copy the seven warehouse tables into a SQL database for reporting tools, and list them."""
+    star = tables.star(Workspace(spark, data_dir))
+    copy_to_database(star, jdbc_url)
+    sizes = [(name, table.count()) for name, table in star.tables.items()]
+    return small_frame(spark, sizes, "table_name string, row_count bigint")
+
+
 def dim_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the client dimension from each customer's most recently reviewed event."""
     workspace = Workspace(spark, data_dir)
@@ -58,7 +85,8 @@ def dim_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the product dimension, which has a row for every contract."""
-    return dimensions.product_dimension(tables.repaired_events(Workspace(spark, data_dir)))
+    events = tables.repaired_events(Workspace(spark, data_dir))
+    return dimensions.product_dimension(dimensions.with_product_key(events))
 
 
 def dim_closure(spark: SparkSession, data_dir: str) -> DataFrame:

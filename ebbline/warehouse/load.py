@@ -53,8 +53,7 @@ def load_star(builder: StarBuilder, warehouse: Folder, version: str = "") -> lis
     withdraw(warehouse)
     star, statuses = _build_into(builder, warehouse.write_table)
     if all(status.loaded for status in statuses):
-        schemas = {name: table.schema.jsonValue() for name, table in star.tables.items()}
-        warehouse.write_json(MANIFEST, {"version": version, "tables": schemas})
+        release(warehouse, star, version)
     return statuses
 
 
@@ -70,6 +69,12 @@ def withdraw(warehouse: Folder) -> None:
         warehouse.write_table(FACT, small_frame(warehouse.spark, [], f"{FACT_KEY} string"))
 
 
+def release(warehouse: Folder, star: Star, version: str) -> None:
+    """Put the warehouse in service with the tables that are stored in it."""
+    schemas = {name: table.schema.jsonValue() for name, table in star.tables.items()}
+    warehouse.write_json(MANIFEST, {"version": version, "tables": schemas})
+
+
 def require_loaded(statuses: Sequence[TableStatus]) -> None:
     """Fail, naming the tables, unless all were loaded."""
     if failed := [status.table_name for status in statuses if not status.loaded]:

@@ -46,6 +46,19 @@ class Star:
         }
         return lookup(self.fact, wanted, FACT_KEY)
 
+    def events(self) -> DataFrame:
+        """Each fact row with the identifiers and the opening date that its keys lead to."""
+        joined = self.fact_with(
+            dim_client=["customer_no"],
+            dim_account=["account_no"],
+            dim_branch=["branch"],
+            dim_product=["product"],
+            dim_date=["full_date"],
+        )
+        return joined.withColumnRenamed("full_date", "acct_opening_date").select(
+            FACT_KEY, "customer_no", "account_no", "branch", "product", "acct_opening_date", "churn"
+        )
+
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for name, table in self.tables.items():
