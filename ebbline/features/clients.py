@@ -13,7 +13,7 @@ from ebbline.errors import InvalidDataError
 from ebbline.functions.arithmetic import coarse_and_fine, flag
 from ebbline.operators.grouping import most_frequent
 from ebbline.operators.joins import lookup
-from ebbline.operators.quantiles import column_quantiles
+from ebbline.operators.quantiles import column_quantile
 from ebbline.session import materialise
 from ebbline.sources.folder import Folder
 from ebbline.warehouse.entities import CLIENT_ATTRIBUTES
@@ -82,7 +82,7 @@ def _totals(events: DataFrame, client: str, *constant_per_client: str) -> DataFr
 
 def _complete(totals: DataFrame, attributes: DataFrame, client: str) -> DataFrame:
     totals = materialise(totals)
-    median_salary = column_quantiles(totals, {"salary": 0.5})["salary"]
+    median_salary = column_quantile(totals, "salary", 0.5)
     filled = {
         "salary": F.coalesce("salary", F.lit(median_salary)),
         "salary_missing": flag(F.col("salary").isNull()),

@@ -58,6 +58,6 @@ def varies(value: Column) -> Column:
     return F.min(value) < F.max(value)
 
 
-def array_constant(values: Sequence[float], element_type: str) -> Column:
-    """A numeric array passed as one string, which is far cheaper to build than a literal per element."""
+def array_constant(values: Sequence, element_type: str) -> Column:
+    """An array passed as one JSON string, which is far cheaper to build than a literal per element."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

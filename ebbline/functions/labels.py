@@ -42,8 +42,10 @@ def contains_any(text: Column, fragments: Iterable[str]) -> Column:
 def replace_word(text: Column, word: str, replacement: str) -> Column:
     """Replace a word in any case, but not where it touches a letter, a digit or an underscore."""
     word_character = r"[\p{L}\p{N}_]"
-    pattern = f"(?iu)(?={re.escape(word)})(?<!{word_character}){re.escape(word)}(?!{word_character})"
-    return F.regexp_replace(text, pattern, replacement)
+    pattern = f"(?iu)(?<!{word_character}){re.escape(word)}(?!{word_character})"
+    # Looking for the letters is much cheaper than the pattern, and rules out nearly every text.
+    may_occur = F.upper(text).contains(word.upper())
+    return F.when(may_occur, F.regexp_replace(text, pattern, replacement)).otherwise(text)
 
 
 def numbered_id(prefix: str, position: Column, digits: int) -> Column:

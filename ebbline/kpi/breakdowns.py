@@ -48,9 +48,10 @@ def by_kyc(events: DataFrame) -> DataFrame:
     return rates.withColumn("churn_pct", F.round("churn_pct", 1)).orderBy("risk_order", "score_kyc")
 
 
-def by_age_band(events: DataFrame) -> DataFrame:
-    """Per age band of the client."""
-    return churn_by(events, band(F.col("age"), AGE_BANDS, UNKNOWN_LABEL).alias("age_band"))
+def by_age_band(events: DataFrame, unknown_age: int | None = None) -> DataFrame:
+    """Per age band of the client. Pass ``unknown_age=0`` to band as BI tools do, which read a blank as zero."""
+    age = F.coalesce("age", F.lit(unknown_age))
+    return churn_by(events, band(age, AGE_BANDS, UNKNOWN_LABEL).alias("age_band"))
 
 
 def by_marital_status(events: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ LABEL = "churn"
 
 # Iterative learners pay per task on every pass, so partitions first grow in number and then in size.
 MIN_PARTITIONS = 2
-SMALL_PARTITION_ROWS = 20_000
+SMALL_PARTITION_ROWS = 32_768
 MAX_SMALL_PARTITIONS = 256
 LARGE_PARTITION_ROWS = 500_000
 
@@ -51,14 +51,23 @@ class TrainingSet:
         size = clients.count()
         if not size:
             raise InvalidDataError("There are no clients to learn from.")
-        small = min(math.ceil(size / SMALL_PARTITION_ROWS), MAX_SMALL_PARTITIONS)
-        partitions = max(MIN_PARTITIONS, small, math.ceil(size / LARGE_PARTITION_ROWS))
-        identity = [name for name in ("customer_no", "copy_no", "fold") if name in clients.columns]
-        placed = clients.repartition(partitions, *identity).sortWithinPartitions(*identity)
-        rows = placed.select(
-            *identity, F.col(LABEL).alias(LABEL, metadata=_BINARY_LABEL), array_to_vector(vector).alias(INPUT)
-        )
-        return cls(materialise(rows), size, vector)
+        label = F.col(LABEL).alias(LABEL, metadata=_BINARY_LABEL)
+        rows = clients.select(*_identity(clients), label, array_to_vector(vector).alias(INPUT))
+        return cls(_laid_out(rows, size, SMALL_PARTITION_ROWS), size, vector)
+
+    def finer(self, factor: int) -> DataFrame:
+        """The rows in partitions this many times smaller, for a learner that makes few and heavy passes."""
+        return _laid_out(self.rows, self.size, SMALL_PARTITION_ROWS // factor)
+
+
+def _identity(clients: DataFrame) -> list[str]:
+    return [name for name in ("customer_no", "copy_no", "fold") if name in clients.columns]
+
+
+def _laid_out(rows: DataFrame, size: int, small_partition_rows: int) -> DataFrame:
+    small = min(math.ceil(size / small_partition_rows), MAX_SMALL_PARTITIONS)
+    partitions = max(MIN_PARTITIONS, small, math.ceil(size / LARGE_PARTITION_ROWS))
+    return materialise(rows.repartition(partitions, *_identity(rows)).sortWithinPartitions(*_identity(rows)))
 
 
 class Classifier(Protocol):

@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
@@ -23,13 +23,14 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from ebbline.functions.draws import draw_fraction
 from ebbline.operators.joins import lookup
 from ebbline.operators.kd_tree import KdTree
-from ebbline.session import materialise, ship_with_tasks
+from ebbline.session import materialise, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
 CELL = "_cell"
 RADIUS = "_radius"
 
+_COPIES_PER_TASK = 12
 _BOXES = StructField("_boxes", ArrayType(LongType()))
 _TREE_SCHEMA = f"{CELL} long, node long, axis long, cut double, first_child long, low double, high double"
 
@@ -93,11 +94,10 @@ class Cells:
         ``visit`` gives the fields that the rows do not have yet. A cell with many rows is served by several
         copies of its content, so no call grows with them.
         """
-        demand = rows.groupBy(CELL).agg(F.ceil(F.count("*") / self.sizing.rows_per_visit).alias("_copies"))
-        copies = {CELL: materialise(demand)}
-        dealt = lookup(rows, copies, self.key).withColumn("_copy", F.pmod(F.xxhash64(self.key), "_copies"))
-        each_copy = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
-        served = content.join(copies[CELL], CELL).withColumn("_copy", each_copy)
+        copies = F.ceil(F.count("*") / self.sizing.rows_per_visit).alias("_copies")
+        demand = materialise(rows.groupBy(CELL).agg(copies))
+        dealt = lookup(rows, {CELL: demand}, self.key).withColumn("_copy", F.pmod(F.xxhash64(self.key), "_copies"))
+        served = _each_copy(content.join(demand, CELL))
         schema = StructType(list(fields)).toNullable()
         arrow_schema = to_arrow_schema(schema)
 
@@ -107,7 +107,7 @@ class Cells:
             columns = {name: visitors[name] for name in visitors.column_names} | visit(visitors, found)
             return pa.table({name: columns[name] for name in arrow_schema.names}).cast(arrow_schema)
 
-        return dealt.groupBy(CELL, "_copy").cogroup(served.groupBy(CELL, "_copy")).applyInArrow(run, schema)
+        return _by_visit(dealt).cogroup(_by_visit(served)).applyInArrow(run, schema)
 
     def _descend(self, rows: DataFrame, power: int | None) -> DataFrame:
         root = self.root
@@ -131,6 +131,19 @@ def as_lists(lengths: np.ndarray, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), values)
 
 
+def _each_copy(content: DataFrame) -> DataFrame:
+    """Repeat each row for every copy of its cell. A crowded cell is spread out first, to share the copying."""
+    crowded = F.col("_copies") > _COPIES_PER_TASK
+    spread = content.where(crowded).repartition(shuffle_partitions(content.sparkSession))
+    each_copy = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
+    return content.where(~crowded).union(spread).withColumn("_copy", each_copy)
+
+
+def _by_visit(rows: DataFrame) -> GroupedData:
+    """Visits cost far more than their bytes suggest. Naming the partition count keeps Spark from merging them."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), CELL, "_copy").groupBy(CELL, "_copy")
+
+
 def _grow_trees(sample: DataFrame, per_box: int) -> DataFrame:
     def grow(rows: pa.Table) -> pa.Table:
         tree = KdTree.from_sample(as_matrix(rows), per_box)

@@ -6,7 +6,6 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,9 +25,9 @@ def melt(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Stack columns or named expressions of one type, nulls included, so that one pass can group by all."""
-    if not isinstance(values, Mapping):
-        values = {column: F.col(column) for column in values}
-    return rows.select(*keep, *named(values)).unpivot(list(keep), list(values), name, value)
+    if isinstance(values, Mapping):
+        rows = rows.select(*keep, *named(values))
+    return rows.unpivot(list(keep), list(values), name, value)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 from ebbline.operators.frames import named
 
 
+def per_distinct_row(rows: DataFrame, columns: Sequence[str], **aggregates: Column) -> DataFrame:
+    """The aggregates over each distinct combination of many columns, nulls being equal, and then the columns.
+
+    The columns are packed into one struct, which Spark hashes and compares faster than dozens of keys.
+    """
+    packed = rows.groupBy(F.struct(*columns).alias("_packed"))
+    return packed.agg(*named(aggregates)).select(*aggregates, "_packed.*")
+
+
 def first_per(
     rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], **aggregates: Column
 ) -> DataFrame:

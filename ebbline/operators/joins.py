@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from ebbline.functions.arithmetic import array_constant
-from ebbline.session import run_together
+from ebbline.session import run_together, shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
@@ -78,7 +78,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot: dict, row_id: str) -> DataFrame:
     """Hot keys share a fixed number of salts by their weight. A null matches nothing, so any salt will do."""
-    available = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    available = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     salts = F.lit(1)
     if hot:
         shares = [math.ceil(available * seen / sum(hot.values())) for seen in hot.values()]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.arithmetic import varies
 from ebbline.operators.frames import melt
-from ebbline.operators.ranking import range_number
+from ebbline.operators.ranking import with_range
 from ebbline.session import materialise
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
@@ -27,7 +27,7 @@ def exact_quantiles(values: DataFrame, by: Sequence[str], quantiles: Mapping[str
     linearly. A group without values or with a null key gives no row.
     """
     counts = materialise(values.where(F.col("value").isNotNull()).groupBy(*by, "value").count())
-    counts = counts.withColumn("range", range_number(counts, [*by, "value"]))
+    counts = with_range(counts, [*by, "value"], "range")
     wanted = _ranges_with_quantiles(counts, by, list(quantiles.values()))
 
     in_range = Window.partitionBy(*by, "range").orderBy("value")
@@ -54,13 +54,10 @@ def _interpolate(fraction: float) -> Column:
     return F.when(lower == upper, lower).otherwise(between)
 
 
-def column_quantiles(rows: DataFrame, fractions: Mapping[str, float]) -> dict[str, float | None]:
-    """One exact quantile for each listed numeric column, from a single scan. None for a column of nulls."""
-    names = {fraction: f"q{index}" for index, fraction in enumerate(sorted(set(fractions.values())))}
-    values = melt(rows, {column: F.col(column).cast("double") for column in fractions})
-    table = exact_quantiles(values, ["column_name"], {name: fraction for fraction, name in names.items()})
-    found = {row.column_name: row[names[fractions[row.column_name]]] for row in table.collect()}
-    return {column: found.get(column) for column in fractions}
+def column_quantile(rows: DataFrame, column: str, fraction: float) -> float | None:
+    """One exact quantile of a double column. None for a column of nulls."""
+    found = exact_quantiles(melt(rows, [column]), ["column_name"], {"quantile": fraction})
+    return dict(found.collect()).get(column)
 
 
 def describe(values: DataFrame, by: Sequence[str]) -> DataFrame:

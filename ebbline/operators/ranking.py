@@ -10,6 +10,7 @@ apart, which also keeps a much-repeated leading value from filling one range.
 
 from __future__ import annotations
 
+import json
 import math
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
@@ -17,11 +18,9 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from ebbline.functions.arithmetic import array_constant
+from ebbline.functions.arithmetic import array_constant, flag
 from ebbline.functions.labels import numbered_id
-from ebbline.operators.frames import named
 
 Order = Sequence[Column | str]
 
@@ -31,19 +30,19 @@ MAX_RANGES = 65_536
 SAMPLES_PER_RANGE = 16
 
 
-def range_number(rows: DataFrame, order: Order, size: int | None = None) -> Column:
-    """The range, counted from 0, that each row falls in. Pass ``size`` if the row count is already known."""
+def with_range(rows: DataFrame, order: Order, name: str, size: int | None = None) -> DataFrame:
+    """Add the range, counted from 0, that each row falls in. Pass ``size`` if the row count is already known."""
     size = rows.count() if size is None else size
     ranges = min(max(math.ceil(size / ROWS_PER_RANGE), MIN_RANGES), MAX_RANGES)
     sample = rows.sample(min(1.0, ranges * SAMPLES_PER_RANGE / max(size, 1)), seed=0)
-    return _cuts_below(sample, order, keep_every=SAMPLES_PER_RANGE)
+    return _with_cuts_passed(rows, order, _cut_points(sample, order, keep_every=SAMPLES_PER_RANGE), name)
 
 
 def with_running_totals(
     rows: DataFrame, order: Order, counts: Mapping[str, Column], size: int | None = None
 ) -> DataFrame:
     """Add, under each name, the sum of a whole-number expression over the rows up to and including this one."""
-    ranged = rows.withColumn("_range", range_number(rows, order, size))
+    ranged = with_range(rows, order, "_range", size)
     return _accumulate(ranged, order, counts, _range_starts(ranged, counts))
 
 
@@ -59,45 +58,47 @@ def with_surrogate_key(rows: DataFrame, order: Order, name: str, prefix: str) ->
     return numbered.withColumn(name, numbered_id(prefix, F.col(name), digits=len(str(size))))
 
 
-def slice_number(rows: DataFrame, order: Order, sizes: Sequence[int]) -> Column:
-    """Cut the order into consecutive slices of exactly these sizes, and give each row's slice from 0.
+def with_slice(rows: DataFrame, order: Order, sizes: Sequence[int], name: str) -> DataFrame:
+    """Cut the order into consecutive slices of exactly these sizes, and add each row's slice from 0.
 
-    The sizes must add up to the row count. Only the ranges in which a slice ends are sorted, and the result
-    is a plain expression, so using it shuffles nothing.
+    The sizes must add up to the row count. Only the keys of the ranges in which a slice ends are sorted; the
+    rows themselves are not shuffled.
     """
     ends = [end for end in accumulate(sizes[:-1]) if end > 0]
     position = {"_position": F.lit(1)}
-    ranged = rows.withColumn("_range", range_number(rows, order, sum(sizes)))
+    ranged = with_range(rows, order, "_range", sum(sizes))
     starts = _range_starts(ranged, position)
     holding_an_end = F.col("_range").isin([bisect_left(starts["_position"], end) - 1 for end in ends])
     numbered = _accumulate(ranged.where(holding_an_end), order, position, starts)
+
     # A row comes once per slice that it ends, so that empty slices keep their numbers.
     ended_here = F.filter(array_constant(ends, "bigint"), lambda end: end == F.col("_position"))
-    last_rows = numbered.withColumn("_end", F.explode(ended_here))
-    return _cuts_below(last_rows, order, keep_every=1) + (len(sizes) - 1 - len(ends))
+    cuts = _cut_points(numbered.withColumn("_end", F.explode(ended_here)), order, keep_every=1)
+    empty_at_start = len(sizes) - 1 - len(ends)
+    return _with_cuts_passed(rows, order, cuts, name).withColumn(name, F.col(name) + empty_at_start)
 
 
-def _cuts_below(cut_rows: DataFrame, order: Order, keep_every: int) -> Column:
-    """Take cut points from a bounded set of rows, and count by binary search those that sort before a row."""
-    parts = {f"k{index}": F.col(part) if isinstance(part, str) else part for index, part in enumerate(order)}
-    keys = cut_rows.select(*named(parts))
-    kept = F.filter(F.sort_array(F.collect_list(F.struct(*parts))), lambda _, index: (index + 1) % keep_every == 0)
-    as_json, count = keys.agg(F.to_json(kept), F.size(kept)).first()
-    cuts = F.from_json(F.lit(as_json), ArrayType(keys.schema))
+def _sort_key(order: Order) -> Column:
+    parts = (F.col(part) if isinstance(part, str) else part for part in order)
+    return F.struct(*(part.alias(f"k{index}") for index, part in enumerate(parts)))
 
-    def advance(below: Column, step: Column) -> Column:
-        passed = (below + step <= count) & _sorts_before(F.get(cuts, below + step - 1), parts)
-        return F.when(passed, below + step).otherwise(below)
 
-    return F.aggregate(F.lit([2**power for power in reversed(range(count.bit_length() or 1))]), F.lit(0), advance)
+def _cut_points(few_rows: DataFrame, order: Order, keep_every: int) -> list[dict]:
+    """Every so many of the sorted keys of a bounded set of rows."""
+    keys = F.sort_array(F.collect_list(_sort_key(order)))
+    kept = F.filter(keys, lambda _, index: (index + 1) % keep_every == 0)
+    return json.loads(few_rows.agg(F.to_json(kept)).first()[0])
 
 
-def _sorts_before(cut: Column, parts: Mapping[str, Column]) -> Column:
-    """Compare part by part, which inside a lambda is several times faster than comparing two structs."""
-    before = F.lit(False)
-    for name, value in reversed(parts.items()):
-        before = F.when(cut[name].eqNullSafe(value), before).otherwise(cut[name].isNull() | (cut[name] < value))
-    return before
+def _with_cuts_passed(rows: DataFrame, order: Order, cuts: list[dict], name: str) -> DataFrame:
+    """Count the cut points that sort before each row, by a binary search with one projection per step."""
+    searching = rows.withColumns({"_key": _sort_key(order), name: F.lit(0)})
+    key_type = searching.schema["_key"].dataType.simpleString()
+    for height in reversed(range(len(cuts).bit_length())):
+        pivots = array_constant(cuts[2**height - 1 :: 2 ** (height + 1)], key_type)
+        searching = searching.withColumn(name, 2 * F.col(name) + flag(F.get(pivots, name) < F.col("_key")))
+    # Spark pushes no filter below a generator. Pushed through the steps, one would double in size at each.
+    return searching.withColumn(name, F.explode(F.array(name))).drop("_key")
 
 
 def _range_starts(ranged: DataFrame, counts: Mapping[str, Column]) -> dict[str, list[int]]:
@@ -116,7 +117,7 @@ def _accumulate(
 ) -> DataFrame:
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {
-        name: F.get(array_constant(starts[name], "bigint"), F.col("_range")) + F.sum(count).over(so_far)
+        name: F.get(array_constant(starts[name], "bigint"), "_range") + F.sum(count).over(so_far)
         for name, count in counts.items()
     }
     return ranged.withColumns(totals).drop("_range")

@@ -6,11 +6,11 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.draws import draw
-from ebbline.operators.ranking import slice_number
+from ebbline.operators.ranking import Order, with_slice
 
 TEST_SHARE = Fraction(1, 5)
 FOLDS = 5
@@ -33,10 +33,11 @@ def with_split(
     for size in class_sizes(rows, label):
         test = _round_half_up(size * test_share)
         parts.append([test, *((size - test + fold) // folds for fold in range(folds))])
-    dealt = rows.withColumn("fold", _deal(rows, key, label, parts, draw(seed, "split", key)) - 1)
-    is_train = F.col("fold") >= 0
-    return dealt.withColumns(
-        {"split": F.when(is_train, "train").otherwise("test"), "fold": F.when(is_train, F.col("fold"))}
+    is_train = F.col("_part") > 0
+    return _deal(rows, [label, draw(seed, "split", key), key], parts).select(
+        *rows.columns,
+        F.when(is_train, "train").otherwise("test").alias("split"),
+        F.when(is_train, F.col("_part") - 1).alias("fold"),
     )
 
 
@@ -47,13 +48,14 @@ def with_sample(rows: DataFrame, key: str, label: str, size: int, seed: int) ->
     drawn_ones = _round_half_up(Fraction(size * ones, max(zeros + ones, 1)))
     drawn_zeros = size - drawn_ones
     parts = [[drawn_zeros, zeros - drawn_zeros], [drawn_ones, ones - drawn_ones]]
-    return rows.withColumn("sampled", _deal(rows, key, label, parts, draw(seed, "sample", key)) == 0)
+    dealt = _deal(rows, [label, draw(seed, "sample", key), key], parts)
+    return dealt.select(*rows.columns, (F.col("_part") == 0).alias("sampled"))
 
 
-def _deal(rows: DataFrame, key: str, label: str, parts: Sequence[Sequence[int]], shuffled: Column) -> Column:
-    """Shuffle each class, cut it into parts of the sizes listed for it, and give each row's part from 0."""
-    sizes = [size for class_parts in parts for size in class_parts]
-    return slice_number(rows, [label, shuffled, key], sizes) % len(parts[0])
+def _deal(rows: DataFrame, shuffled_by_class: Order, parts: Sequence[Sequence[int]]) -> DataFrame:
+    """Cut each class into parts of the sizes listed for it, and add each row's ``_part`` from 0."""
+    sliced = with_slice(rows, shuffled_by_class, [size for class_parts in parts for size in class_parts], "_part")
+    return sliced.withColumn("_part", F.col("_part") % len(parts[0]))
 
 
 def _round_half_up(value: Fraction) -> int:

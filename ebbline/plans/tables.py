@@ -9,7 +9,7 @@ Asking for one builds whatever it needs that is missing or out of date, and noth
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,8 @@ from ebbline.features.clients import from_events, from_star
 from ebbline.kpi.reporting import widen
 from ebbline.plans.workspace import Workspace
 from ebbline.preparation import cleaning
-from ebbline.session import run_together
+from ebbline.preparation.rules import FIXED_RULES, MEDIAN_FILLED, MODE_FILLED, Rule, learn_fills, learn_outliers
+from ebbline.session import WIDE_ROW_OPTIONS, default_options, run_together
 from ebbline.sources.delivery import read_extract
 from ebbline.warehouse import entities, load
 from ebbline.warehouse.build import StarBuilder
@@ -37,34 +38,49 @@ def raw_rows(workspace: Workspace) -> DataFrame:
 
 def typed_rows(workspace: Workspace) -> DataFrame:
     """The extract without repeats, parsed but not yet repaired."""
-    return workspace.table("typed_rows", lambda: cleaning.distinct_typed_rows(raw_rows(workspace), workspace.settings))
+    settings = workspace.settings
+    with default_options(workspace.spark, WIDE_ROW_OPTIONS):
+        return workspace.table("typed_rows", lambda: cleaning.distinct_typed_rows(raw_rows(workspace), settings))
 
 
-def repaired_events(workspace: Workspace) -> DataFrame:
-    """The events under the fixed rules only, for jobs that read no column filled from statistics."""
-    return cleaning.apply_rules(typed_rows(workspace), cleaning.fixed_rules())
+def _learned(workspace: Workspace, name: str, learn: Callable[[DataFrame], list[Rule]]) -> list[Rule]:
+    stored = workspace.value(name, lambda: learn(typed_rows(workspace).where(cleaning.is_event())))
+    return [Rule(*rule) for rule in stored]
+
 
+def _filling_rules(workspace: Workspace) -> list[Rule]:
+    return [*FIXED_RULES, *_learned(workspace, "fill_rules", learn_fills)]
 
-def cleaning_rules(workspace: Workspace) -> list[cleaning.Rule]:
+
+def cleaning_rules(workspace: Workspace) -> list[Rule]:
     """All cleaning rules, with the statistics of this extract."""
-    statistics = workspace.value("cleaning_statistics", lambda: asdict(cleaning.measure(typed_rows(workspace))))
-    return cleaning.all_rules(cleaning.Statistics(**statistics))
+    return [*_learned(workspace, "outlier_rules", learn_outliers), *_filling_rules(workspace)]
+
+
+def repaired_events(workspace: Workspace) -> DataFrame:
+    """The columns of the cleaned events that need no statistics, for jobs that read no others."""
+    return cleaning.apply_rules(typed_rows(workspace), FIXED_RULES).drop(*MODE_FILLED, *MEDIAN_FILLED, "salary")
+
+
+def filled_events(workspace: Workspace) -> DataFrame:
+    """The cleaned events without their salary, whose outlier limit is the costliest statistic."""
+    return cleaning.apply_rules(typed_rows(workspace), _filling_rules(workspace)).drop("salary")
 
 
 def clean_events(workspace: Workspace) -> DataFrame:
-    """The fully cleaned events. They are a projection of the typed rows, so they are not stored again."""
+    """The cleaned events. They are a projection of the typed rows, so they are not stored again."""
     return cleaning.apply_rules(typed_rows(workspace), cleaning_rules(workspace))
 
 
 def accounts(workspace: Workspace) -> DataFrame:
     """One version of each account."""
-    return workspace.table("accounts", lambda: entities.resolve_accounts(clean_events(workspace)))
+    return workspace.table("accounts", lambda: entities.resolve_accounts(filled_events(workspace)))
 
 
 def clients(workspace: Workspace) -> DataFrame:
     """One version of each client."""
     as_of = workspace.settings.as_of
-    return workspace.table("clients", lambda: entities.resolve_clients(clean_events(workspace), as_of))
+    return workspace.table("clients", lambda: entities.resolve_clients(filled_events(workspace), as_of))
 
 
 def _events_and_entities(workspace: Workspace) -> dict[str, DataFrame]:

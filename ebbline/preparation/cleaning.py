@@ -1,85 +1,39 @@
 """Clean the raw extract into typed events.
 
-Only the first step, :func:`distinct_typed_rows`, shuffles the extract. Every repair after it is a
-:class:`Rule`: a condition and a replacement for one column. The same rules give the cleaned events, as a
-projection, and the account of what they changed, as one aggregation.
-
-Conditions always read the values as they were delivered. A company is one that was delivered as a company,
-not one that the most frequent client nature made so; a closure reason follows the delivered status, not the
-default one.
+Only the first step, :func:`distinct_typed_rows`, shuffles the extract. After it, one list of rules gives both
+the cleaned events, as a projection, and the account of what changed, as an aggregation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from math import floor
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline import vocabulary as words
 from ebbline.functions import parsing
-from ebbline.functions.labels import first_match, recode
-from ebbline.operators.frames import melt, named
-from ebbline.operators.grouping import most_frequent
-from ebbline.operators.quantiles import column_quantiles
-from ebbline.session import materialise, run_together
+from ebbline.operators.frames import melt
+from ebbline.operators.grouping import per_distinct_row
+from ebbline.operators.quantiles import column_quantile
+from ebbline.preparation.rules import FIXED_RULES, Rule, learn_fills, learn_outliers
+from ebbline.session import materialise
 from ebbline.settings import Settings
 from ebbline.sources.schemas import CODE_FIELDS, DAY_FIELDS, FIELDS, LEGACY_DAY_FIELDS, NUMBER_FIELDS
+from ebbline.vocabulary import MAX_AGE
 
-# Columns whose gaps mean something definite, and the value that says so.
-CONSTANT_FILLS = {
-    "account_status": words.ACTIVE,
-    "completed_file": words.FILE_INCOMPLETE,
-    "industry": words.UNKNOWN,
-    "product_group": words.NO_PRODUCT,
-    "product_line": words.NO_PRODUCT_LINE,
-    "product": words.NO_PRODUCT,
-    "accountnature": words.NO_PRODUCT,
-    "product_status": words.NOT_APPLICABLE,
-    "fixedrate": 0.0,
-}
-
-# Columns with one dominant value, whose gaps take it.
-MODE_FILLED = (
-    "score_kyc",
-    "currency",
-    "nationality",
-    "residence",
-    "nature_client",
-    "account_category",
-    "account_type_desc",
-)
-
-# Dates that every client has, whose gaps take the column's median.
-MEDIAN_FILLED = ("date_of_birth", "cust_opening_date", "last_review_date", "next__review_date")
-
-# Product groups whose contracts always have an amount, so that a missing one is unknown and not zero.
-GROUPS_WITH_AMOUNT = ("LENDING", "DEPOSITS")
-
-# Salaries above this quantile are taken for typing errors.
-SALARY_OUTLIER_QUANTILE = 0.999
+_IS_EVENT = "account_no is not null"
 
 
-@dataclass(frozen=True)
-class Rule:
-    """Where ``applies`` holds, ``column`` becomes ``value``."""
-
-    name: str
-    column: str
-    applies: Column
-    value: Any
-
+def clean(raw: DataFrame, settings: Settings) -> DataFrame:
+    """Clean a raw extract in one call, for use without a workspace."""
+    typed_rows = materialise(distinct_typed_rows(raw, settings))
+    events = typed_rows.where(is_event())
+    return apply_rules(typed_rows, [*FIXED_RULES, *learn_fills(events), *learn_outliers(events)])
 
-@dataclass(frozen=True)
-class Statistics:
-    """What cleaning learns from the events. A column without any value has None."""
 
-    modes: dict[str, str | None]
-    median_epoch_days: dict[str, int | None]
-    salary_limit: float | None
+def is_event() -> Column:
+    """A row without an account belongs to no fact and is not an event."""
+    return F.expr(_IS_EVENT)
 
 
 def distinct_typed_rows(raw: DataFrame, settings: Settings) -> DataFrame:
@@ -88,10 +42,9 @@ def distinct_typed_rows(raw: DataFrame, settings: Settings) -> DataFrame:
     Three extra columns keep what the cleaning log needs and parsing would lose: the number of ``copies``,
     ``close_date_written`` and ``birth_too_early``.
     """
-    distinct = raw.groupBy(*FIELDS).agg(F.min("row_no").alias("row_no"), F.count("*").alias("copies"))
     birth_year = parsing.year(F.col("date_of_birth"))
-    birth_too_early = birth_year < settings.as_of.year - words.MAX_AGE
-    return distinct.withColumns(
+    birth_too_early = birth_year < settings.as_of.year - MAX_AGE
+    return per_distinct_row(raw, FIELDS, row_no=F.min("row_no"), copies=F.count("*")).withColumns(
         {
             "branch": F.trim("branch"),
             "date_of_birth": F.when(~birth_too_early, F.make_date(birth_year, F.lit(1), F.lit(1))),
@@ -105,113 +58,43 @@ def distinct_typed_rows(raw: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def is_event() -> Column:
-    """A row without an account belongs to no fact and is not an event."""
-    return F.col("account_no").isNotNull()
-
-
-def fixed_rules() -> list[Rule]:
-    """The repairs that need nothing but the row itself."""
-    is_company = F.col("nature_client").eqNullSafe(words.COMPANY)
-    implied_reason = recode(
-        F.col("account_status"), {words.ACTIVE: words.NOT_CLOSED, words.CLOSED: words.UNKNOWN_REASON}
-    )
-    has_no_amount = F.col("product_group").isNull() | ~F.col("product_group").isin(*GROUPS_WITH_AMOUNT)
-    return [
-        Rule(
-            "company_marital_status",
-            "marital_status",
-            is_company & ~F.col("marital_status").eqNullSafe(words.NOT_APPLICABLE),
-            words.NOT_APPLICABLE,
-        ),
-        _fill("marital_status", words.UNKNOWN, only_where=~is_company),
-        _fill("closure_reason", implied_reason, only_where=implied_reason.isNotNull()),
-        _fill("amount", 0.0, only_where=has_no_amount),
-        *(_fill(column, value) for column, value in CONSTANT_FILLS.items()),
-        _blank_if_after("opening_after_close", "acct_opening_date", "acct_close_date"),
-        _blank_if_after("start_after_maturity", "startdate", "maturitydate"),
-    ]
-
-
-def all_rules(statistics: Statistics) -> list[Rule]:
-    """The fixed repairs and those that rest on statistics of all the events."""
-    medians = {
-        column: F.date_from_unix_date(F.lit(days).cast("int"))
-        for column, days in statistics.median_epoch_days.items()
-    }
-    return [
-        *fixed_rules(),
-        *(_fill(column, value) for column, value in {**statistics.modes, **medians}.items()),
-        Rule("salary_outliers", "salary", F.col("salary") > F.lit(statistics.salary_limit), None),
-    ]
-
-
-def _fill(column: str, value: Any, only_where: Column | bool = True) -> Rule:
-    return Rule(f"{column}_filled", column, F.col(column).isNull() & only_where, value)
-
-
-def _blank_if_after(name: str, start: str, end: str) -> Rule:
-    """Of two dates in an impossible order the start is the wrong one: exports overwrite it with their own."""
-    return Rule(name, start, F.col(start) > F.col(end), None)
-
-
-def measure(typed_rows: DataFrame) -> Statistics:
-    """Compute the exact modes, medians and salary limit of the events."""
-    events = typed_rows.where(is_event())
-    numbers = events.select("salary", *(F.unix_date(column).alias(column) for column in MEDIAN_FILLED))
-    fractions = {"salary": SALARY_OUTLIER_QUANTILE, **dict.fromkeys(MEDIAN_FILLED, 0.5)}
-    counted = melt(events, MODE_FILLED).groupBy("column_name", "value").count()
-    found = run_together(
-        events.sparkSession,
-        {
-            "modes": lambda: dict(counted.groupBy("column_name").agg(most_frequent("value", "count")).collect()),
-            "quantiles": lambda: column_quantiles(numbers, fractions),
-        },
-    )
-    modes, quantiles = found["modes"], found["quantiles"]
-    return Statistics(
-        modes={column: modes.get(column) for column in MODE_FILLED},
-        median_epoch_days={c: None if quantiles[c] is None else floor(quantiles[c]) for c in MEDIAN_FILLED},
-        salary_limit=quantiles["salary"],
-    )
-
-
-def apply_rules(typed_rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+def apply_rules(typed_rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The events with the rules applied: ``row_no`` and the 34 fields."""
-    cases: dict[str, list[tuple[Column, Any]]] = {}
-    for rule in rules:
-        cases.setdefault(rule.column, []).append((rule.applies, rule.value))
-    repaired = {column: first_match(cases[column], F.col(column)) for column in cases}
-    return typed_rows.where(is_event()).withColumns(repaired).select("row_no", *FIELDS)
-
-
-def clean(raw: DataFrame, settings: Settings) -> DataFrame:
-    """Clean a raw extract in one call, for use without a workspace."""
-    typed_rows = materialise(distinct_typed_rows(raw, settings))
-    return apply_rules(typed_rows, all_rules(measure(typed_rows)))
+    types = dict(typed_rows.dtypes)
+
+    def repaired(column: str) -> str:
+        own = [rule for rule in rules if rule.column == column]
+        cases = " ".join(f"when {rule.applies} then cast(:{rule.name} as {types[column]})" for rule in own)
+        return f"case {cases} else {column} end as {column}" if own else column
+
+    # A learned value is text from the extract, so values go in as parameters and never into the statement.
+    return typed_rows.sparkSession.sql(
+        f"select row_no, {', '.join(map(repaired, FIELDS))} from {{rows}} where {_IS_EVENT}",
+        args={rule.name: rule.value for rule in rules},
+        rows=typed_rows,
+    )
 
 
 def rule_report(typed_rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """How many rows each step removed or changed: one row per ``rule``, with the rows ``affected``."""
-    rows_read = F.coalesce(F.sum("copies"), F.lit(0))
-    findings = {
-        "null_status_with_close_date": F.col("account_status").isNull() & F.col("close_date_written"),
-        "birth_too_early": F.col("birth_too_early"),
+    among_events = {
+        "events": "true",
+        "null_status_with_close_date": "account_status is null and close_date_written",
+        "birth_too_early": "birth_too_early",
         **{rule.name: rule.applies for rule in rules},
     }
-    counts = {
-        "rows_read": rows_read,
-        "repeats_removed": rows_read - F.count("*"),
-        "no_account_removed": F.count_if(~is_event()),
-        "events": F.count_if(is_event()),
-        **{name: F.count_if(is_event() & condition) for name, condition in findings.items()},
-    }
-    return melt(typed_rows.agg(*named(counts)), list(counts), "rule", "affected")
+    counts = typed_rows.selectExpr(
+        "coalesce(sum(copies), 0) as rows_read",
+        "coalesce(sum(copies - 1), 0) as repeats_removed",
+        f"count_if(not {_IS_EVENT}) as no_account_removed",
+        *(f"count_if({_IS_EVENT} and ({condition})) as {name}" for name, condition in among_events.items()),
+    )
+    return melt(counts, counts.columns, "rule", "affected")
 
 
 def winsorise(rows: DataFrame, column: str, quantile: float) -> DataFrame:
     """Add the column's quantile as ``cap``, the value held down to it, and whether it ``was_capped``."""
-    cap = F.lit(column_quantiles(rows, {column: quantile})[column]).cast("double")
+    cap = F.lit(column_quantile(rows, column, quantile)).cast("double")
     above = F.coalesce(F.col(column) > cap, F.lit(False))
     return rows.withColumns(
         {"cap": cap, f"capped_{column}": F.when(above, cap).otherwise(F.col(column)), "was_capped": above}

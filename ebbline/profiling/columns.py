@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbline.functions import parsing
 from ebbline.functions.arithmetic import percent
 from ebbline.operators.frames import collect_at_most, melt, overall, with_every
-from ebbline.operators.grouping import most_frequent, top_per
+from ebbline.operators.grouping import most_frequent, per_distinct_row, top_per
 from ebbline.session import materialise
 from ebbline.sources.schemas import FIELDS
 
@@ -50,9 +50,9 @@ def gaps_per_row(raw: DataFrame) -> DataFrame:
 
 def repeats(raw: DataFrame) -> DataFrame:
     """One row: the exact repeats, and the customer-account pairs that occur more than once."""
-    distinct_rows = raw.groupBy(*FIELDS).count()
+    distinct_rows = per_distinct_row(raw, FIELDS, copies=F.count("*"))
     pairs = distinct_rows.groupBy("customer_no", "account_no").agg(
-        F.sum("count").alias("rows"), F.count("*").alias("distinct_rows")
+        F.sum("copies").alias("rows"), F.count("*").alias("distinct_rows")
     )
     rows, repeated = F.col("rows"), F.col("rows") > 1
     duplicates = F.sum(rows - F.col("distinct_rows"))

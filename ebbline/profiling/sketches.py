@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions import parsing
-from ebbline.operators.frames import melt, named
+from ebbline.operators.frames import melt, named, with_every
 from ebbline.profiling.numbers import PERCENTS
 from ebbline.sources.schemas import FIELDS
 from ebbline.vocabulary import ACTIVE, NO_PRODUCT_LINE
@@ -16,6 +16,9 @@ MONEY_FIELDS = ("salary", "acct_balance", "amount")
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# The sketches of the input partitions are first merged in this many groups, so that no task receives them all.
+MERGE_GROUPS = 1000
+
 # A quantile is off by at most one part in this many of the ranks.
 RANK_ACCURACY = 5000
 
@@ -27,16 +30,17 @@ def _distinct_sketch(name: str) -> Column:
 
 def cardinalities(raw: DataFrame) -> DataFrame:
     """Per field: its exact number of values, and an estimate of how many differ."""
-    sketched = raw.agg(
-        *(
-            F.struct(
-                F.count(name).alias("filled"),
-                F.hll_sketch_estimate(_distinct_sketch(name)).alias("distinct_estimate"),
-            ).alias(name)
-            for name in FIELDS
+    sketches = {name: F.struct(F.count(name).alias("n"), _distinct_sketch(name).alias("sketch")) for name in FIELDS}
+    per_group = raw.withColumn("group", F.spark_partition_id() % MERGE_GROUPS).groupBy("group").agg(*named(sketches))
+    per_field = (
+        melt(per_group, FIELDS)
+        .groupBy("column_name")
+        .agg(
+            F.sum("value.n").alias("filled"),
+            F.hll_sketch_estimate(F.hll_union_agg("value.sketch")).alias("distinct_estimate"),
         )
     )
-    return melt(sketched, FIELDS).select("column_name", "value.*")
+    return with_every(per_field, "column_name", FIELDS).fillna(0)
 
 
 def money_quantiles(raw: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ logger = logging.getLogger(__name__)
 
 def _findings(spark: SparkSession, data_dir: str, *categories: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
-    return checks.run_checks(tables.clean_events(workspace), workspace.settings.as_of, categories)
+    reads_salary = "cross_column" in categories
+    events = tables.clean_events(workspace) if reads_salary else tables.filled_events(workspace)
+    return checks.run_checks(events, workspace.settings.as_of, categories)
 
 
 def dq_completeness_domain(spark: SparkSession, data_dir: str) -> DataFrame:

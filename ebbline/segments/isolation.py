@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.draws import draw, draw_below, draw_fraction
 from ebbline.operators.grouping import top_per
-from ebbline.operators.ranking import slice_number
+from ebbline.operators.ranking import with_slice
 from ebbline.session import materialise, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -57,8 +57,8 @@ def with_anomaly_flag(scored: DataFrame, percent: float = ANOMALY_PERCENT) -> Da
     scored = materialise(scored)
     size = scored.count()
     flagged = math.ceil(size * percent / 100)
-    by_score = [-F.col("anomaly_score"), "customer_no"]
-    return scored.withColumn("is_anomaly", slice_number(scored, by_score, [flagged, size - flagged]) == 0)
+    sliced = with_slice(scored, [-F.col("anomaly_score"), "customer_no"], [flagged, size - flagged], "slice")
+    return sliced.select(*scored.columns, (F.col("slice") == 0).alias("is_anomaly"))
 
 
 def _subsamples(points: DataFrame, size: int, trees: int, subsample: int, seed: int) -> DataFrame:

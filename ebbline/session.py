@@ -33,6 +33,10 @@ RECOMMENDED_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A stage that rewrites dozens of columns generates a method too long for the JVM to compile. Under this limit
+# Spark splits such a stage instead.
+WIDE_ROW_OPTIONS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 _checkpoint_dir_lock = threading.Lock()
 
 
@@ -86,6 +90,11 @@ def _local_stand_in(master: str) -> str:
     return folder
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where later passes find them even if executors are lost."""
     checkpoint_dir(rows.sparkSession)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,5 +81,11 @@ class Folder:
             stream.close()
 
     def _locate(self, name: str) -> tuple[Any, Any]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path_of(name))
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        file_system, as_path = self._hadoop
+        return file_system, as_path(self.path_of(name))
+
+    @cached_property
+    def _hadoop(self) -> tuple[Any, Any]:
+        """The folder's Hadoop file system and the class of its paths. PySpark has no API of its own for these."""
+        as_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+        return as_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration()), as_path

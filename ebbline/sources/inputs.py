@@ -7,7 +7,6 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ebbline.errors import MissingInputError
 from ebbline.operators.frames import small_frame
@@ -64,13 +63,13 @@ class Inputs:
                 return entry
         raise MissingInputError(f"Input table {name} not found: expected {' or '.join(entries)} in {self.folder.path}")
 
-    def version(self, names: Iterable[str]) -> str:
-        """A short text that changes whenever a file of these tables is added, removed or rewritten.
+    def version(self, names: Iterable[str]) -> int:
+        """A number that changes whenever a file of these tables is added, removed or rewritten.
 
-        Only names, sizes and modification times are read, not the content.
+        Only names, sizes and modification times are read. One hash per file is collected, which is less than
+        the listing that Spark keeps for reading them.
         """
         entries = [f"{name}.{suffix}" for name in names for suffix in ("parquet", "csv")]
         paths = [self.folder.path_of(entry) for entry in entries if self.folder.has(entry)]
         files = self.folder.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-        count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-        return f"{count}:{digest}"
+        return sum(files.selectExpr("xxhash64(path, length, modificationTime)").toArrow()[0].to_pylist())

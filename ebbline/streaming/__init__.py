@@ -1,4 +1 @@
-"""Keep tables current as extracts and scoring requests arrive.
-
-No row is ever too late, so the streams set no watermark, and their state holds one entry per key for good.
-"""
+"""Keep tables current as extracts and scoring requests arrive. No row is ever too late, so there is no watermark."""

@@ -1,7 +1,8 @@
 """Streams over the main extract.
 
-All three are streaming aggregations whose result does not depend on the order of arrival. Each batch is
-reduced before its shuffle, so a much-repeated row or a very large client costs no more than any other.
+Each has a projection of the arriving rows, and a merge whose result does not depend on the order of arrival.
+The merges reduce a batch before its shuffle, so a much-repeated row or a very large client costs no more than
+any other.
 """
 
 from __future__ import annotations
@@ -14,37 +15,50 @@ from ebbline.functions import parsing
 from ebbline.functions.arithmetic import percent
 from ebbline.functions.banking import closed_flag
 from ebbline.operators.frames import overall
-from ebbline.operators.grouping import first_per, last_per
+from ebbline.operators.grouping import first_per, last_per, per_distinct_row
 from ebbline.preparation.cleaning import is_event
 from ebbline.sources.folder import Folder
 from ebbline.sources.schemas import FIELDS
-from ebbline.streaming.tables import BATCH, BatchedTable, latest_versions
+from ebbline.streaming.tables import BATCH, BatchedTable
 
 CLIENT_FIELDS = ("branch", "marital_status", "nature_client", "partyclass", "score_kyc", "completed_file")
 
 
-def distinct_events(rows: DataFrame) -> DataFrame:
-    """Each distinct row that has an account, under its lowest ``row_no`` so far and with its ``copies``."""
-    counted = rows.where(is_event()).groupBy(*FIELDS).agg(F.min("row_no").alias("row_no"), F.count("*").alias("copies"))
-    return counted.select("row_no", "copies", *FIELDS)
+def landing_rows(rows: DataFrame) -> DataFrame:
+    """The rows that have an account, each as one copy."""
+    return rows.where(is_event()).select("row_no", F.lit(1).cast("long").alias("copies"), *FIELDS)
 
 
-def latest_clients(rows: DataFrame) -> DataFrame:
-    """Each customer's most recently reviewed row. A stream has no final median, so no review counts as oldest."""
-    identified = rows.dropna(subset=["customer_no", "account_no"])
-    dated = identified.withColumn("last_review_date", parsing.day(F.col("last_review_date")))
-    latest = last_per(dated, "customer_no", ["last_review_date", "row_no"], CLIENT_FIELDS)
-    return latest.select("customer_no", "row_no", "last_review_date", *CLIENT_FIELDS)
+def merge_repeats(landing: DataFrame) -> DataFrame:
+    """Each distinct row once, under its lowest ``row_no`` and with all its ``copies``."""
+    return per_distinct_row(landing, FIELDS, row_no=F.min("row_no"), copies=F.sum("copies"))
 
 
-def first_accounts(rows: DataFrame) -> DataFrame:
-    """Each account's branch and churn, by its lowest-numbered row so far."""
-    events = rows.where(is_event()).withColumns({"branch": F.trim("branch"), "churn": closed_flag()})
-    return first_per(events, "account_no", ["row_no"], ["branch", "churn"]).drop("row_no")
+def client_versions(rows: DataFrame) -> DataFrame:
+    """What each row with a customer and an account says about that customer."""
+    reviewed = parsing.day(F.col("last_review_date")).alias("last_review_date")
+    return rows.dropna(subset=["customer_no", "account_no"]).select("customer_no", "row_no", reviewed, *CLIENT_FIELDS)
+
+
+def merge_clients(versions: DataFrame) -> DataFrame:
+    """Each customer's most recently reviewed version. A stream has no final median, so no review is oldest."""
+    return last_per(versions, "customer_no", ["last_review_date", "row_no"], CLIENT_FIELDS)
+
+
+def account_versions(rows: DataFrame) -> DataFrame:
+    """The branch and the churn that each row gives its account."""
+    return rows.where(is_event()).select(
+        "account_no", "row_no", F.trim("branch").alias("branch"), closed_flag().alias("churn")
+    )
+
+
+def merge_accounts(versions: DataFrame) -> DataFrame:
+    """Each account's version with the lowest ``row_no``."""
+    return first_per(versions, "account_no", ["row_no"], ["branch", "churn"])
 
 
 class BranchFigures:
-    """Accounts and churn per branch, published in full after every batch of :func:`first_accounts`.
+    """Accounts and churn per branch, published in full after every batch of :func:`account_versions`.
 
     An earlier row that arrives late can move an account to another branch or status. So each batch takes the
     previous figures, withdraws what its accounts counted for before, and adds what they count for now.
@@ -52,17 +66,18 @@ class BranchFigures:
 
     def __init__(self, folder: Folder) -> None:
         self._accounts = BatchedTable(
-            folder / "accounts", StructType.fromDDL("account_no string, branch string, churn int")
+            folder / "accounts", StructType.fromDDL("account_no string, row_no long, branch string, churn int")
         )
         self._figures = BatchedTable(
             folder / "figures", StructType.fromDDL("branch string, accounts long, churned long, churn_pct double")
         )
 
-    def apply(self, changed_accounts: DataFrame, batch_id: int) -> None:
+    def apply(self, versions: DataFrame, batch_id: int) -> None:
         """Take in one batch. Only earlier batches are read, so applying it twice changes nothing."""
-        now = self._accounts.apply(changed_accounts, batch_id)
-        earlier = self._accounts.history().where(F.col(BATCH) < batch_id).join(now, "account_no", "semi")
-        before = latest_versions(earlier, ["account_no"])
+        arrived = self._accounts.apply(merge_accounts(versions), batch_id)
+        earlier = self._accounts.history().where(F.col(BATCH) < batch_id)
+        before = merge_accounts(earlier.join(arrived, "account_no", "semi"))
+        now = merge_accounts(before.unionByName(arrived))
         previous = self._figures.history().where(F.col(BATCH) == batch_id - 1)
         figures = (
             previous.select("branch", "accounts", "churned")

@@ -11,9 +11,8 @@ from pyspark.sql.types import StructType
 
 from ebbline.plans import learning
 from ebbline.plans.workspace import Workspace
-from ebbline.sources.schemas import FIELDS
 from ebbline.streaming import events, requests
-from ebbline.streaming.tables import BATCH, BatchedTable, keep_current, start
+from ebbline.streaming.tables import BATCH, BatchedTable, keep_merged, run
 
 ANSWER_SCHEMA = "request_id long, requested_at timestamp, valid boolean, probability double, at_risk boolean"
 
@@ -21,15 +20,15 @@ ANSWER_SCHEMA = "request_id long, requested_at timestamp, valid boolean, probabi
 def stream_ingest_events(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
     """Land the extract as it arrives, without rows that lack an account and with repeats merged across batches."""
     workspace = Workspace(spark, data_dir)
-    landed = events.distinct_events(workspace.inputs.stream("account_events"))
-    return keep_current(landed, FIELDS, workspace.outputs / "landed_events", every)
+    landing = events.landing_rows(workspace.inputs.stream("account_events"))
+    return keep_merged(landing, events.merge_repeats, workspace.outputs / "landed_events", every)
 
 
 def stream_client_upsert(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
     """Keep a client table current as rows arrive: the most recently reviewed version of each customer wins."""
     workspace = Workspace(spark, data_dir)
-    clients = events.latest_clients(workspace.inputs.stream("account_events"))
-    return keep_current(clients, ["customer_no"], workspace.outputs / "current_clients", every)
+    versions = events.client_versions(workspace.inputs.stream("account_events"))
+    return keep_merged(versions, events.merge_clients, workspace.outputs / "current_clients", every)
 
 
 def stream_branch_churn(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
@@ -37,8 +36,7 @@ def stream_branch_churn(spark: SparkSession, data_dir: str, every: str | None =
     workspace = Workspace(spark, data_dir)
     folder = workspace.outputs / "branch_churn"
     figures = events.BranchFigures(folder)
-    accounts = events.first_accounts(workspace.inputs.stream("account_events"))
-    start(accounts, figures.apply, folder, every).awaitTermination()
+    run(events.account_versions(workspace.inputs.stream("account_events")), figures.apply, folder, every)
     return figures.latest()
 
 
@@ -51,16 +49,15 @@ def stream_score_requests(
     model = learning.saved_model(workspace, model_dir)
     folder = workspace.outputs / "request_answers"
     answers = BatchedTable(folder / "table", StructType.fromDDL(ANSWER_SCHEMA))
-
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        answers.apply(model.answer(batch), batch_id)
-
-    start(arriving, answer, folder, every).awaitTermination()
+    run(arriving, lambda batch, batch_id: answers.apply(model.answer(batch), batch_id), folder, every)
     return answers.history().drop(BATCH)
 
 
 def stream_request_monitor(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
     """Watch the scoring form hour by hour. A late request corrects the hour in which it was typed."""
     workspace = Workspace(spark, data_dir)
-    hours = requests.hourly_activity(requests.once_each(workspace.inputs.stream("scoring_requests")))
-    return keep_current(hours, ["hour_start"], workspace.outputs / "request_monitor", every)
+    activity = requests.hourly_activity(requests.once_each(workspace.inputs.stream("scoring_requests")))
+    folder = workspace.outputs / "request_monitor"
+    hours = BatchedTable(folder / "table", activity.schema)
+    run(activity, hours.apply, folder, every)
+    return hours.current(requests.latest_figures)

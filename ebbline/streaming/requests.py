@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.features.requests import is_valid
+from ebbline.operators.grouping import last_per
 from ebbline.session import ship_with_tasks
+from ebbline.streaming.tables import BATCH
 
 ship_with_tasks(__name__)
 
@@ -38,3 +40,8 @@ def hourly_activity(requests: DataFrame) -> DataFrame:
         F.avg(F.when(is_valid(), F.col("age"))).alias("mean_age"),
     )
     return hours.select(F.col("window.start").alias("hour_start"), *hours.columns[1:])
+
+
+def latest_figures(history: DataFrame) -> DataFrame:
+    """Of all the stored versions of :func:`hourly_activity`, each hour's from the last batch that changed it."""
+    return last_per(history, "hour_start", [BATCH], history.drop("hour_start", BATCH).columns)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ebbline.operators.frames import small_frame
@@ -16,7 +14,7 @@ from ebbline.sources.folder import Folder
 
 BATCH = "batch"
 
-# The state grows with the number of clients and accounts, so it belongs on disk and not on the heap.
+# Without a watermark a stream's state only grows, so it belongs on disk and not on the heap.
 STATE_STORE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,12 +23,14 @@ STATE_STORE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class BatchedTable:
     """A Parquet table with one partition per micro-batch, holding the rows which that batch added or changed.
 
-    Merging a batch thus costs as much as the batch and not as the table. A batch that is applied again after
+    Taking in a batch thus costs as much as the batch and not as the table. A batch that is applied again after
     a restart overwrites its own partition with the same rows, so nothing is lost or doubled.
     """
 
@@ -44,38 +44,35 @@ class BatchedTable:
     def history(self) -> DataFrame:
         """Every stored row, with the ``batch`` that wrote it."""
         schema = StructType([*self.schema, StructField(BATCH, LongType())]).toNullable()
-        if not self.folder.has(""):
+        if not self.folder.has(f"{BATCH}=0"):
             return small_frame(self.folder.spark, [], schema.toDDL())
         return self.folder.spark.read.schema(schema).parquet(self.folder.path)
 
-    def current(self, keys: Sequence[str]) -> DataFrame:
-        """The table as it stands: for each key, the row of the latest batch that touched it."""
-        return latest_versions(self.history(), keys)
-
-
-def latest_versions(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Reduce rows of a :meth:`BatchedTable.history` to the latest of each key."""
-    columns = [name for name in history.columns if name != BATCH]
-    values = (F.max_by(name, BATCH).alias(name) for name in columns if name not in keys)
-    return history.groupBy(*keys).agg(*values).select(*columns)
+    def current(self, merge: Merge) -> DataFrame:
+        """The table as it stands, given how to ``merge`` the rows that several batches wrote for one key."""
+        rows = merge(self.history()) if self.folder.has(f"{BATCH}=1") else self.history()
+        return rows.select(*self.schema.names)
 
 
-def start(
-    changes: DataFrame, on_batch: Callable[[DataFrame, int], object], folder: Folder, every: str | None = None
-) -> StreamingQuery:
+def run(stream: DataFrame, on_batch: Callable[[DataFrame, int], object], folder: Folder, every: str | None) -> None:
     """Feed a stream's new and changed rows to ``on_batch``, from where the checkpoint in ``folder`` left off.
 
-    The query ends once it has caught up with the input, unless ``every`` gives an interval such as '1 minute'
-    at which to keep looking for more.
+    This returns once the stream has caught up with its input, unless ``every`` gives an interval such as
+    '1 minute' at which to keep looking for more.
     """
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", folder.path_of("checkpoint"))
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", folder.path_of("checkpoint"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_options(changes.sparkSession, STATE_STORE_OPTIONS):
-        return writer.foreachBatch(on_batch).start()
+    with default_options(stream.sparkSession, STATE_STORE_OPTIONS):
+        query = writer.foreachBatch(on_batch).start()
+    query.awaitTermination()
 
 
-def keep_current(changes: DataFrame, keys: Sequence[str], folder: Folder, every: str | None = None) -> DataFrame:
-    """Merge a stream of keyed rows into the table in ``folder``, and return that once the stream has ended."""
-    table = BatchedTable(folder / "table", changes.schema)
-    start(changes, table.apply, folder, every).awaitTermination()
-    return table.current(keys)
+def keep_merged(stream: DataFrame, merge: Merge, folder: Folder, every: str | None) -> DataFrame:
+    """Merge a stream into the table in ``folder``, and return that table once the stream has ended.
+
+    ``merge`` reduces rows to one per key, and must not care whether some were merged before. It is applied
+    to each batch as it is stored and across batches as they are read, so the stream itself needs no state.
+    """
+    table = BatchedTable(folder / "table", stream.schema)
+    run(stream, lambda batch, batch_id: table.apply(merge(batch), batch_id), folder, every)
+    return table.current(merge)

@@ -99,7 +99,7 @@ def dim_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the calendar dimension over the whole span of the events' dates."""
     workspace = Workspace(spark, data_dir)
-    return dimensions.date_dimension(tables.repaired_events(workspace), workspace.settings.as_of)
+    return dimensions.date_dimension(tables.filled_events(workspace), workspace.settings.as_of)
 
 
 def fact_account_event(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def account_churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_profile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each client in an age group, with tenure in years, compliance level and file flag."""
     workspace = Workspace(spark, data_dir)
-    return dimensions.client_bands(tables.clean_events(workspace), workspace.settings.as_of)
+    return dimensions.client_bands(tables.filled_events(workspace), workspace.settings.as_of)
 
 
 def product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

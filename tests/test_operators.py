@@ -34,15 +34,23 @@ def test_positions_follow_the_whole_order(lopsided):
 
 def test_a_hot_leading_value_is_spread_over_many_ranges(lopsided):
     ordered, frame = lopsided
-    sizes = dict(frame.groupBy(ranking.range_number(frame, ["name", "id"])).count().collect())
+    sizes = dict(ranking.with_range(frame, ["name", "id"], "range").groupBy("range").count().collect())
     assert max(sizes.values()) < len(ordered) / 10
 
 
+def test_thousands_of_ranges_keep_the_plan_small(spark, monkeypatch, capsys):
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", ranking.SAMPLES_PER_RANGE)
+    one_range = ranking.with_range(spark.range(80_000), ["id"], "range").where("range = 4321")
+    assert [row.id for row in one_range.collect()] == list(range(4321 * 16, 4322 * 16))
+    one_range.explain()
+    assert capsys.readouterr().out.count("CASE WHEN") == 13
+
+
 @pytest.mark.parametrize("sizes", [[1, 2998, 1], [0, 700, 0, 0, 2300, 0], [3000]])
 def test_slices_have_exactly_their_sizes(lopsided, sizes):
     ordered, frame = lopsided
     slices = [number for number, size in enumerate(sizes) for _ in range(size)]
-    sliced = frame.withColumn("slice", ranking.slice_number(frame, ["name", "id"], sizes))
+    sliced = ranking.with_slice(frame, ["name", "id"], sizes, "slice")
     assert_same_rows(rows_of(sliced), [(*row, number) for row, number in zip(ordered, slices)])
 
 
