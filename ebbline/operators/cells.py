@@ -1,8 +1,8 @@
 """Partition vectors by the cell of their space that they lie in, as a range partitioner does for one column.
 
 A k-d tree grown on a bounded sample makes the cells. Where one tree cannot make them small enough, each of its
-cells is divided by a further tree, which is grown in a task and kept in a table. Nothing on the driver or in
-one task therefore grows with the data.
+cells is divided by a further tree, which is grown in a task and kept in a table. So no tree and no task
+grows with the data.
 """
 
 from __future__ import annotations

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from ebbline.functions.arithmetic import array_constant
-from ebbline.session import run_together, shuffle_partitions
-
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+from ebbline.session import broadcast_limit, run_together, shuffle_partitions
 
 # A key is hot if a sample of the rows holds it often. Only the hottest are salted: any other key has under
 # a thousandth of the rows and is joined as it is.
@@ -27,15 +25,10 @@ SALTS_PER_TASK = 32
 _WORD_BYTES = 8
 
 
-def lookup(
-    rows: DataFrame,
-    tables: Mapping[str, DataFrame],
-    row_id: str,
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
-) -> DataFrame:
+def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], row_id: str) -> DataFrame:
     """Left-join each table on the column of ``rows`` that it is listed under.
 
-    A table is measured first and broadcast only if it fits ``broadcast_limit``. A larger one is joined by
+    A table is measured first and broadcast only if it fits the session's limit. A larger one is joined by
     shuffle, with the rows of hot and null keys spread over all tasks.
 
     Args:
@@ -43,12 +36,11 @@ def lookup(
         tables: Tables with at most one row per key.
         row_id: A column that tells the rows of one key apart. Salts derive from it, so a retried task
             sends each row where the first attempt did.
-        broadcast_limit: The most bytes to copy to every executor.
     """
     sizes = run_together(rows.sparkSession, {key: partial(size_in_bytes, tables[key]) for key in tables})
     joined = rows
     for key, table in tables.items():
-        if sizes[key] <= broadcast_limit:
+        if sizes[key] <= broadcast_limit(rows.sparkSession):
             joined = joined.join(F.broadcast(table), key, "left")
         else:
             joined = _salted_join(joined, table, key, hot_keys(rows, key), row_id)

@@ -46,7 +46,7 @@ def consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all 32 checks, log the failed ones by falling count, and sum them up per category."""
     findings = materialise(_findings(spark, data_dir, *checks.CATEGORIES))
     for failure in checks.failures(findings).collect():
-        logger.info("[%s] %s: %d", failure.severity, failure.check_name, failure.anomalies)
+        logger.warning("[%s] %s: %d", failure.severity, failure.check_name, failure.anomalies)
     return checks.summarise(findings)
 
 

@@ -21,10 +21,10 @@ def with_cluster(points: DataFrame, clusters: int, seed: int, name: str, iterati
     """Add each client's k-means cluster, from 0. Equal points share a cluster."""
     train = TrainingSet.of(points, "point")
     possible = points.select("point").distinct().limit(clusters).count()
+    # Spark's default solver fails if the seeding finds fewer centres than clusters.
+    estimator = KMeans(featuresCol=INPUT, predictionCol=name, k=clusters, maxIter=iterations, solver="row")
     for attempt, steps in enumerate(_SEEDING_STEPS):
-        model = KMeans(
-            featuresCol=INPUT, predictionCol=name, k=clusters, initSteps=steps, maxIter=iterations, seed=seed + attempt
-        ).fit(train.rows)
+        model = estimator.setInitSteps(steps).setSeed(seed + attempt).fit(train.rows)
         if sum(size > 0 for size in model.summary.clusterSizes) >= possible:
             break
     return model.transform(points.withColumn(INPUT, array_to_vector("point"))).drop(INPUT)

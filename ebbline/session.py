@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import sys
 import tempfile
@@ -21,6 +22,7 @@ Name = TypeVar("Name", bound=Hashable)
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+BROADCAST_LIMIT_KEY = "spark.sql.autoBroadcastJoinThreshold"
 
 RECOMMENDED_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -28,6 +30,7 @@ RECOMMENDED_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    BROADCAST_LIMIT_KEY: "32m",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -95,6 +98,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a join to copy to every executor. Negative if it allows none."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(BROADCAST_LIMIT_KEY).strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where later passes find them even if executors are lost."""
     checkpoint_dir(rows.sparkSession)

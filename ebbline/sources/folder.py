@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 # Standard CSV: a quote is written as two, and spaces around a value belong to it.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+_MARK_FINISHED_TABLES = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -38,9 +40,18 @@ class Folder:
         file_system, path = self._locate(name)
         return file_system.isDirectory(path)
 
+    def has_finished_table(self, name: str) -> bool:
+        """Whether the entry is a table that :meth:`write_table` wrote to its end."""
+        return self.has(f"{name}/_SUCCESS")
+
+    def entries(self) -> list[str]:
+        """The names of all entries, none if the folder does not exist."""
+        file_system, path = self._locate("")
+        return [status.getPath().getName() for status in file_system.listStatus(path)] if self.has("") else []
+
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as Parquet, replacing an earlier version, and return them as stored."""
-        rows.write.mode("overwrite").parquet(self.path_of(name))
+        rows.write.mode("overwrite").option(_MARK_FINISHED_TABLES, True).parquet(self.path_of(name))
         return self.read_table(name, rows.schema)
 
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:

@@ -14,12 +14,11 @@ from pyspark.sql.types import StructType
 from ebbline.functions import parsing
 from ebbline.functions.arithmetic import percent
 from ebbline.functions.banking import closed_flag
-from ebbline.operators.frames import overall
 from ebbline.operators.grouping import first_per, last_per, per_distinct_row
 from ebbline.preparation.cleaning import is_event
 from ebbline.sources.folder import Folder
 from ebbline.sources.schemas import FIELDS
-from ebbline.streaming.tables import BATCH, BatchedTable
+from ebbline.streaming.tables import BatchedTable, MergedTable
 
 CLIENT_FIELDS = ("branch", "marital_status", "nature_client", "partyclass", "score_kyc", "completed_file")
 
@@ -65,31 +64,27 @@ class BranchFigures:
     """
 
     def __init__(self, folder: Folder) -> None:
-        self._accounts = BatchedTable(
-            folder / "accounts", StructType.fromDDL("account_no string, row_no long, branch string, churn int")
-        )
-        self._figures = BatchedTable(
-            folder / "figures", StructType.fromDDL("branch string, accounts long, churned long, churn_pct double")
-        )
+        accounts = StructType.fromDDL("account_no string, row_no long, branch string, churn int")
+        figures = StructType.fromDDL("branch string, accounts long, churned long, churn_pct double")
+        self._accounts = MergedTable(BatchedTable(folder / "accounts", accounts), merge_accounts)
+        self._figures = BatchedTable(folder / "figures", figures)
 
     def apply(self, versions: DataFrame, batch_id: int) -> None:
         """Take in one batch. Only earlier batches are read, so applying it twice changes nothing."""
-        arrived = self._accounts.apply(merge_accounts(versions), batch_id)
-        earlier = self._accounts.history().where(F.col(BATCH) < batch_id)
-        before = merge_accounts(earlier.join(arrived, "account_no", "semi"))
-        now = merge_accounts(before.unionByName(arrived))
-        previous = self._figures.history().where(F.col(BATCH) == batch_id - 1)
+        touched = self._accounts.apply(versions, batch_id)
+        before = merge_accounts(self._accounts.versions_before(batch_id).join(touched, "account_no", "semi"))
+        now = merge_accounts(before.unionByName(touched))
         figures = (
-            previous.select("branch", "accounts", "churned")
+            self._figures.read(range(batch_id)[-1:])
+            .drop("churn_pct")
             .union(before.select("branch", F.lit(-1), -F.col("churn")))
             .union(now.select("branch", F.lit(1), "churn"))
             .groupBy("branch")
             .agg(F.sum("accounts").alias("accounts"), F.sum("churned").alias("churned"))
             .where(F.col("accounts") > 0)
         )
-        self._figures.apply(figures.withColumn("churn_pct", percent(F.col("churned"), F.col("accounts"))), batch_id)
+        self._figures.write(figures.withColumn("churn_pct", percent(F.col("churned"), F.col("accounts"))), batch_id)
 
     def latest(self) -> DataFrame:
         """The figures after the last batch."""
-        published = self._figures.history()
-        return published.where(F.col(BATCH) == overall(published, F.max(BATCH))).drop(BATCH)
+        return self._figures.read(self._figures.batches()[-1:])

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from ebbline.plans import learning
 from ebbline.plans.workspace import Workspace
 from ebbline.streaming import events, requests
-from ebbline.streaming.tables import BATCH, BatchedTable, keep_merged, run
+from ebbline.streaming.tables import BatchedTable, keep_merged, run
 
 ANSWER_SCHEMA = "request_id long, requested_at timestamp, valid boolean, probability double, at_risk boolean"
 
@@ -49,15 +49,12 @@ def stream_score_requests(
     model = learning.saved_model(workspace, model_dir)
     folder = workspace.outputs / "request_answers"
     answers = BatchedTable(folder / "table", StructType.fromDDL(ANSWER_SCHEMA))
-    run(arriving, lambda batch, batch_id: answers.apply(model.answer(batch), batch_id), folder, every)
-    return answers.history().drop(BATCH)
+    run(arriving, lambda batch, batch_id: answers.write(model.answer(batch), batch_id), folder, every)
+    return answers.read(answers.batches())
 
 
 def stream_request_monitor(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
     """Watch the scoring form hour by hour. A late request corrects the hour in which it was typed."""
     workspace = Workspace(spark, data_dir)
     activity = requests.hourly_activity(requests.once_each(workspace.inputs.stream("scoring_requests")))
-    folder = workspace.outputs / "request_monitor"
-    hours = BatchedTable(folder / "table", activity.schema)
-    run(activity, hours.apply, folder, every)
-    return hours.current(requests.latest_figures)
+    return keep_merged(activity, requests.merge_hours, workspace.outputs / "request_monitor", every)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ebbline.features.requests import is_valid
 from ebbline.operators.grouping import last_per
 from ebbline.session import ship_with_tasks
-from ebbline.streaming.tables import BATCH
 
 ship_with_tasks(__name__)
 
@@ -42,6 +41,6 @@ def hourly_activity(requests: DataFrame) -> DataFrame:
     return hours.select(F.col("window.start").alias("hour_start"), *hours.columns[1:])
 
 
-def latest_figures(history: DataFrame) -> DataFrame:
-    """Of all the stored versions of :func:`hourly_activity`, each hour's from the last batch that changed it."""
-    return last_per(history, "hour_start", [BATCH], history.drop("hour_start", BATCH).columns)
+def merge_hours(versions: DataFrame) -> DataFrame:
+    """Each hour's latest version of :func:`hourly_activity`, which is the one that counts the most requests."""
+    return last_per(versions, "hour_start", ["requests"], ["invalid", "salary_unknown", "mean_age"])

@@ -1,18 +1,17 @@
-"""A stored table that a stream keeps current."""
+"""Stored tables that a stream keeps current."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from ebbline.operators.frames import small_frame
 from ebbline.session import default_options
 from ebbline.sources.folder import Folder
 
-BATCH = "batch"
+SNAPSHOT_EVERY = 100
 
 # Without a watermark a stream's state only grows, so it belongs on disk and not on the heap.
 STATE_STORE_OPTIONS = {
@@ -23,35 +22,73 @@ STATE_STORE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_PARTITION = "batch="
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class BatchedTable:
-    """A Parquet table with one partition per micro-batch, holding the rows which that batch added or changed.
+    """A Parquet table with one partition per micro-batch.
 
-    Taking in a batch thus costs as much as the batch and not as the table. A batch that is applied again after
-    a restart overwrites its own partition with the same rows, so nothing is lost or doubled.
+    A batch that is written again after a restart overwrites its own partition with the same rows, so nothing
+    is lost or doubled.
     """
 
     folder: Folder
     schema: StructType
 
-    def apply(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch's rows, and return them as stored."""
-        return self.folder.write_table(f"{BATCH}={batch_id}", rows.select(*self.schema.names))
+        return self.folder.write_table(f"{_PARTITION}{batch_id}", rows.select(*self.schema.names))
+
+    def read(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of these batches."""
+        paths = [self.folder.path_of(f"{_PARTITION}{batch_id}") for batch_id in batch_ids]
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
-    def history(self) -> DataFrame:
-        """Every stored row, with the ``batch`` that wrote it."""
-        schema = StructType([*self.schema, StructField(BATCH, LongType())]).toNullable()
-        if not self.folder.has(f"{BATCH}=0"):
-            return small_frame(self.folder.spark, [], schema.toDDL())
-        return self.folder.spark.read.schema(schema).parquet(self.folder.path)
+    def batches(self) -> range:
+        """The batches that are completely written. They come one at a time, so only the last can be unfinished."""
+        begun = [int(name.removeprefix(_PARTITION)) for name in self.folder.entries() if name.startswith(_PARTITION)]
+        last = max(begun, default=0)
+        return range(last + 1 if self.folder.has_finished_table(f"{_PARTITION}{last}") else last)
 
-    def current(self, merge: Merge) -> DataFrame:
-        """The table as it stands, given how to ``merge`` the rows that several batches wrote for one key."""
-        rows = merge(self.history()) if self.folder.has(f"{BATCH}=1") else self.history()
-        return rows.select(*self.schema.names)
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A table with one row per key, into which a stream merges its batches.
+
+    Most batches store only their own rows, which costs as much as the batch and not as the table. Every
+    ``SNAPSHOT_EVERY``-th stores the whole table, so readers merge only the batches from the last snapshot on,
+    and older partitions may be deleted once a later batch has finished.
+
+    Attributes:
+        stored: Where the batches lie.
+        merge: Reduces rows to one per key. It must not care in which order and groupings they come.
+    """
+
+    stored: BatchedTable
+    merge: Merge
+
+    def apply(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Merge one batch in, and return what was stored for it. Applying it twice changes nothing."""
+        if batch_id % SNAPSHOT_EVERY == 0:
+            rows = rows.unionByName(self.versions_before(batch_id))
+        return self.stored.write(self.merge(rows), batch_id)
+
+    def versions_before(self, batch_id: int) -> DataFrame:
+        """The rows that, merged, give the table as it was before this batch."""
+        return self.stored.read(_since_snapshot(batch_id))
+
+    def current(self) -> DataFrame:
+        """The table as it stands."""
+        needed = _since_snapshot(len(self.stored.batches()))
+        rows = self.stored.read(needed)
+        return self.merge(rows).select(*rows.columns) if len(needed) > 1 else rows
+
+
+def _since_snapshot(batches: int) -> range:
+    return range(max(batches - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY, batches)
 
 
 def run(stream: DataFrame, on_batch: Callable[[DataFrame, int], object], folder: Folder, every: str | None) -> None:
@@ -68,11 +105,7 @@ def run(stream: DataFrame, on_batch: Callable[[DataFrame, int], object], folder:
 
 
 def keep_merged(stream: DataFrame, merge: Merge, folder: Folder, every: str | None) -> DataFrame:
-    """Merge a stream into the table in ``folder``, and return that table once the stream has ended.
-
-    ``merge`` reduces rows to one per key, and must not care whether some were merged before. It is applied
-    to each batch as it is stored and across batches as they are read, so the stream itself needs no state.
-    """
-    table = BatchedTable(folder / "table", stream.schema)
-    run(stream, lambda batch, batch_id: table.apply(merge(batch), batch_id), folder, every)
-    return table.current(merge)
+    """Merge a stream into the table in ``folder``, and return that table once the stream has ended."""
+    table = MergedTable(BatchedTable(folder / "table", stream.schema), merge)
+    run(stream, table.apply, folder, every)
+    return table.current()

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from ebbline.settings import Settings
 from ebbline.warehouse import dimensions
-from ebbline.warehouse.fact import build_fact
+from ebbline.warehouse.fact import build_fact, check_fact
+from ebbline.warehouse.star import FACT
 
 
 @dataclass(frozen=True)
@@ -55,3 +56,10 @@ class StarBuilder:
     def fact(self, built_dimensions: Mapping[str, DataFrame]) -> DataFrame:
         """Build the fact against the given dimensions."""
         return build_fact(self._keyed_events, self.clients, built_dimensions, self.settings.as_of)
+
+    def check(self, name: str, table: DataFrame) -> None:
+        """Compare a built table with its sources: warn about what is odd, and fail on what is wrong."""
+        if name == "dim_client":
+            dimensions.warn_about_unlabelled_industries(table)
+        elif name == FACT:
+            check_fact(table, self.events, self.accounts)

@@ -26,6 +26,9 @@ KEY_SOURCES = {
     "closure_key": "closure_reason",
 }
 
+# The dimensions in which the fact looks its keys up. Its product key comes with the event.
+LOOKED_UP_DIMENSIONS = ("dim_client", "dim_account", "dim_branch", "dim_date", "dim_closure")
+
 
 def build_fact(events: DataFrame, clients: DataFrame, dimensions: Mapping[str, DataFrame], as_of: date) -> DataFrame:
     """One row per event: six keys, the money measures, two tenures and the churn of its account.
@@ -33,7 +36,7 @@ def build_fact(events: DataFrame, clients: DataFrame, dimensions: Mapping[str, D
     Args:
         events: The cleaned events, each with its ``product_key``.
         clients: The resolved clients, for their number of accounts.
-        dimensions: The dimensions by name. The product dimension is not needed.
+        dimensions: The ``LOOKED_UP_DIMENSIONS`` by name.
         as_of: The day that tenures run to.
     """
     client_keys = dimensions["dim_client"].select("customer_no", "client_key")

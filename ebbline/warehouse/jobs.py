@@ -14,8 +14,8 @@ from ebbline.session import materialise, run_together
 from ebbline.sources.folder import Folder
 from ebbline.warehouse import codes, dimensions, entities, integrity, load
 from ebbline.warehouse.database import copy_to_database
-from ebbline.warehouse.fact import check_fact
-from ebbline.warehouse.star import DIMENSION_KEYS
+from ebbline.warehouse.fact import LOOKED_UP_DIMENSIONS
+from ebbline.warehouse.star import FACT
 
 logger = logging.getLogger(__name__)
 
@@ -105,9 +105,9 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_account_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check the event-grain fact, without loading the warehouse."""
     builder = tables.star_builder(Workspace(spark, data_dir))
-    keyed_by = [name for name in DIMENSION_KEYS if name != "dim_product"]
-    fact = materialise(builder.fact(run_together(spark, {name: partial(builder.dimension, name) for name in keyed_by})))
-    check_fact(fact, builder.events, builder.accounts)
+    looked_up = run_together(spark, {name: partial(builder.dimension, name) for name in LOOKED_UP_DIMENSIONS})
+    fact = materialise(builder.fact(looked_up))
+    builder.check(FACT, fact)
     return fact
 
 

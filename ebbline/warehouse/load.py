@@ -23,8 +23,7 @@ from ebbline.operators.frames import small_frame
 from ebbline.session import run_together
 from ebbline.sources.folder import Folder
 from ebbline.warehouse.build import StarBuilder
-from ebbline.warehouse.dimensions import warn_about_unlabelled_industries
-from ebbline.warehouse.fact import check_fact
+from ebbline.warehouse.fact import LOOKED_UP_DIMENSIONS
 from ebbline.warehouse.integrity import key_census
 from ebbline.warehouse.star import DIMENSION_KEYS, FACT, FACT_KEY, TABLES, Star
 
@@ -95,37 +94,33 @@ def read_star(warehouse: Folder) -> Star:
 
 
 def _build_into(builder: StarBuilder, sink: Sink) -> tuple[Star, list[TableStatus]]:
-    spark = builder.events.sparkSession
     built: dict[str, DataFrame] = {}
     stored: dict[str, DataFrame] = {}
+    sound: set[str] = set()
 
     def attempt(name: str, build: Callable[[], DataFrame]) -> None:
         try:
             built[name] = build()
             stored[name] = sink(name, built[name])
+            builder.check(name, stored[name])
+            sound.add(name)
         except (EbblineError, PySparkException, Py4JJavaError, OSError) as error:
             logger.error("Table %s was not loaded: %s", name, error)
 
-    run_together(spark, {name: partial(attempt, name, partial(builder.dimension, name)) for name in DIMENSION_KEYS})
-    if len(built) == len(DIMENSION_KEYS):
+    dimensions = {name: partial(attempt, name, partial(builder.dimension, name)) for name in DIMENSION_KEYS}
+    run_together(builder.events.sparkSession, dimensions)
+    if all(name in built for name in LOOKED_UP_DIMENSIONS):
         attempt(FACT, partial(builder.fact, {**built, **stored}))
+    return Star(stored), _check_keys(Star(stored), sound)
 
-    star = Star(stored)
-    checks = {"keys": partial(_check_keys, star)}
-    if "dim_client" in stored:
-        checks["labels"] = partial(warn_about_unlabelled_industries, stored["dim_client"])
-    if FACT in stored:
-        checks["fact"] = partial(check_fact, star.fact, builder.events, builder.accounts)
-    return star, run_together(spark, checks)["keys"]
 
-
-def _check_keys(star: Star) -> list[TableStatus]:
+def _check_keys(star: Star, sound: set[str]) -> list[TableStatus]:
     if not star.tables:
         return [TableStatus(name, 0, 0, False) for name in TABLES]
     census = {row.key_name: row for row in key_census(star).collect()}
 
-    def status(name: str, rows: int, keys: int, references_hold: bool = True) -> TableStatus:
-        return TableStatus(name, rows, keys, name in star.tables and rows == keys and references_hold)
+    def status(name: str, rows: int, keys: int, resolves: bool = True) -> TableStatus:
+        return TableStatus(name, rows, keys, name in sound and rows == keys and resolves)
 
     no_orphans = not any(row.orphans for row in census.values())
     return [

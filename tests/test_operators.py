@@ -14,6 +14,7 @@ from ebbline.operators import classification, frames, grouping, joins, quantiles
 from ebbline.operators.frames import small_frame
 from ebbline.operators.mann_whitney import mann_whitney
 from ebbline.operators.scaling import Scaling
+from ebbline.session import BROADCAST_LIMIT_KEY
 from tests.comparing import assert_same_rows, roc_area, rows_of
 
 
@@ -100,31 +101,33 @@ def test_a_frame_that_should_be_small_fails_rather_than_being_cut(spark):
         frames.collect_at_most(spark.range(6), 5, "codes")
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def skewed_keys(spark):
-    """A third of the rows have key 7, a third have none, and some keys are missing from the table."""
+    """In a session of their own: rows of which a third have key 7 and a third none, and a table of most keys."""
+    session = spark.newSession()
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 1100)
-    table = spark.range(1000).selectExpr("id as key", "concat('label ', id) as label")
-    return spark.range(30_000).withColumn("key", key), table
+    table = session.range(1000).selectExpr("id as key", "concat('label ', id) as label")
+    return session.range(30_000).withColumn("key", key), table
 
 
-@pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (10**3, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("limit", "strategy"), [("1MB", "BroadcastHashJoin"), ("30k", "SortMergeJoin"), ("-1", "SortMergeJoin")]
+)
 def test_a_table_is_broadcast_only_if_it_is_small_enough(skewed_keys, capsys, limit, strategy):
     rows, table = skewed_keys
-    joined = joins.lookup(rows, {"key": table}, "id", broadcast_limit=limit)
+    rows.sparkSession.conf.set(BROADCAST_LIMIT_KEY, limit)
+    joined = joins.lookup(rows, {"key": table}, "id")
     joined.explain()
     assert strategy in capsys.readouterr().out
     assert_same_rows(rows_of(joined), rows_of(rows.join(table, "key", "left")))
 
 
-def test_a_shuffled_lookup_spreads_hot_and_null_keys(spark, skewed_keys):
+def test_a_shuffled_lookup_spreads_hot_and_null_keys(skewed_keys):
     rows, table = skewed_keys
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        joined = joins.lookup(rows, {"key": table}, "id", broadcast_limit=0).withColumn("task", F.spark_partition_id())
-        assert max(Counter(rows_of(joined.select("key", "task"))).values()) < 7000
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    rows.sparkSession.conf.set(BROADCAST_LIMIT_KEY, "-1")
+    rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    joined = joins.lookup(rows, {"key": table}, "id").withColumn("task", F.spark_partition_id())
+    assert max(Counter(rows_of(joined.select("key", "task"))).values()) < 7000
 
 
 def labelled(spark, zeros, ones):

@@ -58,6 +58,13 @@ def test_four_distinct_points_make_four_segments_however_rare_three_are(spark):
     assert kmeans.with_cluster(clients, 4, 42, "segment").select("segment").distinct().count() == 4
 
 
+@pytest.mark.parametrize("distinct", [1, 3])
+def test_fewer_distinct_points_than_segments_make_one_each(spark, distinct):
+    segmented = kmeans.with_cluster(frame_of(spark, np.tile(np.eye(5)[:distinct], (9, 1))), 4, 42, "segment")
+    found = by_key(hierarchy.cluster(segmented, 42).clients)
+    assert found.kmeans_segment.nunique() == distinct and found.agrees.all()
+
+
 def test_principal_components_match_a_singular_value_decomposition(spark, small_data, points, published):
     components = by_key(jobs.client_pca(spark, small_data))
     _, singular, directions = np.linalg.svd(points.to_numpy(), full_matrices=False)

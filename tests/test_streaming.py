@@ -1,11 +1,12 @@
 """The streams give the result of reading everything at once, whatever the batches, stops and replays."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ebbline.crosscheck import statement
 from ebbline.models.jobs import score_requests
-from ebbline.streaming import jobs
-from ebbline.streaming.tables import BatchedTable
+from ebbline.sources.folder import Folder
+from ebbline.streaming import jobs, tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.extracts import odd_events, odd_requests, write_table
 
@@ -18,19 +19,23 @@ TABLE_OF = {
 
 
 def deliver_and_run(run, table, data_dir, monkeypatch):
-    """Deliver a table in three parts, yielding the result after each. The second run first fails after a write."""
+    """Deliver a table in four parts, yielding the result after each.
+
+    The third is due for a snapshot, and its run first fails after a write.
+    """
     rows = odd_events() if table == "account_events" else odd_requests()
-    apply = BatchedTable.apply
+    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)
+    write = tables.BatchedTable.write
 
     def write_and_fail(*arguments):
-        apply(*arguments)
+        write(*arguments)
         raise OSError("Made-up power cut")
 
-    for part in range(3):
-        write_table(data_dir / f"{table}.parquet" / f"part{part}.parquet", table, rows[part::3])
-        if part == 1:
-            with monkeypatch.context() as patch, pytest.raises(Exception, match="Made-up power cut"):
-                patch.setattr(BatchedTable, "apply", write_and_fail)
+    for part in range(4):
+        write_table(data_dir / f"{table}.parquet" / f"part{part}.parquet", table, rows[part::4])
+        if part == 2:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Made-up power cut"):
+                patch.setattr(tables.BatchedTable, "write", write_and_fail)
                 run()
         yield run()
 
@@ -40,7 +45,20 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, works
     data_dir = tmp_path / "data"
     for result in deliver_and_run(lambda: job(spark, str(data_dir)), TABLE_OF[job], data_dir, monkeypatch):
         assert_matches_sql(result, statement(job.__name__), str(data_dir))
-    assert sorted(path.name for path in workspace_dir.glob("outputs/*/checkpoint/commits/[0-9]")) == ["0", "1", "2"]
+    assert len(list(workspace_dir.glob("outputs/*/checkpoint/commits/[0-9]"))) == 4
+
+
+def test_readers_need_neither_unfinished_batches_nor_those_before_the_last_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)
+    table = tables.MergedTable(
+        tables.BatchedTable(Folder(spark, str(tmp_path)), spark.range(0).schema), lambda rows: rows.distinct()
+    )
+    assert table.current().isEmpty()
+    for batch_id in range(4):
+        table.apply(spark.range(batch_id, batch_id + 2), batch_id)
+    (tmp_path / "batch=4").mkdir()
+    assert sorted(row.id for row in table.current().collect()) == [0, 1, 2, 3, 4]
+    assert {file.split("/")[-2] for file in table.current().inputFiles()} == {"batch=2", "batch=3"}
 
 
 def test_each_request_is_answered_once_and_as_in_a_batch(spark, tmp_path, odd_model, workspace_dir, monkeypatch):
