@@ -18,4 +18,4 @@ class LoadFailedError(EbblineError):
 
 
 class ConfigurationError(EbblineError):
-    """The Spark session lacks a setting that the job needs."""
+    """A setting that the job needs is missing or unusable."""

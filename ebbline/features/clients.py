@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from ebbline.errors import InvalidDataError
 from ebbline.functions.arithmetic import coarse_and_fine, flag
 from ebbline.operators.grouping import most_frequent
-from ebbline.operators.joins import lookup
 from ebbline.operators.quantiles import column_quantile
 from ebbline.session import materialise
 from ebbline.sources.folder import Folder
-from ebbline.warehouse.entities import CLIENT_ATTRIBUTES
+from ebbline.warehouse.entities import CLIENT_ATTRIBUTES, with_account_churn
 from ebbline.warehouse.star import Star
 
 CLIENT_COLUMNS = (
@@ -44,9 +43,9 @@ def from_star(star: Star) -> DataFrame:
     return _complete(_totals(events, "client_key", "nb_accounts"), attributes, "client_key")
 
 
-def from_events(events: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
-    """The same table from the cleaned events and their resolved accounts and clients, without a warehouse."""
-    labelled = lookup(events, {"account_no": accounts.select("account_no", "churn")}, "row_no")
+def from_events(events: DataFrame, unstable_accounts: DataFrame, clients: DataFrame) -> DataFrame:
+    """The same table from the cleaned events and their resolved clients, without a warehouse."""
+    labelled = with_account_churn(events, unstable_accounts)
     attributes = clients.select("customer_no", "nb_accounts", "age", *CLIENT_ATTRIBUTES)
     return _complete(_totals(labelled, "customer_no"), attributes, "customer_no")
 

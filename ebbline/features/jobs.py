@@ -29,7 +29,7 @@ def client_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how balanced the clients' churn label is, and the accuracy of predicting no churn at all."""
-    return diagnostics.label_balance(client_churn(tables.reporting_events(Workspace(spark, data_dir))))
+    return diagnostics.label_balance(client_churn(tables.labelled_events(Workspace(spark, data_dir))))
 
 
 def leakage_by_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +56,14 @@ def feature_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the clients 80/20 into train and test sets with the same churn share, as the models do."""
     workspace = Workspace(spark, data_dir)
-    labels = materialise(client_churn(tables.reporting_events(workspace)))
+    labels = materialise(client_churn(tables.labelled_events(workspace)))
     return with_split(labels, "customer_no", "churn", workspace.settings.seed).drop("fold")
 
 
 def stratified_sample(spark: SparkSession, data_dir: str, size: int = 10_000) -> DataFrame:
     """Mark a repeatable sample of exactly ``size`` clients that keeps the churn share."""
     workspace = Workspace(spark, data_dir)
-    labels = materialise(client_churn(tables.reporting_events(workspace)))
+    labels = materialise(client_churn(tables.labelled_events(workspace)))
     return with_sample(labels, "customer_no", "churn", size, workspace.settings.seed)
 
 

@@ -12,7 +12,9 @@ from ebbline.functions.labels import band, ordinal, recode
 from ebbline.kpi.reporting import DAYS_PER_YEAR, churn_by, churn_percent, is_churned
 from ebbline.operators.frames import melt, overall
 from ebbline.operators.grouping import top
+from ebbline.session import materialise
 from ebbline.vocabulary import KYC_SCORES, MARITAL_LABELS, OTHER_INDUSTRY, UNKNOWN_LABEL
+from ebbline.warehouse.dimensions import with_closure_class
 
 # Report labels: ages and numbers of accounts by their upper bound, closures by whether they were voluntary.
 AGE_BANDS = {30: "18-30", 40: "31-40", 50: "41-50", 60: "51-60", math.inf: "60+"}
@@ -86,15 +88,13 @@ def worst_industries(events: DataFrame, labels: DataFrame, limit: int = 15, min_
     return top(per_label, [-F.col("churn_pct"), label.isNull(), label], limit)
 
 
-def closure_types(events: DataFrame, dim_closure: DataFrame) -> DataFrame:
+def closure_types(events: DataFrame, closure_sheet: DataFrame, bank_name: str) -> DataFrame:
     """How the churned events divide into voluntary, involuntary and unclassified closures."""
-    churned = events.where(is_churned())
+    reasons = materialise(events.where(is_churned()).groupBy("closure_reason").count())
     closure_type = recode(F.col("is_voluntary"), CLOSURE_TYPES, UNCLASSIFIED_CLOSURE)
     return (
-        churned.groupBy("closure_reason")
-        .count()
-        .join(dim_closure, "closure_reason", "left")
+        with_closure_class(reasons, closure_sheet, bank_name)
         .groupBy(closure_type.alias("closure_type"))
         .agg(F.sum("count").alias("churned"))
-        .withColumn("share_pct", percent(F.col("churned"), overall(churned, F.count("*"))))
+        .withColumn("share_pct", percent(F.col("churned"), overall(reasons, F.sum("count"))))
     )

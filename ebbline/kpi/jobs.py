@@ -11,16 +11,19 @@ from ebbline.kpi.reporting import churn_by
 from ebbline.plans import tables
 from ebbline.plans.workspace import Workspace
 from ebbline.warehouse.codes import industry_labels
-from ebbline.warehouse.dimensions import closure_dimension
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.reporting_events(Workspace(spark, data_dir))
 
 
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.labelled_events(Workspace(spark, data_dir))
+
+
 def portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give churn at event, account and client grain, retention and the total balance."""
-    return portfolio.overview(_events(spark, data_dir))
+    return portfolio.overview(_labelled(spark, data_dir))
 
 
 def balance_salary_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +48,7 @@ def segment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score product lines and product groups on churn, time to churn and value at risk."""
-    return breakdowns.by_product(_events(spark, data_dir))
+    return breakdowns.by_product(_labelled(spark, data_dir))
 
 
 def churn_by_kyc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +78,7 @@ def churn_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_by_reason_and_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the churn rate per closure reason, per branch and per region."""
-    return breakdowns.by_reason_and_place(_events(spark, data_dir))
+    return breakdowns.by_reason_and_place(_labelled(spark, data_dir))
 
 
 def top_churn_industries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +91,13 @@ def top_churn_industries(spark: SparkSession, data_dir: str) -> DataFrame:
 def closure_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split churn into voluntary, involuntary and unclassified closures."""
     workspace = Workspace(spark, data_dir)
-    events = tables.reporting_events(workspace)
     sheet = workspace.inputs.code_table("closure_reasons")
-    return breakdowns.closure_types(events, closure_dimension(events, sheet, workspace.settings.bank_name))
+    return breakdowns.closure_types(tables.labelled_events(workspace), sheet, workspace.settings.bank_name)
 
 
 def churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count churn by year, quarter and month of account opening, with growth over the year before."""
-    return trends.by_opening_period(_events(spark, data_dir))
+    return trends.by_opening_period(_labelled(spark, data_dir))
 
 
 def closures_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,12 @@ from ebbline.functions.arithmetic import percent
 from ebbline.functions.banking import account_tenure_days, calendar_years_since, client_tenure_days
 from ebbline.operators.frames import named
 from ebbline.operators.joins import lookup
+from ebbline.warehouse.entities import with_account_churn
 
 DAYS_PER_YEAR = 365
 
-EVENT_COLUMNS = (
+# The columns of the wide table that need neither the clients nor any statistic.
+LABELLED_COLUMNS = (
     "row_no",
     "customer_no",
     "account_no",
@@ -29,7 +31,9 @@ EVENT_COLUMNS = (
     "product_group",
     "acct_opening_date",
     "acct_balance",
-    "salary",
+    "acct_tenure_days",
+    "account_status",
+    "churn",
 )
 
 CLIENT_COLUMNS = (
@@ -44,19 +48,20 @@ CLIENT_COLUMNS = (
 )
 
 
-def widen(events: DataFrame, accounts: DataFrame, clients: DataFrame, as_of: date) -> DataFrame:
-    """Each event with its tenures, its account's status and churn, and its client's attributes."""
-    own = events.select(
-        *EVENT_COLUMNS,
-        account_tenure_days(as_of).alias("acct_tenure_days"),
+def label(events: DataFrame, unstable_accounts: DataFrame, as_of: date) -> DataFrame:
+    """Give each event its account's status and churn, and its own account tenure."""
+    return with_account_churn(events, unstable_accounts).withColumn("acct_tenure_days", account_tenure_days(as_of))
+
+
+def widen(events: DataFrame, unstable_accounts: DataFrame, clients: DataFrame, as_of: date) -> DataFrame:
+    """Each labelled event with its salary, its client tenure and its client's attributes."""
+    own = label(events, unstable_accounts, as_of).select(
+        *LABELLED_COLUMNS,
+        "salary",
         client_tenure_days(as_of).alias("client_tenure_days"),
         calendar_years_since("cust_opening_date", as_of).alias("client_calendar_years"),
     )
-    details = {
-        "account_no": accounts.select("account_no", "account_status", "churn"),
-        "customer_no": clients.select("customer_no", *CLIENT_COLUMNS),
-    }
-    return lookup(own, details, "row_no")
+    return lookup(own, {"customer_no": clients.select("customer_no", *CLIENT_COLUMNS)}, "row_no")
 
 
 def is_churned() -> Column:

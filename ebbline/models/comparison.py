@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbline.features.encoding import is_train
 from ebbline.features.oversampling import oversample
 from ebbline.models import decision_tree, knn
 from ebbline.models.families import BoostedTrees, Forest, Logistic, SupportVectors
-from ebbline.models.training import Classifier, TrainingSet, held_out_metrics
-from ebbline.operators.classification import CONFUSION_COUNTS, METRICS
+from ebbline.models.training import Classifier, TrainingSet, held_out_confusion
+from ebbline.operators.classification import CONFUSION_COUNTS, METRICS, evaluate, roc_points
 from ebbline.operators.frames import small_frame
 from ebbline.session import materialise, run_together
 
@@ -50,6 +51,7 @@ class Trial(NamedTuple):
 
     classifier: Classifier | None
     metrics: dict[str, Any]
+    roc_curve: DataFrame
     seconds: float
 
 
@@ -72,7 +74,8 @@ def run_trials(matrix: DataFrame, contenders: Contenders, seed: int) -> dict[tup
             classifier = family.fit(TrainingSet.of(clients, vector), seed)
             cut, scored = classifier.cut, classifier.score(test)
         seconds = time.perf_counter() - started
-        return Trial(classifier, held_out_metrics(scored, cut), seconds)
+        confusion = held_out_confusion(scored)
+        return Trial(classifier, evaluate(confusion, cut), roc_points(confusion), seconds)
 
     def both_ways(name: str) -> dict[bool, Trial]:
         family, vector = _settle(name, contenders, train, seed), VECTOR_OF[name]
@@ -97,6 +100,15 @@ def _settle(name: str, contenders: Contenders, train: DataFrame, seed: int) -> A
     return getattr(contenders, name)
 
 
+def roc_curves(trials: dict[tuple[str, bool], Trial]) -> DataFrame:
+    """The ROC points of all trials, to draw in one chart."""
+    curves = (
+        trial.roc_curve.select(F.lit(model).alias("model"), F.lit(smote).alias("smote"), "*")
+        for (model, smote), trial in trials.items()
+    )
+    return reduce(DataFrame.union, curves)
+
+
 def ranking(spark: SparkSession, trials: dict[tuple[str, bool], Trial]) -> DataFrame:
     """One row per trial, best F1 first. A rank is 1 plus the number of trials that did better."""
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidDataError
-from ebbline.operators.classification import evaluate
+from ebbline.operators.classification import confusion_by_threshold
 from ebbline.session import materialise
 
 INPUT = "ml_input"
@@ -98,6 +98,6 @@ class SparkClassifier:
         return self.model.featureImportances.toArray().tolist()
 
 
-def held_out_metrics(scored: DataFrame, cut: float) -> dict[str, float | int | None]:
-    """The confusion counts, accuracy, precision, recall, F1 and ROC area on the test clients."""
-    return evaluate(scored.where(F.col("split") == "test"), "score", LABEL, cut)
+def held_out_confusion(scored: DataFrame) -> DataFrame:
+    """The test clients' confusion counts at every score, from which their metrics and ROC curve follow."""
+    return confusion_by_threshold(scored.where(F.col("split") == "test"), "score", LABEL)

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ebbline.features.clients import from_events, from_star
-from ebbline.kpi.reporting import widen
+from ebbline.kpi.reporting import LABELLED_COLUMNS, label, widen
 from ebbline.plans.workspace import Workspace
 from ebbline.preparation import cleaning
 from ebbline.preparation.rules import FIXED_RULES, MEDIAN_FILLED, MODE_FILLED, Rule, learn_fills, learn_outliers
@@ -27,6 +27,8 @@ from ebbline.warehouse.star import Star
 
 WAREHOUSE = "warehouse"
 
+Table = Callable[[Workspace], DataFrame]
+
 
 def raw_rows(workspace: Workspace) -> DataFrame:
     """The main extract as delivered. One that comes as CSV is numbered and stored as Parquet first."""
@@ -83,22 +85,36 @@ def clients(workspace: Workspace) -> DataFrame:
     return workspace.table("clients", lambda: entities.resolve_clients(filled_events(workspace), as_of))
 
 
-def _events_and_entities(workspace: Workspace) -> dict[str, DataFrame]:
-    needed = {"events": clean_events, "accounts": accounts, "clients": clients}
-    return run_together(workspace.spark, {name: partial(table, workspace) for name, table in needed.items()})
+def unstable_accounts(workspace: Workspace) -> DataFrame:
+    """The few accounts whose events disagree on the status."""
+    return workspace.table("unstable_accounts", lambda: entities.unstable_accounts(repaired_events(workspace)))
+
+
+def _together(workspace: Workspace, *needed: Table) -> list[DataFrame]:
+    return list(run_together(workspace.spark, {table: partial(table, workspace) for table in needed}).values())
 
 
 def reporting_events(workspace: Workspace) -> DataFrame:
     """The events joined once to their account and client, so that every KPI is a scan and an aggregation."""
-    as_of = workspace.settings.as_of
-    return workspace.table("reporting_events", lambda: widen(**_events_and_entities(workspace), as_of=as_of))
+
+    def build() -> DataFrame:
+        return widen(*_together(workspace, clean_events, unstable_accounts, clients), workspace.settings.as_of)
+
+    return workspace.table("reporting_events", build)
+
+
+def labelled_events(workspace: Workspace) -> DataFrame:
+    """The reporting events without their client's side. If they are not stored yet, this does not build them."""
+    if workspace.is_current("reporting_events"):
+        return reporting_events(workspace).select(*LABELLED_COLUMNS)
+    labelled = label(repaired_events(workspace), unstable_accounts(workspace), workspace.settings.as_of)
+    return labelled.select(*LABELLED_COLUMNS)
 
 
 def star_builder(workspace: Workspace) -> StarBuilder:
     """What the star of this extract is built from."""
-    return StarBuilder(
-        **_events_and_entities(workspace), code_tables=workspace.inputs.code_tables(), settings=workspace.settings
-    )
+    resolved = _together(workspace, clean_events, accounts, clients)
+    return StarBuilder(*resolved, workspace.inputs.code_tables(), workspace.settings)
 
 
 def load_warehouse(workspace: Workspace) -> list[load.TableStatus]:
@@ -128,8 +144,10 @@ def client_table(workspace: Workspace) -> DataFrame:
     """One row per client, for the models and the segments.
 
     This is the warehouse's export if the warehouse is current. Otherwise the same rows come straight from
-    the cleaned events, at a third of the cost of a load.
+    the cleaned events, which is much cheaper than a load.
     """
     if _warehouse_is_current(workspace):
         return exported_clients(workspace)
-    return workspace.table("client_table", lambda: from_events(**_events_and_entities(workspace)))
+    return workspace.table(
+        "client_table", lambda: from_events(*_together(workspace, clean_events, unstable_accounts, clients))
+    )

@@ -64,23 +64,34 @@ class Workspace:
         """The lock that keeps two threads of this application from building the same thing at once."""
         return _locks.setdefault(self.root.path_of(name), threading.RLock())
 
+    def is_current(self, name: str) -> bool:
+        """Whether the value or table of this name is stored for this version."""
+        return self._current_stamp(name) is not None
+
     def value(self, name: str, compute: Callable[[], Any], refresh: bool = False) -> Any:
         """A small JSON-compatible result, computed unless a current one is stored."""
         with self.lock(name):
-            stamp = None if refresh else self.staging.read_json(f"{name}.json")
-            if stamp is None or stamp["version"] != self.version:
+            stamp = None if refresh else self._current_stamp(name)
+            if stamp is None:
+                version = self.version
                 logger.info("Building %s.", name)
                 # Whatever compute() overwrites must not look finished if the run stops in the middle of it.
                 self.staging.write_json(f"{name}.json", None)
-                stamp = {"version": self.version, "value": compute()}
+                stamp = {"version": version, "value": compute()}
                 self.staging.write_json(f"{name}.json", stamp)
             return stamp["value"]
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """An intermediate table, built and stored as Parquet unless a current one is there."""
-        schema = self.value(name, lambda: self.staging.write_table(name, build()).schema.jsonValue())
+        with self.lock(name):
+            gone = not self.staging.has_finished_table(name)
+            schema = self.value(name, lambda: self.staging.write_table(name, build()).schema.jsonValue(), refresh=gone)
         return self.staging.read_table(name, StructType.fromJson(schema))
 
+    def _current_stamp(self, name: str) -> dict[str, Any] | None:
+        stamp = self.staging.read_json(f"{name}.json")
+        return stamp if stamp and stamp["version"] == self.version else None
+
 
 def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:16]

@@ -15,36 +15,35 @@ from ebbline.session import materialise
 logger = logging.getLogger(__name__)
 
 
-def _findings(spark: SparkSession, data_dir: str, *categories: str) -> DataFrame:
+def _findings(spark: SparkSession, data_dir: str, events: tables.Table, *categories: str) -> DataFrame:
+    """Run the checks on the cheapest table of ``events`` that has the columns which they read."""
     workspace = Workspace(spark, data_dir)
-    reads_salary = "cross_column" in categories
-    events = tables.clean_events(workspace) if reads_salary else tables.filled_events(workspace)
-    return checks.run_checks(events, workspace.settings.as_of, categories)
+    return checks.run_checks(events(workspace), workspace.settings.as_of, categories)
 
 
 def dq_completeness_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count nulls in the critical columns, and values outside their lists."""
-    return _findings(spark, data_dir, "completeness", "domain")
+    return _findings(spark, data_dir, tables.filled_events, "completeness", "domain")
 
 
 def dq_cross_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count events whose status, dates, closure reason, product and amounts contradict each other."""
-    return _findings(spark, data_dir, "cross_column")
+    return _findings(spark, data_dir, tables.clean_events, "cross_column")
 
 
 def dq_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count events with dates in an impossible order or in the future."""
-    return _findings(spark, data_dir, "temporal")
+    return _findings(spark, data_dir, tables.filled_events, "temporal")
 
 
 def dq_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count accounts with several events, several owners or several products."""
-    return _findings(spark, data_dir, "cardinality")
+    return _findings(spark, data_dir, tables.repaired_events, "cardinality")
 
 
 def consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all 32 checks, log the failed ones by falling count, and sum them up per category."""
-    findings = materialise(_findings(spark, data_dir, *checks.CATEGORIES))
+    findings = materialise(_findings(spark, data_dir, tables.clean_events, *checks.CATEGORIES))
     for failure in checks.failures(findings).collect():
         logger.warning("[%s] %s: %d", failure.severity, failure.check_name, failure.anomalies)
     return checks.summarise(findings)

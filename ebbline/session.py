@@ -24,13 +24,10 @@ Result = TypeVar("Result")
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 BROADCAST_LIMIT_KEY = "spark.sql.autoBroadcastJoinThreshold"
 
-RECOMMENDED_OPTIONS = {
+# Options that can only be set before a session starts. Sizing and tuning are left to the session's owner.
+STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    BROADCAST_LIMIT_KEY: "32m",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -44,9 +41,9 @@ _checkpoint_dir_lock = threading.Lock()
 
 
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended options, on whichever master ``spark-submit`` names."""
+    """Start a session on whichever master ``spark-submit`` names, with any further options."""
     builder = SparkSession.builder.appName("ebbline")
-    return builder.config(map={**RECOMMENDED_OPTIONS, **(options or {})}).getOrCreate()
+    return builder.config(map={**STARTUP_OPTIONS, **(options or {})}).getOrCreate()
 
 
 def local_session(cores: int, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -55,6 +52,7 @@ def local_session(cores: int, options: Mapping[str, str] | None = None) -> Spark
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": "12g",
+        BROADCAST_LIMIT_KEY: "32m",
     }
     return build_session({**local, **(options or {})})
 

@@ -30,6 +30,10 @@ class Folder:
         """Where the entry lies."""
         return f"{self.path.rstrip('/')}/{name}"
 
+    def exists(self) -> bool:
+        """Whether the folder itself exists."""
+        return self.has("")
+
     def has(self, name: str) -> bool:
         """Whether the entry exists."""
         file_system, path = self._locate(name)
@@ -47,7 +51,7 @@ class Folder:
     def entries(self) -> list[str]:
         """The names of all entries, none if the folder does not exist."""
         file_system, path = self._locate("")
-        return [status.getPath().getName() for status in file_system.listStatus(path)] if self.has("") else []
+        return [status.getPath().getName() for status in file_system.listStatus(path)] if self.exists() else []
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as Parquet, replacing an earlier version, and return them as stored."""

@@ -117,28 +117,36 @@ def product_dimension(keyed_events: DataFrame) -> DataFrame:
 
 
 def closure_dimension(events: DataFrame, closure_sheet: DataFrame, bank_name: str) -> DataFrame:
-    """One row per closure reason in use. A reason that the sheet does not describe is its own label."""
+    """One row per closure reason in use."""
     reason = F.col("closure_reason")
     in_use = materialise(events.where(reason.isNotNull()).groupBy(reason).agg(F.min("row_no").alias("row_no")))
-    descriptions = codes.decode_closure_sheet(closure_sheet, bank_name).select(
-        F.col("closure_code").alias("closure_reason"), "description"
-    )
-    require_unique(descriptions.join(in_use, "closure_reason", "semi"), "closure_reason", "The closure sheet")
-
     keyed = with_surrogate_key(in_use, ["row_no"], "closure_key", "CLO_")
-    label = F.coalesce("description", reason)
-    return keyed.join(descriptions, "closure_reason", "left").select(
+    return with_closure_class(keyed, closure_sheet, bank_name).select(
         "closure_key",
         "closure_reason",
-        recode(reason, PLACEHOLDER_CLOSURE_LABELS, label).alias("closure_label"),
-        recode(reason, {words.NOT_CLOSED: False, words.UNKNOWN_REASON: None}, codes.is_voluntary(label)).alias(
-            "is_voluntary"
-        ),
+        "closure_label",
+        "is_voluntary",
         F.lit(words.UNKNOWN).alias("closure_category"),
         recode(reason, {words.NOT_CLOSED: words.NOT_APPLICABLE}, words.UNKNOWN).alias("churn_type"),
     )
 
 
+def with_closure_class(reasons: DataFrame, closure_sheet: DataFrame, bank_name: str) -> DataFrame:
+    """Add each reason's ``closure_label`` and ``is_voluntary``. One that the sheet lacks is its own label."""
+    descriptions = codes.decode_closure_sheet(closure_sheet, bank_name).select(
+        F.col("closure_code").alias("closure_reason"), "description"
+    )
+    require_unique(descriptions.join(reasons, "closure_reason", "semi"), "closure_reason", "The closure sheet")
+
+    reason = F.col("closure_reason")
+    label = F.coalesce("description", reason)
+    classes = {
+        "closure_label": recode(reason, PLACEHOLDER_CLOSURE_LABELS, label),
+        "is_voluntary": recode(reason, {words.NOT_CLOSED: False}, codes.is_voluntary(label)),
+    }
+    return reasons.join(descriptions, "closure_reason", "left").withColumns(classes).drop("description")
+
+
 def date_dimension(events: DataFrame, as_of: date) -> DataFrame:
     """One row per day, from the events' earliest date through their latest one or the extract's day."""
     dates = ["date_of_birth", *DAY_FIELDS, *LEGACY_DAY_FIELDS]

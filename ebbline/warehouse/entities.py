@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.arithmetic import varies
 from ebbline.functions.banking import client_age, closed_flag
 from ebbline.operators.grouping import first_per, last_per
+from ebbline.operators.joins import lookup
 
 ACCOUNT_COLUMNS = (
     "customer_no",
@@ -45,6 +46,26 @@ def resolve_accounts(events: DataFrame) -> DataFrame:
     return accounts.withColumn("churn", closed_flag())
 
 
+def unstable_accounts(events: DataFrame) -> DataFrame:
+    """The accounts whose events disagree on the status, with the ``first_status``, which is the one that counts."""
+    status = F.col("account_status")
+    accounts = first_per(events, "account_no", ["row_no"], ["account_status"], unstable=varies(status))
+    return accounts.where("unstable").select("account_no", status.alias("first_status"))
+
+
+def with_account_churn(events: DataFrame, unstable: DataFrame) -> DataFrame:
+    """Give each event its account's status and ``churn``.
+
+    An event already has that status unless the account is unstable. Few are, so this seldom needs a shuffle.
+    """
+    return (
+        lookup(events, {"account_no": unstable}, "row_no")
+        .withColumn("account_status", F.coalesce("first_status", "account_status"))
+        .withColumn("churn", closed_flag())
+        .drop("first_status")
+    )
+
+
 def resolve_clients(events: DataFrame, as_of: date) -> DataFrame:
     """Each client as their most recently reviewed event has them, with their age and number of accounts."""
     clients = last_per(

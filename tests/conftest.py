@@ -23,7 +23,7 @@ FEW_TREES = 10
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session(
-        4,
+        min(os.cpu_count(), 8),
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

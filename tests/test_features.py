@@ -39,7 +39,9 @@ def indicators(rows, drop_first=True):
 
 def test_both_routes_to_the_client_table_agree_to_the_last_bit(spark, odd_data):
     workspace = Workspace(spark, odd_data)
-    direct = clients.from_events(tables.clean_events(workspace), tables.accounts(workspace), tables.clients(workspace))
+    direct = clients.from_events(
+        tables.clean_events(workspace), tables.unstable_accounts(workspace), tables.clients(workspace)
+    )
     assert sorted(rows_of(direct)) == sorted(rows_of(tables.exported_clients(workspace)))
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from ebbline.crosscheck import complete
-from ebbline.kpi import dashboard, jobs, portfolio, risk, trends
+from ebbline.kpi import breakdowns, dashboard, jobs, portfolio, risk, trends
 from ebbline.operators.frames import small_frame
 from ebbline.plans import tables
 from ebbline.plans.workspace import Workspace
@@ -40,6 +40,13 @@ def test_an_unknown_salary_may_count_as_zero_in_the_ratio(spark, unknown_salary,
     assert ("balance_salary_ratio", ratio, None, None) in rows_of(compared)
 
 
+@pytest.mark.parametrize(("unknown_age", "bands"), [(None, {"18-30": 2, "Inconnu": 1}), (0, {"18-30": 3})])
+def test_an_unknown_age_may_count_as_zero_in_the_bands(spark, unknown_age, bands):
+    events = small_frame(spark, [(0, age) for age in (5, 30, 31, 60, 61, None)], "churn int, age int")
+    found = dict(breakdowns.by_age_band(events, unknown_age).select("age_band", "events").collect())
+    assert found == {**bands, "31-40": 1, "51-60": 1, "60+": 1}
+
+
 def test_a_kpi_can_be_narrowed_by_filtering_the_events(spark, odd_data):
     events = tables.reporting_events(Workspace(spark, odd_data))
     narrowed = events.where(dashboard.passes({"product_line": ["LENDING", "DEPOSITS"], "lob": []}))
@@ -58,6 +65,14 @@ def test_filters_that_nobody_passes_leave_only_the_two_totals(spark, odd_data):
     assert nobody == ("filtered", None, 0, None, None)
 
 
+def test_labelled_events_are_the_same_with_and_without_the_wide_table(spark, odd_data, workspace_dir):
+    workspace = Workspace(spark, odd_data)
+    computed = rows_of(tables.labelled_events(workspace))
+    assert not workspace.is_current("reporting_events") and not workspace.is_current("fill_rules")
+    tables.reporting_events(workspace)
+    assert_same_rows(computed, rows_of(tables.labelled_events(workspace)))
+
+
 def test_a_kpi_is_one_pruned_scan_and_one_shuffle(spark, odd_data, capsys):
     jobs.value_at_risk(spark, odd_data).explain("formatted")
     plan = capsys.readouterr().out

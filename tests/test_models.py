@@ -182,9 +182,11 @@ def test_the_comparison_ranks_eleven_models_on_one_test_set(spark, medium_data,
         assert ranked[f"{metric}_rank"].eq(ranked[metric].rank(method="min", ascending=False)).all()
     assert json.loads(published("no_churn_baseline.json").read_text()) == {"accuracy": stayed / (stayed + churned)}
     assert spark.read.parquet(str(published("model_comparison"))).where("training_seconds > 0").count() == 11
+    curves = spark.read.parquet(str(published("roc_curves"))).toPandas().sort_values("threshold", ascending=False)
+    areas = {name: np.trapezoid([0, *curve.tpr], [0, *curve.fpr]) for name, curve in curves.groupby(["model", "smote"])}
+    assert areas == pytest.approx(ranked.set_index(["model", "smote"]).auc.to_dict())
 
-    retained = ranked.set_index(["model", "smote"]).auc["boosted", True]
-    assert held_out_area(by_key(jobs.score_clients(spark, medium_data))) == pytest.approx(retained)
+    assert held_out_area(by_key(jobs.score_clients(spark, medium_data))) == pytest.approx(areas["boosted", True])
 
 
 def test_the_saved_model_scores_as_it_did_before_saving(spark, odd_data, odd_model):

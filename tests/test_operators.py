@@ -198,15 +198,17 @@ def test_classification_metrics_count_tied_scores_together(spark):
     def confusion(cut):
         return [int(np.sum(((scores >= cut) == said) & (labels == true))) for said in (1, 0) for true in (1, 0)]
 
-    curve = classification.confusion_by_threshold(rows, "score", "label").select("threshold", "tp", "fp", "fn", "tn")
+    by_threshold = classification.confusion_by_threshold(rows, "score", "label")
+    curve = by_threshold.select("threshold", "tp", "fp", "fn", "tn")
     assert_same_rows(rows_of(curve), [(cut, *confusion(cut)) for cut in set(scores.tolist())])
 
     tp, fp, fn, tn = confusion(0.5)
     rates = [(tp + tn) / 1500, tp / (tp + fp), tp / (tp + fn), 2 * tp / (2 * tp + fp + fn), roc_area(labels, scores)]
-    found = classification.evaluate(rows, "score", "label", 0.5)
+    found = classification.evaluate(by_threshold, 0.5)
     assert list(found.values()) == pytest.approx([tp, fp, fn, tn, *rates])
 
 
 def test_metrics_of_a_single_class_are_zero_and_have_no_area(spark):
-    found = classification.evaluate(small_frame(spark, [(0.1, 0)], "score double, label int"), "score", "label", 0.5)
+    rows = small_frame(spark, [(0.1, 0)], "score double, label int")
+    found = classification.evaluate(classification.confusion_by_threshold(rows, "score", "label"), 0.5)
     assert (found["accuracy"], found["precision"], found["recall"], found["f1"], found["auc"]) == (1, 0, 0, 0, None)
