@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 from typing import Any, NamedTuple
 
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from ebbline.features.encoding import is_train
 from ebbline.features.oversampling import oversample
-from ebbline.models import decision_tree, knn
-from ebbline.models.families import BoostedTrees, Forest, Logistic, SupportVectors
-from ebbline.models.training import Classifier, TrainingSet, held_out_confusion
+from ebbline.models import knn
+from ebbline.models.training import Classifier, Learner, TrainingSet, held_out_confusion
 from ebbline.operators.classification import CONFUSION_COUNTS, METRICS, evaluate, roc_points
 from ebbline.operators.frames import small_frame
 from ebbline.session import materialise, run_together
 
+BASELINE = "logistic"
+
 # Margins and distances need features on one scale. Trees only compare a feature with itself.
 VECTOR_OF = {
     "boosted": "features",
@@ -35,17 +36,6 @@ RANKING_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class Contenders:
-    """The settings of the families to compare. The tree and the neighbours are tuned on the train clients."""
-
-    logistic: Logistic = field(default_factory=Logistic)
-    svm: SupportVectors = field(default_factory=SupportVectors)
-    forest: Forest = field(default_factory=Forest)
-    boosted: BoostedTrees = field(default_factory=BoostedTrees)
-    tree_grid: tuple[decision_tree.Tree, ...] = decision_tree.GRID
-
-
 class Trial(NamedTuple):
     """One fitted model and its test metrics. Nearest neighbours have no model, and their time is the search."""
 
@@ -55,49 +45,41 @@ class Trial(NamedTuple):
     seconds: float
 
 
-def run_trials(matrix: DataFrame, contenders: Contenders, seed: int) -> dict[tuple[str, bool], Trial]:
-    """Try each family on the train clients as they are and, except the logistic baseline, rebalanced.
+def run_trials(
+    matrix: DataFrame, families: Mapping[str, Callable[[], Learner | knn.Neighbours]], seed: int
+) -> dict[tuple[str, bool], Trial]:
+    """Try each family on the train clients as they are and, except the ``BASELINE``, rebalanced.
 
-    All trials run side by side, so their times include waiting for cores that the others hold.
+    A family is given by a function that returns its settings, tuning them first if need be. All of this runs
+    side by side, so the trials' times include waiting for cores that the others hold.
     """
     spark = matrix.sparkSession
     train, test = matrix.where(is_train()), matrix.where(~is_train())
-    balanced = run_together(
-        spark, {vector: partial(_balance, train, vector, seed) for vector in set(VECTOR_OF.values())}
-    )
 
-    def trial(family: Any, vector: str, clients: DataFrame) -> Trial:
-        started = time.perf_counter()
-        if isinstance(family, knn.Neighbours):
-            classifier, cut, scored = None, knn.CUT, materialise(family.score(test, clients))
-        else:
-            classifier = family.fit(TrainingSet.of(clients, vector), seed)
-            cut, scored = classifier.cut, classifier.score(test)
-        seconds = time.perf_counter() - started
-        confusion = held_out_confusion(scored)
-        return Trial(classifier, evaluate(confusion, cut), roc_points(confusion), seconds)
+    def balance(vector: str) -> DataFrame:
+        return materialise(oversample(train, vector, seed))
 
     def both_ways(name: str) -> dict[bool, Trial]:
-        family, vector = _settle(name, contenders, train, seed), VECTOR_OF[name]
-        variants = {False: train} if name == "logistic" else {False: train, True: balanced[vector]}
-        return run_together(spark, {smote: partial(trial, family, vector, rows) for smote, rows in variants.items()})
-
-    families = run_together(spark, {name: partial(both_ways, name) for name in VECTOR_OF})
-    return {(name, smote): result for name, variants in families.items() for smote, result in variants.items()}
-
-
-def _balance(train: DataFrame, vector: str, seed: int) -> DataFrame:
-    return materialise(oversample(train, vector, seed))
-
-
-def _settle(name: str, contenders: Contenders, train: DataFrame, seed: int) -> Any:
-    if name == "tree":
-        scores = decision_tree.cross_validate(TrainingSet.of(train, VECTOR_OF[name]), seed, contenders.tree_grid)
-        return decision_tree.best_of(scores)
-    if name == "knn":
-        scores = knn.cross_validate(train)
-        return max(scores, key=scores.get)
-    return getattr(contenders, name)
+        vector = VECTOR_OF[name]
+        trial = partial(_trial, families[name](), vector, seed, test)
+        variants = {False: train} if name == BASELINE else {False: train, True: balanced[vector]}
+        return run_together(spark, {smote: partial(trial, clients) for smote, clients in variants.items()})
+
+    balanced = run_together(spark, {vector: partial(balance, vector) for vector in VECTOR_OF.values()})
+    results = run_together(spark, {name: partial(both_ways, name) for name in families})
+    return {(name, smote): trial for name, variants in results.items() for smote, trial in variants.items()}
+
+
+def _trial(family: Learner | knn.Neighbours, vector: str, seed: int, test: DataFrame, train: DataFrame) -> Trial:
+    started = time.perf_counter()
+    if isinstance(family, knn.Neighbours):
+        classifier, cut, scored = None, knn.CUT, materialise(family.score(test, train))
+    else:
+        classifier = family.fit(TrainingSet.of(train, vector), seed)
+        cut, scored = classifier.cut, classifier.score(test)
+    seconds = time.perf_counter() - started
+    confusion = held_out_confusion(scored)
+    return Trial(classifier, evaluate(confusion, cut), roc_points(confusion), seconds)
 
 
 def roc_curves(trials: dict[tuple[str, bool], Trial]) -> DataFrame:

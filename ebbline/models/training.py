@@ -79,6 +79,13 @@ class Classifier(Protocol):
         """Add ``score``, which is higher for likelier churn."""
 
 
+class Learner(Protocol):
+    """A model family with its settings."""
+
+    def fit(self, train: TrainingSet, seed: int) -> Classifier:
+        """Learn from all of ``train``. A family that draws nothing ignores the seed."""
+
+
 @dataclass(frozen=True)
 class SparkClassifier:
     """A Spark ML model that reads the array column ``vector`` and scores by the churn entry of ``output``."""

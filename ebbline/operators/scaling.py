@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.arithmetic import array_constant, varies
 
+DIGITS = 11
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -19,14 +22,22 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, vector: str) -> Scaling:
-        """Measure an array column in one pass."""
+        """Measure an array column in one pass.
+
+        The last digits of a sum depend on the order of the rows, and would decide ties between distances
+        differently from run to run. So both moments are kept only to ``DIGITS`` places of the deviation.
+        """
         value = F.col("col")
         moments = rows.select(F.posexplode(vector)).groupBy("pos").agg(
             F.when(varies(value), F.avg(value)).otherwise(F.min(value)).alias("mean"),
-            F.when(varies(value), F.stddev_pop(value)).otherwise(1.0).alias("deviation"),
+            F.when(varies(value), F.stddev_pop(value)).alias("deviation"),
         )
-        positions = sorted(moments.collect())
-        return cls([row.mean for row in positions], [row.deviation for row in positions])
+        means, deviations = [], []
+        for _, mean, deviation in sorted(moments.collect()):
+            places = DIGITS - math.ceil(math.log10(deviation or 1))
+            means.append(round(mean, places) if deviation else mean)
+            deviations.append(round(deviation, places) if deviation else 1.0)
+        return cls(means, deviations)
 
     def apply(self, vector: str) -> Column:
         """The array column, standardised."""

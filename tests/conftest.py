@@ -28,6 +28,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "3",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
         },
     )

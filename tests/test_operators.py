@@ -168,6 +168,11 @@ def test_scaling_uses_the_population_deviation_and_leaves_constants_at_zero(spar
     np.testing.assert_allclose(sorted(row[0] for row in scaled.collect()), expected)
 
 
+def test_scaling_does_not_depend_on_the_order_of_the_rows(spark):
+    rows = spark.range(5000).select(F.array(F.sqrt("id") * 1e6, F.col("id") % 7 / 10).alias("vector"))
+    assert Scaling.fit(rows, "vector") == Scaling.fit(rows.repartition(5), "vector")
+
+
 def rank_test(spark, first, second):
     rows = [(value, True) for value in first] + [(value, False) for value in second] + [(None, True), (1, None)]
     return mann_whitney(small_frame(spark, rows, "x int, first boolean"), F.col("x"), F.col("first"), ~F.col("first"))
