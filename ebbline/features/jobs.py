@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.features import diagnostics
-from ebbline.features.clients import export_csv
 from ebbline.features.encoding import NUMERIC_FEATURES, ONE_HOT_ENCODED, Frequencies, Indicators, is_train
 from ebbline.features.oversampling import oversample
 from ebbline.features.requests import as_profiles
@@ -20,11 +19,10 @@ from ebbline.session import materialise
 
 
 def client_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export one row per client from the warehouse, which is loaded first if it is unavailable."""
+    """Export one row per client as CSV, from the warehouse, which is loaded first if it is unavailable."""
     workspace = Workspace(spark, data_dir)
-    clients = tables.exported_clients(workspace)
-    export_csv(clients, workspace.outputs, "client_features")
-    return clients
+    tables.exported_clients(workspace, refresh=True)
+    return tables.warehouse_clients(workspace)
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.kpi.reporting import churn_percent
+from ebbline.functions.arithmetic import percent
 from ebbline.operators.frames import melt
+from ebbline.session import materialise
 from ebbline.vocabulary import OTHER_INDUSTRY
 
 FILTER_COLUMNS = ("partyclass", "lob", "score_kyc")
@@ -31,11 +32,19 @@ def filter_choices(clients: DataFrame) -> DataFrame:
 
 
 def panels(clients: DataFrame, filters: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Clients, churn and mean salary overall, under the filters, and per item of each panel under them."""
+    """Clients, churn and mean salary overall, under the filters, and per item of each panel under them.
+
+    The clients are read once, into cells that are as fine as all the panels together.
+    """
+    cells = materialise(
+        clients.groupBy(passes(filters).alias("passes"), *PANEL_COLUMNS, "industry").agg(
+            F.count("*").alias("n"), F.sum("salary").alias("salaries"), F.count("salary").alias("earners")
+        )
+    )
     measures = [
-        F.count("*").alias("clients"),
-        churn_percent().alias("churn_pct"),
-        F.avg("salary").alias("mean_salary"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("clients"),
+        percent(F.sum(F.col("n") * F.col("churn")), F.sum("n")).alias("churn_pct"),
+        F.try_divide(F.sum("salaries"), F.sum("earners")).alias("mean_salary"),
     ]
 
     def total(panel: str, rows: DataFrame) -> DataFrame:
@@ -43,17 +52,17 @@ def panels(clients: DataFrame, filters: Mapping[str, Sequence[str]]) -> DataFram
 
     def per_item(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         item = F.create_map(*(part for name in columns for part in (F.lit(name), F.col(name).cast("string"))))
-        items = rows.select("churn", "salary", F.explode(item).alias("panel", "item"))
+        items = rows.select("*", F.explode(item).alias("panel", "item"))
         return items.dropna(subset=["item"]).groupBy("panel", "item").agg(*measures)
 
-    passing = clients.where(passes(filters))
+    passing = cells.where("passes")
     industries = (
         per_item(passing.where(F.col("industry") != OTHER_INDUSTRY), ["industry"])
         .where(F.col("clients") >= INDUSTRY_MIN_CLIENTS)
         .orderBy(F.desc("churn_pct"), "item")
         .limit(INDUSTRY_PANEL_SIZE)
     )
-    parts = [total("all", clients), total("filtered", passing), per_item(passing, PANEL_COLUMNS), industries]
+    parts = [total("all", cells), total("filtered", passing), per_item(passing, PANEL_COLUMNS), industries]
     return reduce(DataFrame.unionByName, parts)
 
 

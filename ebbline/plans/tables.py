@@ -1,7 +1,7 @@
 """The tables that jobs share, from the raw extract to the warehouse and the client table.
 
     raw_rows -> typed_rows -> clean_events -> accounts, clients -+-> reporting_events
-                                                                 +-> star -> exported_clients
+                                                                 +-> star -> warehouse_clients -> exported_clients
                                                                  +-> client_table
 
 Asking for one builds whatever it needs that is missing or out of date, and nothing else.
@@ -14,7 +14,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ebbline.features.clients import from_events, from_star
+from ebbline.features.clients import export_csv, from_events, from_star
 from ebbline.kpi.reporting import LABELLED_COLUMNS, label, widen
 from ebbline.plans.workspace import Workspace
 from ebbline.preparation import cleaning
@@ -26,6 +26,8 @@ from ebbline.warehouse.build import StarBuilder
 from ebbline.warehouse.star import Star
 
 WAREHOUSE = "warehouse"
+EXPORTS = "exports"
+CLIENT_EXPORT = "client_features"
 
 Table = Callable[[Workspace], DataFrame]
 
@@ -135,19 +137,32 @@ def star(workspace: Workspace) -> Star:
         return load.read_star(workspace.root / WAREHOUSE)
 
 
-def exported_clients(workspace: Workspace) -> DataFrame:
-    """The client table as it is exported from the warehouse, which the dashboard reads."""
-    return workspace.table("exported_clients", lambda: from_star(star(workspace)))
+def warehouse_clients(workspace: Workspace) -> DataFrame:
+    """One row per client, summed up from the stored warehouse."""
+    return workspace.table("warehouse_clients", lambda: from_star(star(workspace)))
+
+
+def exported_clients(workspace: Workspace, refresh: bool = False) -> DataFrame:
+    """The CSV export of the warehouse's clients, which dashboards read. It is written first unless current."""
+    exports = workspace.root / EXPORTS
+
+    def export() -> str:
+        table = warehouse_clients(workspace)
+        export_csv(table, exports, CLIENT_EXPORT)
+        return table.schema.toDDL()
+
+    schema = workspace.value("client_export", export, refresh or not exports.has(CLIENT_EXPORT))
+    return exports.read_csv(CLIENT_EXPORT, schema)
 
 
 def client_table(workspace: Workspace) -> DataFrame:
     """One row per client, for the models and the segments.
 
-    This is the warehouse's export if the warehouse is current. Otherwise the same rows come straight from
-    the cleaned events, which is much cheaper than a load.
+    They come from the warehouse if it is current. Otherwise the same rows come straight from the cleaned
+    events, which is much cheaper than a load.
     """
     if _warehouse_is_current(workspace):
-        return exported_clients(workspace)
+        return warehouse_clients(workspace)
     return workspace.table(
         "client_table", lambda: from_events(*_together(workspace, clean_events, unstable_accounts, clients))
     )
