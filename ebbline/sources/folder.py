@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -71,7 +72,7 @@ class Folder:
         """Read CSV files with a header: as text, or with a schema that every header must match."""
         reader = self.spark.read.options(header=True, multiLine=True, enforceSchema=False, **CSV_DIALECT)
         # With a null marker that never occurs, an absent value reads as null and a quoted empty one as text.
-        return reader.csv(self.path_of(name), schema, nullValue="\0")
+        return reader.csv(self.path_of(name), schema, nullValue=uuid.uuid4().hex)
 
     def write_json(self, name: str, document: Any) -> None:
         """Store a small document, replacing an earlier version."""

@@ -20,7 +20,7 @@ from tests.extracts import event
 
 def test_csv_keeps_awkward_text_and_tells_empty_from_null(spark, tmp_path):
     texts = [None, "", " padded ", 'a "quote"', "a,comma", "back\\slash\\", "two\nlines", "é", "NULL", "#1"]
-    texts += ["\r", "a\r\nb", "ends in\r", "\n", '"', '""', " ", "\t", "😀"]
+    texts += ["\r", "a\r\nb", "ends in\r", "\n", '"', '""', " ", "\t", "\0", "😀"]
     frame = small_frame(spark, enumerate(texts), "id int, text string")
     folder = Folder(spark, str(tmp_path))
     folder.write_csv("texts", frame)
