@@ -125,6 +125,11 @@ def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an array of lists."""
+    return lists_of(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each run of these lengths starts, and last where they all end."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

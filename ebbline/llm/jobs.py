@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.llm import bpe, lines, mixing, quality, token_files
+from ebbline.llm import bpe, language, lines, mixing, near_duplicates, quality, scoring, token_files
 from ebbline.llm.frames import corpus_table, scratch_path
+from ebbline.llm.neighbours import PermutationIndex
+from ebbline.llm.pages.extraction import extract_main_text, fit_extractor
 from ebbline.llm.pieces import tokenizer_path
+from ebbline.llm.text import in_fold
 from ebbline.settings import Settings
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -15,17 +18,41 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, having learned from three quarters of them."""
+    docs = corpus_table(spark, data_dir).select("doc_id", "text", "lang", in_fold(4, 2).alias("held_out"))
+    return language.identify_languages(docs, language.fit_languages(docs.where("NOT held_out")), ["doc_id", "held_out"])
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the defects of every document, and judge it by the rules' weighted votes."""
     return quality.judge_quality(corpus_table(spark, data_dir), keep=["doc_id"])
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, without its menus, notices, adverts and comments."""
+    pages = corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_extractor(pages, seed=Settings.from_session(spark).seed))
+
+
 def source_mix(spark: SparkSession, data_dir: str, power: float = 0.5) -> DataFrame:
     """Give every document its slot in a stream in which no source dominates."""
     docs = corpus_table(spark, data_dir).select("doc_id", "source")
     return mixing.mix_sources(docs, mixing.tempered_targets(docs, power), seed=Settings.from_session(spark).seed)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20, every: int = 20) -> DataFrame:
+    """Find the nearest embeddings, by inner product, of each one whose id is divisible by ``every``."""
+    rows = corpus_table(spark, data_dir, "embeddings")
+    index = PermutationIndex.build(rows, seed=Settings.from_session(spark).seed)
+    return index.search(rows.where(F.col("vec_id") % every == 0), k)
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the class of its exact and near copies."""
+    return near_duplicates.duplicate_classes(corpus_table(spark, data_dir))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and of the bytes that came back."""
     vocabulary = bpe.ByteBpe.from_rank_file(tokenizer_path(BYTE_RANKS, tokenizer_dir))
@@ -51,3 +78,10 @@ def binary_tokens(
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document without the runs of lines that an earlier place in the corpus already has."""
     return lines.drop_repeated_chunks(corpus_table(spark, data_dir).select("doc_id", "text"))
+
+
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a unigram and a log-bilinear model, having learned from six sevenths of them."""
+    docs = corpus_table(spark, data_dir).select("doc_id", "text", in_fold(7, 2).alias("held_out"))
+    model = scoring.fit_language_model(docs.where("NOT held_out"), seed=Settings.from_session(spark).seed)
+    return scoring.score_documents(docs, model, ["doc_id", "held_out"])
