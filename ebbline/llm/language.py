@@ -179,8 +179,8 @@ def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Re
 
 
 def _counted(lang: str, size: int, features: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.repeat(lang, len(features)), np.full(len(features), size, np.int32), features, counts.astype(np.int64)]
-    return pa.record_batch(columns, ["lang", "size", "feature", "count"])
+    keys = pa.repeat(lang, len(features)), np.full(len(features), size, np.int32), features
+    return pa.record_batch([*keys, counts.astype(np.int64)], ["lang", "size", "feature", "count"])
 
 
 def _summed(counts: DataFrame) -> DataFrame:

@@ -19,10 +19,8 @@ HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTROLS = frozenset({"button", "input", "select", "textarea"})
 # Elements whose content is never prose. A script or style that is not closed takes the rest of the page.
-_OPAQUE = {
-    name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?", re.IGNORECASE)
-    for name in "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-}
+_OPAQUE_TAGS = "audio button canvas iframe noscript object script select style svg template textarea title video"
+_OPAQUE = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?", re.IGNORECASE) for name in _OPAQUE_TAGS.split()}
 # An element of the key ends an open one of the first set, unless one of the second stands between them.
 _ITEM, _TERM = ({"li"}, {"ul", "ol", "menu"}), ({"dd", "dt"}, {"dl"})
 _CELL, _ROW = ({"td", "th"}, {"tr", "table"}), ({"tr"}, {"table"})
@@ -115,7 +113,7 @@ class _Builder:
     def text(self, raw: str) -> None:
         if self._hidden_tag is None:
             # Python refuses to read a decimal number of thousands of digits.
-            decoded = unescape(_LEADING_ZEROS.sub("&#", _HUGE_REFERENCE.sub("�", raw))) if "&" in raw else raw
+            decoded = unescape(_LEADING_ZEROS.sub("&#", _HUGE_REFERENCE.sub("\ufffd", raw))) if "&" in raw else raw
             self._parts.append(decoded)
             self._link_chars += len(decoded) if self._in_link else 0
 

@@ -93,8 +93,9 @@ class _Site:
             body = [_Node(self._random.choice(["section", "div"]), body[at : at + 3]) for at in range(0, len(body), 3)]
         if self._chance(0.25):
             body = [_Node("div", body, self._name("article"))]
-        byline = self._some(0.2, self._byline, marked=True)
-        lead = [_Node("header", headline + byline)] if headline and self._chance(self._semantic / 4) else headline + byline
+        lead = headline + self._some(0.2, self._byline, marked=True)
+        if headline and self._chance(self._semantic / 4):
+            lead = [_Node("header", lead)]
         end = self._some(0.1, self._related, self._footer, self._comments, self._sidebar, self._notice, marked=True)
         article = self._part("article", lead + body + end)
         article.is_main = True
@@ -112,7 +113,7 @@ class _Site:
         choices = [
             self._block(self._random.choice(["h2", "h3"]), 5, 70, sentence=0.2),
             _Node(self._random.choice(["ul", "ol"]), self._several(2, 5, lambda: self._block("li", 5, 250, 0.6))),
-            _Node("blockquote", [self._paragraph() if self._chance(0.5) else self._leaf(self._random.randint(20, 600))]),
+            _Node("blockquote", self._blurb(600)),
             self._block("pre", 20, 400, sentence=0.3),
             _Node("figure", [self._block("figcaption", 15, 120)]),
             _Node("table", rows),
@@ -141,7 +142,8 @@ class _Site:
 
     def _header(self) -> _Node:
         brand = self._block(self._random.choice(["div", "div", "h1", "p"]), 5, 30, 0.05, is_link=self._chance(0.6))
-        return self._part("header", [brand, *self._blurb(90) * self._chance(0.4), *self._some(0.4, self._menu, self._form)])
+        motto = self._blurb(90) * self._chance(0.4)
+        return self._part("header", [brand, *motto, *self._some(0.4, self._menu, self._form)])
 
     def _footer(self) -> _Node:
         blurbs = self._several(1, 2, lambda: self._block("p", 15, 300)) if self._chance(0.4) else self._blurb(250)
@@ -170,7 +172,8 @@ class _Site:
             parts = [self._block("h3", 15, 70, 0.2, is_link=True), self._block("p", 40, 220)]
             return _Node("article" if self._chance(self._semantic / 2) else "div", parts)
 
-        return self._part("related", self._title() + (self._several(2, 4, teaser) if self._chance(0.3) else self._links(70)))
+        entries = self._several(2, 4, teaser) if self._chance(0.3) else self._links(70)
+        return self._part("related", self._title() + entries)
 
     def _comments(self) -> _Node:
         model, is_listed, is_signed = self._part("comment", []), self._chance(0.25), self._chance(0.8)

@@ -131,7 +131,7 @@ def score_documents(docs: DataFrame, model: CorpusModel, keep: Sequence[str] = (
     shared = Shared(docs.sparkSession, (model.vocabulary, model.network))
     schema = "n_tokens long, n_common long, common_logs double, predicted double, rare array<string>"
     rows = docs.select(F.struct(*keep).alias("kept"), "text")
-    scored = map_texts(rows, text_or_empty(), lambda texts: _score(texts, *shared.value), schema, ["kept"], _SLICE_BYTES)
+    scored = map_texts(rows, text_or_empty(), lambda some: _score(some, *shared.value), schema, ["kept"], _SLICE_BYTES)
     # The number is stored with its row, so it names the row from here on whatever its id.
     scored = stored(scored.withColumn("number", F.monotonically_increasing_id()), "scored-documents")
 
