@@ -6,7 +6,9 @@ the number of contracts; nationality and residence, which hardly vary; and all i
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidDataError, MissingInputError
 from ebbline.features.clients import fill_gaps, median_age
+from ebbline.functions.arithmetic import array_constant
 from ebbline.functions.labels import recode
-from ebbline.operators.frames import collect_at_most, melt
+from ebbline.operators.frames import melt
 from ebbline.operators.joins import lookup
 from ebbline.session import materialise, run_together
 from ebbline.sources.folder import Folder
@@ -24,8 +27,6 @@ NUMERIC_FEATURES = ("salary", "amount_total", "fixedrate_mean", "nb_produits", "
 FREQUENCY_ENCODED = ("industry", "branch")
 ONE_HOT_ENCODED = ("marital_status", "nature_client", "partyclass", "score_kyc", "completed_file", "lob")
 
-MAX_INDICATORS = 10_000
-
 
 def is_train() -> Column:
     """Whether a client may be learned from."""
@@ -41,8 +42,7 @@ class Indicators:
     @classmethod
     def fit(cls, clients: DataFrame) -> Indicators:
         """Find the values of the one-hot attributes, in attribute order and then by code point."""
-        distinct = melt(clients, ONE_HOT_ENCODED).dropna().distinct()
-        found = collect_at_most(distinct, MAX_INDICATORS, "values to encode as indicators")
+        found = melt(clients, ONE_HOT_ENCODED).dropna().distinct().collect()
         values = {name: sorted(value for attribute, value in found if attribute == name) for name in ONE_HOT_ENCODED}
         return cls([(name, value) for name in ONE_HOT_ENCODED for value in values[name][1:]])
 
@@ -51,21 +51,31 @@ class Indicators:
         """The indicators' names in order, such as ``score_kyc_LR``."""
         return [f"{attribute}_{value}" for attribute, value in self.categories]
 
-    def flags(self) -> list[Column]:
-        """Each indicator as a boolean. A null, dropped or unseen value sets none."""
-        return [F.col(attribute).eqNullSafe(value) for attribute, value in self.categories]
-
-    def hot_names(self) -> Column:
-        """The names of the indicators that the row sets."""
-        return self._where_set(self.names, "array<string>")
+    def vector(self) -> Column:
+        """All indicators as an array of zeros and ones. A null, dropped or unseen value sets none."""
+        parts, zeros = [], partial(F.array_repeat, F.lit(0.0))
+        for _, width, place in self._lookups():
+            one_set = F.concat(zeros(place), F.array(F.lit(1.0)), zeros(width - 1 - place))
+            parts.append(F.coalesce(one_set, zeros(width)))
+        return F.concat(*parts)
 
     def hot_positions(self) -> Column:
-        """Their positions from 0."""
-        return self._where_set(list(range(len(self.categories))), "array<int>")
+        """The positions, from 0, of the indicators that the row sets."""
+        return F.array_compact(F.array(*(start + place for start, _, place in self._lookups())))
+
+    def hot_names(self) -> Column:
+        """Their names."""
+        names = array_constant(self.names, "string")
+        return F.transform(self.hot_positions(), lambda position: F.get(names, position))
 
-    def _where_set(self, items: list, array_type: str) -> Column:
-        chosen = F.array(*(F.when(is_set, item) for is_set, item in zip(self.flags(), items)))
-        return F.array_compact(chosen.cast(array_type))
+    def _lookups(self) -> Iterator[tuple[int, int, Column]]:
+        """Per attribute: where its indicators start, how many they are, and which of them the row sets, if any."""
+        start = 0
+        for name in ONE_HOT_ENCODED:
+            values = [value for attribute, value in self.categories if attribute == name]
+            found = F.array_position(array_constant(values, "string"), F.col(name)).cast("int")
+            yield start, len(values), F.nullif(found, F.lit(0)) - 1
+            start += len(values)
 
 
 @dataclass(frozen=True)
@@ -129,9 +139,8 @@ class Encoder:
         positions = [
             *(fill_gaps(name, self.usual_age) for name in NUMERIC_FEATURES),
             *(F.col(f"{name}_freq") for name in FREQUENCY_ENCODED),
-            *self.indicators.flags(),
         ]
-        vector = F.array(*(position.cast("double") for position in positions))
+        vector = F.concat(F.array(*(position.cast("double") for position in positions)), self.indicators.vector())
         return self.frequencies.apply(rows, row_id).withColumn("features", vector)
 
     def save(self, folder: Folder) -> dict[str, Any]:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions import parsing
 from ebbline.functions.arithmetic import percent
-from ebbline.operators.frames import collect_at_most, melt, overall, with_every
+from ebbline.operators.frames import melt, overall, small_frame, with_every
 from ebbline.operators.grouping import most_frequent, per_distinct_row, top_per
-from ebbline.session import materialise
+from ebbline.session import materialise, shuffle_partitions
 from ebbline.sources.schemas import FIELDS
 
 KEY_CATEGORIES = (
@@ -22,8 +24,6 @@ KEY_CATEGORIES = (
     "partyclass",
 )
 
-MAX_CROSSTAB_COLUMNS = 10_000
-
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per field: its filled and missing values, how many differ, and the most frequent one."""
@@ -82,12 +82,21 @@ def crosstab(raw: DataFrame, down: str, across: str) -> DataFrame:
     Rows with a null in either field are left out, so that null can stand for a total.
     """
     cells = materialise(raw.select(down, across).dropna().groupBy(down, across).count())
-    headings = collect_at_most(cells.select(across).distinct(), MAX_CROSSTAB_COLUMNS, f"values of {across}")
-    every_heading = F.explode(F.lit([row[across] for row in headings]).cast("array<string>"))
-    empty_cells = cells.select(down).distinct().select(down, every_heading, F.lit(0))
-    empty_corner = raw.sparkSession.range(1).select(F.lit(None), F.lit(None), F.lit(0))
-
-    with_totals = cells.cube(down, across).agg(F.sum("count").alias("count"))
-    table = with_totals.union(empty_cells).union(empty_corner).groupBy(down, across).agg(F.sum("count").alias("n"))
-    row_total = F.max("n").over(Window.partitionBy(down))
-    return table.select(down, across, F.col("n").alias("row_count"), percent(F.col("n"), row_total).alias("row_pct"))
+    counts = cells.cube(down, across).agg(F.sum("count").alias("row_count"))
+    corner = small_frame(raw.sparkSession, [(None, 0)], f"{down} string, count long")
+    lines = cells.rollup(down).sum("count").union(corner).groupBy(down).agg(F.sum("sum(count)").alias("line_total"))
+    headings = cells.select(across).union(corner.select(down)).distinct()
+
+    cell = F.struct(down, across).alias("cell")
+    grid = _every_combination(lines, down, headings, across).select(cell, "line_total")
+    table = grid.join(counts.select(cell, "row_count"), "cell", "left").fillna(0, ["row_count"])
+    return table.select("cell.*", "row_count", percent(F.col("row_count"), F.col("line_total")).alias("row_pct"))
+
+
+def _every_combination(lines: DataFrame, down: str, headings: DataFrame, across: str) -> DataFrame:
+    """The cells of the table, made in a square of tiles so that neither side has to fit in one task."""
+    side = math.isqrt(shuffle_partitions(lines.sparkSession))
+    every = F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
+    tiled_lines = lines.withColumns({"y": F.pmod(F.hash(down), F.lit(side)), "x": every})
+    tiled_headings = headings.withColumns({"y": every, "x": F.pmod(F.hash(across), F.lit(side))})
+    return tiled_lines.join(tiled_headings, ["x", "y"])

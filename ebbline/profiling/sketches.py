@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions import parsing
+from ebbline.functions.arithmetic import array_constant
 from ebbline.operators.frames import melt, named, with_every
 from ebbline.profiling.numbers import PERCENTS
 from ebbline.sources.schemas import FIELDS
@@ -19,8 +20,14 @@ SKETCH_BITS = 14
 # The sketches of the input partitions are first merged in this many groups, so that no task receives them all.
 MERGE_GROUPS = 1000
 
-# A quantile is off by at most one part in this many of the ranks.
+# A quantile sketch is off by at most one part in this many of the ranks, and is read at so many even steps.
+# Together they keep an estimate within 0.07% of its rank.
 RANK_ACCURACY = 5000
+RANK_STEPS = 4000
+
+
+def _merge_group() -> Column:
+    return F.spark_partition_id() % MERGE_GROUPS
 
 
 def _distinct_sketch(name: str) -> Column:
@@ -31,7 +38,7 @@ def _distinct_sketch(name: str) -> Column:
 def cardinalities(raw: DataFrame) -> DataFrame:
     """Per field: its exact number of values, and an estimate of how many differ."""
     sketches = {name: F.struct(F.count(name).alias("n"), _distinct_sketch(name).alias("sketch")) for name in FIELDS}
-    per_group = raw.withColumn("group", F.spark_partition_id() % MERGE_GROUPS).groupBy("group").agg(*named(sketches))
+    per_group = raw.withColumn("group", _merge_group()).groupBy("group").agg(*named(sketches))
     per_field = (
         melt(per_group, FIELDS)
         .groupBy("column_name")
@@ -44,13 +51,23 @@ def cardinalities(raw: DataFrame) -> DataFrame:
 
 
 def money_quantiles(raw: DataFrame) -> DataFrame:
-    """Nine estimated quantiles of salary, balance and amount per delivered account status."""
+    """Nine estimated quantiles of salary, balance and amount per delivered account status.
+
+    Each merge group boils its sketches down to evenly spaced quantiles. Weighted by the group's size, those of all
+    groups stand for the values.
+    """
+    keys = ["column_name", "account_status"]
     values = melt(raw, {name: parsing.number(F.col(name)) for name in MONEY_FIELDS}, keep=["account_status"])
-    estimates = F.percentile_approx("value", [share / 100 for share in PERCENTS], RANK_ACCURACY)
-    groups = values.dropna(subset=["value"]).groupBy("column_name", "account_status")
-    sketched = groups.agg(F.count("*").alias("n"), F.map_from_arrays(F.lit(list(PERCENTS)), estimates).alias("found"))
-    return sketched.select("*", F.explode("found").alias("percent", "estimate")).select(
-        "column_name", "account_status", "percent", "n", "estimate"
+    steps = array_constant([step / RANK_STEPS for step in range(1, RANK_STEPS + 1)], "double")
+    groups = values.dropna(subset=["value"]).withColumn("group", _merge_group()).groupBy(*keys, "group")
+    sketched = groups.agg(F.count("*").alias("size"), F.percentile_approx("value", steps, RANK_ACCURACY).alias("marks"))
+    marks = sketched.withColumn("value", F.explode("marks")).groupBy(*keys, "value").agg(F.sum("size").alias("weight"))
+
+    whole, weight = Window.partitionBy(*keys), F.sum("weight")
+    ranked = marks.withColumns({"so_far": weight.over(whole.orderBy("value")), "total": weight.over(whole)})
+    reached = ranked.withColumn("percent", F.explode(F.lit(list(PERCENTS)))).where("so_far >= total / 100 * percent")
+    return reached.groupBy(*keys, "percent").agg(
+        F.max(F.expr(f"total div {RANK_STEPS}")).alias("n"), F.min("value").alias("estimate")
     )
 
 

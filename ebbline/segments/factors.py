@@ -1,13 +1,13 @@
 """Reduce clients to a few axes: principal components of their numbers, correspondence axes of their categories.
 
-Both methods need only a small square matrix of sums over all clients. Spark computes that matrix, and its
-eigenvectors go back into the plan as constants that give each client's coordinates.
+Both methods need only a square matrix of sums over all clients, with a row per variable or category. Spark computes
+that matrix, and its eigenvectors go back into the plan as constants that give each client's coordinates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Callable, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidDataError
 from ebbline.functions.arithmetic import array_constant
-from ebbline.functions.labels import recode
 from ebbline.operators.frames import melt, small_frame
+from ebbline.operators.joins import lookup
 from ebbline.segments.space import VARIABLES, coordinates
 
-# A rarer category would get an axis to itself, so it stays passive, as nulls do. This also keeps the matrix
-# at no more than 100 categories per attribute.
-MIN_CATEGORY_SHARE = 0.01
+# How far an axis may be from an exact eigenvector.
+EIGEN_TOLERANCE = 1e-11
 
 
 class Components(NamedTuple):
@@ -60,23 +59,32 @@ def principal_components(points: DataFrame) -> Components:
 
 
 def correspondence_map(clients: DataFrame, attributes: Sequence[str], axes: int = 3) -> CorrespondenceMap:
-    """Multiple correspondence analysis: categories lie close together if the same clients have them."""
+    """Multiple correspondence analysis: categories lie close together if the same clients have them.
+
+    Every category takes part, however rare. A null is no category.
+    """
     spark, size = clients.sparkSession, clients.count()
-    counted = melt(clients, attributes).dropna().groupBy("column_name", "value").count()
-    active = sorted(counted.where(F.col("count") >= MIN_CATEGORY_SHARE * size).collect())
-    if len(active) < axes:
-        raise InvalidDataError(f"The clients have too few common categories for {axes} axes.")
-
-    numbers: dict[str, dict[str, int]] = {}
-    for number, (attribute, value, _) in enumerate(active):
-        numbers.setdefault(attribute, {})[value] = number
-    coded = clients.select("customer_no", *(recode(F.col(name), numbers[name]).alias(name) for name in numbers))
-
-    share = np.array([count for *_, count in active]) / size
-    expected = np.outer(share, share)
-    together = _co_occurrences(coded, list(numbers), len(active)) / size
-    inertias, vectors = _eigenpairs((together - expected) / np.sqrt(expected) / len(numbers))
-    standard = vectors[:axes] / np.sqrt(share / len(numbers))
+    categories = sorted(melt(clients, attributes).dropna().groupBy("column_name", "value").count().collect())
+    if len(categories) < axes:
+        raise InvalidDataError(f"The clients have too few categories for {axes} axes.")
+
+    numbers: dict[str, list[tuple[str, int]]] = {}
+    for number, (attribute, value, _) in enumerate(categories):
+        numbers.setdefault(attribute, []).append((value, number))
+    codes = {name: small_frame(spark, rows, f"{name} string, {name}_code int") for name, rows in numbers.items()}
+    coded = lookup(clients, codes, "customer_no").withColumns({name: F.col(f"{name}_code") for name in numbers})
+
+    share = np.array([count for *_, count in categories]) / size
+    roots = np.sqrt(share)
+    rows, columns, counts = _co_occurrences(coded, list(numbers))
+    together = counts / size / (roots[rows] * roots[columns])
+
+    def residuals_times(vector: np.ndarray) -> np.ndarray:
+        return (np.bincount(rows, together * vector[columns]) - roots * (roots @ vector)) / len(numbers)
+
+    inertias, vectors = _leading_eigenpairs(residuals_times, len(categories), axes)
+    unexplained = max(np.sum(1 - share) / len(numbers) - inertias.sum(), 0)
+    standard = vectors / np.sqrt(share / len(numbers))
 
     # A client lies at the mean standard coordinate of their categories, measured from the average client.
     axis_names = [f"axis_{number}" for number in range(1, axes + 1)]
@@ -86,39 +94,58 @@ def correspondence_map(clients: DataFrame, attributes: Sequence[str], axes: int
         total = sum(F.coalesce(F.get(table, F.col(attribute)), F.lit(0.0)) for attribute in numbers)
         positions.append(((total - float(share @ scores)) / len(numbers)).alias(name))
 
-    principal = (standard * np.sqrt(inertias[:axes, None])).T.tolist()
+    principal = (standard * np.sqrt(inertias[:, None])).T.tolist()
+    explained = _explained(np.append(inertias, unexplained))
     return CorrespondenceMap(
         small_frame(
             spark,
-            [(*shares, inertia) for shares, inertia in zip(_explained(inertias), inertias[:axes].tolist())],
+            [(*shares, inertia) for shares, inertia in zip(explained, inertias.tolist())],
             "axis int, explained_ratio double, cumulative_ratio double, inertia double",
         ),
         small_frame(
             spark,
-            [(*category, *position) for category, position in zip(active, principal)],
+            [(*category, *position) for category, position in zip(categories, principal)],
             "attribute string, value string, clients bigint, " + ", ".join(f"{name} double" for name in axis_names),
         ),
         coded.select("customer_no", *positions),
     )
 
 
-def _co_occurrences(coded: DataFrame, attributes: list[str], categories: int) -> np.ndarray:
-    """The Burt table: how many clients have each two categories at once."""
-    pairs = [F.struct(a.alias("a"), b.alias("b")) for a, b in combinations_with_replacement(map(F.col, attributes), 2)]
+def _co_occurrences(coded: DataFrame, attributes: list[str]) -> list[np.ndarray]:
+    """The filled cells of the Burt table: two categories, and how many clients have both."""
+    pairs = [F.struct(a.alias("a"), b.alias("b")) for a, b in product(map(F.col, attributes), repeat=2)]
     profiles = coded.groupBy(*attributes).count()
     cells = profiles.select("count", F.inline(F.array(*pairs))).dropna().groupBy("a", "b").sum("count")
-    table = np.zeros((categories, categories))
-    for a, b, count in cells.collect():
-        table[a, b] = table[b, a] = count
-    return table
+    return [column.to_numpy() for column in cells.toArrow().sort_by([("a", "ascending"), ("b", "ascending")]).columns]
+
+
+def _leading_eigenpairs(
+    times: Callable[[np.ndarray], np.ndarray], size: int, wanted: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first of :func:`_eigenpairs`, for a matrix that is known only by its products with vectors.
+
+    They are sought in a subspace that grows by what the best vectors so far leave unexplained (block Lanczos).
+    """
+    basis = images = np.zeros((size, 0))
+    fresh = np.random.default_rng(0).normal(size=(size, wanted))
+    while True:
+        added = np.linalg.qr(np.hstack([basis, fresh]))[0][:, basis.shape[1] :]
+        basis, images = np.hstack([basis, added]), np.column_stack([images, *map(times, added.T)])
+        values, mixes = (part[:wanted] for part in _eigenpairs(basis.T @ images))
+        fresh = images @ mixes.T - basis @ mixes.T * values
+        if basis.shape[1] == size or np.abs(fresh).max() < EIGEN_TOLERANCE:
+            return values, _signed(mixes @ basis.T)
 
 
 def _eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Eigenvalues from the largest down, and their unit vectors as rows, each with its largest entry positive."""
+    """Eigenvalues from the largest down, and their unit vectors as rows."""
     values, columns = np.linalg.eigh(matrix)
-    vectors = columns.T[::-1]
-    largest = vectors[np.arange(len(vectors)), np.abs(vectors).argmax(axis=1)]
-    return values[::-1].clip(min=0), vectors * np.sign(largest)[:, None]
+    return values[::-1].clip(min=0), _signed(columns.T[::-1])
+
+
+def _signed(vectors: np.ndarray) -> np.ndarray:
+    """Each row turned so that its largest entry is positive."""
+    return vectors * np.sign(vectors[np.arange(len(vectors)), np.abs(vectors).argmax(axis=1)])[:, None]
 
 
 def _explained(variances: np.ndarray) -> list[tuple[int, float | None, float | None]]:

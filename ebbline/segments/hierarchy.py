@@ -1,8 +1,9 @@
 """Agglomerative clustering under Ward's criterion, to cross-check the k-means segments.
 
-Merging clients one by one needs the distances of all pairs. So k-means first condenses all clients into many
-small groups, and those are merged. Ward's criterion depends only on the size and the centre of each group,
-so above that level the tree is the exact one.
+Merging clients one by one needs the distances of all pairs. So all clients are first condensed into groups that
+hide at most a stated share of their variance, and those are merged. How many groups that takes depends on the
+share and on the shape of the data, not on the number of clients. Ward's criterion depends only on the size and
+the centre of each group, so above that level the tree is the exact one.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.arithmetic import array_constant
-from ebbline.segments.kmeans import SEGMENTS, with_cluster
-from ebbline.segments.space import mean_point
+from ebbline.functions.arithmetic import array_constant, varies
+from ebbline.segments.kmeans import SEGMENTS
+from ebbline.segments.space import coordinates, mean_point
+from ebbline.session import materialise
 
-GROUPS = 128
-CONDENSING_ITERATIONS = 10
+MAX_HIDDEN_VARIANCE = 0.01
 
 
 class Merge(NamedTuple):
@@ -39,10 +40,9 @@ class Hierarchy(NamedTuple):
     agreement: float
 
 
-def cluster(segmented: DataFrame, seed: int, groups: int = GROUPS) -> Hierarchy:
+def cluster(segmented: DataFrame, max_hidden_variance: float = MAX_HIDDEN_VARIANCE) -> Hierarchy:
     """Cut the tree into as many segments as k-means made, numbered to overlap those as far as possible."""
-    points = segmented.withColumnRenamed("segment", "kmeans_segment")
-    grouped = with_cluster(points, groups, seed, "group", CONDENSING_ITERATIONS)
+    grouped = condense(segmented.withColumnRenamed("segment", "kmeans_segment"), max_hidden_variance)
     per_kmeans_segment = F.array(*(F.count_if(F.col("kmeans_segment") == segment) for segment in range(SEGMENTS)))
     summary = sorted(grouped.groupBy("group").agg(mean_point(), per_kmeans_segment).collect())
     group_numbers, centres, members = map(np.array, zip(*summary))
@@ -53,7 +53,7 @@ def cluster(segmented: DataFrame, seed: int, groups: int = GROUPS) -> Hierarchy:
     np.add.at(overlap, branch, members)
     numbering = np.array(max(permutations(range(SEGMENTS)), key=lambda order: overlap[range(SEGMENTS), order].sum()))
 
-    segment_of, size_of = np.zeros((2, groups), dtype=np.int64)
+    segment_of, size_of = np.zeros((2, group_numbers.max() + 1), dtype=np.int64)
     segment_of[group_numbers], size_of[group_numbers] = numbering[branch], overlap.sum(axis=1)[branch]
     segment = F.get(array_constant(segment_of.tolist(), "int"), F.col("group"))
     clients = grouped.select(
@@ -66,21 +66,55 @@ def cluster(segmented: DataFrame, seed: int, groups: int = GROUPS) -> Hierarchy:
     return Hierarchy(clients, merges, adjusted_rand_index(overlap))
 
 
+def condense(points: DataFrame, max_hidden_variance: float) -> DataFrame:
+    """Add each client's ``group``, such that at most this share of the variance lies within the groups.
+
+    Each pass measures all groups, and cuts those that hide more than their part of the allowance in two, across
+    their widest axis. With a share of 0, only equal points stay together.
+    """
+    grouped, allowance = points.withColumn("group", F.lit(0)), None
+    spreads = F.array(*(F.when(varies(axis), F.var_pop(axis) * F.count("*")).otherwise(0.0) for axis in coordinates()))
+    lows, highs = (F.array(*map(extreme, coordinates())) for extreme in (F.min, F.max))
+    while True:
+        measured = sorted(grouped.groupBy("group").agg(spreads, mean_point(), lows, highs).collect())
+        groups, squares, centres, lowest, highest = map(np.array, zip(*measured))
+        allowance = max_hidden_variance * squares.sum() if allowance is None else allowance
+        if squares.sum() <= allowance and (len(groups) >= SEGMENTS or not squares.any()):
+            return materialise(grouped)
+        is_cut = (squares.sum(axis=1) > allowance / len(groups)) | (groups == squares.sum(axis=1).argmax())
+        axes = squares.argmax(axis=1)
+        middles = np.clip(centres.round(9), lowest, np.nextafter(highest, -np.inf))[groups, axes]
+        uppers = np.where(is_cut, len(groups) + np.cumsum(is_cut) - 1, groups)
+        axis, middle, upper = (
+            F.get(array_constant(values.tolist(), kind), "group")
+            for values, kind in ((axes, "int"), (middles, "double"), (uppers, "int"))
+        )
+        grouped = grouped.withColumn("group", F.when(F.get("point", axis) > middle, upper).otherwise(F.col("group")))
+
+
 def ward_merges(centres: np.ndarray, sizes: np.ndarray) -> list[Merge]:
-    """Merge weighted groups, always the two whose union adds least to the within-cluster sum of squares."""
-    centres, sizes = centres.astype(float), sizes.astype(float)
-    left = list(range(len(sizes)))
-    merges = []
-    while len(left) > 1:
-        centre, size = centres[left], sizes[left]
-        costs = ((centre[:, None] - centre) ** 2).sum(axis=2) * np.outer(size, size) / np.add.outer(size, size)
-        np.fill_diagonal(costs, np.inf)
-        pair = [left[index] for index in np.unravel_index(costs.argmin(), costs.shape)]
-        kept, absorbed = pair
-        centres[kept], sizes[kept] = np.average(centres[pair], axis=0, weights=sizes[pair]), sizes[pair].sum()
-        left.remove(absorbed)
-        merges.append(Merge(kept, absorbed, int(sizes[kept]), float(costs.min())))
-    return merges
+    """Merge weighted groups, always the two whose union adds least to the within-cluster sum of squares.
+
+    A chain of nearest neighbours ends in two groups that are each other's nearest, and those merge sooner or later.
+    So no table of all distances is needed, and sorting by cost gives the order.
+    """
+    axes, sizes = centres.T.astype(float, order="C"), sizes.astype(float)
+    gone, chain, merges = np.zeros(len(sizes)), [], []
+    heights = np.zeros(len(sizes))
+    while len(merges) < len(sizes) - 1:
+        chain = chain or [int(gone.argmin())]
+        last = chain[-1]
+        costs = ((axes - axes[:, [last]]) ** 2).sum(axis=0) * (sizes * sizes[last] / (sizes + sizes[last])) + gone
+        costs[last] = np.inf
+        if len(chain) == 1 or costs.min() < costs[chain[-2]]:
+            chain.append(int(costs.argmin()))
+            continue
+        cost = float(costs[chain[-2]])
+        kept, absorbed = pair = sorted([chain.pop(), chain.pop()])
+        axes[:, kept], sizes[kept] = np.average(axes[:, pair], axis=1, weights=sizes[pair]), sizes[pair].sum()
+        gone[absorbed], heights[kept] = np.inf, max(cost, *heights[pair])
+        merges.append((heights[kept], len(merges), Merge(kept, absorbed, int(sizes[kept]), cost)))
+    return [merge for *_, merge in sorted(merges)]
 
 
 def cut(merges: list[Merge], groups: int, branches: int) -> np.ndarray:

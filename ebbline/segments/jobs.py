@@ -32,14 +32,17 @@ def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans.profiles(learning.segmented_clients(Workspace(spark, data_dir)))
 
 
-def client_hierarchical_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_hierarchical_segments(
+    spark: SparkSession, data_dir: str, max_hidden_variance: float = hierarchy.MAX_HIDDEN_VARIANCE
+) -> DataFrame:
     """Segment the clients again by Ward's hierarchical clustering, and show where k-means agrees.
 
     Gives each client's hierarchical ``segment`` and its size, their ``kmeans_segment``, and whether the two
-    are the same. The merges of the tree are published, to draw it or to choose another cut.
+    are the same. The merges of the tree are published, to draw it or to choose another cut. Its leaves are
+    groups of clients that together hide at most ``max_hidden_variance`` of the variance.
     """
     workspace = Workspace(spark, data_dir)
-    tree = hierarchy.cluster(learning.segmented_clients(workspace), workspace.settings.seed)
+    tree = hierarchy.cluster(learning.segmented_clients(workspace), max_hidden_variance)
     logger.info("Adjusted Rand index between the hierarchical and the k-means segments: %.3f", tree.agreement)
     merges = [(step, *merge) for step, merge in enumerate(tree.merges, start=1)]
     workspace.outputs.write_table(

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from ebbline.features import clients, jobs
-from ebbline.features.encoding import FREQUENCY_ENCODED, NUMERIC_FEATURES, ONE_HOT_ENCODED
+from ebbline.features.encoding import FREQUENCY_ENCODED, NUMERIC_FEATURES, ONE_HOT_ENCODED, Indicators
 from ebbline.features.oversampling import oversample
 from ebbline.operators.frames import small_frame
 from ebbline.plans import tables
@@ -115,3 +115,13 @@ def test_oversampling_tiny_classes_is_repeatable(spark, stayed, churned, added):
     balanced = sorted(oversample(train, "scaled", seed=42).collect())
     assert [row.churn for row in balanced if row.synthetic] == [0] * added
     assert balanced == sorted(oversample(train.repartition(3), "scaled", seed=42).collect())
+
+
+def test_an_attribute_may_have_any_number_of_indicators(spark):
+    others = [f"string(id % 2) AS {name}" for name in ONE_HOT_ENCODED[:-1]]
+    rows = spark.range(12_000).selectExpr(*others, "lpad(id, 5, '0') AS lob")
+    fitted = Indicators.fit(rows)
+    one = rows.where("lob = '11998'")
+    names, positions, vector = one.select(fitted.hot_names(), fitted.hot_positions(), fitted.vector()).first()
+    assert (names, positions) == (["lob_11998"], [12_002])
+    assert len(vector) == 12_004 and list(np.flatnonzero(vector)) == positions

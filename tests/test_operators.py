@@ -9,8 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.errors import InvalidDataError
-from ebbline.operators import classification, frames, grouping, joins, quantiles, ranking, sampling
+from ebbline.operators import classification, grouping, joins, quantiles, ranking, sampling
 from ebbline.operators.frames import small_frame
 from ebbline.operators.mann_whitney import mann_whitney
 from ebbline.operators.scaling import Scaling
@@ -95,12 +94,6 @@ def test_a_picked_row_keeps_its_nulls(spark):
     assert rows_of(grouping.last_per(rows, "key", ["n"], ["note"])) == [("k", 3, None)]
 
 
-def test_a_frame_that_should_be_small_fails_rather_than_being_cut(spark):
-    assert len(frames.collect_at_most(spark.range(5), 5, "codes")) == 5
-    with pytest.raises(InvalidDataError, match="more than 5 codes"):
-        frames.collect_at_most(spark.range(6), 5, "codes")
-
-
 @pytest.fixture
 def skewed_keys(spark):
     """In a session of their own: rows of which a third have key 7 and a third none, and a table of most keys."""

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ebbline.crosscheck import complete
-from ebbline.profiling import jobs
+from ebbline.profiling import columns, jobs, sketches
 from ebbline.profiling.numbers import PERCENTS
 from tests.comparing import duck, roc_area, stated
 
@@ -68,3 +68,20 @@ def test_the_salary_rank_test_counts_the_pairs_that_active_rows_win(spark, odd_d
     found = jobs.salary_rank_test(spark, odd_data).first()
     assert found[:3] == pytest.approx((len(active), len(closed), share_won * len(active) * len(closed)))
     assert found.significant == (found.p_value < 0.05)
+
+
+def test_quantiles_keep_their_error_when_many_groups_of_sketches_are_merged(spark, capsys):
+    amounts = [f"string(id * id) AS {name}" for name in sketches.MONEY_FIELDS]
+    estimates = sketches.money_quantiles(spark.range(0, 300_000, 1, 12).selectExpr("'Active' account_status", *amounts))
+    found = estimates.collect()
+    assert len(found) == 27 and all(abs(row.estimate**0.5 / row.n - row.percent / 100) <= 0.001 for row in found)
+    estimates.explain()
+    sketching = [line for line in capsys.readouterr().out.splitlines() if "percentile_approx" in line]
+    assert sketching and all("group#" in line for line in sketching)
+
+
+def test_a_crosstab_may_have_any_number_of_headings(spark):
+    raw = spark.range(12_000).selectExpr("string(id % 2) AS score", "string(id) AS status")
+    table = {(score, status): rest for score, status, *rest in columns.crosstab(raw, "score", "status").collect()}
+    assert len(table) == 3 * 12_001 and table[None, None] == [12_000, 100]
+    assert table["0", "11999"] == [0, 0] and table["1", "11999"] == [1, 100 / 6000]

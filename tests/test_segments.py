@@ -8,8 +8,10 @@ import pandas as pd
 import pytest
 
 from ebbline.features.encoding import ONE_HOT_ENCODED
+from ebbline.operators import neighbours
+from ebbline.operators.cells import Sizing
 from ebbline.operators.frames import small_frame
-from ebbline.segments import factors, hierarchy, isolation, jobs, kmeans
+from ebbline.segments import hierarchy, isolation, jobs, kmeans
 from ebbline.segments.space import VARIABLES
 from tests.comparing import by_key, distances, stated
 
@@ -61,7 +63,7 @@ def test_four_distinct_points_make_four_segments_however_rare_three_are(spark):
 @pytest.mark.parametrize("distinct", [1, 3])
 def test_fewer_distinct_points_than_segments_make_one_each(spark, distinct):
     segmented = kmeans.with_cluster(frame_of(spark, np.tile(np.eye(5)[:distinct], (9, 1))), 4, 42, "segment")
-    found = by_key(hierarchy.cluster(segmented, 42).clients)
+    found = by_key(hierarchy.cluster(segmented).clients)
     assert found.kmeans_segment.nunique() == distinct and found.agrees.all()
 
 
@@ -79,7 +81,6 @@ def test_principal_components_match_a_singular_value_decomposition(spark, small_
 
 def test_the_correspondence_map_matches_decomposing_the_indicator_matrix(spark, small_data, table):
     held = pd.get_dummies(table[list(ONE_HOT_ENCODED)]).astype(float)
-    held = held.loc[:, held.mean() >= factors.MIN_CATEGORY_SHARE]
     residuals = (held - held.mean()) / np.sqrt(held.sum() * len(ONE_HOT_ENCODED))
     left, singular, _ = np.linalg.svd(residuals.to_numpy(), full_matrices=False)
 
@@ -123,6 +124,27 @@ def test_hierarchical_segments_are_about_as_tight_as_the_k_means_ones(spark, sma
     assert spread <= 1.2 * np.sum(segments.distance**2)
 
 
+def test_condensing_stays_within_its_bound_and_close_to_ward_on_the_clients_themselves(spark, small_data, points):
+    vectors = points.to_numpy()
+    costs, sizes, exact = distances(vectors, vectors) ** 2 / 2, np.ones(len(vectors)), np.arange(len(vectors))
+    np.fill_diagonal(costs, np.inf)
+    for _ in range(len(vectors) - 4):
+        a, b = np.unravel_index(costs.argmin(), costs.shape)
+        joined = (sizes + sizes[a]) * costs[a] + (sizes + sizes[b]) * costs[b] - sizes * costs[a, b]
+        costs[a] = costs[:, a] = joined / (sizes + sizes[a] + sizes[b])
+        costs[b] = costs[:, b] = np.inf
+        sizes[a], exact[exact == b] = sizes[a] + sizes[b], a
+
+    def spread(labels):
+        return np.sum((points - points.groupby(np.asarray(labels)).transform("mean")).to_numpy() ** 2)
+
+    uncondensed = by_key(jobs.client_hierarchical_segments(spark, small_data, max_hidden_variance=0.0))
+    assert len(set(zip(exact, uncondensed.segment))) == 4
+    groups = by_key(hierarchy.condense(frame_of(spark, vectors), hierarchy.MAX_HIDDEN_VARIANCE)).group
+    assert groups.nunique() < len(points) / 2 and spread(groups) <= hierarchy.MAX_HIDDEN_VARIANCE * np.sum(vectors**2)
+    assert spread(by_key(jobs.client_hierarchical_segments(spark, small_data)).segment) <= 1.05 * spread(exact)
+
+
 def test_anomalies_are_the_highest_scoring_percent_and_lie_far_out(spark, small_data, points, segments, published):
     found = by_key(jobs.client_anomalies(spark, small_data))
     flagged = found.sort_values(["anomaly_score", "customer_no"], ascending=[False, True]).is_anomaly
@@ -141,7 +163,8 @@ def test_a_planted_outlier_is_flagged_and_ties_go_to_the_smaller_number(spark):
     assert list(found.index[found.is_anomaly]) == ["C0000", "C0001", "C0299"]
 
 
-def test_nearly_all_approximate_neighbours_are_true_ones(spark, small_data, table, points):
+def test_nearly_all_approximate_neighbours_are_true_ones(spark, small_data, table, points, monkeypatch):
+    monkeypatch.setattr(neighbours, "Sizing", lambda: Sizing(points_per_cell=32, samples_per_cell=16))
     churned = points[table.churn == 1]
     found = jobs.approx_nearest_churners(spark, small_data).toPandas().sort_values(["customer_no", "position"])
     assert list(found.customer_no) == list(churned.index.repeat(5)) and found.customer_no.ne(found.neighbour_no).all()
