@@ -7,6 +7,8 @@ any other.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -60,20 +62,20 @@ class BranchFigures:
     """Accounts and churn per branch, published in full after every batch of :func:`account_versions`.
 
     An earlier row that arrives late can move an account to another branch or status. So each batch takes the
-    previous figures, withdraws what its accounts counted for before, and adds what they count for now.
+    previous figures, withdraws what the buckets that it touches counted for before, and adds what they count for now.
     """
 
     def __init__(self, folder: Folder) -> None:
         accounts = StructType.fromDDL("account_no string, row_no long, branch string, churn int")
         figures = StructType.fromDDL("branch string, accounts long, churned long, churn_pct double")
-        self._accounts = MergedTable(BatchedTable(folder / "accounts", accounts), merge_accounts)
+        self._accounts = MergedTable(folder / "accounts", accounts, ["account_no"], merge_accounts)
         self._figures = BatchedTable(folder / "figures", figures)
 
     def apply(self, versions: DataFrame, batch_id: int) -> None:
-        """Take in one batch. Only earlier batches are read, so applying it twice changes nothing."""
-        touched = self._accounts.apply(versions, batch_id)
-        before = merge_accounts(self._accounts.versions_before(batch_id).join(touched, "account_no", "semi"))
-        now = merge_accounts(before.unionByName(touched))
+        """Take in one batch. Applying it twice changes nothing."""
+        self._accounts.apply(versions, batch_id, partial(self._recount, batch_id))
+
+    def _recount(self, batch_id: int, before: DataFrame, now: DataFrame) -> None:
         figures = (
             self._figures.read(range(batch_id)[-1:])
             .drop("churn_pct")

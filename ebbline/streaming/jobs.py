@@ -1,7 +1,7 @@
 """Jobs that run a stream and return the table that it maintains.
 
-Each catches up with its input and stops, or keeps running if ``every`` gives a trigger interval. In a
-configured workspace the next run resumes from the checkpoint and reads only the files that are new.
+Each catches up with its input and stops, or keeps running if ``every`` gives a trigger interval. The
+next run in the same workspace resumes from the checkpoint and reads only the files that are new.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from ebbline.plans import learning
 from ebbline.plans.workspace import Workspace
+from ebbline.sources.schemas import FIELDS
 from ebbline.streaming import events, requests
 from ebbline.streaming.tables import BatchedTable, keep_merged, run
 
@@ -21,14 +22,14 @@ def stream_ingest_events(spark: SparkSession, data_dir: str, every: str | None =
     """Land the extract as it arrives, without rows that lack an account and with repeats merged across batches."""
     workspace = Workspace(spark, data_dir)
     landing = events.landing_rows(workspace.inputs.stream("account_events"))
-    return keep_merged(landing, events.merge_repeats, workspace.outputs / "landed_events", every)
+    return keep_merged(landing, FIELDS, events.merge_repeats, workspace.outputs / "landed_events", every)
 
 
 def stream_client_upsert(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
     """Keep a client table current as rows arrive: the most recently reviewed version of each customer wins."""
     workspace = Workspace(spark, data_dir)
     versions = events.client_versions(workspace.inputs.stream("account_events"))
-    return keep_merged(versions, events.merge_clients, workspace.outputs / "current_clients", every)
+    return keep_merged(versions, ["customer_no"], events.merge_clients, workspace.outputs / "current_clients", every)
 
 
 def stream_branch_churn(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
@@ -57,4 +58,4 @@ def stream_request_monitor(spark: SparkSession, data_dir: str, every: str | None
     """Watch the scoring form hour by hour. A late request corrects the hour in which it was typed."""
     workspace = Workspace(spark, data_dir)
     activity = requests.hourly_activity(requests.once_each(workspace.inputs.stream("scoring_requests")))
-    return keep_merged(activity, requests.merge_hours, workspace.outputs / "request_monitor", every)
+    return keep_merged(activity, ["hour_start"], requests.merge_hours, workspace.outputs / "request_monitor", every)

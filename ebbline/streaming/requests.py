@@ -2,32 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.features.requests import is_valid
 from ebbline.operators.grouping import last_per
-from ebbline.session import ship_with_tasks
 
-ship_with_tasks(__name__)
+RESEND_SALTS = 64
 
 
 def once_each(requests: DataFrame) -> DataFrame:
     """Pass each request on when it first arrives, and drop its resends however much later they come.
 
-    Streaming deduplication shuffles every row to the task that owns its key. Resends that arrive together
-    are dropped before that, so a form stuck on resending cannot flood one task.
+    Streaming deduplication shuffles every row to the task that owns its key. So it runs twice, first under a
+    salt of the input partition, and a form stuck on resending sends that task at most one row per salt.
     """
-    return requests.mapInArrow(_without_nearby_resends, requests.schema).dropDuplicates(["request_id"])
-
-
-def _without_nearby_resends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])
+    salted = requests.withColumn("salt", F.spark_partition_id() % RESEND_SALTS)
+    return salted.dropDuplicates(["request_id", "salt"]).drop("salt").dropDuplicates(["request_id"])
 
 
 def hourly_activity(requests: DataFrame) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbline.session import default_options
+from ebbline.session import default_options, materialise, shuffle_partitions
 from ebbline.sources.folder import Folder
 
-SNAPSHOT_EVERY = 100
+TABLE, JOURNAL, BUCKET = "table", "journal", "bucket"
+MIN_BUCKETS = 8
 
 # Without a watermark a stream's state only grows, so it belongs on disk and not on the heap.
 STATE_STORE_OPTIONS = {
@@ -23,8 +26,11 @@ STATE_STORE_OPTIONS = {
 }
 
 _PARTITION = "batch="
+# Batches write these in turn, so that a write which is cut short never loses the state before it.
+_STATES = ("state-even.json", "state-odd.json")
 
 Merge = Callable[[DataFrame], DataFrame]
+Change = Callable[[DataFrame, DataFrame], None]
 
 
 @dataclass(frozen=True)
@@ -56,39 +62,54 @@ class BatchedTable:
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table with one row per key, into which a stream merges its batches.
+    """A plain Parquet table, ``folder/table``, that has one row per key after every batch.
 
-    Most batches store only their own rows, which costs as much as the batch and not as the table. Every
-    ``SNAPSHOT_EVERY``-th stores the whole table, so readers merge only the batches from the last snapshot on,
-    and older partitions may be deleted once a later batch has finished.
+    It is partitioned into buckets by a hash of the key, and a batch reads and rewrites only the buckets that it
+    touches. Their new rows are first written to a journal and only then copied over the old ones. A batch that
+    is replayed finds its journal and repeats just the copy, so nothing is lost or merged twice.
 
     Attributes:
-        stored: Where the batches lie.
+        key: The columns that identify a row.
         merge: Reduces rows to one per key. It must not care in which order and groupings they come.
     """
 
-    stored: BatchedTable
+    folder: Folder
+    schema: StructType
+    key: Sequence[str]
     merge: Merge
 
-    def apply(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Merge one batch in, and return what was stored for it. Applying it twice changes nothing."""
-        if batch_id % SNAPSHOT_EVERY == 0:
-            rows = rows.unionByName(self.versions_before(batch_id))
-        return self.stored.write(self.merge(rows), batch_id)
-
-    def versions_before(self, batch_id: int) -> DataFrame:
-        """The rows that, merged, give the table as it was before this batch."""
-        return self.stored.read(_since_snapshot(batch_id))
+    def apply(self, rows: DataFrame, batch_id: int, on_change: Change | None = None) -> None:
+        """Merge one batch in. ``on_change`` sees the touched buckets before and after, ahead of any reader."""
+        # Even a replayed batch has to be computed, or the stream's own state would not advance.
+        arrived, state = materialise(self.merge(rows)), self._state()
+        if batch_id > state["journalled"]:
+            bucket = F.pmod(F.xxhash64(*self.key), F.lit(state["buckets"])).cast("int")
+            touched = [number for (number,) in arrived.select(bucket).distinct().collect()]
+            before = self._read(TABLE).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+            after = self.merge(before.unionByName(arrived)).select(*self.schema.names, bucket.alias(BUCKET))
+            after.repartition(BUCKET).write.parquet(self.folder.path_of(JOURNAL), "overwrite", BUCKET)
+            if on_change:
+                on_change(before, self._read(JOURNAL).drop(BUCKET))
+            self.folder.write_json(_STATES[batch_id % 2], {**state, "journalled": batch_id})
+        self.publish()
+
+    def publish(self) -> None:
+        """Replace the table's buckets by those in the journal."""
+        writer = self._read(JOURNAL).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.path_of(TABLE), "overwrite", BUCKET)
 
     def current(self) -> DataFrame:
         """The table as it stands."""
-        needed = _since_snapshot(len(self.stored.batches()))
-        rows = self.stored.read(needed)
-        return self.merge(rows).select(*rows.columns) if len(needed) > 1 else rows
+        return self._read(TABLE).drop(BUCKET)
 
+    def _read(self, name: str) -> DataFrame:
+        paths = [self.folder.path_of(name)] if self.folder.has(name) else []
+        return self.folder.spark.read.schema(StructType(list(self.schema)).add(BUCKET, "integer")).parquet(*paths)
 
-def _since_snapshot(batches: int) -> range:
-    return range(max(batches - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY, batches)
+    def _state(self) -> dict[str, int]:
+        """The last batch in the journal, and the number of buckets, which the table's first batch fixes."""
+        fresh = {"journalled": -1, "buckets": max(shuffle_partitions(self.folder.spark), MIN_BUCKETS)}
+        return max(filter(None, map(self.folder.read_json, _STATES)), key=itemgetter("journalled"), default=fresh)
 
 
 def run(stream: DataFrame, on_batch: Callable[[DataFrame, int], object], folder: Folder, every: str | None) -> None:
@@ -104,8 +125,8 @@ def run(stream: DataFrame, on_batch: Callable[[DataFrame, int], object], folder:
     query.awaitTermination()
 
 
-def keep_merged(stream: DataFrame, merge: Merge, folder: Folder, every: str | None) -> DataFrame:
+def keep_merged(stream: DataFrame, key: Sequence[str], merge: Merge, folder: Folder, every: str | None) -> DataFrame:
     """Merge a stream into the table in ``folder``, and return that table once the stream has ended."""
-    table = MergedTable(BatchedTable(folder / "table", stream.schema), merge)
+    table = MergedTable(folder, stream.schema, key, merge)
     run(stream, table.apply, folder, every)
     return table.current()

@@ -8,7 +8,7 @@ from ebbline.models.jobs import score_requests
 from ebbline.sources.folder import Folder
 from ebbline.streaming import jobs, tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.extracts import odd_events, odd_requests, write_table
+from tests.extracts import event, odd_events, odd_requests, write_table
 
 TABLE_OF = {
     jobs.stream_ingest_events: "account_events",
@@ -18,24 +18,23 @@ TABLE_OF = {
 }
 
 
-def deliver_and_run(run, table, data_dir, monkeypatch):
+def deliver_and_run(run, table, data_dir, monkeypatch, last_step=(tables.MergedTable, "publish")):
     """Deliver a table in four parts, yielding the result after each.
 
-    The third is due for a snapshot, and its run first fails after a write.
+    The run on the third first fails, when the batch is in the table but not yet in the checkpoint.
     """
     rows = odd_events() if table == "account_events" else odd_requests()
-    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)
-    write = tables.BatchedTable.write
+    store = getattr(*last_step)
 
-    def write_and_fail(*arguments):
-        write(*arguments)
+    def store_and_fail(*arguments):
+        store(*arguments)
         raise OSError("Made-up power cut")
 
     for part in range(4):
         write_table(data_dir / f"{table}.parquet" / f"part{part}.parquet", table, rows[part::4])
         if part == 2:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Made-up power cut"):
-                patch.setattr(tables.BatchedTable, "write", write_and_fail)
+                patch.setattr(*last_step, store_and_fail)
                 run()
         yield run()
 
@@ -45,20 +44,39 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, works
     data_dir = tmp_path / "data"
     for result in deliver_and_run(lambda: job(spark, str(data_dir)), TABLE_OF[job], data_dir, monkeypatch):
         assert_matches_sql(result, statement(job.__name__), str(data_dir))
+        for stored in workspace_dir.glob("outputs/*/table"):
+            assert_same_rows(rows_of(spark.read.parquet(str(stored)).drop("bucket")), rows_of(result))
     assert len(list(workspace_dir.glob("outputs/*/checkpoint/commits/[0-9]"))) == 4
 
 
-def test_readers_need_neither_unfinished_batches_nor_those_before_the_last_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)
+def test_a_batch_reads_and_rewrites_only_the_buckets_that_it_touches(spark, tmp_path, workspace_dir):
+    extract = tmp_path / "data" / "account_events.parquet"
+    write_table(extract / "first.parquet", "account_events", [event(n, account_no=f"A{n}") for n in range(1, 101)])
+    jobs.stream_branch_churn(spark, str(extract.parent))
+
+    accounts = workspace_dir / "outputs" / "branch_churn" / "accounts" / "table"
+    touched = spark.read.parquet(str(accounts)).where("account_no = 'A7'").first().bucket
+    others = [file for file in accounts.glob("*/*.parquet") if file.parent.name != f"bucket={touched}"]
+    for file in others:
+        file.write_text("Made unreadable for the test")
+    write_table(extract / "late.parquet", "account_events", [event(0, account_no="A7", account_status="Closed")])
+    assert rows_of(jobs.stream_branch_churn(spark, str(extract.parent))) == [("BR01", 100, 1, 1.0)]
+    assert len(others) > 4 and all(file.exists() for file in others)
+
+
+def test_a_batch_that_stopped_before_its_copy_is_finished_by_the_replay(spark, tmp_path, monkeypatch):
+    rows = spark.range(20).selectExpr("id", "1L AS n")
     table = tables.MergedTable(
-        tables.BatchedTable(Folder(spark, str(tmp_path)), spark.range(0).schema), lambda rows: rows.distinct()
+        Folder(spark, str(tmp_path)), rows.schema, ["id"], lambda some: some.groupBy("id").sum("n").toDF("id", "n")
     )
     assert table.current().isEmpty()
-    for batch_id in range(4):
-        table.apply(spark.range(batch_id, batch_id + 2), batch_id)
-    (tmp_path / "batch=4").mkdir()
-    assert sorted(row.id for row in table.current().collect()) == [0, 1, 2, 3, 4]
-    assert {file.split("/")[-2] for file in table.current().inputFiles()} == {"batch=2", "batch=3"}
+    table.apply(rows, 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(tables.MergedTable, "publish", lambda _: None)
+        table.apply(rows.where("id < 5"), 1)
+    table.apply(rows.where("id < 5"), 1)
+    table.apply(rows.where("false"), 2)
+    assert_same_rows(rows_of(table.current()), [(key, 1 + (key < 5)) for key in range(20)])
 
 
 def test_each_request_is_answered_once_and_as_in_a_batch(spark, tmp_path, odd_model, workspace_dir, monkeypatch):
@@ -67,6 +85,6 @@ def test_each_request_is_answered_once_and_as_in_a_batch(spark, tmp_path, odd_mo
     def run():
         return jobs.stream_score_requests(spark, str(data_dir), odd_model.folder)
 
-    *_, answers = deliver_and_run(run, "scoring_requests", data_dir, monkeypatch)
+    *_, answers = deliver_and_run(run, "scoring_requests", data_dir, monkeypatch, (tables.BatchedTable, "write"))
     expected = score_requests(spark, str(data_dir), odd_model.folder)
     assert_same_rows(rows_of(answers.drop("requested_at")), rows_of(expected))
