@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.arithmetic import percent
 from ebbline.functions.labels import band, ordinal, recode
 from ebbline.kpi.reporting import DAYS_PER_YEAR, churn_by, churn_percent, is_churned
-from ebbline.operators.frames import melt, overall
+from ebbline.operators.frames import melt, named, overall
 from ebbline.operators.grouping import top
 from ebbline.session import materialise
 from ebbline.vocabulary import KYC_SCORES, MARITAL_LABELS, OTHER_INDUSTRY, UNKNOWN_LABEL
@@ -61,6 +61,36 @@ def by_marital_status(events: DataFrame) -> DataFrame:
     return churn_by(events, recode(F.col("marital_status"), MARITAL_LABELS, UNKNOWN_LABEL).alias("marital_label"))
 
 
+def by_profile(events: DataFrame) -> DataFrame:
+    """Per combination of age band, marital status, compliance score and segment, with every subtotal.
+
+    ``rolled_up`` has a bit for each axis that is summed over (8, 4, 2, 1). Only the finest cells read events.
+    """
+    axes = {
+        "age_band": band(F.col("age"), AGE_BANDS, UNKNOWN_LABEL),
+        "marital_label": recode(F.col("marital_status"), MARITAL_LABELS, UNKNOWN_LABEL),
+        "score_kyc": F.col("score_kyc"),
+        "partyclass": F.col("partyclass"),
+    }
+    cells = events.groupBy(*named(axes), "churn").agg(
+        F.count("*").alias("n"), F.sum("salary").alias("salaries"), F.count("salary").alias("earners")
+    )
+
+    def mean_salary(side: Column) -> Column:
+        return F.try_divide(F.sum(F.when(side, F.col("salaries"))), F.sum(F.when(side, F.col("earners"))))
+
+    churned = F.sum(F.col("n") * F.col("churn"))
+    measures = {
+        "events": F.sum("n"),
+        "churned": churned,
+        "churn_pct": percent(churned, F.sum("n")),
+        "mean_salary_churned": mean_salary(is_churned()),
+        "mean_salary_active": mean_salary(~is_churned()),
+    }
+    cube = cells.cube(*axes).agg(F.grouping_id().cast("int").alias("rolled_up"), *named(measures))
+    return cube.select("rolled_up", *axes, *measures)
+
+
 def by_depth(events: DataFrame) -> DataFrame:
     """Per number of accounts that the client holds, beside the rate of the bucket that number falls in."""
     rates = churn_by(events, "nb_accounts", band(F.col("nb_accounts"), DEPTH_BUCKETS, UNKNOWN_LABEL).alias("bucket"))

@@ -3,23 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
+from typing import TypedDict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.arithmetic import percent
+from ebbline.kpi.breakdowns import closure_types
+from ebbline.kpi.reporting import churn_by
 from ebbline.operators.frames import melt
+from ebbline.operators.quantiles import exact_quantiles
 from ebbline.session import materialise
 from ebbline.vocabulary import OTHER_INDUSTRY
 
 FILTER_COLUMNS = ("partyclass", "lob", "score_kyc")
+USUAL_SEGMENTS = ("Retail", "Elite", "Corporate")
+USUAL_SCORES = ("LR", "MR", "H1")
 PANEL_COLUMNS = ("partyclass", "score_kyc", "lob", "churn")
 INDUSTRY_PANEL_SIZE = 15
 INDUSTRY_MIN_CLIENTS = 30
 
 
+class ClientFilters(TypedDict, total=False):
+    """The segments, lines of business and compliance scores to keep. An absent or empty list does not filter."""
+
+    partyclass: Sequence[str]
+    lob: Sequence[str]
+    score_kyc: Sequence[str]
+
+
 def passes(filters: Mapping[str, Sequence[str]]) -> Column:
     """Whether a row has one of the listed values in each column. An empty list lets everything pass."""
     return reduce(and_, (F.col(column).isin(*values) for column, values in filters.items() if values), F.lit(True))
@@ -80,3 +94,31 @@ def age_bins(clients: DataFrame, bins: int = 30) -> DataFrame:
         (youngest + (F.col("bin") + 1) * span / bins).alias("age_to"),
         "clients",
     )
+
+
+def detail_panels(clients: DataFrame, events: DataFrame, closure_sheet: DataFrame, bank_name: str) -> DataFrame:
+    """Members and churn of these clients per age bin, and of these events per status, product line and closure type."""
+    ages = age_bins(clients).groupBy(F.col("bin").cast("string").alias("age"), "age_from", "age_to")
+    medians = exact_quantiles(events.withColumn("value", F.col("acct_balance")), ["account_status"], {"median": 0.5})
+    statuses = churn_by(events, "account_status", mean_balance=F.avg("acct_balance"))
+    parts = {
+        "age": ages.agg(F.sum("clients").alias("members"), F.sum(F.col("clients") * F.col("churn")).alias("churned")),
+        "account_status": statuses.join(medians, "account_status", "left"),
+        "product_line": churn_by(events, "product_line"),
+        "closure_type": closure_types(events, closure_sheet, bank_name).withColumn("members", F.col("churned")),
+    }
+    labelled = (
+        rows.withColumnsRenamed({panel: "item", "events": "members"}).withColumn("panel", F.lit(panel))
+        for panel, rows in parts.items()
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled).select(
+        "panel",
+        "item",
+        "members",
+        "churned",
+        percent(F.col("churned"), F.col("members")).alias("churn_pct"),
+        "age_from",
+        "age_to",
+        "mean_balance",
+        F.col("median").alias("median_balance"),
+    )

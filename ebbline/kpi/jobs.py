@@ -1,103 +1,115 @@
-"""Jobs that answer the business's churn questions."""
+"""Jobs that answer the business's churn questions.
+
+The ``filters`` narrow a figure to the clients of some segments, lines of business or compliance scores.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.kpi import breakdowns, dashboard, portfolio, reconciliation, risk, trends
+from ebbline.kpi.dashboard import USUAL_SCORES, USUAL_SEGMENTS, ClientFilters, passes
 from ebbline.kpi.reporting import churn_by
 from ebbline.plans import tables
 from ebbline.plans.workspace import Workspace
 from ebbline.warehouse.codes import industry_labels
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.reporting_events(Workspace(spark, data_dir))
+def _events(spark: SparkSession, data_dir: str, filters: ClientFilters) -> DataFrame:
+    return tables.reporting_events(Workspace(spark, data_dir)).where(passes(filters))
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled(spark: SparkSession, data_dir: str, filters: ClientFilters) -> DataFrame:
+    if any(filters.values()):
+        return _events(spark, data_dir, filters)
     return tables.labelled_events(Workspace(spark, data_dir))
 
 
-def portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_overview(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Give churn at event, account and client grain, retention and the total balance."""
-    return portfolio.overview(_labelled(spark, data_dir))
+    return portfolio.overview(_labelled(spark, data_dir, filters))
 
 
-def balance_salary_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_salary_by_status(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Compare balances and salaries between account statuses."""
-    return portfolio.money_by_status(_events(spark, data_dir))
+    return portfolio.money_by_status(_events(spark, data_dir, filters))
 
 
-def churned_vs_active(spark: SparkSession, data_dir: str) -> DataFrame:
+def churned_vs_active(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Compare churned with active events on balance, salary, client tenure and balance-to-salary ratio."""
-    return portfolio.compare_churned_with_active(_events(spark, data_dir))
+    return portfolio.compare_churned_with_active(_events(spark, data_dir, filters))
 
 
-def file_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_completeness(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Measure how many client files are complete, and churn with and without a complete file."""
-    return portfolio.completeness(_events(spark, data_dir))
+    return portfolio.completeness(_events(spark, data_dir, filters))
 
 
-def segment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_scorecard(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Score each client segment on churn, retention, time to churn and value at risk."""
-    return breakdowns.by_segment(_events(spark, data_dir))
+    return breakdowns.by_segment(_events(spark, data_dir, filters))
 
 
-def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_scorecard(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Score product lines and product groups on churn, time to churn and value at risk."""
-    return breakdowns.by_product(_labelled(spark, data_dir))
+    return breakdowns.by_product(_labelled(spark, data_dir, filters))
 
 
-def churn_by_kyc(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_by_kyc(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Show the churn rate per compliance score, from the lowest risk to the highest."""
-    return breakdowns.by_kyc(_events(spark, data_dir))
+    return breakdowns.by_kyc(_events(spark, data_dir, filters))
 
 
-def churn_by_lob(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_by_lob(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Show the churn rate per line of business of the client."""
-    return churn_by(_events(spark, data_dir), "lob")
+    return churn_by(_events(spark, data_dir, filters), "lob")
 
 
-def churn_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_by_age_band(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Show the churn rate per age band of the client."""
-    return breakdowns.by_age_band(_events(spark, data_dir))
+    return breakdowns.by_age_band(_events(spark, data_dir, filters))
 
 
-def churn_by_marital_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_by_marital_status(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Show the churn rate per marital status of the client."""
-    return breakdowns.by_marital_status(_events(spark, data_dir))
+    return breakdowns.by_marital_status(_events(spark, data_dir, filters))
+
+
+def churn_by_profile(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
+    """Cross age band, marital status, compliance score and segment, with churn and the salaries of both sides."""
+    return breakdowns.by_profile(_events(spark, data_dir, filters))
 
 
-def churn_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_by_depth(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Show how churn varies with the number of accounts that a client holds."""
-    return breakdowns.by_depth(_events(spark, data_dir))
+    return breakdowns.by_depth(_events(spark, data_dir, filters))
 
 
-def churn_by_reason_and_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_by_reason_and_branch(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Show the churn rate per closure reason, per branch and per region."""
-    return breakdowns.by_reason_and_place(_labelled(spark, data_dir))
+    return breakdowns.by_reason_and_place(_labelled(spark, data_dir, filters))
 
 
-def top_churn_industries(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_churn_industries(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Find the 15 industries that churn most, leaving out the catch-all code and small groups."""
     workspace = Workspace(spark, data_dir)
     labels = industry_labels(workspace.inputs.code_table("industry_codes"))
-    return breakdowns.worst_industries(tables.reporting_events(workspace), labels)
+    return breakdowns.worst_industries(_events(spark, data_dir, filters), labels)
 
 
-def closure_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def closure_type_mix(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Split churn into voluntary, involuntary and unclassified closures."""
     workspace = Workspace(spark, data_dir)
     sheet = workspace.inputs.code_table("closure_reasons")
-    return breakdowns.closure_types(tables.labelled_events(workspace), sheet, workspace.settings.bank_name)
+    return breakdowns.closure_types(_labelled(spark, data_dir, filters), sheet, workspace.settings.bank_name)
 
 
-def churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_trend(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Count churn by year, quarter and month of account opening, with growth over the year before."""
-    return trends.by_opening_period(_labelled(spark, data_dir))
+    return trends.by_opening_period(_labelled(spark, data_dir, filters))
 
 
 def closures_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,35 +117,35 @@ def closures_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.by_closing_year(tables.raw_rows(Workspace(spark, data_dir)))
 
 
-def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_at_risk(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Total the balances of churned accounts: all, corporate, of high compliance risk, and deposits."""
-    return risk.exposure_by_scope(_events(spark, data_dir))
+    return risk.exposure_by_scope(_events(spark, data_dir, filters))
 
 
-def value_at_risk_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_at_risk_tree(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Break value at risk down by segment, product line and compliance score, with every subtotal."""
-    return risk.exposure_cube(_events(spark, data_dir))
+    return risk.exposure_cube(_events(spark, data_dir, filters))
 
 
-def event_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_risk_scores(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Give every event its rule-based churn risk score and category."""
-    scored = risk.with_risk_score(_events(spark, data_dir))
+    scored = risk.with_risk_score(_events(spark, data_dir, filters))
     return scored.select("row_no", "customer_no", "account_no", "risk_score", "risk_category", "churn")
 
 
-def risk_category_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_category_exposure(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Size each risk category by events, clients and balance, to plan retention work."""
-    return risk.category_sizes(risk.with_risk_score(_events(spark, data_dir)))
+    return risk.category_sizes(risk.with_risk_score(_events(spark, data_dir, filters)))
 
 
-def risk_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_matrix(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Lay out the mean risk score by client segment and compliance score."""
-    return risk.mean_score_matrix(risk.with_risk_score(_events(spark, data_dir)))
+    return risk.mean_score_matrix(risk.with_risk_score(_events(spark, data_dir, filters)))
 
 
-def risk_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_score_metrics(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Evaluate the rule-based risk score as a churn predictor at every threshold."""
-    return risk.score_as_predictor(risk.with_risk_score(_events(spark, data_dir)))
+    return risk.score_as_predictor(risk.with_risk_score(_events(spark, data_dir, filters)))
 
 
 def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,9 +157,9 @@ def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_kpis(
     spark: SparkSession,
     data_dir: str,
-    partyclass: Sequence[str] = ("Retail", "Elite", "Corporate"),
+    partyclass: Sequence[str] = USUAL_SEGMENTS,
     lob: Sequence[str] = (),
-    score_kyc: Sequence[str] = ("LR", "MR", "H1"),
+    score_kyc: Sequence[str] = USUAL_SCORES,
 ) -> DataFrame:
     """Serve the dashboard's panels from the exported client table, under three filters.
 
@@ -157,11 +169,26 @@ def dashboard_kpis(
     return dashboard.panels(clients, {"partyclass": partyclass, "lob": lob, "score_kyc": score_kyc})
 
 
+def dashboard_filtered_panels(
+    spark: SparkSession,
+    data_dir: str,
+    partyclass: Sequence[str] = USUAL_SEGMENTS,
+    lob: Sequence[str] = (),
+    score_kyc: Sequence[str] = USUAL_SCORES,
+) -> DataFrame:
+    """Serve the dashboard's panels on age, account status, product line and closure type under the same filters."""
+    workspace = Workspace(spark, data_dir)
+    passing = passes({"partyclass": partyclass, "lob": lob, "score_kyc": score_kyc})
+    clients, events = tables.client_table(workspace).where(passing), tables.reporting_events(workspace).where(passing)
+    sheet = workspace.inputs.code_table("closure_reasons")
+    return dashboard.detail_panels(clients, events, sheet, workspace.settings.bank_name)
+
+
 def dashboard_filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that the dashboard's three filters offer."""
     return dashboard.filter_choices(tables.exported_clients(Workspace(spark, data_dir)))
 
 
-def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_histogram(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Count churned and retained clients in 30 equal age bins."""
-    return dashboard.age_bins(tables.client_table(Workspace(spark, data_dir)))
+    return dashboard.age_bins(tables.client_table(Workspace(spark, data_dir)).where(passes(filters)))

@@ -7,7 +7,7 @@ from ebbline.kpi import breakdowns, dashboard, jobs, portfolio, risk, trends
 from ebbline.operators.frames import small_frame
 from ebbline.plans import tables
 from ebbline.plans.workspace import Workspace
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, stated
 
 
 def test_the_risk_score_spans_its_categories(spark):
@@ -59,6 +59,27 @@ def test_a_kpi_can_be_narrowed_by_filtering_the_events(spark, odd_data):
     assert_matches_sql(counts, complete(expected), odd_data)
 
 
+def test_the_kpi_jobs_take_the_dashboards_filters(spark, odd_data):
+    filters = {"partyclass": ["Retail", "Elite"], "lob": ["4"], "score_kyc": []}
+    events, clients = (
+        stated(name, odd_data).query("partyclass in ('Retail', 'Elite') and lob == '4'")
+        for name in ("reporting_events", "client_features")
+    )
+    assert 0 < len(events) == jobs.portfolio_overview(spark, odd_data, **filters).first().events
+    assert sum(row.events for row in jobs.churn_by_kyc(spark, odd_data, **filters).collect()) == len(events)
+    assert sum(row.clients for row in jobs.age_histogram(spark, odd_data, **filters).collect()) == clients.age.count()
+
+
+def test_profiles_keep_a_null_apart_from_a_subtotal(spark):
+    rows = [(25, "M", "LR", "Elite", 1, 100.0), (30, "M", None, "Elite", 0, 300.0), (61, "X", None, "Elite", 1, None)]
+    schema = "age int, marital_status string, score_kyc string, partyclass string, churn int, salary double"
+    cells = {row[:5]: row[5:] for row in rows_of(breakdowns.by_profile(small_frame(spark, rows, schema)))}
+    assert cells[15, None, None, None, None] == (3, 2, 200 / 3, 100.0, 300.0)
+    assert cells[13, None, None, None, None] == (2, 1, 50.0, None, 300.0)
+    assert cells[3, "18-30", "Marié(e)", None, None] == (2, 1, 50.0, 100.0, 300.0)
+    assert cells[0, "60+", "Inconnu", None, "Elite"] == (1, 1, 100.0, None, None)
+
+
 def test_filters_that_nobody_passes_leave_only_the_two_totals(spark, odd_data):
     everybody, nobody = sorted(rows_of(jobs.dashboard_kpis(spark, odd_data, lob=["no such line"])))
     assert everybody[0] == "all" and everybody[2] > 0
