@@ -16,16 +16,18 @@ from pyspark.sql import DataFrame
 
 from ebbline.features.clients import export_csv, from_events, from_star
 from ebbline.kpi.reporting import LABELLED_COLUMNS, label, widen
-from ebbline.plans.workspace import Workspace
+from ebbline.plans.workspace import EXTRACT, Workspace
 from ebbline.preparation import cleaning
 from ebbline.preparation.rules import FIXED_RULES, MEDIAN_FILLED, MODE_FILLED, Rule, learn_fills, learn_outliers
-from ebbline.session import WIDE_ROW_OPTIONS, default_options, run_together
+from ebbline.session import WIDE_ROW_OPTIONS, run_together
 from ebbline.sources.delivery import read_extract
+from ebbline.sources.schemas import CODE_TABLES
 from ebbline.warehouse import entities, load
 from ebbline.warehouse.build import StarBuilder
 from ebbline.warehouse.star import Star
 
 WAREHOUSE = "warehouse"
+STAR_INPUTS = (EXTRACT, *CODE_TABLES)
 EXPORTS = "exports"
 CLIENT_EXPORT = "client_features"
 
@@ -42,9 +44,9 @@ def raw_rows(workspace: Workspace) -> DataFrame:
 
 def typed_rows(workspace: Workspace) -> DataFrame:
     """The extract without repeats, parsed but not yet repaired."""
-    settings = workspace.settings
-    with default_options(workspace.spark, WIDE_ROW_OPTIONS):
-        return workspace.table("typed_rows", lambda: cleaning.distinct_typed_rows(raw_rows(workspace), settings))
+    return workspace.table(
+        "typed_rows", lambda: cleaning.distinct_typed_rows(raw_rows(workspace), workspace.settings), WIDE_ROW_OPTIONS
+    )
 
 
 def _learned(workspace: Workspace, name: str, learn: Callable[[DataFrame], list[Rule]]) -> list[Rule]:
@@ -88,11 +90,18 @@ def clients(workspace: Workspace) -> DataFrame:
 
 
 def unstable_accounts(workspace: Workspace) -> DataFrame:
-    """The few accounts whose events disagree on the status."""
-    return workspace.table("unstable_accounts", lambda: entities.unstable_accounts(repaired_events(workspace)))
+    """The few accounts whose events disagree on the status. The stored accounts, if there are any, save a shuffle."""
+
+    def build() -> DataFrame:
+        if workspace.is_current("accounts"):
+            return entities.unstable_among(accounts(workspace))
+        return entities.unstable_accounts(repaired_events(workspace))
+
+    return workspace.table("unstable_accounts", build)
 
 
 def _together(workspace: Workspace, *needed: Table) -> list[DataFrame]:
+    typed_rows(workspace)
     return list(run_together(workspace.spark, {table: partial(table, workspace) for table in needed}).values())
 
 
@@ -122,11 +131,11 @@ def star_builder(workspace: Workspace) -> StarBuilder:
 def load_warehouse(workspace: Workspace) -> list[load.TableStatus]:
     """Load this extract into the workspace's warehouse, whatever state that is in."""
     with workspace.lock(WAREHOUSE):
-        return load.load_star(star_builder(workspace), workspace.root / WAREHOUSE, workspace.version)
+        return load.load_star(star_builder(workspace), workspace.publishing(WAREHOUSE), workspace.version(STAR_INPUTS))
 
 
 def _warehouse_is_current(workspace: Workspace) -> bool:
-    return load.loaded_version(workspace.root / WAREHOUSE) == workspace.version
+    return load.loaded_version(workspace.root / WAREHOUSE) == workspace.version(STAR_INPUTS)
 
 
 def star(workspace: Workspace) -> Star:
@@ -148,7 +157,7 @@ def exported_clients(workspace: Workspace, refresh: bool = False) -> DataFrame:
 
     def export() -> str:
         table = warehouse_clients(workspace)
-        export_csv(table, exports, CLIENT_EXPORT)
+        export_csv(table, workspace.publishing(EXPORTS), CLIENT_EXPORT)
         return table.schema.toDDL()
 
     schema = workspace.value("client_export", export, refresh or not exports.has(CLIENT_EXPORT))

@@ -5,8 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import threading
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cached_property
 from typing import Any
 
@@ -14,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ebbline import __version__
-from ebbline.session import checkpoint_dir
+from ebbline.session import checkpoint_dir, default_options
 from ebbline.settings import WORKSPACE_KEY, Settings
 from ebbline.sources.folder import Folder
 from ebbline.sources.inputs import Inputs
-from ebbline.sources.schemas import CODE_TABLES
 
 logger = logging.getLogger(__name__)
 
+EXTRACT = "account_events"
+
 _locks: dict[str, threading.RLock] = {}
 
 
@@ -29,43 +29,51 @@ class Workspace:
     """The inputs, settings and storage of the jobs that run on one data folder.
 
     Cleaning the extract is the expensive part of nearly every job, so intermediate tables are stored once,
-    each with a stamp of the extract and settings that it was built from, and rebuilt when these change.
+    each with a stamp of the extract and settings that it was built from, and rebuilt when these change. Only
+    the warehouse also depends on the code tables.
 
-    With ``spark.ebbline.workspace`` set, everything lives in that folder from one application to the next,
-    and a job replaces its earlier output. Only one application should write there at a time. Without the
-    option, or with ``scratch``, intermediate tables last for this application, under its checkpoint folder,
-    and each job publishes to a new folder there.
+    A job replaces its earlier output, and a stream resumes. With ``spark.ebbline.workspace`` set, everything
+    lives in that folder from one application to the next, and only one application should write there at a
+    time. Without the option, or with ``scratch``, it lasts for this application, under its checkpoint folder.
 
     Attributes:
         inputs: The data folder.
         root: The folder of the warehouse, the saved model and the intermediate tables.
-        outputs: The folder of exports, reports and streams.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, scratch: bool = False) -> None:
         self.spark = spark
         self.settings = Settings.from_session(spark)
         self.inputs = Inputs(Folder(spark, str(data_dir)))
-        if not scratch and (configured := spark.conf.get(WORKSPACE_KEY, None)):
-            self.root = Folder(spark, configured)
-            self.outputs = self.root / "outputs"
-        else:
-            self.root = Folder(spark, checkpoint_dir(spark)) / f"workspace-{_digest(str(data_dir))}"
-            self.outputs = self.root / f"outputs-{uuid.uuid4().hex}"
+        self._lasting = None if scratch else spark.conf.get(WORKSPACE_KEY, None)
+        self.root = Folder(spark, self._lasting or f"{checkpoint_dir(spark)}/workspace-{_digest(str(data_dir))}")
         self.staging = self.root / "staging"
+        self._versions: dict[tuple[str, ...], str] = {}
 
     @cached_property
-    def version(self) -> str:
-        """Identifies the extract, the code tables, the settings and the library release of this run."""
-        self.inputs.require("account_events", ("parquet", "csv"))
-        return _digest(f"{self.inputs.version(['account_events', *CODE_TABLES])} {self.settings} {__version__}")
+    def outputs(self) -> Folder:
+        """The folder of reports, scores and streams."""
+        return self.publishing("outputs")
+
+    def publishing(self, name: str) -> Folder:
+        """The folder of something that is meant to be kept. It comes with a warning if it will not be."""
+        if not self._lasting:
+            logger.warning("The %s will last only for this application. Set %s to keep it.", name, WORKSPACE_KEY)
+        return self.root / name
+
+    def version(self, tables: tuple[str, ...] = (EXTRACT,)) -> str:
+        """Identifies these input tables, the settings and the library release of this run."""
+        if tables not in self._versions:
+            self.inputs.require(EXTRACT, ("parquet", "csv"))
+            self._versions[tables] = _digest(f"{self.inputs.version(tables)} {self.settings} {__version__}")
+        return self._versions[tables]
 
     def lock(self, name: str) -> threading.RLock:
         """The lock that keeps two threads of this application from building the same thing at once."""
         return _locks.setdefault(self.root.path_of(name), threading.RLock())
 
     def is_current(self, name: str) -> bool:
-        """Whether the value or table of this name is stored for this version."""
+        """Whether the value or table of this name is stored for this extract."""
         return self._current_stamp(name) is not None
 
     def value(self, name: str, compute: Callable[[], Any], refresh: bool = False) -> Any:
@@ -73,7 +81,7 @@ class Workspace:
         with self.lock(name):
             stamp = None if refresh else self._current_stamp(name)
             if stamp is None:
-                version = self.version
+                version = self.version()
                 logger.info("Building %s.", name)
                 # Whatever compute() overwrites must not look finished if the run stops in the middle of it.
                 self.staging.write_json(f"{name}.json", None)
@@ -81,16 +89,23 @@ class Workspace:
                 self.staging.write_json(f"{name}.json", stamp)
             return stamp["value"]
 
-    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """An intermediate table, built and stored as Parquet unless a current one is there."""
+    def table(self, name: str, build: Callable[[], DataFrame], options: Mapping[str, str] | None = None) -> DataFrame:
+        """An intermediate table, built and stored as Parquet unless a current one is there.
+
+        The session ``options`` hold only during a build, when every thread that needs the table is waiting for it.
+        """
+
+        def store() -> dict[str, Any]:
+            with default_options(self.spark, options or {}):
+                return self.staging.write_table(name, build()).schema.jsonValue()
+
         with self.lock(name):
-            gone = not self.staging.has_finished_table(name)
-            schema = self.value(name, lambda: self.staging.write_table(name, build()).schema.jsonValue(), refresh=gone)
+            schema = self.value(name, store, refresh=not self.staging.has_finished_table(name))
         return self.staging.read_table(name, StructType.fromJson(schema))
 
     def _current_stamp(self, name: str) -> dict[str, Any] | None:
         stamp = self.staging.read_json(f"{name}.json")
-        return stamp if stamp and stamp["version"] == self.version else None
+        return stamp if stamp and stamp["version"] == self.version() else None
 
 
 def _digest(text: str) -> str:

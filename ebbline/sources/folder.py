@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any
 
@@ -25,7 +25,7 @@ class Folder:
     path: str
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, self.path_of(name))
+        return replace(self, path=self.path_of(name))
 
     def path_of(self, name: str) -> str:
         """Where the entry lies."""

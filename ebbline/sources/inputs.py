@@ -66,10 +66,9 @@ class Inputs:
     def version(self, names: Iterable[str]) -> int:
         """A number that changes whenever a file of these tables is added, removed or rewritten.
 
-        Only names, sizes and modification times are read. One hash per file is collected, which is less than
-        the listing that Spark keeps for reading them.
+        Only names, sizes and modification times are read.
         """
         entries = [f"{name}.{suffix}" for name in names for suffix in ("parquet", "csv")]
         paths = [self.folder.path_of(entry) for entry in entries if self.folder.has(entry)]
         files = self.folder.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-        return sum(files.selectExpr("xxhash64(path, length, modificationTime)").toArrow()[0].to_pylist())
+        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0

@@ -8,11 +8,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from ebbline.session import materialise
 from ebbline.settings import Settings
 from ebbline.warehouse import dimensions
+from ebbline.warehouse.entities import CLIENT_ATTRIBUTES
 from ebbline.warehouse.fact import build_fact, check_fact
 from ebbline.warehouse.star import FACT
 
+# Columns that only the client and account dimensions take, and that the keyed events need not carry.
+_ENTITY_ATTRIBUTES = (*CLIENT_ATTRIBUTES, "date_of_birth", "account_category", "account_type_desc", "currency")
+
 
 @dataclass(frozen=True)
 class StarBuilder:
@@ -34,7 +39,8 @@ class StarBuilder:
 
     @cached_property
     def _keyed_events(self) -> DataFrame:
-        return dimensions.with_product_key(self.events)
+        """Ranked once, for both the product dimension and the fact."""
+        return materialise(dimensions.with_product_key(self.events.drop(*_ENTITY_ATTRIBUTES)))
 
     def dimension(self, name: str) -> DataFrame:
         """Build one dimension by its table name."""

@@ -48,9 +48,13 @@ def resolve_accounts(events: DataFrame) -> DataFrame:
 
 def unstable_accounts(events: DataFrame) -> DataFrame:
     """The accounts whose events disagree on the status, with the ``first_status``, which is the one that counts."""
-    status = F.col("account_status")
-    accounts = first_per(events, "account_no", ["row_no"], ["account_status"], unstable=varies(status))
-    return accounts.where("unstable").select("account_no", status.alias("first_status"))
+    unstable = varies(F.col("account_status"))
+    return unstable_among(first_per(events, "account_no", ["row_no"], ["account_status"], unstable=unstable))
+
+
+def unstable_among(accounts: DataFrame) -> DataFrame:
+    """The same, from accounts that are already resolved."""
+    return accounts.where("unstable").select("account_no", F.col("account_status").alias("first_status"))
 
 
 def with_account_churn(events: DataFrame, unstable: DataFrame) -> DataFrame:
@@ -67,15 +71,15 @@ def with_account_churn(events: DataFrame, unstable: DataFrame) -> DataFrame:
 
 
 def resolve_clients(events: DataFrame, as_of: date) -> DataFrame:
-    """Each client as their most recently reviewed event has them, with their age and number of accounts."""
-    clients = last_per(
-        events.dropna(subset=["customer_no"]),
-        "customer_no",
-        ["last_review_date", "row_no"],
-        ["date_of_birth", "cust_opening_date", *CLIENT_ATTRIBUTES],
-        nb_accounts=F.count_distinct("account_no"),
-    )
-    return clients.withColumn("age", client_age(as_of))
+    """Each client as their most recently reviewed event has them, with their age and number of accounts.
+
+    The accounts are counted apart, on two narrow columns, so that the attributes are shuffled only once.
+    """
+    owned = events.dropna(subset=["customer_no"])
+    attributes = ["date_of_birth", "cust_opening_date", *CLIENT_ATTRIBUTES]
+    clients = last_per(owned, "customer_no", ["last_review_date", "row_no"], attributes)
+    counts = owned.groupBy("customer_no").agg(F.count_distinct("account_no").alias("nb_accounts"))
+    return clients.join(counts.hint("merge"), "customer_no").withColumn("age", client_age(as_of))
 
 
 def account_labels(events: DataFrame) -> DataFrame:

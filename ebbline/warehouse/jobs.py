@@ -23,15 +23,15 @@ logger = logging.getLogger(__name__)
 def build_warehouse(spark: SparkSession, data_dir: str, dry_run: bool = False) -> DataFrame:
     """Run the whole load: clean the extract, then write and check six dimensions and the fact.
 
-    Returns each table's status, and fails after trying them all if one was not loaded. A dry run builds and
-    checks everything but writes nothing to the workspace or the warehouse.
+    Returns each table's status, and fails after trying them all if one was not loaded, which leaves the earlier
+    load in service. A dry run builds and checks everything but writes nothing to the workspace or the warehouse.
     """
     workspace = Workspace(spark, data_dir, scratch=dry_run)
     statuses = load.rehearse(tables.star_builder(workspace)) if dry_run else tables.load_warehouse(workspace)
     for status in statuses:
-        logger.info("%s: %d rows, %d keys, loaded: %s", *status)
+        logger.info("%s: %d rows, %d keys, loaded: %s", *status[:4])
     load.require_loaded(statuses)
-    return small_frame(spark, statuses, load.STATUS_SCHEMA)
+    return small_frame(spark, statuses, load.STATUS_SCHEMA).drop("problem")
 
 
 def reload_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -41,7 +41,8 @@ def reload_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     """
     workspace = Workspace(spark, data_dir)
     warehouse = Folder(spark, warehouse_dir) if warehouse_dir else workspace.root / tables.WAREHOUSE
-    load.require_loaded(load.load_star(tables.star_builder(workspace), warehouse, workspace.version))
+    version = workspace.version(tables.STAR_INPUTS)
+    load.require_loaded(load.load_star(tables.star_builder(workspace), warehouse, version))
     return load.read_star(warehouse).events()
 
 
@@ -105,7 +106,11 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_account_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check the event-grain fact, without loading the warehouse."""
     builder = tables.star_builder(Workspace(spark, data_dir))
-    looked_up = run_together(spark, {name: partial(builder.dimension, name) for name in LOOKED_UP_DIMENSIONS})
+
+    def dimension(name: str) -> DataFrame:
+        return materialise(builder.dimension(name))
+
+    looked_up = run_together(spark, {name: partial(dimension, name) for name in LOOKED_UP_DIMENSIONS})
     fact = materialise(builder.fact(looked_up))
     builder.check(FACT, fact)
     return fact

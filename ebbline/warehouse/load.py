@@ -1,9 +1,9 @@
 """Write the star to a warehouse folder, and read it from there.
 
 Surrogate keys are renumbered by every load, so an old fact would join new dimensions without error and give
-wrong answers. A load therefore withdraws the manifest and empties the fact before it touches a dimension,
-and publishes the manifest only when all seven tables have passed their key checks. A load that stops half
-way leaves a warehouse that reads as unavailable, and that the next load simply overwrites.
+wrong answers. A warehouse therefore has two sides. Readers use the one whose manifest has the higher number, and
+a load writes the other, giving it a manifest only when all seven tables have passed their key checks. A load that
+fails or stops half way leaves the earlier star in service, and the next load overwrites what it left.
 """
 
 from __future__ import annotations
@@ -29,28 +29,31 @@ from ebbline.warehouse.star import DIMENSION_KEYS, FACT, FACT_KEY, TABLES, Star
 
 logger = logging.getLogger(__name__)
 
+SIDES = ("blue", "green")
 MANIFEST = "_manifest.json"
-STATUS_SCHEMA = "table_name string, row_count bigint, distinct_keys bigint, loaded boolean"
+STATUS_SCHEMA = "table_name string, row_count bigint, distinct_keys bigint, loaded boolean, problem string"
 
 Sink = Callable[[str, DataFrame], DataFrame]
 
 
 class TableStatus(NamedTuple):
-    """What a load left in one table, and whether it was written and passed its key checks."""
+    """What a load left in one table, whether it was written and passed its key checks, and if not, why."""
 
     table_name: str
     row_count: int
     distinct_keys: int
     loaded: bool
+    problem: str | None
 
 
 def load_star(builder: StarBuilder, warehouse: Folder, version: str = "") -> list[TableStatus]:
-    """Replace the six dimensions and then the fact. A table that fails does not stop the others.
+    """Write six dimensions and then the fact, and put them in service if all are sound.
 
-    ``version`` names the extract in the manifest, so that readers can tell whether the load is current.
+    A table that fails does not stop the others. ``version`` names the inputs in the manifest, so that readers can
+    tell whether the load is current.
     """
-    withdraw(warehouse)
-    star, statuses = _build_into(builder, warehouse.write_table)
+    side = clear_standby(warehouse)
+    star, statuses = _build_into(builder, side.write_table)
     if all(status.loaded for status in statuses):
         release(warehouse, star, version)
     return statuses
@@ -61,66 +64,78 @@ def rehearse(builder: StarBuilder) -> list[TableStatus]:
     return _build_into(builder, lambda _, table: table)[1]
 
 
-def withdraw(warehouse: Folder) -> None:
-    """Take the warehouse out of service, so that its dimensions can be replaced."""
-    warehouse.write_json(MANIFEST, None)
-    if warehouse.has(FACT):
-        warehouse.write_table(FACT, small_frame(warehouse.spark, [], f"{FACT_KEY} string"))
+def clear_standby(warehouse: Folder) -> Folder:
+    """The side that is not in service, without its manifest and with its old fact emptied."""
+    side, _ = _sides(warehouse)[0]
+    side.write_json(MANIFEST, None)
+    if side.has(FACT):
+        side.write_table(FACT, small_frame(warehouse.spark, [], f"{FACT_KEY} string"))
+    return side
 
 
 def release(warehouse: Folder, star: Star, version: str) -> None:
-    """Put the warehouse in service with the tables that are stored in it."""
+    """Switch readers over to the standby side, in which this star is stored."""
+    (standby, _), (_, serving) = _sides(warehouse)
     schemas = {name: table.schema.jsonValue() for name, table in star.tables.items()}
-    warehouse.write_json(MANIFEST, {"version": version, "tables": schemas})
+    standby.write_json(MANIFEST, {"load": serving.get("load", 0) + 1, "version": version, "tables": schemas})
 
 
 def require_loaded(statuses: Sequence[TableStatus]) -> None:
-    """Fail, naming the tables, unless all were loaded."""
-    if failed := [status.table_name for status in statuses if not status.loaded]:
-        raise LoadFailedError(f"Not loaded: {', '.join(failed)}")
+    """Fail, naming the tables and what is wrong with each, unless all were loaded."""
+    if failed := [f"{status.table_name} ({status.problem})" for status in statuses if not status.loaded]:
+        raise LoadFailedError(f"Not loaded: {'; '.join(failed)}")
 
 
 def loaded_version(warehouse: Folder) -> str | None:
-    """The version of the extract that the warehouse holds, or None if it holds no complete load."""
-    return (warehouse.read_json(MANIFEST) or {}).get("version")
+    """The version of the inputs that the warehouse serves, or None if it holds no complete load."""
+    return _sides(warehouse)[1][1].get("version")
 
 
 def read_star(warehouse: Folder) -> Star:
     """Open the last complete load."""
-    manifest = warehouse.read_json(MANIFEST)
-    if manifest is None:
+    side, manifest = _sides(warehouse)[1]
+    if not manifest:
         raise MissingInputError(f"The warehouse at {warehouse.path} holds no complete load.")
-    return Star({name: warehouse.read_table(name, StructType.fromJson(manifest["tables"][name])) for name in TABLES})
+    return Star({name: side.read_table(name, StructType.fromJson(manifest["tables"][name])) for name in TABLES})
+
+
+def _sides(warehouse: Folder) -> list[tuple[Folder, dict]]:
+    """The standby side and then the one in service, each with its manifest, which is empty if it has none."""
+    sides = [(side, side.read_json(MANIFEST) or {}) for side in (warehouse / name for name in SIDES)]
+    return sorted(sides, key=lambda entry: entry[1].get("load", 0))
 
 
 def _build_into(builder: StarBuilder, sink: Sink) -> tuple[Star, list[TableStatus]]:
     built: dict[str, DataFrame] = {}
     stored: dict[str, DataFrame] = {}
-    sound: set[str] = set()
+    problems: dict[str, str] = {}
 
     def attempt(name: str, build: Callable[[], DataFrame]) -> None:
         try:
             built[name] = build()
             stored[name] = sink(name, built[name])
             builder.check(name, stored[name])
-            sound.add(name)
         except (EbblineError, PySparkException, Py4JJavaError, OSError) as error:
             logger.error("Table %s was not loaded: %s", name, error)
+            problems[name] = str(error).partition("\n")[0]
 
     dimensions = {name: partial(attempt, name, partial(builder.dimension, name)) for name in DIMENSION_KEYS}
     run_together(builder.events.sparkSession, dimensions)
-    if all(name in built for name in LOOKED_UP_DIMENSIONS):
+    if unbuilt := [name for name in LOOKED_UP_DIMENSIONS if name not in built]:
+        problems[FACT] = f"it takes keys from {', '.join(unbuilt)}"
+    else:
         attempt(FACT, partial(builder.fact, {**built, **stored}))
-    return Star(stored), _check_keys(Star(stored), sound)
+    return Star(stored), _check_keys(Star(stored), problems)
 
 
-def _check_keys(star: Star, sound: set[str]) -> list[TableStatus]:
+def _check_keys(star: Star, problems: dict[str, str]) -> list[TableStatus]:
     if not star.tables:
-        return [TableStatus(name, 0, 0, False) for name in TABLES]
+        return [TableStatus(name, 0, 0, False, problems[name]) for name in TABLES]
     census = {row.key_name: row for row in key_census(star).collect()}
 
     def status(name: str, rows: int, keys: int, resolves: bool = True) -> TableStatus:
-        return TableStatus(name, rows, keys, name in sound and rows == keys and resolves)
+        problem = problems.get(name, None if rows == keys and resolves else "its keys repeat or lead nowhere")
+        return TableStatus(name, rows, keys, problem is None, problem)
 
     no_orphans = not any(row.orphans for row in census.values())
     return [

@@ -20,6 +20,12 @@ from tests.comparing import by_key
 FEW_TREES = 10
 
 
+def _generated(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the generated tables sf0.001 and sf0.01.", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session(
@@ -40,13 +46,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_data() -> str:
     """The smallest of the generated data folders, with about a thousand clients."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     """A generated data folder with enough clients to judge a model by."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _generated("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -72,7 +78,7 @@ def odd_model(spark, odd_data):
 def published(spark):
     """Finds what a job last published under a name, when no workspace is configured."""
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
-    return lambda name: max(scratch.glob(f"*/workspace-*/outputs-*/{name}"), key=os.path.getmtime)
+    return lambda name: max(scratch.glob(f"*/workspace-*/outputs/{name}"), key=os.path.getmtime)
 
 
 @pytest.fixture

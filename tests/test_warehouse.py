@@ -17,7 +17,7 @@ from ebbline.warehouse import integrity, jobs, load
 from ebbline.warehouse.fact import check_fact
 from ebbline.warehouse.star import DIMENSION_KEYS, FACT, TABLES, Star
 from tests.comparing import assert_matches_sql, rows_of
-from tests.extracts import event, write_folder
+from tests.extracts import CODE_TABLES, event, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -51,21 +51,39 @@ def test_a_reload_recovers_from_a_load_that_failed_half_way(spark, small_data, o
 
     with pytest.raises(KeyboardInterrupt):
         load.load_star(builder, Stopped(spark, warehouse.path))
-    with pytest.raises(MissingInputError, match="no complete load"):
-        load.read_star(warehouse)
-    assert warehouse.read_table(FACT).isEmpty()
+    assert_matches_sql(load.read_star(warehouse).events(), statement("stored_events"), small_data)
 
     assert_matches_sql(jobs.reload_warehouse(spark, odd_data, warehouse.path), statement("stored_events"), odd_data)
     for name, table in load.read_star(warehouse).tables.items():
         assert_matches_sql(table, statement(name), odd_data)
 
 
+def test_a_bad_sheet_fails_the_load_and_leaves_the_earlier_star_in_service(spark, tmp_path, workspace_dir):
+    rows = [event(1), event(2, account_no="A2", account_status="Closed", closure_reason="BANK.REASON.1")]
+    sound = write_folder(tmp_path / "sound", account_events=rows, **CODE_TABLES)
+    repeated = [*CODE_TABLES["closure_reasons"], ("AGAIN*KZQ.REASON.1", "Listed twice")]
+    faulty = write_folder(tmp_path / "faulty", account_events=rows[1:], closure_reasons=repeated)
+    jobs.build_warehouse(spark, sound)
+    with pytest.raises(LoadFailedError, match=r"dim_closure .*BANK\.REASON\.1"):
+        jobs.build_warehouse(spark, faulty)
+    for name, table in load.read_star(Folder(spark, str(workspace_dir)) / tables.WAREHOUSE).tables.items():
+        assert_matches_sql(table, statement(name), sound)
+
+
+def test_the_product_dimension_and_the_fact_do_not_rank_the_events_again(star, builder, capsys):
+    builder.dimension("dim_product").explain()
+    builder.fact(star.tables).explain()
+    assert "Window" not in capsys.readouterr().out
+
+
 def test_a_table_that_fails_does_not_stop_the_others(spark, builder, tmp_path):
     warehouse = FullDisk(spark, str(tmp_path))
     statuses = load.load_star(builder, warehouse)
     assert [status.table_name for status in statuses if not status.loaded] == ["dim_branch", FACT]
-    assert {path.name for path in tmp_path.iterdir() if path.is_dir()} == set(TABLES) - {"dim_branch"}
+    assert {path.name for path in tmp_path.glob("*/*") if path.is_dir()} == set(TABLES) - {"dim_branch"}
     assert load.loaded_version(warehouse) is None
+    with pytest.raises(MissingInputError, match="no complete load"):
+        load.read_star(warehouse)
     with pytest.raises(LoadFailedError, match="dim_branch"):
         load.require_loaded(statuses)
 
