@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ebbline.features.encoding import is_train
 from ebbline.features.oversampling import oversample
 from ebbline.models import knn
+from ebbline.models.families import FOREST_FINENESS, Forest
 from ebbline.models.training import Classifier, Learner, TrainingSet, held_out_confusion
 from ebbline.operators.classification import CONFUSION_COUNTS, METRICS, evaluate, roc_points
 from ebbline.operators.frames import small_frame
@@ -50,8 +51,8 @@ def run_trials(
 ) -> dict[tuple[str, bool], Trial]:
     """Try each family on the train clients as they are and, except the ``BASELINE``, rebalanced.
 
-    A family is given by a function that returns its settings, tuning them first if need be. All of this runs
-    side by side, so the trials' times include waiting for cores that the others hold.
+    A family is given by a function that returns its settings, tuning them first if need be. Tuning and
+    oversampling run side by side. The fits then run one at a time, so that each one's time is its own.
     """
     spark = matrix.sparkSession
     train, test = matrix.where(is_train()), matrix.where(~is_train())
@@ -59,15 +60,12 @@ def run_trials(
     def balance(vector: str) -> DataFrame:
         return materialise(oversample(train, vector, seed))
 
-    def both_ways(name: str) -> dict[bool, Trial]:
-        vector = VECTOR_OF[name]
-        trial = partial(_trial, families[name](), vector, seed, test)
-        variants = {False: train} if name == BASELINE else {False: train, True: balanced[vector]}
-        return run_together(spark, {smote: partial(trial, clients) for smote, clients in variants.items()})
-
     balanced = run_together(spark, {vector: partial(balance, vector) for vector in VECTOR_OF.values()})
-    results = run_together(spark, {name: partial(both_ways, name) for name in families})
-    return {(name, smote): trial for name, variants in results.items() for smote, trial in variants.items()}
+    return {
+        (name, smote): _trial(family, VECTOR_OF[name], seed, test, balanced[VECTOR_OF[name]] if smote else train)
+        for name, family in run_together(spark, families).items()
+        for smote in ((False,) if name == BASELINE else (False, True))
+    }
 
 
 def _trial(family: Learner | knn.Neighbours, vector: str, seed: int, test: DataFrame, train: DataFrame) -> Trial:
@@ -75,7 +73,8 @@ def _trial(family: Learner | knn.Neighbours, vector: str, seed: int, test: DataF
     if isinstance(family, knn.Neighbours):
         classifier, cut, scored = None, knn.CUT, materialise(family.score(test, train))
     else:
-        classifier = family.fit(TrainingSet.of(train, vector), seed)
+        fineness = FOREST_FINENESS if isinstance(family, Forest) else 1
+        classifier = family.fit(TrainingSet.of(train, vector, fineness), seed)
         cut, scored = classifier.cut, classifier.score(test)
     seconds = time.perf_counter() - started
     confusion = held_out_confusion(scored)

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidDataError
 from ebbline.operators.classification import confusion_by_threshold
-from ebbline.session import materialise
+from ebbline.operators.sampling import with_sample
+from ebbline.session import checkpoint_dir, materialise
+from ebbline.sources.folder import Folder
 
 INPUT = "ml_input"
 LABEL = "churn"
@@ -39,33 +42,45 @@ class TrainingSet:
         rows: The clients, with the vector as ``INPUT``.
         size: How many they are.
         vector: The array column that ``INPUT`` was made from.
+        fineness: How many times smaller than usual the partitions are, for a learner with few and heavy passes.
     """
 
     rows: DataFrame
     size: int
     vector: str
+    fineness: int
 
     @classmethod
-    def of(cls, clients: DataFrame, vector: str) -> TrainingSet:
+    def of(cls, clients: DataFrame, vector: str, fineness: int = 1) -> TrainingSet:
         """Lay out real or synthetic clients for training on one of their array columns."""
         size = clients.count()
         if not size:
             raise InvalidDataError("There are no clients to learn from.")
         label = F.col(LABEL).alias(LABEL, metadata=_BINARY_LABEL)
         rows = clients.select(*_identity(clients), label, array_to_vector(vector).alias(INPUT))
-        return cls(_laid_out(rows, size, SMALL_PARTITION_ROWS), size, vector)
+        return cls(_laid_out(rows, size, fineness), size, vector, fineness)
 
-    def finer(self, factor: int) -> DataFrame:
-        """The rows in partitions this many times smaller, for a learner that makes few and heavy passes."""
-        return _laid_out(self.rows, self.size, SMALL_PARTITION_ROWS // factor)
+    def with_fineness(self, fineness: int) -> TrainingSet:
+        """The same clients, laid out again unless they already have that fineness."""
+        if fineness == self.fineness:
+            return self
+        return replace(self, rows=_laid_out(self.rows, self.size, fineness), fineness=fineness)
+
+    def at_most(self, size: int, seed: int) -> TrainingSet:
+        """These clients, or if they are more than ``size``, a sample of that many with their churn share."""
+        if self.size <= size:
+            return self
+        keyed = self.rows.withColumn("key", F.concat_ws(" ", *_identity(self.rows)))
+        sample = with_sample(keyed, "key", LABEL, size, seed).where("sampled").select(*self.rows.columns)
+        return replace(self, rows=_laid_out(sample, size, self.fineness), size=size)
 
 
 def _identity(clients: DataFrame) -> list[str]:
     return [name for name in ("customer_no", "copy_no", "fold") if name in clients.columns]
 
 
-def _laid_out(rows: DataFrame, size: int, small_partition_rows: int) -> DataFrame:
-    small = min(math.ceil(size / small_partition_rows), MAX_SMALL_PARTITIONS)
+def _laid_out(rows: DataFrame, size: int, fineness: int) -> DataFrame:
+    small = min(math.ceil(size / (SMALL_PARTITION_ROWS // fineness)), MAX_SMALL_PARTITIONS)
     partitions = max(MIN_PARTITIONS, small, math.ceil(size / LARGE_PARTITION_ROWS))
     return materialise(rows.repartition(partitions, *_identity(rows)).sortWithinPartitions(*_identity(rows)))
 
@@ -83,7 +98,7 @@ class Learner(Protocol):
     """A model family with its settings."""
 
     def fit(self, train: TrainingSet, seed: int) -> Classifier:
-        """Learn from all of ``train``. A family that draws nothing ignores the seed."""
+        """Learn from ``train``. A family that draws nothing ignores the seed."""
 
 
 @dataclass(frozen=True)
@@ -105,6 +120,13 @@ class SparkClassifier:
         return self.model.featureImportances.toArray().tolist()
 
 
+def saved_nodes(model: Model, spark: SparkSession, schema: str) -> DataFrame:
+    """The nodes of a tree model from its saved form, the only one in which PySpark shows their counts."""
+    saved = Folder(spark, checkpoint_dir(spark)) / f"tree-{uuid.uuid4().hex}"
+    model.write().session(spark).save(saved.path)
+    return saved.read_table("data", schema)
+
+
 def held_out_confusion(scored: DataFrame) -> DataFrame:
     """The test clients' confusion counts at every score, from which their metrics and ROC curve follow."""
     return confusion_by_threshold(scored.where(F.col("split") == "test"), "score", LABEL)

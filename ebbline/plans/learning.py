@@ -7,6 +7,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from ebbline.features.encoding import Encoder, is_train
 from ebbline.features.oversampling import oversample
 from ebbline.models.decision_tree import Tree, best_of, cross_validate
-from ebbline.models.families import ENSEMBLE_TREES, BoostedTrees
+from ebbline.models.families import BoostedTrees
 from ebbline.models.saved import ChurnModel
 from ebbline.models.training import SparkClassifier, TrainingSet
 from ebbline.operators.sampling import with_split
@@ -24,6 +25,8 @@ from ebbline.plans.workspace import Workspace
 from ebbline.segments import isolation, kmeans, space
 from ebbline.sources.folder import Folder
 
+logger = logging.getLogger(__name__)
+
 MODEL = "model"
 
 
@@ -63,9 +66,9 @@ def model_matrix(workspace: Workspace) -> DataFrame:
     return _encoded_clients(workspace).withColumn("scaled", scaling(workspace).apply("features"))
 
 
-def training_set(workspace: Workspace, vector: str) -> TrainingSet:
+def training_set(workspace: Workspace, vector: str, fineness: int = 1) -> TrainingSet:
     """The train clients, ready for Spark ML to learn from their 'features' or their 'scaled' vectors."""
-    return TrainingSet.of(model_matrix(workspace).where(is_train()), vector)
+    return TrainingSet.of(model_matrix(workspace).where(is_train()), vector, fineness)
 
 
 def best_tree(workspace: Workspace, scores: dict[Tree, list[float]] | None = None) -> Tree:
@@ -78,11 +81,10 @@ def best_tree(workspace: Workspace, scores: dict[Tree, list[float]] | None = Non
     return Tree(**workspace.value("best_tree", choose, refresh=scores is not None))
 
 
-def train_retained_model(workspace: Workspace, trees: int = ENSEMBLE_TREES) -> SparkClassifier:
-    """Fit the model that scoring uses: boosted trees on the rebalanced, unscaled train clients."""
-    seed = workspace.settings.seed
-    balanced = oversample(model_matrix(workspace).where(is_train()), "features", seed)
-    return BoostedTrees(trees).fit(TrainingSet.of(balanced, "features"), seed)
+def balanced_set(workspace: Workspace) -> TrainingSet:
+    """The rebalanced, unscaled train clients, from which the model that scoring uses learns."""
+    balanced = oversample(model_matrix(workspace).where(is_train()), "features", workspace.settings.seed)
+    return TrainingSet.of(balanced, "features")
 
 
 def retain(workspace: Workspace, classifier: SparkClassifier) -> None:
@@ -94,12 +96,16 @@ def saved_model(workspace: Workspace, model_dir: str | None = None) -> ChurnMode
     """Load the model in ``model_dir``, or else the workspace's, trained first if this extract has none."""
     if model_dir:
         return ChurnModel.load(Folder(workspace.spark, model_dir))
-    workspace.value(MODEL, lambda: _save(workspace, train_retained_model(workspace)))
-    return ChurnModel.load(workspace.root / MODEL)
+    usual = BoostedTrees()
+    workspace.value(MODEL, lambda: _save(workspace, usual.fit(balanced_set(workspace), workspace.settings.seed)))
+    model = ChurnModel.load(workspace.root / MODEL)
+    if model.settings != usual:
+        logger.warning("The saved model is %s, not the usual %s.", model.settings, usual)
+    return model
 
 
 def _save(workspace: Workspace, classifier: SparkClassifier) -> None:
-    ChurnModel(encoder(workspace), classifier).save(workspace.root / MODEL, scaling(workspace))
+    ChurnModel(encoder(workspace), classifier).save(workspace.publishing(MODEL), scaling(workspace))
 
 
 def client_points(workspace: Workspace) -> DataFrame:

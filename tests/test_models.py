@@ -5,7 +5,9 @@ The ensembles are trained with few trees here, which only makes their accuracy h
 
 import json
 import shutil
+import time
 from dataclasses import replace
+from itertools import permutations, product
 
 import numpy as np
 import pytest
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidDataError, MissingInputError
 from ebbline.features.encoding import is_train
-from ebbline.models import decision_tree, jobs, knn
-from ebbline.models.families import Forest
+from ebbline.models import decision_tree, jobs, knn, shapley
+from ebbline.models.families import BoostedTrees, Forest, SupportVectors
 from ebbline.models.saved import ChurnModel
 from ebbline.models.training import INPUT, LABEL, SparkClassifier, TrainingSet
 from ebbline.operators.frames import small_frame
@@ -80,6 +82,19 @@ def test_the_support_vector_classifier_predicts_from_its_margin(spark, medium_da
     assert held_out_area(scored, "margin") >= LEAST_AREA["svm"]
 
 
+def test_the_support_vector_classifier_minimises_the_hinge_objective(toy_clients):
+    tilted = toy_clients.withColumn("churn", (F.col("scaled")[0] + 0.3 * F.col("churn") > 0.4).cast("int"))
+    clients, model = by_key(tilted), SupportVectors().fit(TrainingSet.of(tilted, "scaled"), 42).model
+
+    def objective(weights):
+        margins = (np.stack(clients.scaled) @ weights[1:] + weights[0]) * (2 * clients.churn.to_numpy() - 1)
+        return weights[1:] @ weights[1:] / 2 + np.maximum(1 - margins, 0).sum()
+
+    found = np.array([model.intercept, *model.coefficients])
+    nearby = [found * 0.9, found * 1.1, *(found + np.random.default_rng(0).normal(scale=0.03, size=(300, 4)))]
+    assert objective(found) <= min(map(objective, nearby)) * (1 + 1e-4)
+
+
 def test_the_forest_scores_every_client(spark, medium_data, matrix):
     scored = by_key(jobs.random_forest_churn(spark, medium_data, FEW_TREES))
     assert scored.split.equals(matrix.split) and scored.probability.between(0, 1).all()
@@ -108,18 +123,60 @@ def test_cutting_back_a_full_tree_gives_the_tree_that_spark_grows_to_that_depth(
         assert found[shallow][fold] == pytest.approx(f1_of(held_out.churn == 1, held_out.score > 0.5))
 
 
-def test_a_node_with_too_few_clients_is_not_split():
+def test_a_node_with_too_few_clients_is_not_split(spark):
     # A root of 12 clients over a leaf of 8 and a node of 4, which has two leaves of its own.
-    nodes = decision_tree.Nodes(
-        left=np.array([1, -1, 3, -1, -1]),
-        right=np.array([2, -1, 4, -1, -1]),
-        clients=np.array([12, 8, 4, 3, 1]),
-        churned=np.array([3, 0, 3, 3, 0]),
-        gain=np.zeros(5),
-        feature=np.zeros(5),
-    )
+    rows = [(f"C{n:02d}", int(8 <= n < 11), [float(n >= 8) + (n == 11)]) for n in range(12)]
+    clients = small_frame(spark, rows, "customer_no string, churn int, scaled array<double>")
+    grown = decision_tree.Tree(None, 2, 1, "gini").fit(TrainingSet.of(clients, "scaled"), 42)
     for min_split, expected in {4: [0, 1, 0], 5: [0, 0.75, 0.75], 13: [0.25, 0.25, 0.25]}.items():
-        assert nodes.leaf_scores(decision_tree.Tree(None, min_split, 1, "gini")).tolist() == expected
+        cut_back = replace(grown, setting=replace(grown.setting, min_split=min_split))
+        assert list(by_key(cut_back.score(clients)).score.iloc[[0, 8, 11]]) == expected
+
+
+def test_a_tree_learns_from_a_bounded_sample_and_scores_everyone(toy_clients):
+    train, full = TrainingSet.of(toy_clients, "scaled"), decision_tree.Tree(None, 2, 1, "gini")
+    fitted = full.fit(train, 42, max_train_rows=100)
+    root, scored = fitted.leaves.first().path[0], by_key(fitted.score(toy_clients))
+    assert root.clients == 100 and abs(root.churned - 100 * scored.churn.mean()) <= 0.5
+    assert len(scored) == 400 and scored.score.notna().all()
+
+
+def test_contributions_are_the_shapley_values_over_all_coalitions(spark, toy_clients):
+    fitted = BoostedTrees(trees=3, depth=5).fit(TrainingSet.of(toy_clients, "scaled"), 42)
+    trees, clients = shapley.read_trees(fitted.model, spark), np.stack(by_key(toy_clients).scaled[:20])
+
+    def expected(tree, node, client, known):
+        if node.left < 0:
+            return node.log_odds
+        left, right = (expected(tree, tree[child], client, known) for child in (node.left, node.right))
+        share = client[node.feature] <= node.threshold if node.feature in known else tree[node.left].rows / node.rows
+        return share * left + (1 - share) * right
+
+    by_hand = np.zeros(clients.shape)
+    for (row, client), order in product(enumerate(clients), permutations(range(3))):
+        worth = [sum(expected(tree, tree[0], client, order[:size]) for tree in trees) for size in range(4)]
+        by_hand[row, order] += np.diff(worth) / 6
+    np.testing.assert_allclose(shapley.contributions(trees, clients), by_hand, atol=1e-12)
+
+
+def test_contributions_add_up_to_the_saved_models_score(spark, odd_data, odd_model):
+    explained = by_key(jobs.explain_churn_scores(spark, odd_data, odd_model.folder))
+    parts, names = np.stack(explained.contributions), learning.encoder(Workspace(spark, odd_data)).columns
+    assert explained.probability.equals(odd_model.scores.probability) and explained.base_value.nunique() == 1
+    np.testing.assert_allclose(1 / (1 + np.exp(-explained.base_value - parts.sum(axis=1))), explained.probability)
+    assert list(explained.top_feature) == [names[place] for place in parts.argmax(axis=1)]
+
+
+def test_tuning_judges_each_setting_on_the_real_clients_of_each_fold(spark, small_data, published):
+    found = jobs.tune_retained_model(spark, small_data, trees=4).toPandas()
+    train = by_key(learning.model_matrix(Workspace(spark, small_data))).query("split == 'train'")
+    assert len(found) == 15 and (found[["rounds", "max_depth", "learning_rate"]].nunique() >= 2).all()
+    for _, folds in found.sort_values("fold").groupby("max_depth"):
+        assert list(folds.tp + folds.fn) == list(train.groupby("fold").churn.sum())
+        assert list(folds.tp + folds.fp + folds.fn + folds.tn) == list(train.groupby("fold").size())
+        np.testing.assert_allclose(folds.mean_f1, np.mean(2 * folds.tp / (2 * folds.tp + folds.fp + folds.fn)))
+    assert list(found.mean_f1[found.best]) == [found.mean_f1.max()] * 5
+    assert json.loads(published("tuned_boosted_test_metrics.json").read_text())["auc"] >= LEAST_AREA["tree"]
 
 
 def vote_by_hand(setting, queries, train):
@@ -172,7 +229,9 @@ def test_the_tree_search_covers_the_grid_and_feeds_the_importances(spark, small_
 
 
 def test_the_comparison_ranks_eleven_models_on_one_test_set(spark, medium_data, matrix, published):
+    started = time.perf_counter()
     ranked = jobs.train_and_compare_models(spark, medium_data, FEW_TREES).toPandas()
+    elapsed = time.perf_counter() - started
     variants = {(name, smote) for name in LEAST_AREA for smote in (False, True)} - {("logistic", True)}
     assert sorted(zip(ranked.model, ranked.smote)) == sorted(variants)
     stayed, churned = matrix.churn[matrix.split == "test"].value_counts().sort_index()
@@ -181,8 +240,9 @@ def test_the_comparison_ranks_eleven_models_on_one_test_set(spark, medium_data,
     for metric in ("f1", "recall"):
         assert ranked[f"{metric}_rank"].eq(ranked[metric].rank(method="min", ascending=False)).all()
     assert json.loads(published("no_churn_baseline.json").read_text()) == {"accuracy": stayed / (stayed + churned)}
-    assert spark.read.parquet(str(published("model_comparison"))).where("training_seconds > 0").count() == 11
-    curves = spark.read.parquet(str(published("roc_curves"))).toPandas().sort_values("threshold", ascending=False)
+    seconds = spark.read.parquet(str(published("model_comparison"))).toPandas().training_seconds
+    assert (seconds > 0).sum() == 11 and seconds.sum() < elapsed
+    curves = jobs.model_roc_curves(spark, medium_data, FEW_TREES).toPandas().sort_values("threshold", ascending=False)
     areas = {name: np.trapezoid([0, *curve.tpr], [0, *curve.fpr]) for name, curve in curves.groupby(["model", "smote"])}
     assert areas == pytest.approx(ranked.set_index(["model", "smote"]).auc.to_dict())
 

@@ -1,5 +1,7 @@
 """When stored tables are reused, and where scratch data goes."""
 
+import json
+import logging
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,12 +10,15 @@ import pytest
 
 from ebbline import session
 from ebbline.errors import ConfigurationError
+from ebbline.models.jobs import boosted_trees_churn, score_clients
+from ebbline.plans import tables
 from ebbline.plans.workspace import Workspace
 from ebbline.settings import AS_OF_KEY
-from tests.extracts import event, write_folder, write_table
+from ebbline.streaming.jobs import stream_ingest_events
+from tests.extracts import event, odd_events, write_folder, write_table
 
 
-def test_a_stored_table_is_reused_until_an_input_or_a_setting_changes(spark, tmp_path, workspace_dir):
+def test_a_stored_table_is_reused_until_the_extract_or_a_setting_changes(spark, tmp_path, workspace_dir):
     extract = tmp_path / "data" / "account_events.parquet"
     builds = []
 
@@ -29,9 +34,32 @@ def test_a_stored_table_is_reused_until_an_input_or_a_setting_changes(spark, tmp
     write_table(extract / "tuesday.parquet", "account_events", [event(2)])
     assert [builds_after_asking(), builds_after_asking()] == [2, 2]
     write_folder(extract.parent, currency_codes=[("QDN", "Crown")])
-    assert builds_after_asking() == 3
+    assert builds_after_asking() == 2
     with session.default_options(spark, {AS_OF_KEY: "2030-01-01"}):
-        assert builds_after_asking() == 4
+        assert builds_after_asking() == 3
+
+
+def test_a_changed_code_table_outdates_only_the_warehouse(spark, tmp_path, workspace_dir, caplog):
+    data_dir = write_folder(tmp_path / "data", account_events=odd_events())
+    boosted_trees_churn(spark, data_dir, trees=2)
+    before = Workspace(spark, data_dir).version(tables.STAR_INPUTS)
+    write_folder(tmp_path / "data", currency_codes=[("QDN", "Crown")])
+    caplog.clear()
+    with caplog.at_level(logging.INFO, "ebbline"):
+        score_clients(spark, data_dir)
+    assert "Building" not in caplog.text and "The saved model is BoostedTrees(trees=2," in caplog.text
+    assert Workspace(spark, data_dir).is_current("typed_rows")
+    assert Workspace(spark, data_dir).version(tables.STAR_INPUTS) != before
+    manifest = json.loads((workspace_dir / "model" / "manifest.json").read_text())
+    assert manifest["settings"] == {"trees": 2, "depth": 6, "learning_rate": 0.1}
+
+
+def test_without_a_workspace_a_second_run_resumes_and_warns(spark, tmp_path, published, caplog):
+    for row_no in (1, 2):
+        write_table(tmp_path / "account_events.parquet" / f"{row_no}.parquet", "account_events", [event(row_no)])
+        assert stream_ingest_events(spark, str(tmp_path)).first().copies == row_no
+    assert len(list(published("landed_events").glob("checkpoint/commits/[0-9]"))) == 2
+    assert "will last only for this application" in caplog.text
 
 
 def test_what_a_stopped_run_was_replacing_is_built_again(spark, odd_data, workspace_dir):
