@@ -16,6 +16,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,7 +136,7 @@ def _placed(docs: DataFrame, targets: Targets, block_size: int, size: Column | N
 
     order = ["lane", draw(seed, "mixing", "row.doc_id"), _tie_breaker(docs)]
     ranked = with_running_totals(rows, order, {"so_far": F.col("amount")}, sum(total.rows for total in totals))
-    lane_starts = array_constant([sum(amounts[:lane]) for lane in range(len(slots))], "bigint")
+    lane_starts = array_constant(list(accumulate(amounts, initial=0)), "bigint")
     offsets = ranked.select(
         "row",
         "lane",

@@ -26,11 +26,14 @@ from ebbline.functions.draws import draw, draw_below
 from ebbline.llm.batches import Shared, offsets_of, rows_as_lists
 from ebbline.llm.frames import stored
 from ebbline.operators.grouping import top_per
+from ebbline.session import shuffle_partitions
 
 PIVOTS = 1024
 PREFIX = 96
 SHARD_ROWS = 32_768
-BLOCK_QUERIES = 512
+# Each block of queries gets a copy of the index, so blocks are small only as far as that keeps all tasks busy.
+FEWEST_BLOCK_QUERIES = 256
+MOST_BLOCK_QUERIES = 32_768
 # The first wave has this many candidates for each neighbour that is wanted.
 FIRST_WAVE = 10
 # A search ends with the first wave that supplies no more than this share of the neighbours found so far.
@@ -131,7 +134,7 @@ class PermutationIndex:
         usable = _one_per_id(_usable(queries), self.pivots.directions.shape[1])
         asked = stored(_with_permutations(usable, self.pivots), "queries")
         shards = max(math.ceil(self.entries.count() / shard_rows), 1)
-        blocks = max(math.ceil(asked.count() / BLOCK_QUERIES), 1)
+        blocks = _blocks(asked.count(), math.ceil(shuffle_partitions(queries.sparkSession) / shards))
         shared = Shared(queries.sparkSession, self.pivots)
 
         def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
@@ -144,6 +147,10 @@ class PermutationIndex:
         return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
+def _blocks(queries: int, wanted: int) -> int:
+    return max(min(wanted, queries // FEWEST_BLOCK_QUERIES), math.ceil(queries / MOST_BLOCK_QUERIES), 1)
+
+
 def _search_shard(block: pa.Table, shard: pa.Table, pivots: Pivots, k: int) -> pa.Table:
     found = {"query_id": [np.zeros(0, np.int64)], "vec_id": [np.zeros(0, np.int64)], "score": [np.zeros(0)]}
     if len(block) and len(shard):
