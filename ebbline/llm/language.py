@@ -39,6 +39,7 @@ from ebbline.llm.text import text_or_empty
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
+LONGEST_KNOWN_WORD = 64
 MIN_FREQUENCY = 4e-6
 # A feature that only other languages know counts as this many times rarer than the rarest known one.
 UNSEEN_DISCOUNT = 20
@@ -117,12 +118,13 @@ def fit_languages(
                 counts = np.bincount(encoded.indices.to_numpy(), rows["count"].to_numpy()[owners])
                 yield _counted(lang, size, encoded.dictionary, counts)
 
-    texts = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
+    texts = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text")).dropna()
     words = _summed(texts.mapInArrow(_count_words, _COUNTS))
     counts = stored(_summed(words.mapInArrow(count_features, _COUNTS)), "language-counts")
     totals = counts.groupBy("lang", "size").agg(F.sum("count").alias("total"))
     frequency = F.col("count") / F.col("total")
-    known = counts.join(F.broadcast(totals), ["lang", "size"]).where(frequency >= min_frequency)
+    short = counts.where(F.length("feature") <= LONGEST_KNOWN_WORD)
+    known = short.join(F.broadcast(totals), ["lang", "size"]).where(frequency >= min_frequency)
     gain = F.log10(frequency * UNSEEN_DISCOUNT / min_frequency)
     entries = known.select("lang", "size", "feature", gain.alias("gain")).toArrow()
     languages = sorted(entries["lang"].unique().to_pylist())

@@ -11,7 +11,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.draws import draw
@@ -20,6 +20,7 @@ from ebbline.llm.pages.boosting import BoostedTrees
 from ebbline.llm.pages.dom import Page, parse
 from ebbline.llm.pages.features import FURNITURE, MARKS, Forest, node_features
 from ebbline.llm.pages.layouts import invented_page
+from ebbline.llm.text import text_or_empty
 
 SAMPLED_PAGES = 200
 LONGEST_SAMPLED_PAGE = 100_000
@@ -38,7 +39,8 @@ def fit_extractor(
     """
     html = F.col("html")
     eligible = (F.octet_length(html) <= LONGEST_SAMPLED_PAGE) & (html.contains("<article") | html.contains("<main"))
-    sample = pages.select(_html().alias("html")).where(eligible).orderBy(draw(seed, "pages", html)).limit(sampled)
+    candidates = pages.select(text_or_empty("html").alias("html")).where(eligible)
+    sample = candidates.orderBy(draw(seed, "pages", html)).limit(sampled)
     random = Random(seed)
     labelled = [invented_page(random) for _ in range(invented)]
     for page in (parse(row.html) for row in sample.collect()):
@@ -59,7 +61,7 @@ def extract_main_text(pages: DataFrame, trees: BoostedTrees, keep: Sequence[str]
         texts = main_texts(htmls.to_pylist(), trees)
         return [texts, [len(text) for text in texts]]
 
-    return map_texts(pages, _html(), extract, "text string, n_chars long", keep)
+    return map_texts(pages, text_or_empty("html"), extract, "text string, n_chars long", keep)
 
 
 def main_texts(htmls: Sequence[str], trees: BoostedTrees) -> list[str]:
@@ -103,7 +105,3 @@ def labels_from_markup(page: Page) -> np.ndarray | None:
     marks, inside = forest.marks(), (forest.nodes >= landmark) & (forest.nodes < page.ends[landmark])
     has_headline = forest.within(marks[:, MARKS.index("headline")]) > 0
     return inside & (forest.above(marks[:, FURNITURE].any(axis=1) & ~has_headline & (forest.nodes > landmark)) == 0)
-
-
-def _html() -> Column:
-    return F.coalesce(F.make_valid_utf8(F.col("html").cast("string")), F.lit(""))

@@ -180,7 +180,7 @@ def text_counts(text: Column) -> Column:
 
 def _judged(docs: DataFrame, keep: Sequence[str], rules: Sequence[Rule], min_probability: float) -> DataFrame:
     # A generator computes the struct once, where taking its fields one by one could compute it for each.
-    counted = docs.select(F.struct(*keep).alias("row"), F.inline(F.array(text_counts(text_or_empty()))))
+    counted = docs.select(F.struct(*keep).alias("row"), F.inline(F.array(let(text_or_empty(), text_counts))))
     voted = materialise(counted.select("row", *BASE_COUNTS, F.array(*(rule.vote() for rule in rules)).alias("votes")))
     patterns = {tuple(votes): documents for votes, documents in voted.groupBy("votes").count().collect()}
     probability = LabelModel.fit(patterns, len(rules)).posterior(F.col("votes"))

@@ -6,8 +6,8 @@ its add-one count, where one more count stands for all unseen words. So probabil
 vocabulary of the corpus.
 
 All training tokens are counted and learned from. Each task trains on its own texts, and the tasks' models are
-averaged between rounds. The counts stay in a table: only those of common words, whose number has a bound, are
-broadcast, and rare words find theirs by a join, in which no known word is frequent enough to be a hot key.
+averaged between rounds. The counts stay in a table: only those of common words, whose number and length have a
+bound, are broadcast. All other words find theirs by a join, which the most frequent words therefore never reach.
 """
 
 from __future__ import annotations
@@ -44,6 +44,7 @@ from ebbline.session import shuffle_partitions
 END = "\n"
 BUCKETS = 256
 COMMON_WORDS = 2**21
+LONGEST_COMMON_WORD = 64
 # A corpus with fewer tokens is gone through several times.
 MIN_TRAINING_TOKENS = 3_000_000
 MAX_EPOCHS = 10
@@ -103,7 +104,7 @@ def fit_language_model(
         symbols: How many words the neural model tells apart.
         context: How many tokens it looks back.
         dimensions: The length of its vectors.
-        common_words: A word is common if it has over one in so many tokens, so there are fewer than that.
+        common_words: A short word is common if it has over one in so many tokens, so there are fewer than that.
     """
     texts = docs.select(text_or_empty().alias("text"))
     partial = texts.mapInArrow(_count_tokens, "word string, count long")
@@ -185,8 +186,8 @@ def _vocabulary(counts: DataFrame, symbols: int, common_words: int) -> Vocabular
         totals[bucket] = sums
     tokens, size = totals.sum(axis=0).tolist()
 
-    common = counts.where(F.col("count") > tokens / common_words).toArrow()
-    common = common.sort_by([("count", "descending"), ("word", "ascending")])
+    is_common = (F.col("count") > tokens / common_words) & (F.octet_length("word") <= LONGEST_COMMON_WORD)
+    common = counts.where(is_common).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     words, frequencies = common["word"].cast(pa.string()).combine_chunks(), common["count"].to_numpy()
     own_masses = frequencies[:symbols] + 1
     bucket_masses = totals.sum(axis=1) + 1

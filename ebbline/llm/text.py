@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def text_or_empty() -> Column:
-    """The ``text`` column, with null read as the empty text."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def text_or_empty(column: str = "text") -> Column:
+    """A column of texts, with null read as the empty text and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def in_fold(folds: int, fold: int) -> Column:
