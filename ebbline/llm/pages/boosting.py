@@ -27,7 +27,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, examples: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3, seed: int = 0
+        cls, examples: np.ndarray, labels: np.ndarray, trees: int = 90, depth: int = 5, rate: float = 0.3, seed: int = 0
     ) -> BoostedTrees:
         """Take Newton steps on the logistic loss. ``examples`` has a row per feature and a column per example."""
         random = np.random.default_rng(seed)

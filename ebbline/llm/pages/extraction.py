@@ -24,18 +24,23 @@ from ebbline.llm.text import text_or_empty
 
 SAMPLED_PAGES = 200
 LONGEST_SAMPLED_PAGE = 100_000
-INVENTED_PAGES = 900
+MOST_SAMPLED_NODES = 1000
+INVENTED_PAGES = 1500
 # The log odds that one more region of main text must be worth, which keeps stray nodes out.
 REGION_COST = 4.0
 BLOCK_SEPARATOR = "\n\n"
 
+_SLICE_BYTES = 2**19
+_PAGES_PER_FOREST = 100
+
 
 def fit_extractor(
     pages: DataFrame, sampled: int = SAMPLED_PAGES, invented: int = INVENTED_PAGES, seed: int = 0
 ) -> BoostedTrees:
     """Fit the trees on ``invented`` layouts and on at most ``sampled`` of the pages, which may be none.
 
-    A page is eligible if it has an ``article`` or ``main`` element and at most :data:`LONGEST_SAMPLED_PAGE` bytes.
+    A page is learned from if it has an ``article`` or ``main`` element, at most :data:`LONGEST_SAMPLED_PAGE` bytes
+    and at most :data:`MOST_SAMPLED_NODES` nodes.
     """
     html = F.col("html")
     eligible = (F.octet_length(html) <= LONGEST_SAMPLED_PAGE) & (html.contains("<article") | html.contains("<main"))
@@ -44,10 +49,11 @@ def fit_extractor(
     random = Random(seed)
     labelled = [invented_page(random) for _ in range(invented)]
     for page in (parse(row.html) for row in sample.collect()):
-        if (labels := labels_from_markup(page)) is not None:
+        if len(page) <= MOST_SAMPLED_NODES and (labels := labels_from_markup(page)) is not None:
             labelled.append((page, labels))
-    features = node_features(Forest([page for page, _ in labelled]))
-    return BoostedTrees.fit(features, np.concatenate([labels for _, labels in labelled]), seed=seed)
+    examples, truths = zip(*labelled)
+    forests = (Forest(examples[at : at + _PAGES_PER_FOREST]) for at in range(0, len(examples), _PAGES_PER_FOREST))
+    return BoostedTrees.fit(np.hstack(list(map(node_features, forests))), np.concatenate(truths), seed=seed)
 
 
 def extract_main_text(pages: DataFrame, trees: BoostedTrees, keep: Sequence[str] = ("page_id", "url")) -> DataFrame:
@@ -61,7 +67,7 @@ def extract_main_text(pages: DataFrame, trees: BoostedTrees, keep: Sequence[str]
         texts = main_texts(htmls.to_pylist(), trees)
         return [texts, [len(text) for text in texts]]
 
-    return map_texts(pages, text_or_empty("html"), extract, "text string, n_chars long", keep)
+    return map_texts(pages, text_or_empty("html"), extract, "text string, n_chars long", keep, _SLICE_BYTES)
 
 
 def main_texts(htmls: Sequence[str], trees: BoostedTrees) -> list[str]:

@@ -8,7 +8,7 @@ wording, so a text is filler of a plausible length.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from random import Random
 
 from ebbline.llm.pages.dom import ROOT, TEXT, Page
@@ -30,6 +30,7 @@ _MARKUP = {
     "byline": ("address footer", "byline entry-meta author"),
 }
 _NEUTRAL_NAMES = ("", "", "row", "box", "wrap", "c7")
+_LAYOUT_NAMES = ("", "", "", "container", "site-content", "layout sidebar-right", "page nav-closed")
 
 
 @dataclass
@@ -63,15 +64,16 @@ class _Site:
     def __init__(self, random: Random) -> None:
         self._random = random
         self._semantic, self._named = random.choice([(0.9, 0.9), (0.9, 0.4), (0.4, 0.9), (0, 0.95), (0, 0.6), (0, 0)])
-        self._paragraph_tag = "div" if self._chance(0.12) else "p"
+        self._div_paragraphs = random.choice([0, 0, 0, 0, 0.1, 0.1, 0.3, 1])
+        self._headline_tag = "h2" if self._chance(0.2) else "h1"
         self._typical_length = random.uniform(4.6, 6.2)
 
     def page(self) -> _Node:
-        headline = self._block(self._random.choice(["h1"] * 6 + ["h2"]), 8, 90, sentence=0.3)
+        headline = self._block(self._headline_tag, 8, 90, sentence=0.3)
         headline.is_main, is_apart = True, self._chance(0.12)
         article = self._article([] if is_apart or self._chance(0.08) else [headline])
         after = self._some(0.35, self._related, self._comments, self._comments, self._advert, self._form)
-        middle = [*self._some(0.15, self._menu, self._advert), *[headline] * is_apart, article]
+        middle = [*self._some(0.15, self._menu, self._advert), *[headline] * is_apart, *self._perhaps_bare(article)]
         if self._chance(0.5):
             middle, after = [self._part("main", middle + after)], []
         elif self._chance(0.3):
@@ -81,7 +83,7 @@ class _Site:
             columns = [_Node("table", [_Node("tr", [_Node("td", [column]) for column in columns])])]
         top = self._some(0.6, self._header, self._menu) + self._some(0.35, self._notice, self._advert)
         bottom = self._some(0.9, self._footer) + self._some(0.15, self._notice)
-        body = self._wrapped(top + self._wrapped(columns) + after + bottom)
+        body = self._wrapped(top + self._wrapped(columns, names=_LAYOUT_NAMES) + after + bottom, names=_LAYOUT_NAMES)
         return _Node(ROOT, [_Node("form", body, controls=2)] if self._chance(0.03) else body)
 
     def _article(self, headline: list[_Node]) -> _Node:
@@ -101,18 +103,25 @@ class _Site:
         article.is_main = True
         return article
 
+    def _perhaps_bare(self, article: _Node) -> list[_Node]:
+        """The article, or on some sites its parts without an element around them."""
+        if not self._chance(0.06):
+            return [article]
+        return [replace(part, is_main=part.is_main is not False) for part in article.children]
+
     def _paragraph(self) -> _Node:
         length = int(self._random.lognormvariate(self._typical_length, 1)) + 2
         leaf = self._leaf(self._random.randint(2, 30) if self._chance(0.08) else length, sentence=0.85)
         if self._chance(0.25):
-            leaf.link_chars, leaf.inline = int(min(len(leaf.text) * 0.6, 90) * self._random.random()), 2
-        return leaf if self._chance(0.02) else _Node(self._paragraph_tag, [leaf])
+            leaf.link_chars, leaf.inline = min(len(leaf.text), int(self._random.expovariate(1 / 20))), 2
+        return leaf if self._chance(0.02) else _Node("div" if self._chance(self._div_paragraphs) else "p", [leaf])
 
     def _inset(self) -> _Node:
+        longest = self._random.choice([40, 250])
         rows = self._several(2, 3, lambda: _Node("tr", self._several(2, 3, lambda: self._block("td", 2, 40, 0.1))))
         choices = [
             self._block(self._random.choice(["h2", "h3"]), 5, 70, sentence=0.2),
-            _Node(self._random.choice(["ul", "ol"]), self._several(2, 5, lambda: self._block("li", 5, 250, 0.6))),
+            _Node("ul", self._several(2, 5, lambda: self._block("li", 2, longest, 0.4))),
             _Node("blockquote", self._blurb(600)),
             self._block("pre", 20, 400, sentence=0.3),
             _Node("figure", [self._block("figcaption", 15, 120)]),
@@ -141,7 +150,8 @@ class _Site:
         return self._part("menu", self._links(18))
 
     def _header(self) -> _Node:
-        brand = self._block(self._random.choice(["div", "div", "h1", "p"]), 5, 30, 0.05, is_link=self._chance(0.6))
+        tag = self._random.choice(["div", "div", "p", "h1"] if self._headline_tag == "h1" else ["div", "h1", "h1"])
+        brand = self._block(tag, 5, 30, sentence=0.05, is_link=self._chance(0.5))
         motto = self._blurb(90) * self._chance(0.4)
         return self._part("header", [brand, *motto, *self._some(0.4, self._menu, self._form)])
 
@@ -197,8 +207,10 @@ class _Site:
     def _name(self, kind: str) -> str:
         return self._random.choice(_MARKUP[kind][1].split() if self._chance(self._named) else _NEUTRAL_NAMES)
 
-    def _wrapped(self, nodes: list[_Node], chance: float = 0.3) -> list[_Node]:
-        return self._wrapped([_Node("div", nodes)], chance) if self._chance(chance) else nodes
+    def _wrapped(self, nodes: list[_Node], chance: float = 0.3, names: tuple[str, ...] = ("",)) -> list[_Node]:
+        while self._chance(chance):
+            nodes = [_Node("div", nodes, self._random.choice(names))]
+        return nodes
 
     def _block(self, tag: str, shortest: int, longest: int, sentence: float = 0.8, is_link: bool = False) -> _Node:
         leaf = self._leaf(self._random.randint(shortest, longest), sentence)
