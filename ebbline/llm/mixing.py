@@ -92,10 +92,10 @@ def mix_sources(
         seed: Fixes the order within the sources.
 
     Returns:
-        All columns and these, which replace any of the same names: ``source_offset``, the amount of its source
-        before the document; ``block``; the block's ``release``, ``deadline`` and ``slot``; and ``in_mix``, which
-        is false from the first slot whose source has run out, as the weights cannot hold beyond it. The stream is
-        ordered by ``slot`` and ``source_offset``.
+        All columns and these, which replace any of the same names: its source's ``target_share``;
+        ``source_offset``, the amount of that source before the document; ``block``; the block's ``release``,
+        ``deadline`` and ``slot``; and ``in_mix``, which is false from the first slot whose source has run out, as
+        the weights cannot hold beyond it. The stream is ordered by ``slot`` and ``source_offset``.
     """
     placed = _placed(docs, targets, block_size, size, seed)
     return unpacked(placed, **{name: F.col(name) for name in placed.columns if name != "row"})
@@ -148,6 +148,7 @@ def _placed(docs: DataFrame, targets: Targets, block_size: int, size: Column | N
     slot = F.expr("block div share") * period + F.get(own_slots, (F.col("block") % F.col("share")).cast("int"))
     return offsets.select(
         "row",
+        F.coalesce(F.col("share") / period, F.lit(0.0)).alias("target_share"),
         "source_offset",
         "block",
         F.expr(f"block * {period} div share").alias("release"),
