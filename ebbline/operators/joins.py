@@ -10,17 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-from ebbline.functions.arithmetic import array_constant
-from ebbline.session import broadcast_limit, run_together, shuffle_partitions
+from ebbline.session import broadcast_limit, materialise, run_together, shuffle_partitions
 
-# A key is hot if a sample of the rows holds it often. Only the hottest are salted: any other key has under
-# a thousandth of the rows and is joined as it is.
-HOT_KEY_SAMPLE = 0.01
-HOT_KEY_SIGHTINGS = 20
-MAX_HOT_KEYS = 1000
+# Salts are hashed to tasks, so it takes several per task for each task to get its even share.
+SALTS_PER_TASK = 4
+MIN_ROWS_PER_SALT = 32
 
-# Salts are hashed to tasks, so it takes many per task for each task to get its even share.
-SALTS_PER_TASK = 32
+# A lookup judges the sizes of its keys by a sample, and makes up for that with finer salts.
+LOOKUP_SAMPLE = 0.01
+LOOKUP_SALTS_PER_TASK = 32
 
 _WORD_BYTES = 8
 
@@ -43,7 +41,7 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], row_id: str) -> Dat
         if sizes[key] <= broadcast_limit(rows.sparkSession):
             joined = joined.join(F.broadcast(table), key, "left")
         else:
-            joined = _salted_join(joined, table, key, hot_keys(rows, key), row_id)
+            joined = _shuffled_lookup(joined, table, rows.select(key), row_id)
     return joined
 
 
@@ -61,22 +59,44 @@ def _variable_bytes(field: StructField) -> Column:
     return F.lit(0)
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict:
-    """The non-null values of ``key`` that hold the most rows, each with how often a sample saw it."""
-    sightings = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).dropna().groupBy(key).count()
-    hottest = sightings.where(F.col("count") >= HOT_KEY_SIGHTINGS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return dict(hottest.collect())
+def skew_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Column,
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+    salts_per_task: int = SALTS_PER_TASK,
+    hint: str | None = None,
+) -> DataFrame:
+    """Join a table with one row per key to rows of which any one key may hold a large share.
 
+    The rows of a large or null key are dealt to several salts, and its row of ``table`` is repeated for each. A key
+    is large if it has over ``1 / (salts_per_task * partitions)`` of the rows, which bounds the broadcast list of them.
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot: dict, row_id: str) -> DataFrame:
-    """Hot keys share a fixed number of salts by their weight. A null matches nothing, so any salt will do."""
-    available = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    salts = F.lit(1)
-    if hot:
-        shares = [math.ceil(available * seen / sum(hot.values())) for seen in hot.values()]
-        place = F.array_position(F.lit(list(hot)), F.col(key)).cast("int")
-        salts = F.when(F.col(key).isin(*hot), F.element_at(array_constant(shares, "int"), place)).otherwise(salts)
-    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.nvl2(key, salts, F.lit(available))))
-    copies = table.dropna(subset=[key]).withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+    Args:
+        spread_by: Tells the rows of one key apart. Salts derive from it, so retried tasks deal rows alike.
+        how: ``inner`` or ``left``.
+        sizes: ``key`` and the ``size`` of its rows, if they are already counted.
+        hint: The join strategy for ``table``, if it is not to be Spark's choice.
+    """
+    sizes = rows.groupBy(key).agg(F.count("*").alias("size")) if sizes is None else sizes
+    available = salts_per_task * shuffle_partitions(rows.sparkSession)
+    per_salt = max(math.ceil((sizes.agg(F.sum("size")).first()[0] or 0) / available), MIN_ROWS_PER_SALT)
+    large = sizes.where(F.col("size") > per_salt).select(key, F.ceil(F.col("size") / per_salt).alias("_salts"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(large), key, "left").withColumn("_salt", salt).drop("_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), F.nvl2(key, salts, F.lit(available))))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+    return dealt.join(repeated.hint(hint) if hint else repeated, [key, "_salt"], how).drop("_salt")
+
+
+def _shuffled_lookup(joined: DataFrame, table: DataFrame, keys: DataFrame, row_id: str) -> DataFrame:
+    (key,) = keys.columns
+    sightings = keys.sample(LOOKUP_SAMPLE, seed=0).groupBy(key).count().where("count > 1")
+    sizes = materialise(sightings.select(key, (F.col("count") / LOOKUP_SAMPLE).alias("size")))
     # The hint stops Spark from broadcasting, on the strength of its compressed size, what was just found too big.
-    return spread.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
+    return skew_join(joined, table, key, F.col(row_id), "left", sizes, LOOKUP_SALTS_PER_TASK, hint="merge")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.arithmetic import array_constant, varies
+from ebbline.functions.arithmetic import array_constant
 
 DIGITS = 11
 
@@ -27,16 +29,14 @@ class Scaling:
         The last digits of a sum depend on the order of the rows, and would decide ties between distances
         differently from run to run. So both moments are kept only to ``DIGITS`` places of the deviation.
         """
-        value = F.col("col")
-        moments = rows.select(F.posexplode(vector)).groupBy("pos").agg(
-            F.when(varies(value), F.avg(value)).otherwise(F.min(value)).alias("mean"),
-            F.when(varies(value), F.stddev_pop(value)).alias("deviation"),
-        )
+        summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(array_to_vector(vector))
         means, deviations = [], []
-        for _, mean, deviation in sorted(moments.collect()):
-            places = DIGITS - math.ceil(math.log10(deviation or 1))
-            means.append(round(mean, places) if deviation else mean)
-            deviations.append(round(deviation, places) if deviation else 1.0)
+        for size, *moments in rows.groupBy(F.lit(True)).agg(summary.alias("summary")).select("summary.*").collect():
+            for mean, variance, lowest, highest in zip(*(moment.toArray().tolist() for moment in moments)):
+                deviation = math.sqrt(variance * (size - 1) / size) if lowest < highest else 0
+                places = DIGITS - math.ceil(math.log10(deviation or 1))
+                means.append(round(mean, places) if deviation else lowest)
+                deviations.append(round(deviation, places) if deviation else 1.0)
         return cls(means, deviations)
 
     def apply(self, vector: str) -> Column:

@@ -123,6 +123,16 @@ def test_a_shuffled_lookup_spreads_hot_and_null_keys(skewed_keys):
     assert max(Counter(rows_of(joined.select("key", "task"))).values()) < 7000
 
 
+def test_a_skew_join_deals_a_hot_key_to_all_tasks(skewed_keys):
+    rows, table = skewed_keys
+    rows.sparkSession.conf.set(BROADCAST_LIMIT_KEY, "-1")
+    rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    joined = joins.skew_join(rows, table, "key", F.col("id"), salts_per_task=32)
+    assert_same_rows(rows_of(joined), rows_of(rows.join(table, "key")))
+    placed = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert placed.query("key == 7").task.nunique() == 3
+
+
 def labelled(spark, zeros, ones):
     return spark.range(zeros + ones).selectExpr("concat('C', id) as name", f"int(id < {ones}) as label")
 
