@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.frames import skew_join, stored
+from ebbline.llm.frames import stored
+from ebbline.operators.joins import skew_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:

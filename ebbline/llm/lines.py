@@ -16,8 +16,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.frames import packed, skew_join, stored, unpacked
+from ebbline.llm.frames import packed, stored, unpacked
 from ebbline.llm.text import indices, let
+from ebbline.operators.joins import skew_join
 
 WINDOW = 2
 

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.batches import map_texts, rows_as_lists, sliced, texts_of
 from ebbline.llm.components import connected_components
-from ebbline.llm.frames import packed, skew_join, stored, unpacked
+from ebbline.llm.frames import packed, stored, unpacked
 from ebbline.llm.minhash import Shingles, band_keys, probability_jaccard, signatures
 from ebbline.llm.text import text_or_empty
+from ebbline.operators.joins import skew_join
 
 TILE_SIDE = 256
 # Rounding must not decide a similarity that is exactly the threshold.
@@ -204,9 +205,8 @@ def _verified_pivots(members: DataFrame, texts: DataFrame, similarity: Similarit
     pairs = stored(members.where("node != pivot").select("node", "pivot").distinct(), "candidate-pairs")
     pivot_texts = texts.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text"))
     sizes = pairs.groupBy("pivot").agg(F.count("*").alias("size"))
-    return skew_join(pairs.join(texts, "node"), pivot_texts, "pivot", F.col("node"), sizes=sizes).mapInArrow(
-        verify, _LINKS
-    )
+    both = skew_join(pairs.join(texts, "node"), pivot_texts, "pivot", F.col("node"), sizes=sizes)
+    return both.mapInArrow(verify, _LINKS)
 
 
 def _verified_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
