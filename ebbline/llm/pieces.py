@@ -8,9 +8,12 @@ together again.
 from __future__ import annotations
 
 import os
+from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ebbline.errors import ConfigurationError
@@ -50,8 +53,7 @@ class PieceEncoder:
         data, text_offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
-        if self.cut_at_spaces:
-            is_cut[_spaces_before_words(data)] = True
+        is_cut[self._cuts_within(data)] = True
         cuts, known = np.flatnonzero(is_cut), len(self._pieces)
         # The remembered pieces come first, so they keep their places in the dictionary.
         encoded = pa.concat_arrays([self._pieces, from_bytes(data, cuts, pa.string())]).dictionary_encode()
@@ -66,13 +68,27 @@ class PieceEncoder:
             self._tokenizer = Tokenizer.from_str(self.definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        for start in range(0, len(pieces), PIECES_PER_CALL):
-            some = pieces[start : start + PIECES_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        (data, offsets), characters = bytes_of(pieces), offsets_of(pc.utf8_length(pieces).to_numpy())
+        ids, ends = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for first, stop in pairwise(self._call_bounds(pieces)):
+            joined = str(data[offsets[first] : offsets[stop]], "utf-8")
+            encoding = self._tokenizer.encode(joined, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.int32))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some)))
-        return lists_of(np.concatenate(ids), offsets_of(np.concatenate(counts)))
+            ends.append(characters[first] + np.fromiter(map(itemgetter(1), encoding.offsets), np.int64))
+        return lists_of(np.concatenate(ids), np.searchsorted(np.concatenate(ends), characters, side="right"))
+
+    def _call_bounds(self, pieces: pa.Array) -> list[int]:
+        """Which pieces to encode as one text, which is quicker. Only those that begin like a cut may follow another."""
+        data, offsets = bytes_of(pieces)
+        may_follow = np.isin(offsets, self._cuts_within(data), kind="table")
+        may_follow[::PIECES_PER_CALL] = False
+        return np.flatnonzero(~may_follow).tolist()
+
+    def _cuts_within(self, data: np.ndarray) -> np.ndarray:
+        """The places of the spaces that are certainly not followed by more white space."""
+        spaces = np.flatnonzero((data[:-1] == _SPACE) & self.cut_at_spaces)
+        following = data[spaces + 1]
+        return spaces[(following > _SPACE) & ~np.isin(following, _WIDE_SPACE_LEADS)]
 
     def _remember(self, pieces: pa.Array, ids: pa.ListArray, codes: np.ndarray) -> None:
         uses = np.bincount(codes, minlength=len(pieces))
@@ -95,10 +111,3 @@ def packed_ids(ids: pa.ListArray) -> pa.BinaryArray:
     """Each list of ids as little-endian unsigned 32-bit integers."""
     data = ids.flatten().to_numpy().astype("<i4", copy=False).view(np.uint8)
     return from_bytes(data, 4 * offsets_of(ids.value_lengths().to_numpy()), pa.binary())
-
-
-def _spaces_before_words(data: np.ndarray) -> np.ndarray:
-    """The places of the spaces that are certainly not followed by more white space."""
-    spaces = np.flatnonzero(data[:-1] == _SPACE)
-    following = data[spaces + 1]
-    return spaces[(following > _SPACE) & ~np.isin(following, _WIDE_SPACE_LEADS)]
