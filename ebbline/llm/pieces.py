@@ -51,9 +51,8 @@ class PieceEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without added special tokens."""
         data, text_offsets = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut = self._safe_cuts(data, text_offsets)
         is_cut[text_offsets] = True
-        is_cut[self._cuts_within(data)] = True
         cuts, known = np.flatnonzero(is_cut), len(self._pieces)
         # The remembered pieces come first, so they keep their places in the dictionary.
         encoded = pa.concat_arrays([self._pieces, from_bytes(data, cuts, pa.string())]).dictionary_encode()
@@ -70,25 +69,24 @@ class PieceEncoder:
             self._tokenizer.no_padding()
         (data, offsets), characters = bytes_of(pieces), offsets_of(pc.utf8_length(pieces).to_numpy())
         ids, ends = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        for first, stop in pairwise(self._call_bounds(pieces)):
+        # Pieces are quicker to encode as one text, but only one that begins at a safe cut may follow another.
+        may_follow = self._safe_cuts(data, offsets)[offsets]
+        may_follow[::PIECES_PER_CALL] = False
+        for first, stop in pairwise(np.flatnonzero(~may_follow).tolist()):
             joined = str(data[offsets[first] : offsets[stop]], "utf-8")
             encoding = self._tokenizer.encode(joined, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.int32))
             ends.append(characters[first] + np.fromiter(map(itemgetter(1), encoding.offsets), np.int64))
         return lists_of(np.concatenate(ids), np.searchsorted(np.concatenate(ends), characters, side="right"))
 
-    def _call_bounds(self, pieces: pa.Array) -> list[int]:
-        """Which pieces to encode as one text, which is quicker. Only those that begin like a cut may follow another."""
-        data, offsets = bytes_of(pieces)
-        may_follow = np.isin(offsets, self._cuts_within(data), kind="table")
-        may_follow[::PIECES_PER_CALL] = False
-        return np.flatnonzero(~may_follow).tolist()
-
-    def _cuts_within(self, data: np.ndarray) -> np.ndarray:
-        """The places of the spaces that are certainly not followed by more white space."""
+    def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Flags the spaces that are followed, within their own text, by what is certainly not white space."""
         spaces = np.flatnonzero((data[:-1] == _SPACE) & self.cut_at_spaces)
         following = data[spaces + 1]
-        return spaces[(following > _SPACE) & ~np.isin(following, _WIDE_SPACE_LEADS)]
+        flags = np.zeros(len(data) + 1, bool)
+        flags[spaces] = (following > _SPACE) & ~np.isin(following, _WIDE_SPACE_LEADS)
+        flags[offsets - 1] = False
+        return flags
 
     def _remember(self, pieces: pa.Array, ids: pa.ListArray, codes: np.ndarray) -> None:
         uses = np.bincount(codes, minlength=len(pieces))

@@ -1,5 +1,6 @@
 import base64
 import json
+from collections import Counter
 from hashlib import sha256
 from pathlib import Path
 from zlib import crc32
@@ -83,6 +84,14 @@ def test_documents_come_back_from_their_ids(spark, vocabulary, by_ranks):
     assert list(result.text) == [text or "" for text in texts]
 
 
+def test_null_ids_repeated_rows_and_broken_bytes_are_encoded(spark, vocabulary, by_ranks):
+    # The last text is not UTF-8, on purpose.
+    docs = documents(spark, ["a b"] * 3, [1, 1, None]).union(spark.sql("SELECT 2, string(X'61FF')"))
+    found = Counter((doc_id, tuple(ids)) for doc_id, ids in rows_of(encode_documents(docs, vocabulary, ["token_ids"])))
+    usual, mended = tuple(by_ranks("a b")), tuple(by_ranks("a\N{REPLACEMENT CHARACTER}"))
+    assert found == {(1, usual): 2, (None, usual): 1, (2, mended): 1}
+
+
 def test_tokens_that_split_a_character_share_its_offsets(vocabulary):
     texts = pa.array(["", "hello world", "a𝔘b"])
     spans = vocabulary.offsets(texts, vocabulary.encode(texts)).to_pylist()
