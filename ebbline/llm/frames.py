@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.functions.draws import draw_fraction
 from ebbline.session import checkpoint_dir
 from ebbline.sources.folder import Folder
 from ebbline.sources.inputs import Inputs
@@ -30,6 +31,15 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def bounded_sample(rows: DataFrame, size: int, total: int, seed: int, identity: str) -> DataFrame:
+    """At most ``size`` distinct rows out of ``total``, picked by a hash of the column ``identity``.
+
+    About twice as many pass a filter first, so that a partition does not send ``size`` rows of its own to the pick.
+    """
+    lot = draw_fraction(seed, "sample", identity)
+    return rows.where(lot * total < 2 * size).distinct().orderBy(lot).limit(size)
+
+
 def packed(rows: DataFrame, **working: Column | str) -> DataFrame:
     """The caller's columns as one struct, ``row``, beside working columns whose names then cannot clash."""
     columns = ((F.col(value) if isinstance(value, str) else value).alias(name) for name, value in working.items())

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.draws import draw
 from ebbline.llm.batches import map_texts
+from ebbline.llm.frames import bounded_sample
 from ebbline.llm.pages.boosting import BoostedTrees
 from ebbline.llm.pages.dom import Page, parse
 from ebbline.llm.pages.features import FURNITURE, MARKS, Forest, node_features
@@ -45,7 +45,7 @@ def fit_extractor(
     html = F.col("html")
     eligible = (F.octet_length(html) <= LONGEST_SAMPLED_PAGE) & (html.contains("<article") | html.contains("<main"))
     candidates = pages.select(text_or_empty("html").alias("html")).where(eligible)
-    sample = candidates.orderBy(draw(seed, "pages", html)).limit(sampled)
+    sample = bounded_sample(candidates, sampled, pages.count(), seed, "html")
     random = Random(seed)
     labelled = [invented_page(random) for _ in range(invented)]
     for page in (parse(row.html) for row in sample.collect()):
