@@ -108,6 +108,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread stored rows that cost far more to process than to read, unless they already have a file per core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
 def run_together(
     spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]], at_once: int = 8
 ) -> dict[Name, Result]:
