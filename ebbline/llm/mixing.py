@@ -47,18 +47,21 @@ class Targets:
     others: float = 0.0
 
     def slots_per_period(self) -> list[int]:
-        """Whole numbers in the ratio of the weights, ``others`` last, rounded only to fit :data:`MAX_PERIOD`."""
+        """Whole numbers in the ratio of the weights, ``others`` last.
+
+        If they do not fit :data:`MAX_PERIOD` they are rounded down, as a small source that was rounded up would run
+        out early and end the mix.
+        """
         weights = [*self.weights.values(), self.others]
         if min(weights) < 0 or not 0 < sum(weights) < math.inf:
             raise ConfigurationError("Mixing weights must be finite, not negative, and not all zero.")
         total = sum(map(Fraction, weights))
         shares = [Fraction(weight) / total for weight in weights]
-        period = min(math.lcm(*(share.limit_denominator(MAX_PERIOD).denominator for share in shares)), MAX_PERIOD)
-        slots = [math.floor(share * period) for share in shares]
-        by_remainder = sorted(range(len(shares)), key=lambda lane: slots[lane] - shares[lane] * period)
-        for lane in by_remainder[: period - sum(slots)]:
-            slots[lane] += 1
-        return slots
+        simple = [share.limit_denominator(MAX_PERIOD) for share in shares]
+        period = math.lcm(*(share.denominator for share in simple))
+        if period <= MAX_PERIOD and sum(simple) == 1:
+            return [int(share * period) for share in simple]
+        return [math.floor(share * MAX_PERIOD) for share in shares]
 
 
 def tempered_targets(docs: DataFrame, power: float = 0.5, size: Column | None = None) -> Targets:

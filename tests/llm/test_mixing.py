@@ -31,7 +31,9 @@ def test_no_source_is_ever_a_whole_block_off(slots):
 def test_weights_become_whole_numbers():
     assert Targets({"a": 0.5, "b": 0.3}, others=0.2).slots_per_period() == [5, 3, 2]
     assert Targets({"a": 1, "b": 1, "c": 1}).slots_per_period() == [1, 1, 1, 0]
-    assert sum(Targets({"a": np.pi, "b": np.e, "c": 1}).slots_per_period()) == MAX_PERIOD
+    shortfall = np.array([np.pi, np.e, 1]) / (np.pi + np.e + 1) * MAX_PERIOD
+    shortfall -= Targets({"a": np.pi, "b": np.e}, others=1).slots_per_period()
+    assert ((0 <= shortfall) & (shortfall < 1)).all()
     with pytest.raises(ConfigurationError):
         Targets({"a": 0}).slots_per_period()
 
