@@ -1,5 +1,7 @@
 """Prepare text corpora for training language models: extract, filter, deduplicate, mix, tokenise and score."""
 
+from ebbline import errors
 from ebbline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
+ship_with_tasks(errors.__name__)
