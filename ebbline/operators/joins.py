@@ -71,7 +71,7 @@ def skew_join(
 ) -> DataFrame:
     """Join a table with one row per key to rows of which any one key may hold a large share.
 
-    The rows of a large or null key are dealt to several salts, and its row of ``table`` is repeated for each. A key
+    The rows of a large key are dealt to several salts, and its row of ``table`` is repeated for each. A key
     is large if it has over ``1 / (salts_per_task * partitions)`` of the rows, which bounds the broadcast list of them.
 
     Args:
@@ -82,14 +82,19 @@ def skew_join(
     """
     sizes = rows.groupBy(key).agg(F.count("*").alias("size")) if sizes is None else sizes
     available = salts_per_task * shuffle_partitions(rows.sparkSession)
-    per_salt = max(math.ceil((sizes.agg(F.sum("size")).first()[0] or 0) / available), MIN_ROWS_PER_SALT)
-    large = sizes.where(F.col("size") > per_salt).select(key, F.ceil(F.col("size") / per_salt).alias("_salts"))
+    total, largest = (value or 0 for value in sizes.agg(F.sum("size"), F.max("size")).first())
+    per_salt = max(math.ceil(total / available), MIN_ROWS_PER_SALT)
+    if largest <= per_salt:
+        return rows.join(table.hint(hint) if hint else table, key, how)
+    size = F.col("size")
+    large = sizes.where(size > per_salt).select(key, F.ceil(size / per_salt)).toDF("_large", "_salts")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(large), key, "left").withColumn("_salt", salt).drop("_salts")
+        matched = side.join(F.broadcast(large), F.col(key).eqNullSafe(F.col("_large")), "left")
+        return matched.withColumn("_salt", salt).drop("_large", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), F.nvl2(key, salts, F.lit(available))))
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
     repeated = salted(table, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
     return dealt.join(repeated.hint(hint) if hint else repeated, [key, "_salt"], how).drop("_salt")
 
