@@ -12,23 +12,27 @@ from ebbline.operators.joins import skew_join
 def connected_components(links: DataFrame) -> DataFrame:
     """For two columns of linked nodes: every ``node`` but the least of its ``component``, which names it.
 
-    Links point from the greater node to the lesser. In each round a node keeps the link to its least target and
-    hands its other targets over to that one, and every link then skips ahead to its target's own least target.
+    Links point from the greater node to the lesser, and a node's least target is its parent. In each round the link
+    to the parent skips ahead to the grandparent, and every other link is handed over to the parents of its ends.
     So paths halve, until each component is a star around its least node.
     """
-    edges = _pointing_down(links.toDF("one", "other"))
+    edges = _pointing_down(links)
+    node, target, parent = F.col("node"), F.col("target"), F.col("parent")
     while True:
-        least = edges.groupBy("node").agg(F.min("target").alias("parent"), F.count("*").alias("size"))
-        least = stored(least, "parents")
-        parents = least.select(F.col("node").alias("parent"), F.col("parent").alias("ancestor"))
-        skipped = stored(skew_join(least, parents, "parent", F.col("node"), "left"), "ancestors")
-        if skipped.where((F.col("size") > 1) | F.col("ancestor").isNotNull()).isEmpty():
-            return least.select("node", F.col("parent").alias("component"))
-        heirs = skipped.select("node", F.coalesce("ancestor", "parent").alias("other"))
-        handed = skew_join(edges, heirs, "node", F.col("target"), sizes=least)
-        edges = _pointing_down(handed.select(F.explode(F.array("node", "target")).alias("one"), "other"))
+        ends = edges.union(edges.select(target, F.lit(None))).groupBy(node)
+        degrees = F.count(target).alias("leaving"), F.count_if(target.isNull()).alias("arriving")
+        census = stored(ends.agg(F.min(target).alias("parent"), *degrees), "parents")
+        if census.where("leaving > 1 OR leaving = 1 AND arriving > 0").isEmpty():
+            return edges.toDF("node", "component")
+        of_nodes = census.where("leaving > 0").selectExpr("node", "parent", "leaving AS size")
+        of_targets = census.where("arriving > 0").selectExpr("node AS target", "parent AS onward", "arriving AS size")
+        joined = skew_join(edges, of_nodes.drop("size"), "node", target, sizes=of_nodes)
+        joined = skew_join(joined, of_targets.drop("size"), "target", node, sizes=of_targets)
+        start, end = F.when(target == parent, node).otherwise(parent), F.coalesce("onward", target)
+        edges = _pointing_down(joined.select(start, end))
 
 
 def _pointing_down(links: DataFrame) -> DataFrame:
-    edges = links.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("target"))
+    ends = "one", "other"
+    edges = links.toDF(*ends).select(F.greatest(*ends).alias("node"), F.least(*ends).alias("target"))
     return stored(edges.where(F.col("node") != F.col("target")).distinct(), "links")

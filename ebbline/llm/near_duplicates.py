@@ -123,21 +123,25 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     """Steps 2 to 4: the ``component`` of each ``node`` that is not the least of its own."""
     members = _shared_buckets(nodes.select("node", F.explode("buckets").alias("bucket")))
     texts = _texts_of(docs, nodes.join(members.select("node").distinct(), "node", "left_semi"))
-    components = connected_components(_verified_pivots(members, texts, similarity))
+    links = stored(_verified_pivots(members, texts, similarity), "verified-links")
 
-    # A pivot has met all members of its bucket, and is needed there no longer.
-    members = _unsettled(members.where("node != pivot").withColumn("oddness", F.lit(0.0)), components)
+    # A pivot has met all members of its bucket and leaves it. Members that match the same pivot are connected.
+    by_pivot = links.groupBy("node").agg(F.min("other").alias("component"))
+    members = _unsettled(members.where("node != pivot").withColumn("oddness", F.lit(0.0)), by_pivot)
     if members.isEmpty():
-        return components
+        return connected_components(links)
     texts = stored(texts.join(members.select("node").distinct(), "node", "left_semi"), "unsettled-texts")
     most_oddness = 1 / (similarity.threshold - ROUNDING) - 1
     measured = members.drop("oddness").join(_oddness(texts, similarity), "node", "left").fillna(0.0, ["oddness"])
-    members = _unsettled(measured.where(F.col("oddness") <= most_oddness), components)
+    members = _unsettled(measured.where(F.col("oddness") <= most_oddness))
     members = members.where(F.col("oddness") + F.col("pivot_oddness") <= most_oddness)
-    components = _extended(components, _verified_pivots(members.where("is_outside"), texts, similarity))
+    components = connected_components(links.union(_verified_pivots(members.where("is_outside"), texts, similarity)))
 
     members = _unsettled(members.where("node != pivot"), components)
-    return components if members.isEmpty() else _extended(components, _verified_tiles(members, texts, similarity))
+    if members.isEmpty():
+        return components
+    links = stored(_verified_tiles(members, texts, similarity), "verified-links")
+    return components if links.isEmpty() else connected_components(components.union(links))
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
@@ -147,9 +151,13 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     return stored(skew_join(members, buckets.drop("size"), "bucket", F.col("node"), sizes=buckets), "bucket-members")
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components, each with the least odd of them as its ``pivot``."""
-    members = stored(_with_components(members.select("bucket", "node", "oddness"), components), "bucket-members")
+def _unsettled(members: DataFrame, components: DataFrame | None = None) -> DataFrame:
+    """The members of the buckets that span several components, each with the least odd of them as its ``pivot``.
+
+    Without ``components`` the members keep those that they have.
+    """
+    members = members if components is None else _with_components(members.drop("component"), components)
+    members = stored(members.select("bucket", "node", "oddness", "component"), "bucket-members")
     buckets = members.groupBy("bucket").agg(
         F.min(F.struct("oddness", "component", "node")).alias("least"),
         F.count("*").alias("size"),
@@ -255,10 +263,5 @@ def _link_tile(tile: pa.RecordBatch, similarity: Similarity) -> pa.Table:
     return pa.table({"node": nodes[:, 0], "other": nodes[:, 1]})
 
 
-def _extended(components: DataFrame, links: DataFrame) -> DataFrame:
-    links = stored(links, "verified-links")
-    return components if links.isEmpty() else connected_components(components.union(links))
-
-
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
