@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -147,9 +148,9 @@ def _placed(docs: DataFrame, targets: Targets, block_size: int, size: Column | N
         F.nullif(F.get(array_constant(slots, "bigint"), "lane"), F.lit(0)).alias("share"),
     ).withColumn("block", F.expr(f"source_offset div {block_size:d}"))
 
-    own_slots = F.get(array_constant(schedule, "array<int>"), "lane")
-    slot = F.expr("block div share") * period + F.get(own_slots, (F.col("block") % F.col("share")).cast("int"))
-    return offsets.select(
+    timed = _with_slot_in_period(offsets.withColumn("turn", F.col("block") % F.col("share")), schedule)
+    slot = F.expr("block div share") * period + F.col("slot_in_period")
+    return timed.select(
         "row",
         F.coalesce(F.col("share") / period, F.lit(0.0)).alias("target_share"),
         "source_offset",
@@ -168,6 +169,16 @@ def _with_lanes(rows: DataFrame, targets: Targets) -> DataFrame:
     return joined.select("row", "amount", F.coalesce("lane", F.lit(len(targets.weights))).alias("lane"))
 
 
+def _with_slot_in_period(rows: DataFrame, schedule: Sequence[Sequence[int]]) -> DataFrame:
+    """Look up each ``turn`` of each ``lane`` in the schedule, which has at most :data:`MAX_PERIOD` entries."""
+    timetable = {
+        "lane": [lane for lane, own in enumerate(schedule) for _ in own],
+        "turn": [turn for own in schedule for turn in range(len(own))],
+        "slot_in_period": [slot for own in schedule for slot in own],
+    }
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(timetable))), ["lane", "turn"], "left")
+
+
 def _tie_breaker(docs: DataFrame) -> Column:
     """Orders rows of one id by their content, so that a retried task ranks them as the first attempt did."""
     hashable = [name for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
