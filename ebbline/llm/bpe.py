@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -49,24 +50,15 @@ class ByteBpe:
     """A byte-level vocabulary, with its encoding and decoding over Arrow arrays."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        """Build the tokenizer in which two neighbouring tokens merge in the order of the rank of their union."""
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise InvalidDataError("A byte-level vocabulary needs a rank for each of the 256 bytes.")
-        characters = byte_characters()
-        vocabulary = {"".join(characters[byte] for byte in token): rank for token, rank in ranks.items()}
-        by_rank = sorted(vocabulary, key=vocabulary.get)
-        splits = ((token[:at], token[at:]) for token in by_rank for at in range(1, len(token)))
-        merges = [(left, right) for left, right in splits if left in vocabulary and right in vocabulary]
-        tokenizer = Tokenizer(models.BPE(vocabulary, merges, ignore_merges=True))
-        to_characters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
-        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([split, to_characters])
-        self._encoder = PieceEncoder(tokenizer.to_str())
-
+        characters, self._unknown = byte_characters(), max(ranks.values()) + 1
+        tokens: list[str | None] = [None] * (self._unknown + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = "".join(characters[byte] for byte in token)
+        self._encoder = PieceEncoder(partial(_merging_by_rank, pa.array(tokens)))
         byte_of = {character: byte for byte, character in enumerate(characters)}
-        spelled = {rank: bytes(map(byte_of.get, token)) for token, rank in vocabulary.items()}
-        self._unknown = max(spelled) + 1
-        self._token_bytes = pa.array([spelled.get(rank, _REPLACEMENT) for rank in range(self._unknown + 1)])
+        self._token_bytes = pa.array(bytes(map(byte_of.get, token)) if token else _REPLACEMENT for token in tokens)
 
     @classmethod
     def from_rank_file(cls, path: str) -> ByteBpe:
@@ -148,5 +140,17 @@ def decode_documents(rows: DataFrame, vocabulary: ByteBpe, keep: Sequence[str] =
     return unpacked(decoded, decoded=F.col("decoded"), text=F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
+def _merging_by_rank(tokens: pa.Array) -> Tokenizer:
+    """The tokenizer in which two neighbours merge in the order of their union's place among these tokens."""
+    vocabulary = {token: rank for rank, token in enumerate(tokens.to_pylist()) if token}
+    splits = ((token[:at], token[at:]) for token in vocabulary for at in range(1, len(token)))
+    merges = [(left, right) for left, right in splits if left in vocabulary and right in vocabulary]
+    tokenizer = Tokenizer(models.BPE(vocabulary, merges, ignore_merges=True))
+    split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
+    to_characters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([split, to_characters])
+    return tokenizer
+
+
 def _lengths(lists: pa.ListArray) -> np.ndarray:
     return lists.value_lengths().fill_null(0).to_numpy()

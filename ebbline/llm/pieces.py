@@ -8,6 +8,7 @@ together again.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from itertools import pairwise
 from operator import itemgetter
 
@@ -35,13 +36,13 @@ class PieceEncoder:
     """Encodes arrays of texts, and remembers the ids of the pieces that it met most often.
 
     Args:
-        definition: A tokenizer as JSON.
+        make_tokenizer: Called at the first use, so that only the workers build the tokenizer.
         cut_at_spaces: Must be false for a tokenizer whose tokens can span a space before a word, or which treats
             the start of a text in a special way.
     """
 
-    def __init__(self, definition: str, cut_at_spaces: bool = True) -> None:
-        self.definition = definition
+    def __init__(self, make_tokenizer: Callable[[], Tokenizer], cut_at_spaces: bool = True) -> None:
+        self.make_tokenizer = make_tokenizer
         self.cut_at_spaces = cut_at_spaces
         self._tokenizer: Tokenizer | None = None
         self._pieces = pa.array([], pa.string())
@@ -64,7 +65,7 @@ class PieceEncoder:
 
     def _ask_library(self, pieces: pa.Array) -> pa.ListArray:
         if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self.definition)
+            self._tokenizer = self.make_tokenizer()
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
         (data, offsets), characters = bytes_of(pieces), offsets_of(pc.utf8_length(pieces).to_numpy())

@@ -84,7 +84,7 @@ def write_token_files(
         raise ConfigurationError(f"The folder {folder} is not empty.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     dtype = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 2**16 else "<u4"
-    encoder = Shared(docs.sparkSession, PieceEncoder(definition, cut_at_spaces))
+    encoder = Shared(docs.sparkSession, PieceEncoder(lambda: Tokenizer.from_str(definition), cut_at_spaces))
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         ids = encoder.value.encode(texts)

@@ -53,7 +53,7 @@ def by_words(word_file):
 
 @pytest.fixture(scope="module")
 def word_encoder(word_file):
-    return PieceEncoder(Path(word_file).read_text(encoding="utf-8"))
+    return PieceEncoder(lambda: Tokenizer.from_file(word_file))
 
 
 def test_the_byte_table_is_the_library_s():
