@@ -82,8 +82,8 @@ def clients_by_slice(raw: DataFrame) -> DataFrame:
         "product_line": F.coalesce("product_line", F.lit(NO_PRODUCT_LINE)),
         "account_status": F.coalesce("account_status", F.lit(ACTIVE)),
     }
-    identified = raw.dropna(subset=["account_no", "customer_no"])
-    cells = identified.groupBy(*named(axes)).agg(_distinct_sketch("customer_no").alias("clients"))
+    identified = raw.dropna(subset=["account_no", "customer_no"]).withColumn("group", _merge_group())
+    cells = identified.groupBy(*named(axes), "group").agg(_distinct_sketch("customer_no").alias("clients"))
     cube = cells.cube(*axes).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("clients_estimate"),
