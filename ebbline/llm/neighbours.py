@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.arithmetic import is_finite
-from ebbline.functions.draws import draw, draw_below
+from ebbline.functions.draws import draw_below
 from ebbline.llm.batches import Shared, offsets_of, rows_as_lists
-from ebbline.llm.frames import stored
+from ebbline.llm.frames import bounded_sample, stored
 from ebbline.operators.grouping import top_per
 from ebbline.session import shuffle_partitions
 
@@ -115,11 +115,10 @@ class PermutationIndex:
         A row takes no part if its id is null, or if its vector is null, zero, holds a null or non-finite component
         or has not the most common length. Of several vectors with one id, the least in array order counts.
         """
-        vectors = _usable(rows)
-        commonest = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-        dimensions = commonest["size"] if commonest else 1
-        vectors = _one_per_id(vectors, dimensions)
-        sample = vectors.orderBy(draw(seed, "pivots", "vec_id")).limit(pivots).toArrow()["vector"]
+        lengths = _usable(rows).groupBy(F.size("vector").alias("size")).agg(F.count_distinct("vec_id").alias("ids"))
+        dimensions, total = lengths.orderBy(F.desc("ids"), "size").first() or (1, 0)
+        vectors = _one_per_id(_usable(rows), dimensions)
+        sample = bounded_sample(vectors, pivots, total, seed, "vec_id").toArrow()["vector"]
         chosen = Pivots.fit(_matrix(sample, dimensions), prefix)
         return cls(stored(_with_permutations(vectors, chosen), "permutation-index"), chosen)
 
