@@ -62,7 +62,7 @@ class ByteBpe:
 
     @classmethod
     def from_rank_file(cls, path: str) -> ByteBpe:
-        """Read a file whose lines each hold a token in Base64 and its rank. Only the driver needs the file."""
+        """Read a file whose lines each hold a token in Base64 and its rank. Executors do not need the file."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 

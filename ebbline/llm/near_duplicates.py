@@ -9,7 +9,7 @@ class is a connected component of these links. No bucket is capped, and none is
    leaves. The rest are verified against the member with the least such weight, which is usually the original.
 4. Whoever is still outside the pivot's class is compared with the rest of the bucket, in tiles of bounded size.
 
-Every step is stored in the shared folder, and only counts reach the driver.
+Every step is stored in the shared folder, and only counts are collected.
 """
 
 from __future__ import annotations

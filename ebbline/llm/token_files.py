@@ -76,7 +76,7 @@ def write_token_files(
     id in the order of a hash of their texts. An empty table gives a manifest without shards.
 
     Args:
-        tokenizer_file: A definition for the ``tokenizers`` library. Only the driver needs the file.
+        tokenizer_file: A definition for the ``tokenizers`` library. Executors do not need the file.
         cut_at_spaces: See :class:`PieceEncoder`.
     """
     target = Folder(docs.sparkSession, folder)

@@ -1,4 +1,4 @@
-"""The pages here are made up for the tests, and none of their layouts was shown to the trees."""
+"""The pages here are made up for the tests, and written by hand rather than by the library's layouts."""
 
 import html
 import re
