@@ -61,16 +61,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """One row per data line: its 34 fields as text if it is accepted, else its ``rejected_text``."""
-    accepted, text = F.col("accepted"), F.col("line_text")
-    split = classify_lines(lines).withColumn(
-        "fields", F.from_csv(F.when(accepted, text), DELIVERED_FIELDS.toDDL(), CSV_DIALECT)
-    )
-    return split.select(
-        "line_id",
-        "file_name",
-        "accepted",
-        *(missing_as_null(F.col(f"fields.{name}")).alias(name) for name in FIELDS),
-        F.when(~accepted, text).alias("rejected_text"),
-    )
+def accepted_rows(lines: DataFrame) -> DataFrame:
+    """The well-formed data lines as rows of the raw table, numbered by their line, and with their ``file_name``."""
+    fields = F.from_csv("line_text", DELIVERED_FIELDS.toDDL(), CSV_DIALECT)
+    split = classify_lines(lines).where("accepted").withColumn("fields", fields)
+    values = (missing_as_null(F.col(f"fields.{name}")).alias(name) for name in FIELDS)
+    return split.select(F.col("line_id").alias("row_no"), *values, "file_name")
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The damaged data lines, and where they are."""
+    return classify_lines(lines).where("not accepted").select("file_name", "line_id", "line_text")
