@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from ebbline.errors import InvalidDataError, MissingInputError
 from ebbline.features.encoding import is_train
 from ebbline.models import decision_tree, jobs, knn, shapley
-from ebbline.models.families import BoostedTrees, Forest, SupportVectors
+from ebbline.models.families import BoostedTrees, Forest
 from ebbline.models.saved import ChurnModel
+from ebbline.models.support_vectors import SupportVectors
 from ebbline.models.training import INPUT, LABEL, SparkClassifier, TrainingSet
 from ebbline.operators.frames import small_frame
 from ebbline.operators.sampling import FOLDS
@@ -82,9 +83,10 @@ def test_the_support_vector_classifier_predicts_from_its_margin(spark, medium_da
     assert held_out_area(scored, "margin") >= LEAST_AREA["svm"]
 
 
-def test_the_support_vector_classifier_minimises_the_hinge_objective(toy_clients):
+@pytest.mark.parametrize("learner", [SupportVectors(), SupportVectors(most_newton_features=0)])
+def test_the_support_vector_classifier_minimises_the_hinge_objective(toy_clients, learner):
     tilted = toy_clients.withColumn("churn", (F.col("scaled")[0] + 0.3 * F.col("churn") > 0.4).cast("int"))
-    clients, model = by_key(tilted), SupportVectors().fit(TrainingSet.of(tilted, "scaled"), 42).model
+    clients, model = by_key(tilted), learner.fit(TrainingSet.of(tilted, "scaled"), 42)
 
     def objective(weights):
         margins = (np.stack(clients.scaled) @ weights[1:] + weights[0]) * (2 * clients.churn.to_numpy() - 1)
@@ -93,6 +95,20 @@ def test_the_support_vector_classifier_minimises_the_hinge_objective(toy_clients
     found = np.array([model.intercept, *model.coefficients])
     nearby = [found * 0.9, found * 1.1, *(found + np.random.default_rng(0).normal(scale=0.03, size=(300, 4)))]
     assert objective(found) <= min(map(objective, nearby)) * (1 + 1e-4)
+    assert np.allclose(by_key(model.score(tilted)).score, np.stack(clients.scaled) @ found[1:] + found[0])
+
+
+@pytest.mark.parametrize("cost, slope", [(1.0, 1.0), (0.1, 0.4)])
+def test_support_vectors_of_two_pairs_of_equal_clients(spark, cost, slope):
+    """With the pairs 2 apart, the objective is ``w * w / 2 + 4 * cost * (1 - w)`` up to ``w = 1``."""
+    clients = spark.range(4).selectExpr("id customer_no", "int(id % 2) churn", "array(id % 2 * 2d + 3, 0d) scaled")
+    model = SupportVectors(cost).fit(TrainingSet.of(clients, "scaled"), 42)
+    assert model.coefficients == pytest.approx([slope, 0], abs=2e-3)
+
+
+def test_support_vectors_of_one_class_predict_that_class(toy_clients):
+    loyal = toy_clients.withColumn("churn", F.lit(0))
+    assert by_key(SupportVectors().fit(TrainingSet.of(loyal, "scaled"), 42).score(loyal)).score.le(-1).all()
 
 
 def test_the_forest_scores_every_client(spark, medium_data, matrix):
