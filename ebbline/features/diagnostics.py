@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.arithmetic import percent, varies
+from ebbline.functions.arithmetic import flag, percent
 from ebbline.kpi.reporting import churn_percent, client_churn, is_churned
 from ebbline.operators.frames import melt, overall, small_frame, with_every
 from ebbline.operators.quantiles import SUMMARY_COLUMNS, describe
@@ -60,15 +60,19 @@ def churn_by_category(clients: DataFrame, attributes: Sequence[str]) -> DataFram
 
 def correlations(clients: DataFrame) -> DataFrame:
     """The Pearson correlation of every ordered pair of numeric columns, over the clients that have both."""
-    values = {
-        f"{a} {b}": F.struct(F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b"))
-        for a, b in combinations_with_replacement(sorted(CORRELATED), 2)
-    }
-    complete = melt(clients, values, "pair").select("pair", "value.*").dropna()
-    coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    triangle = complete.groupBy("pair").agg(
-        F.count("*").alias("n"), F.when(varies(F.col("a")) & varies(F.col("b")), coefficient).alias("r")
-    )
+    moments = _moments_by_presence(clients)
+    n, same_pair = F.col("n"), Window.partitionBy("pair")
+    for side in "ab":
+        mean = F.col(f"{side}.mean")
+        moments = moments.withColumn(f"{side}_shift", mean - F.sum(n * mean).over(same_pair) / F.sum(n).over(same_pair))
+
+    def pooled(within: str, one: str, other: str) -> Column:
+        return F.sum(n * (F.col(within) + F.col(f"{one}_shift") * F.col(f"{other}_shift")))
+
+    spreads = F.sqrt(pooled("a.variance", "a", "a")) * F.sqrt(pooled("b.variance", "b", "b"))
+    both_vary = (F.min("a.least") < F.max("a.most")) & (F.min("b.least") < F.max("b.most"))
+    coefficient = F.when(both_vary, F.try_divide(pooled("covariance", "a", "b"), spreads))
+    triangle = moments.groupBy("pair").agg(F.sum(n).alias("n"), coefficient.alias("r"))
     cells = [(a, b, " ".join(sorted((a, b)))) for a in CORRELATED for b in CORRELATED]
     square = small_frame(clients.sparkSession, cells, "feature_a string, feature_b string, pair string")
     on_diagonal = F.col("feature_a") == F.col("feature_b")
@@ -80,6 +84,28 @@ def correlations(clients: DataFrame) -> DataFrame:
     )
 
 
+def _moments_by_presence(clients: DataFrame) -> DataFrame:
+    """The moments of each ``pair`` of columns, within each group of clients that have the same columns filled.
+
+    One wide aggregate reads the clients. Only its result, of at most 128 rows, is stacked by pair.
+    """
+    names = sorted(CORRELATED)
+    pairs = {f"{a} {b}": (a, b) for a, b in combinations_with_replacement(names, 2)}
+    measures = {"mean": F.avg, "variance": F.var_pop, "least": F.min, "most": F.max}
+    numbers = clients.select(*(F.nanvl(F.col(name).cast("double"), F.lit(None)).alias(name) for name in names))
+    presence = sum(flag(F.col(name).isNotNull()) * 2**bit for bit, name in enumerate(names))
+    groups = numbers.groupBy(presence).agg(
+        F.count("*").alias("n"),
+        *(F.struct(*(measure(name).alias(label) for label, measure in measures.items())).alias(name) for name in names),
+        *(F.covar_pop(a, b).alias(pair) for pair, (a, b) in pairs.items()),
+    )
+    stacked = {
+        pair: F.struct(F.col(a).alias("a"), F.col(b).alias("b"), F.col(pair).alias("covariance"))
+        for pair, (a, b) in pairs.items()
+    }
+    return melt(groups, stacked, "pair", keep=["n"]).select("pair", "n", "value.*").where("covariance IS NOT NULL")
+
+
 def contracts_beyond_accounts(events: DataFrame) -> DataFrame:
     """One row on the gap between each client's contracts and accounts. If it is mostly 0, one count will do."""
     gap = (F.count("*") - F.count_distinct("account_no")).cast("double")

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from ebbline.features import clients, jobs
+from ebbline.features.diagnostics import CORRELATED, correlations
 from ebbline.features.encoding import FREQUENCY_ENCODED, NUMERIC_FEATURES, ONE_HOT_ENCODED, Indicators
 from ebbline.features.oversampling import oversample
 from ebbline.operators.frames import small_frame
@@ -125,3 +126,16 @@ def test_an_attribute_may_have_any_number_of_indicators(spark):
     names, positions, vector = one.select(fitted.hot_names(), fitted.hot_positions(), fitted.vector()).first()
     assert (names, positions) == (["lob_11998"], [12_002])
     assert len(vector) == 12_004 and list(np.flatnonzero(vector)) == positions
+
+
+def test_each_correlation_uses_the_clients_that_have_both_columns(spark):
+    random = np.random.default_rng(0)
+    values = 1e6 + random.normal(size=(400, len(CORRELATED))).cumsum(axis=1)
+    table = pd.DataFrame(values, columns=CORRELATED).mask(random.random(values.shape) < 0.3)
+    table.loc[table.salary.notna(), "age"] = 0.1
+    found = correlations(spark.createDataFrame(table).repartition(3)).toPandas()
+    square = found.pivot(index="feature_a", columns="feature_b").loc[list(CORRELATED)]
+    present = table.notna().astype(int)
+    assert np.array_equal(square.n[list(CORRELATED)], present.T @ present)
+    assert np.allclose(square.correlation[list(CORRELATED)], table.corr(), atol=1e-8, equal_nan=True)
+    assert np.isnan(square.correlation.age.salary)
