@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -103,7 +103,7 @@ class _Builder:
     def __init__(self) -> None:
         self._page = Page()
         self._open = [self._page.add(0, ROOT)]
-        self._open_tags: Counter[str] = Counter()
+        self._open_by_tag: dict[str, list[int]] = defaultdict(list, {ROOT: [0]})
         self._parts: list[str] = []
         self._link_chars = self._inline = 0
         self._in_link = False
@@ -123,11 +123,11 @@ class _Builder:
         if tag in BLOCKS or "-" in tag:
             self._end_implied(tag)
             self._open.append(self._page.add(self._open[-1], tag, _names(attributes) if attributes else ""))
-            self._open_tags[tag] += 1
+            self._open_by_tag[tag].append(self._open[-1])
         elif tag == "hr":
             self._end_implied(tag)
         elif tag == "br":
-            self._parts.append(" ")
+            self.text(" ")
         else:
             self._inline += 1
             self._hidden_inline += tag == self._hidden_tag
@@ -136,12 +136,14 @@ class _Builder:
             self._hidden_tag, self._hidden_depth, self._hidden_inline = tag, len(self._open), 1
 
     def end(self, tag: str) -> None:
-        if self._open_tags[tag]:
+        if self._open_by_tag.get(tag):
             self._flush()
             while self._pop() != tag:
                 continue
         elif tag == "p" or tag in HEADINGS:
             self._end_implied(tag)
+        elif tag == "br":
+            self.text(" ")
         elif tag == self._hidden_tag:
             self._hidden_inline -= 1
             self._hidden_tag = tag if self._hidden_inline else None
@@ -161,8 +163,8 @@ class _Builder:
         if innermost == "p" or innermost in HEADINGS and (tag in HEADINGS or tag == "p"):
             self._pop()
         ended, fences = _IMPLIED_ENDS.get(tag, ((), ()))
-        if any(self._open_tags[name] for name in ended):
-            nearest = next(tags[node] for node in reversed(self._open) if tags[node] in ended or tags[node] in fences)
+        if any(self._open_by_tag[name] for name in ended):
+            nearest = tags[max(node for name in (*ended, *fences) for node in self._open_by_tag[name][-1:])]
             if nearest in ended:
                 self.end(nearest)
 
@@ -170,7 +172,7 @@ class _Builder:
         node = self._open.pop()
         tag = self._page.tags[node]
         self._page.ends[node] = len(self._page)
-        self._open_tags[tag] -= 1
+        self._open_by_tag[tag].pop()
         if len(self._open) < self._hidden_depth:
             self._hidden_tag, self._hidden_depth = None, 0
         if tag in ("li", "td", "nav"):

@@ -143,7 +143,9 @@ def node_features(forest: Forest) -> np.ndarray:
 
     clear_prose = own_prose * (in_aside == 0)
     position = [_ratio(forest.before(own_chars), chars[forest.roots]), forest.before(is_headline)]
-    position.append(_ratio(forest.within(clear_prose), forest.within(clear_prose)[forest.roots]))
+    # Measured without the furniture, a node's share and place do not depend on how long the comments are.
+    clear = forest.within(clear_prose)
+    position += [_ratio(part, clear[forest.roots]) for part in (clear, clear[parents], forest.before(clear_prose))]
     for core in _likely_cores(forest, marks, clear_prose, is_headline * (1 - link_density) * chars):
         inside = (forest.nodes >= core) & (forest.nodes < forest.ends[core])
         around = (forest.nodes < core) & (forest.ends > core)

@@ -79,6 +79,8 @@ class _Site:
         elif self._chance(0.3):
             middle = [self._part("main", middle)]
         columns = [*self._some(0.2, self._sidebar), *middle, *self._some(0.4, self._sidebar)]
+        for thread in self._some(0.12, self._long_thread, marked=True):
+            columns.insert(self._random.choice([0, len(columns)]), thread)
         if self._chance(0.08):
             columns = [_Node("table", [_Node("tr", [_Node("td", [column]) for column in columns])])]
         top = self._some(0.6, self._header, self._menu) + self._some(0.35, self._notice, self._advert)
@@ -185,7 +187,10 @@ class _Site:
         entries = self._several(2, 4, teaser) if self._chance(0.3) else self._links(70)
         return self._part("related", self._title() + entries)
 
-    def _comments(self) -> _Node:
+    def _long_thread(self) -> _Node:
+        return self._comments(8, 40)
+
+    def _comments(self, fewest: int = 1, most: int = 6) -> _Node:
         model, is_listed, is_signed = self._part("comment", []), self._chance(0.25), self._chance(0.8)
         signature, is_link = self._random.choice(["div", "p", "h4", TEXT]), self._chance(0.4)
 
@@ -195,7 +200,7 @@ class _Site:
             signed = (author.children if signature == TEXT else [author]) * is_signed
             return _Node("li" if is_listed else model.tag, signed + said, model.names)
 
-        comments = self._several(1, 6, comment)
+        comments = self._several(fewest, most, comment)
         listed = [_Node("ol", comments)] if is_listed else comments
         return self._part("comments", self._title() + listed + self._some(0.3, self._form))
 

@@ -34,6 +34,9 @@ LAYOUTS = {
     "furniture inside": """<nav>{links}</nav><article>{opening}<div class=ad-slot><p>{a}</p></div>{rest}
         <form action=/join><p>{b}</p><input name=mail><button>Join</button></form><aside>{links}</aside>
         <div class=comments><p>{c}</p><p>{d}</p></div></article><footer>{e}</footer>""",
+    "long thread first": "<div class=menu>{links}</div><div class=latest-comments>"
+    + "<div><b>kim</b><p>{a}</div><div><b>sam</b><p>{b} {c}</div>" * 12
+    + "</div><div class=entry>{article}</div><div class=foot>{d}</div>",
 }
 
 
@@ -54,6 +57,12 @@ def test_broken_markup_is_read_as_a_browser_would():
         "3",
     ]
     assert blocks(f"<div>a<hr>b</div>c&#{'9' * 5000};<script>d") == ["a", "b", "c\ufffd"]
+    assert blocks("a</br>b<i hidden><br></i>c") == ["a bc"]
+
+
+def test_list_items_under_very_many_open_elements():
+    page = parse("<li><ul>" + "<div>" * 50_000 + "<li>x</li>" * 50_000)
+    assert len({parent for parent, tag in zip(page.parents, page.tags) if tag == "li"}) == 2
 
 
 def test_trees_learn_an_interaction():
