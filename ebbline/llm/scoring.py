@@ -7,7 +7,8 @@ vocabulary of the corpus.
 
 All training tokens are counted and learned from. Each task trains on its own texts, and the tasks' models are
 averaged between rounds. The counts stay in a table: only those of common words, whose number and length have a
-bound, are broadcast. All other words find theirs by a join, which the most frequent words therefore never reach.
+bound, are broadcast. All other words find theirs by a join, in which any that the scored texts use very often are
+spread over the tasks.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ from ebbline.llm.batches import (
 from ebbline.llm.bilinear import LogBilinear, Trainer
 from ebbline.llm.frames import stored, unpacked
 from ebbline.llm.text import text_or_empty
+from ebbline.operators.joins import lookup
 from ebbline.session import shuffle_partitions
 
 # No word holds white space, so this is not one.
@@ -136,7 +138,8 @@ def score_documents(docs: DataFrame, model: CorpusModel, keep: Sequence[str] = (
     # The number is stored with its row, so it names the row from here on whatever its id.
     scored = stored(scored.withColumn("number", F.monotonically_increasing_id()), "scored-documents")
 
-    counted = scored.select("number", F.explode("rare").alias("word")).join(model.counts, "word")
+    uses = scored.select("number", F.explode("rare").alias("word"))
+    counted = lookup(uses, {"word": model.counts}, "number").dropna(subset=["count"])
     rare = counted.groupBy("number").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
     joined = scored.drop("rare").join(rare, "number", "left").fillna(0, ["n_rare", "logs"])
     unigram_total = math.log10(model.vocabulary.tokens + model.vocabulary.size + 1)

@@ -8,7 +8,8 @@ import pytest
 
 from ebbline.llm import jobs
 from ebbline.llm.bilinear import LogBilinear, Trainer
-from ebbline.llm.scoring import BUCKETS, END, fit_language_model, score_documents, spelling_buckets
+from ebbline.llm.scoring import BUCKETS, END, LONGEST_COMMON_WORD, fit_language_model, score_documents, spelling_buckets
+from ebbline.session import BROADCAST_LIMIT_KEY
 from tests.comparing import assert_same_rows, by_key, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 
@@ -50,6 +51,21 @@ def test_base_scores_are_exact_however_few_counts_are_broadcast(spark, common_wo
     assert scored.where("score < 0 AND score > 2 * base_score - 5").count() == len(texts)
 
 
+def test_very_frequent_words_that_are_long_or_unseen_keep_exact_counts_in_a_salted_join(spark):
+    long_word = "x" * (LONGEST_COMMON_WORD + 1)
+    model = fit_language_model(documents(spark, [f"{long_word} {long_word} a"]))
+    limit = spark.conf.get(BROADCAST_LIMIT_KEY)
+    spark.conf.set(BROADCAST_LIMIT_KEY, "-1")
+    try:
+        scored = score_documents(documents(spark, [f"{long_word} unseen " * 20] * 200), model)
+        assert "_salt" in scored._jdf.queryExecution().optimizedPlan().toString()
+        found = by_key(scored)
+    finally:
+        spark.conf.set(BROADCAST_LIMIT_KEY, limit)
+    assert len(found) == 200 and found.n_known.eq(21).all()
+    assert np.allclose(found.base_score, 20 * math.log10(3 / 8) + 20 * math.log10(1 / 8) + math.log10(2 / 8))
+
+
 def test_probabilities_sum_to_one_over_the_whole_vocabulary(spark):
     training = list(map(prose, range(10)))
     model = fit_language_model(documents(spark, training), symbols=12, common_words=500)
