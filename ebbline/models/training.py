@@ -103,17 +103,16 @@ class Learner(Protocol):
 
 @dataclass(frozen=True)
 class SparkClassifier:
-    """A Spark ML model that reads the array column ``vector`` and scores by the churn entry of ``output``."""
+    """A Spark ML model that reads the array column ``vector`` and scores by the probability of churn."""
 
     model: Model
     vector: str
-    output: str = "probability"
     cut: float = 0.5
 
     def score(self, clients: DataFrame) -> DataFrame:
         """Add ``score``, which is higher for likelier churn."""
         scored = self.model.transform(clients.withColumn(INPUT, array_to_vector(self.vector)))
-        return scored.select(*clients.columns, vector_to_array(self.output)[1].alias("score"))
+        return scored.select(*clients.columns, vector_to_array("probability")[1].alias("score"))
 
     def importances(self) -> list[float]:
         """Each feature's share of a tree ensemble's gain from splits."""
