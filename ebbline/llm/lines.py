@@ -1,19 +1,23 @@
 """Remove runs of lines that repeat anywhere in a corpus.
 
 Each text is cut into chunks wherever a rolling hash of its line hashes has a local minimum. A cut depends only on
-the lines around it, so a passage is cut in the same places whatever stands before it. Two cuts are never
-adjacent: a chunk has at least two lines, and three on average. The lines of a passage that share a chunk with
-the text around it stay.
+the lines around it, so repeated text is cut in the same places whatever stands before it. Two cuts are never
+adjacent: a chunk has at least two lines, and three on average. A later copy of a chunk goes, however few its words.
 
-Chunks are matched by fingerprint first. Only those that match are shuffled as bytes, to be compared with the
-first of their kind. Everything runs as column expressions, and the texts of the corpus are shuffled once.
+A passage is any run of two or more lines with over ``PASSAGE_WORDS`` words. Its later copies go whole, wherever the
+cuts fall. For that, the shortest passage that starts at each line and the shortest that ends there are matched as
+well. Together they cover every longer one.
+
+Chunks and passages are matched by fingerprint first. Overlapping matches are merged into runs, and only those are
+shuffled as bytes, to be compared with the place that they repeat. Everything runs as column expressions, and the
+texts of the corpus are shuffled once.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.llm.frames import packed, stored, unpacked
@@ -21,23 +25,26 @@ from ebbline.llm.text import indices, let
 from ebbline.operators.joins import skew_join
 
 WINDOW = 2
+PASSAGE_WORDS = 50
 
 # Only a line feed before a line with a word separates, so blank lines stay with the line above them.
 _LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
 
 
 def drop_repeated_chunks(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Remove from ``text`` every multi-line chunk but its first occurrence, by ``doc_id`` and place in the text.
+    """Remove from ``text`` every multi-line chunk and passage but its first occurrence, by ``doc_id`` and place.
+
+    A passage that overlaps its own first occurrence is not a copy of it.
 
-    Every row gives one row. A null, empty or one-line text stays as it is, and a text that loses all its chunks
+    Every row gives one row. A null, empty or one-line text stays as it is, and a text that loses all its words
     becomes empty. Rows that agree in id and text are one document and get the same result. Null ids come first.
 
     Args:
         window: The lines that the rolling hash covers.
 
     Returns:
-        All columns with ``text`` rewritten, then ``removed_chunks`` and ``removed_chars``, which replace any
-        columns of these names.
+        All columns with ``text`` rewritten, then ``removed_chunks``, those that went whole or in part, and
+        ``removed_chars``, which replace any columns of these names.
     """
     return _deduplicated(docs, window, report=True)
 
@@ -51,48 +58,34 @@ def line_chunks(text: Column, window: int = WINDOW) -> Column:
     """The chunks of a text as an array of strings. Joined by line feeds they give the text again."""
 
     def cut(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(F.substring_index(line, "\n", 1)))
-        minima = let(let(hashes, lambda known: _rolling(known, window)), _local_minima)
-        starts = F.concat(F.array(F.lit(0)), F.transform(minima, lambda at: at + 1))
-
-        def chunks(bounds: Column) -> Column:
-            def chunk(start: Column, number: Column) -> Column:
-                end = F.coalesce(F.get(bounds, number + 1), F.size(lines))
-                return F.array_join(F.transform(indices(start, end), lambda at: lines[at]), "\n")
-
-            return F.transform(bounds, chunk)
-
-        return let(starts, chunks)
+        return F.transform(_chunk_spans(lines, window), lambda span: _joined(lines, _line_numbers(span)))
 
     return let(F.split(text, _LINE_BREAK), cut)
 
 
 def fingerprint(content: Column) -> Column:
-    """What chunks are matched by before their bytes are compared."""
+    """What chunks and passages are matched by before their bytes are compared."""
     return F.xxhash64(content)
 
 
 def _deduplicated(docs: DataFrame, window: int, report: bool) -> DataFrame:
     text = F.col("row.text")
     keyed = packed(docs, doc=F.struct("doc_id", F.xxhash64("text").alias("version")))
-    prints = _occurrences(keyed, window).select("doc", "number", fingerprint(F.col("content")).alias("fingerprint"))
-    prints = stored(prints, "chunk-fingerprints")
+    prints = stored(_fingerprints(keyed, window), "span-fingerprints")
 
-    place = F.struct("doc", "number")
+    place = F.struct("doc", "start")
     groups = prints.groupBy("fingerprint").agg(F.min(place).alias("first"), F.count("*").alias("size"))
-    groups = stored(groups.where(F.col("size") > 1), "repeated-chunks")
-    matched = skew_join(prints, groups, "fingerprint", place, sizes=groups)
-    is_first = place == F.col("first")
-    suspects = matched.groupBy("doc").agg(
-        F.collect_set(F.when(is_first, F.col("number"))).alias("firsts"),
-        F.collect_set(F.when(~is_first, F.col("number"))).alias("laters"),
-    )
-    marked = stored(keyed.join(suspects, "doc", "left"), "marked-documents")
-
-    is_suspect = F.coalesce(F.size("laters") > 0, F.lit(False))
-    confirmed = marked.where(is_suspect).join(_confirmed_repeats(marked, groups, window), "doc", "left")
-    removed = F.coalesce("removed", F.array().cast("array<int>"))
-    rewritten = confirmed.select("row", _without(text, removed, window).alias("rest"), F.size(removed).alias("chunks"))
+    groups = stored(groups.where(F.col("size") > 1), "repeated-spans")
+    runs = stored(_later_runs(skew_join(prints, groups, "fingerprint", place, sizes=groups)), "repeated-runs")
+    sources = runs.groupBy("source").agg(F.count("*").alias("size"))
+    firsts = sources.groupBy(F.col("source.doc").alias("doc")).agg(F.collect_list("source").alias("firsts"))
+    laters = runs.groupBy("doc").agg(F.collect_list(F.struct("span", "source")).alias("laters"))
+    marked = stored(keyed.join(firsts.join(laters, "doc", "full"), "doc", "left"), "marked-documents")
+
+    is_suspect = F.col("laters").isNotNull()
+    confirmed = marked.where(is_suspect).join(_confirmed_repeats(marked, sources), "doc", "left")
+    removed = F.coalesce(F.flatten(F.transform("removed", _line_numbers)), F.array().cast("array<int>"))
+    rewritten = confirmed.select("row", _without(text, removed), _chunks_touched(text, removed, window))
     results = marked.where(~is_suspect).select("row", text.alias("rest"), F.lit(0).alias("chunks")).union(rewritten)
 
     rest, chunks = F.col("rest"), F.col("chunks")
@@ -102,41 +95,131 @@ def _deduplicated(docs: DataFrame, window: int, report: bool) -> DataFrame:
     return unpacked(results, text=rest, removed_chunks=chunks.cast("long"), removed_chars=lost.cast("long"))
 
 
-def _occurrences(keyed: DataFrame, window: int) -> DataFrame:
-    """Every chunk with words on two lines or more: its ``doc``, its ``number`` there, and its ``content``."""
-    chunks = keyed.select("doc", F.posexplode(line_chunks(F.col("row.text"), window)).alias("number", "chunk"))
-    multi_line = F.btrim("chunk", F.lit(" \t\n\v\f\r")).contains("\n")
-    return chunks.where(multi_line).select("doc", "number", _content(F.col("chunk")).alias("content"))
+def _fingerprints(keyed: DataFrame, window: int) -> DataFrame:
+    """The ``doc``, ``start``, ``stop`` and ``fingerprint`` of every multi-line chunk and shortest passage."""
+
+    def entries(lines: Column) -> Column:
+        def entry(span: Column) -> Column:
+            return span.withField("fingerprint", fingerprint(_content(lines, span)))
+
+        def multi_line(words: Column) -> Column:
+            spans = _distinct(F.concat(_chunk_spans(lines, window), _passage_spans(words)))
+            # Only the first line of a text can be without words.
+            return F.filter(spans, lambda span: span.stop - span.start > F.when(words[span.start] > 0, 1).otherwise(2))
+
+        counts = F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"\S+")))
+        return F.transform(let(counts, multi_line), entry)
+
+    return keyed.select("doc", F.inline(let(F.split("row.text", _LINE_BREAK), entries)))
 
 
-def _confirmed_repeats(marked: DataFrame, groups: DataFrame, window: int) -> DataFrame:
-    """Per document, the numbers of the ``removed`` chunks: those whose bytes equal the first of their fingerprint."""
+def _later_runs(matched: DataFrame) -> DataFrame:
+    """Merge later spans that overlap and repeat the same stretch of text: ``doc``, ``span`` and their ``source``."""
+    start, stop, shift, origin = F.col("start"), F.col("stop"), F.col("shift"), F.col("origin")
+    aligned = matched.withColumns({"origin": F.col("first.doc"), "shift": F.col("first.start") - start})
+    later = aligned.where((origin != F.col("doc")) | (stop + shift <= start))
 
-    def contents(numbers: str, name: str) -> DataFrame:
-        def picked(chunks: Column) -> Column:
-            return F.transform(numbers, lambda at: F.struct(at.alias("number"), _content(chunks[at]).alias(name)))
+    in_order = Window.partitionBy("doc", "origin", "shift").orderBy("start", "stop")
+    reach = F.max(stop).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    openings = later.withColumn("opening", F.when(start >= F.coalesce(reach, F.lit(0)), start))
+    numbered = openings.withColumn("run", F.max("opening").over(in_order))
+    runs = numbered.groupBy("doc", "origin", "shift", "run").agg(F.min(start).alias("start"), F.max(stop).alias("stop"))
+    source = F.struct(origin.alias("doc"), _span(start + shift, stop + shift).alias("span"))
+    return runs.select("doc", _span(start, stop).alias("span"), source.alias("source"))
 
-        entries = F.inline(let(line_chunks(F.col("row.text"), window), picked))
-        chunks = marked.where(F.size(numbers) > 0).select("doc", entries)
-        return chunks.withColumn("fingerprint", fingerprint(F.col(name)))
 
-    originals = contents("firsts", "original").select("fingerprint", "original").distinct()
-    compared = skew_join(contents("laters", "copy"), originals, "fingerprint", F.struct("doc", "number"), sizes=groups)
+def _confirmed_repeats(marked: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per document, the spans of the ``removed`` runs: those whose bytes equal their source's."""
+
+    def contents(runs: str, name: str) -> DataFrame:
+        def picked(lines: Column) -> Column:
+            return F.transform(runs, lambda run: F.struct(run.alias("run"), _content(lines, run.span).alias(name)))
+
+        return marked.where(F.size(runs) > 0).select("doc", F.inline(let(F.split("row.text", _LINE_BREAK), picked)))
+
+    originals = contents("firsts", "original").select(F.col("run").alias("source"), "original")
+    copies = contents("laters", "copy").select("doc", "run.*", "copy")
+    compared = skew_join(copies, originals, "source", F.struct("doc", "span"), sizes=sources)
     equal = F.col("copy") == F.col("original")
-    return compared.groupBy("doc").agg(F.collect_set(F.when(equal, F.col("number"))).alias("removed"))
+    return compared.groupBy("doc").agg(F.collect_set(F.when(equal, F.col("span"))).alias("removed"))
+
+
+def _without(text: Column, removed: Column) -> Column:
+    def rest(lines: Column) -> Column:
+        return _joined(lines, F.array_except(indices(0, F.size(lines)), removed))
+
+    return let(let(F.split(text, _LINE_BREAK), rest), lambda left: F.when(left.rlike(r"\S"), left).otherwise(""))
+
+
+def _chunks_touched(text: Column, removed: Column, window: int) -> Column:
+    """How many chunks hold any of the ``removed`` lines."""
+    spans = let(F.split(text, _LINE_BREAK), lambda lines: _chunk_spans(lines, window))
+    owners = _owners(F.transform(spans, lambda span: span.stop - span.start))
+    return F.size(F.array_distinct(let(owners, lambda chunk_of: F.transform(removed, lambda at: chunk_of[at]))))
+
+
+def _chunk_spans(lines: Column, window: int) -> Column:
+    hashes = F.transform(lines, lambda line: F.xxhash64(F.substring_index(line, "\n", 1)))
+    minima = let(let(hashes, lambda known: _rolling(known, window)), _local_minima)
+
+    def spans(starts: Column) -> Column:
+        return F.transform(starts, lambda start, at: _span(start, F.coalesce(F.get(starts, at + 1), F.size(lines))))
+
+    return let(F.concat(F.array(F.lit(0)), F.transform(minima, lambda at: at + 1)), spans)
+
+
+def _passage_spans(words: Column) -> Column:
+    """For lines of so many ``words``, the shortest passage that starts at each and the shortest that ends there."""
+
+    def spans(line_of: Column) -> Column:
+        def around(first_word: Column) -> Column:
+            line = line_of[first_word]
+            ahead = F.get(line_of, first_word + PASSAGE_WORDS)
+            behind = F.get(line_of, first_word + words[line] - 1 - PASSAGE_WORDS)
+            return F.array(
+                F.when(ahead.isNotNull() & (line + 1 < F.size(words)), _span(line, F.greatest(ahead, line + 1) + 1)),
+                F.when(behind.isNotNull() & (line > 0), _span(F.least(behind, line - 1), line + 1)),
+            )
+
+        first_words = F.filter(indices(0, F.size(line_of)), lambda at: ~line_of[at].eqNullSafe(F.get(line_of, at - 1)))
+        return F.filter(F.flatten(F.transform(first_words, around)), lambda span: span.isNotNull())
+
+    return let(_owners(words), spans)
+
+
+def _span(start: Column, stop: Column) -> Column:
+    """The lines from ``start`` up to but not including ``stop``."""
+    return F.struct(start.alias("start"), stop.alias("stop"))
+
+
+def _distinct(spans: Column) -> Column:
+    """Each span once. They are compared as numbers, because Spark compares an array's structs pair by pair."""
+
+    def decoded(code: Column) -> Column:
+        start = F.shiftright(code, 32).cast("int")
+        return _span(start, start + (code % 2**32).cast("int"))
+
+    codes = F.transform(spans, lambda span: F.shiftleft(span.start.cast("long"), 32) + (span.stop - span.start))
+    return F.transform(F.array_distinct(codes), decoded)
+
+
+def _owners(sizes: Column) -> Column:
+    """For groups of these sizes laid end to end, the number of the group at each place."""
+    return F.flatten(F.transform(sizes, lambda size, number: F.array_repeat(number, size)))
+
 
+def _line_numbers(span: Column) -> Column:
+    return indices(span.start, span.stop)
 
-def _without(text: Column, removed: Column, window: int) -> Column:
-    def rest(chunks: Column) -> Column:
-        staying = F.array_except(indices(0, F.size(chunks)), removed)
-        return F.array_join(F.transform(staying, lambda at: chunks[at]), "\n")
 
-    return let(line_chunks(text, window), rest)
+def _joined(lines: Column, numbers: Column) -> Column:
+    return F.array_join(F.transform(numbers, lambda at: F.get(lines, at)), "\n")
 
 
-def _content(chunk: Column) -> Column:
-    """A chunk without the empty lines after it, which depend on what follows."""
-    return F.rtrim(chunk, F.lit("\n"))
+def _content(lines: Column, span: Column) -> Column:
+    """The text of two or more lines without the blank lines after them, which depend on what follows."""
+    last = F.substring_index(F.get(lines, span.stop - 1), "\n", 1)
+    return F.concat(_joined(lines, indices(span.start, span.stop - 1)), F.lit("\n"), last)
 
 
 def _rolling(hashes: Column, window: int) -> Column:

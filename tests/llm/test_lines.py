@@ -1,3 +1,5 @@
+import re
+from itertools import product
 from random import Random
 
 from pyspark.sql import functions as F
@@ -14,6 +16,31 @@ def chunks_of(spark, texts):
     return [[] if chunks is None else list(chunks) for chunks in by_key(chunked).chunks]
 
 
+def lines_of(text):
+    return re.split(r"\n(?=[^\S\n]*\S)", text, flags=re.ASCII)
+
+
+def by_hand(spark, texts):
+    """The expected rows, from a comparison of all chunks and of all runs of lines of any length."""
+    seen, firsts, expected = set(), {}, []
+    for place, (text, chunks) in enumerate(zip(texts, chunks_of(spark, texts))):
+        own, removed = lines_of(text or ""), set()
+        chunk_of = [number for number, chunk in enumerate(chunks) for _ in lines_of(chunk)]
+        for number, chunk in enumerate(chunks):
+            if chunk.rstrip("\n") in seen and sum(bool(words_of(line)) for line in chunk.split("\n")) >= 2:
+                removed.update(at for at, owner in enumerate(chunk_of) if owner == number)
+            seen.add(chunk.rstrip("\n"))
+        words = [len(words_of(line)) for line in own]
+        for start in range(len(own)):
+            for stop in range(start + 2, len(own) + 1):
+                if sum(words[start:stop]) > 50 and sum(map(bool, words[start:stop])) >= 2:
+                    first_end = firsts.setdefault("\n".join(own[start:stop]).rstrip("\n"), (place, stop))
+                    removed.update(range(start, stop) if first_end <= (place, start) else ())
+        rest = "\n".join(line for at, line in enumerate(own) if at not in removed)
+        expected.append((place, text and rest, len({chunk_of[at] for at in removed}), len(text or "") - len(rest)))
+    return expected
+
+
 def test_chunks_make_up_the_text_and_hold_several_lines(spark):
     texts = [prose(seed, words=5 * seed, per_line=5) for seed in range(2, 40)]
     assert all("\n" in chunk for chunks in chunks_of(spark, texts) for chunk in chunks)
@@ -30,19 +57,37 @@ def test_exactly_the_later_occurrences_are_removed(spark):
     random, parts = Random(0), [prose(seed, 5 * seed, 5) for seed in range(1, 14)]
     mixed = [random.choice(["\n", "\n\n"]).join(random.choices(parts, k=3)) for _ in range(60)]
     texts = [*mixed, *ODD_TEXTS, *ODD_TEXTS, *(f"{prose(100 + seed)}\n{PASSAGE}" for seed in range(150))]
-    seen, expected = set(), []
-    for place, (text, chunks) in enumerate(zip(texts, chunks_of(spark, texts))):
-        staying = []
-        for chunk in chunks:
-            if chunk.rstrip("\n") not in seen or sum(bool(words_of(line)) for line in chunk.split("\n")) < 2:
-                staying.append(chunk)
-            seen.add(chunk.rstrip("\n"))
-        rest = "\n".join(staying)
-        expected.append((place, text and rest, len(chunks) - len(staying), len(text or "") - len(rest)))
+    expected = by_hand(spark, texts)
     assert_same_rows(rows_of(lines.drop_repeated_chunks(documents(spark, texts))), expected)
     assert all(removed > 0.8 * len(PASSAGE) for *_, removed in expected[-100:])
 
 
+def test_passages_of_a_few_paragraphs_go_whole_from_the_middle_of_a_text(spark):
+    texts, expected = [], []
+    for seed, (paragraphs, words) in enumerate(product(range(2, 7), [26, 60, 90])):
+        passage = prose(seed, paragraphs * words, words)
+        for copy, ending in enumerate(["\n", "\n", "\n\n", "\n \n"]):
+            before, after = prose(1000 + len(texts), 60 * (copy + 1), 60), prose(2000 + len(texts), 180, 60)
+            texts.append(f"{before}\n{passage}{ending}{after}")
+            expected.append(f"{before}\n{after}" if copy else texts[-1])
+    assert list(by_key(lines.drop_repeated_chunks(documents(spark, texts))).text) == expected
+    assert list(by_key(lines.without_repeated_chunks(documents(spark, texts))).text) == expected
+
+
+def test_passages_of_uneven_overlapping_and_periodic_lines(spark):
+    random = Random(1)
+    pool = [prose(seed, random.choice([1, 2, 5, 24, 25, 26, 49, 50, 70]), 70) for seed in range(60)]
+    excerpts = ["\n".join(pool[start : start + size]) for start in range(60) for size in range(1, 8)]
+    texts = [f"\nfiller{number}\n".join(random.choices(excerpts, k=2)) for number in range(80)]
+    texts += ["\n".join([prose(100 + times, 30, 30)] * times) for times in range(2, 8)]
+    assert_same_rows(rows_of(lines.drop_repeated_chunks(documents(spark, texts))), by_hand(spark, texts))
+
+
+def test_a_long_copy_leaves_no_blank_lines_behind(spark):
+    text = prose(1, words=40_000, per_line=2)
+    assert list(by_key(lines.drop_repeated_chunks(documents(spark, [text, f" \n\n{text}\n"]))).text) == [text, ""]
+
+
 def test_a_single_shared_line_stays(spark):
     texts = [f"{prose(seed)}\nAll rights reserved.\n{prose(seed + 50)}" for seed in range(20)]
     assert list(by_key(lines.drop_repeated_chunks(documents(spark, texts))).text) == texts
