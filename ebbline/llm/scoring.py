@@ -47,9 +47,7 @@ END = "\n"
 BUCKETS = 256
 COMMON_WORDS = 2**21
 LONGEST_COMMON_WORD = 64
-# A corpus with fewer tokens is gone through several times.
-MIN_TRAINING_TOKENS = 3_000_000
-MAX_EPOCHS = 10
+EPOCHS = 1
 # The first round learns from one part in so many, which gives the tasks of the second a common start.
 WARM_UP_PARTS = 8
 
@@ -99,6 +97,7 @@ def fit_language_model(
     dimensions: int = 16,
     common_words: int = COMMON_WORDS,
     seed: int = 0,
+    epochs: int = EPOCHS,
 ) -> CorpusModel:
     """Learn from every ``text``. A null one is empty, a repeated row counts each time, and there may be no rows.
 
@@ -107,6 +106,7 @@ def fit_language_model(
         context: How many tokens it looks back.
         dimensions: The length of its vectors.
         common_words: A short word is common if it has over one in so many tokens, so there are fewer than that.
+        epochs: How many passes it takes over each batch of texts, whatever the size of the corpus.
     """
     texts = docs.select(text_or_empty().alias("text"))
     partial = texts.mapInArrow(_count_tokens, "word string, count long")
@@ -114,7 +114,6 @@ def fit_language_model(
     vocabulary = _vocabulary(counts, symbols, common_words)
 
     network = LogBilinear.untrained(vocabulary.masses, context, dimensions, seed)
-    epochs = min(math.ceil(MIN_TRAINING_TOKENS / max(vocabulary.tokens, 1)), MAX_EPOCHS)
     warms_up = F.pmod(F.xxhash64("text"), WARM_UP_PARTS) == 0
     own = slice(vocabulary.own_symbols)
     symbols_only = replace(vocabulary, words=pa.concat_arrays([vocabulary.words[own]]), counts=vocabulary.counts[own])

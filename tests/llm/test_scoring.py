@@ -80,6 +80,14 @@ def test_probabilities_sum_to_one_over_the_whole_vocabulary(spark):
     assert 10**empty + np.sum(10 ** np.array(single) / np.exp(ends)) == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("words", [100, 20_000])
+def test_training_takes_one_pass_at_any_size_unless_asked_for_more(spark, words):
+    docs = documents(spark, [prose(seed, words) for seed in range(20)])
+    default = fit_language_model(docs).network.weights
+    assert np.allclose(default, fit_language_model(docs, epochs=1).network.weights, atol=1e-4)
+    assert not np.allclose(default, fit_language_model(docs, epochs=2).network.weights, atol=1e-2)
+
+
 def test_held_out_texts_are_likelier_than_by_unigrams(spark, medium_data):
     held_out = by_key(jobs.lm_scores(spark, medium_data)).query("held_out")
     assert (held_out.score.sum() - held_out.base_score.sum()) / held_out.n_tokens.sum() > 0.2
