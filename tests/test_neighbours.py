@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
+from ebbline.operators import neighbours
 from ebbline.operators.cells import CELL, Cells, Sizing
 from ebbline.operators.frames import small_frame
 from ebbline.operators.kd_tree import KdTree
@@ -100,3 +101,21 @@ def test_a_tree_reaches_the_box_of_every_point_within_the_radius(metric):
 def test_a_tree_separates_adjacent_doubles():
     vectors = np.array([[1 + 2**-52], [1 + 2**-51]])
     assert len(set(KdTree.from_sample(vectors, per_box=1).home(vectors))) == 2
+
+
+@pytest.mark.parametrize("metric", METRIC_POWERS)
+def test_a_visit_is_exact_although_it_measures_few_of_its_cells_points(monkeypatch, metric):
+    points, measured, measure = awkward_vectors(30_000)[10_000:], [], neighbours._measure
+    queries, tags, power = points[:300], np.arange(len(points)) % 5, METRIC_POWERS[metric]
+
+    def counting(*arguments):
+        found = measure(*arguments)
+        measured.append(found.size)
+        return found
+
+    monkeypatch.setattr(neighbours, "_measure", counting)
+    nearest, powered = neighbours._nearest(queries, np.full(300, np.inf), points, tags[:300], tags, 15, power)
+    true = np.where(tags[:300, None] == tags, np.inf, distances(queries, points, metric))
+    np.testing.assert_allclose(powered ** (1 / power), np.sort(true)[:, :15], rtol=1e-12)
+    np.testing.assert_allclose(np.take_along_axis(true, nearest, axis=1), np.sort(true)[:, :15], rtol=1e-12)
+    assert sum(measured) < true.size / 10
