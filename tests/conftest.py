@@ -7,9 +7,11 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
 from ebbline.models.jobs import boosted_trees_churn
+from ebbline.operators.frames import small_frame
 from ebbline.plans.learning import MODEL
 from ebbline.plans.workspace import Workspace
 from ebbline.session import local_session
@@ -74,6 +76,17 @@ def odd_model(spark, odd_data):
     return SimpleNamespace(scores=scores, folder=urlparse(Workspace(spark, odd_data).root.path_of(MODEL)).path)
 
 
+@pytest.fixture(scope="session")
+def noisy_clients(spark):
+    """Made-up clients with numbers, a frequent value, a constant and indicators, whose churn is partly chance."""
+    chance, size = np.random.default_rng(3), 4000
+    numbers, flags = chance.normal(size=(size, 3)), chance.random((size, 12)) < 0.3
+    vectors = np.column_stack([numbers, np.maximum(chance.normal(size=size), 0), np.ones(size), flags])
+    churn = numbers[:, 0] + numbers[:, 1] * vectors[:, 3] + flags[:, -1] + chance.normal(scale=1.5, size=size) > 0.4
+    rows = [(f"C{n:04d}", int(churn[n]), n % 5, vectors[n].tolist()) for n in range(size)]
+    return small_frame(spark, rows, "customer_no string, churn int, fold int, features array<double>")
+
+
 @pytest.fixture(scope="session")
 def published(spark):
     """Finds what a job last published under a name, when no workspace is configured."""
