@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbline.plans import tables
 from ebbline.plans.workspace import Workspace
 from ebbline.profiling import closures, columns, numbers, sketches
+from ebbline.session import WIDE_ROW_OPTIONS, default_options, materialise
 from ebbline.settings import Settings
 
 
@@ -26,7 +27,9 @@ def missing_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count exact repeats and repeated customer-account pairs."""
-    return columns.repeats(_raw(spark, data_dir))
+    workspace = Workspace(spark, data_dir)
+    with default_options(spark, WIDE_ROW_OPTIONS | tables.task_options(workspace)):
+        return materialise(columns.repeats(tables.raw_rows(workspace)))
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:

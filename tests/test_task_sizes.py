@@ -8,6 +8,8 @@ from ebbline.operators.grouping import per_distinct_row
 from ebbline.plans import tables
 from ebbline.plans.workspace import Workspace
 from ebbline.preparation import cleaning
+from ebbline.profiling import columns
+from ebbline.profiling.jobs import duplicate_report
 from tests.extracts import event, write_folder
 
 SCAN_TASKS = "spark.sql.files.minPartitionNum"
@@ -59,3 +61,8 @@ def test_rows_that_travel_as_one_text_come_back_byte_for_byte(spark):
     rows = spark.range(2).selectExpr(f"explode({values}) a").selectExpr("a", f"explode({values}) b")
     found = per_distinct_row(rows, ["a", "b"], count=F.count("*")).selectExpr("hex(a)", "hex(b)", "count").collect()
     assert len(found) == 81 and set(found) == set(rows.groupBy(F.hex("a"), F.hex("b")).count().collect())
+
+
+def test_the_tasks_that_count_repeats_grow_in_number_with_the_extract(spark, twelve_tasks, tasks_during):
+    seen = tasks_during(columns, "repeats")
+    assert duplicate_report(spark, twelve_tasks).first().row_count == 60 and seen == [["12", "12"]]
