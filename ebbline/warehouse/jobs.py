@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbline.operators.frames import small_frame
 from ebbline.plans import tables
 from ebbline.plans.workspace import Workspace
-from ebbline.session import materialise, run_together
+from ebbline.session import default_options, materialise, run_together
 from ebbline.sources.folder import Folder
 from ebbline.warehouse import codes, dimensions, entities, integrity, load
 from ebbline.warehouse.database import copy_to_database
@@ -42,7 +42,8 @@ def reload_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     workspace = Workspace(spark, data_dir)
     warehouse = Folder(spark, warehouse_dir) if warehouse_dir else workspace.root / tables.WAREHOUSE
     version = workspace.version(tables.STAR_INPUTS)
-    load.require_loaded(load.load_star(tables.star_builder(workspace), warehouse, version))
+    with default_options(spark, tables.task_options(workspace)):
+        load.require_loaded(load.load_star(tables.star_builder(workspace), warehouse, version))
     return load.read_star(warehouse).events()
 
 
