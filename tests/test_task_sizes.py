@@ -11,7 +11,7 @@ from ebbline.preparation import cleaning
 from ebbline.profiling import columns
 from ebbline.profiling.jobs import duplicate_report
 from ebbline.warehouse import build
-from ebbline.warehouse.jobs import reload_warehouse
+from ebbline.warehouse.jobs import fact_account_event, reload_warehouse
 from tests.extracts import event, write_folder
 
 SCAN_TASKS = "spark.sql.files.minPartitionNum"
@@ -70,7 +70,7 @@ def test_the_tasks_that_count_repeats_grow_in_number_with_the_extract(spark, twe
     assert duplicate_report(spark, twelve_tasks).first().row_count == 60 and seen == [["12", "12"]]
 
 
-@pytest.mark.parametrize("job", [reload_warehouse], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [reload_warehouse, fact_account_event], ids=lambda job: job.__name__)
 def test_the_tasks_that_build_the_fact_grow_in_number_with_the_extract(spark, twelve_tasks, tasks_during, job):
     seen = tasks_during(build, "build_fact")
     assert job(spark, twelve_tasks).count() == 60 and seen == [["12", "12"]]
