@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from ebbline.plans import learning
 from ebbline.plans.workspace import Workspace
+from ebbline.session import WIDE_ROW_OPTIONS, bounded_task_options, default_options
 from ebbline.sources.schemas import FIELDS
 from ebbline.streaming import events, requests
 from ebbline.streaming.tables import BatchedTable, keep_merged, run
@@ -22,7 +23,9 @@ def stream_ingest_events(spark: SparkSession, data_dir: str, every: str | None =
     """Land the extract as it arrives, without rows that lack an account and with repeats merged across batches."""
     workspace = Workspace(spark, data_dir)
     landing = events.landing_rows(workspace.inputs.stream("account_events"))
-    return keep_merged(landing, FIELDS, events.merge_repeats, workspace.outputs / "landed_events", every)
+    backlog = workspace.inputs.table("account_events").count()
+    with default_options(spark, WIDE_ROW_OPTIONS | bounded_task_options(spark, backlog)):
+        return keep_merged(landing, FIELDS, events.merge_repeats, workspace.outputs / "landed_events", every)
 
 
 def stream_client_upsert(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:

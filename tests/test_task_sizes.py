@@ -10,6 +10,8 @@ from ebbline.plans.workspace import Workspace
 from ebbline.preparation import cleaning
 from ebbline.profiling import columns
 from ebbline.profiling.jobs import duplicate_report
+from ebbline.streaming import events
+from ebbline.streaming.jobs import stream_ingest_events
 from ebbline.warehouse import build
 from ebbline.warehouse.jobs import fact_account_event, reload_warehouse
 from tests.extracts import event, write_folder
@@ -74,3 +76,12 @@ def test_the_tasks_that_count_repeats_grow_in_number_with_the_extract(spark, twe
 def test_the_tasks_that_build_the_fact_grow_in_number_with_the_extract(spark, twelve_tasks, tasks_during, job):
     seen = tasks_during(build, "build_fact")
     assert job(spark, twelve_tasks).count() == 60 and seen == [["12", "12"]]
+
+
+def test_a_streams_first_batch_is_merged_once_into_as_many_buckets_as_it_needs(
+    spark, twelve_tasks, tasks_during, workspace_dir, monkeypatch
+):
+    monkeypatch.setattr("ebbline.streaming.tables.ROWS_PER_TASK", 5)
+    seen = tasks_during(events, "merge_repeats")
+    assert stream_ingest_events(spark, twelve_tasks).count() == 60 and seen == [["12", "12"]]
+    assert 8 < len(list(workspace_dir.glob("outputs/landed_events/table/bucket=*"))) <= 12
