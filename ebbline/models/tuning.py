@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.features.oversampling import oversample
-from ebbline.models.families import BoostedTrees
+from ebbline.models.families import BoostedTrees, boost_together
 from ebbline.models.training import TrainingSet
 from ebbline.operators.sampling import FOLDS
 from ebbline.session import run_together
@@ -46,17 +45,18 @@ def cross_validate(
     """Each setting on each fold's real clients, fitted on the other folds as oversampled from those alone."""
 
     def training_set(fold: int) -> TrainingSet:
-        return TrainingSet.of(oversample(train.where(F.col("fold") != fold), "features", seed), "features")
+        return TrainingSet.in_place(oversample(train.where(F.col("fold") != fold), "features", seed), "features")
 
     def validate(setting: BoostedTrees, fold: int) -> Confusion:
-        model = setting.fit(training_sets[fold], seed)
+        model = models[setting, fold]
         predicted, churned = F.col("score") >= model.cut, F.col("churn") == 1
         cells = predicted & churned, predicted & ~churned, ~predicted & churned, ~predicted & ~churned
         return Confusion(*model.score(train.where(F.col("fold") == fold)).agg(*map(F.count_if, cells)).first())
 
     spark, folds = train.sparkSession, range(FOLDS)
     training_sets = run_together(spark, {fold: partial(training_set, fold) for fold in folds})
-    found = run_together(spark, {trial: partial(validate, *trial) for trial in product(settings, folds)})
+    models = boost_together(settings, list(training_sets.values()), seed)
+    found = run_together(spark, {trial: partial(validate, *trial) for trial in models})
     return {setting: [found[setting, fold] for fold in folds] for setting in settings}
 
 
