@@ -1,7 +1,10 @@
 """How much the jobs shuffle and store."""
 
+from ebbline.plans import tables
+from ebbline.plans.workspace import Workspace
 from ebbline.preparation import cleaning
 from ebbline.settings import Settings
+from ebbline.warehouse.fact import build_fact
 from tests.extracts import event, write_folder
 
 
@@ -10,3 +13,11 @@ def test_cleaning_leaves_the_rows_of_one_product_together(spark, tmp_path):
     raw = spark.read.parquet(f"{write_folder(tmp_path, account_events=rows)}/account_events.parquet")
     parts = cleaning.distinct_typed_rows(raw, Settings()).select("product").rdd.glom().collect()
     assert sum(map(len, parts)) == 140 and all(part == sorted(part) for part in parts)
+
+
+def test_the_events_carry_no_needless_column_on_their_way_into_the_fact(spark, odd_data):
+    workspace = Workspace(spark, odd_data)
+    builder, star = tables.star_builder(workspace), tables.star(workspace)
+    assert not {"last_review_date", "next__review_date", "account_status"} & set(builder._keyed_events.columns)
+    fact = build_fact(builder._keyed_events.drop("row_no"), builder.clients, star.tables, workspace.settings.as_of)
+    assert set(fact.collect()) == set(star.fact.collect())
