@@ -18,6 +18,11 @@ from ebbline.plans.workspace import Workspace
 from ebbline.session import materialise
 
 
+def _client_labels(workspace: Workspace) -> DataFrame:
+    with tables.bounded_tasks(workspace):
+        return materialise(client_churn(tables.labelled_events(workspace)))
+
+
 def client_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export one row per client as CSV, from the warehouse, which is loaded first if it is unavailable."""
     workspace = Workspace(spark, data_dir)
@@ -54,14 +59,14 @@ def feature_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the clients 80/20 into train and test sets with the same churn share, as the models do."""
     workspace = Workspace(spark, data_dir)
-    labels = materialise(client_churn(tables.labelled_events(workspace)))
+    labels = _client_labels(workspace)
     return with_split(labels, "customer_no", "churn", workspace.settings.seed).drop("fold")
 
 
 def stratified_sample(spark: SparkSession, data_dir: str, size: int = 10_000) -> DataFrame:
     """Mark a repeatable sample of exactly ``size`` clients that keeps the churn share."""
     workspace = Workspace(spark, data_dir)
-    labels = materialise(client_churn(tables.labelled_events(workspace)))
+    labels = _client_labels(workspace)
     return with_sample(labels, "customer_no", "churn", size, workspace.settings.seed)
 
 

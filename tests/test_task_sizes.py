@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbline import session
+from ebbline.features import jobs as feature_jobs
 from ebbline.operators.grouping import per_distinct_row
 from ebbline.plans import tables
 from ebbline.plans.workspace import Workspace
@@ -85,3 +86,8 @@ def test_a_streams_first_batch_is_merged_once_into_as_many_buckets_as_it_needs(
     seen = tasks_during(events, "merge_repeats")
     assert stream_ingest_events(spark, twelve_tasks).count() == 60 and seen == [["12", "12"]]
     assert 8 < len(list(workspace_dir.glob("outputs/landed_events/table/bucket=*"))) <= 12
+
+
+def test_the_tasks_that_label_clients_grow_in_number_with_the_extract(spark, twelve_tasks, tasks_during):
+    seen = tasks_during(feature_jobs, "materialise")
+    assert feature_jobs.stratified_sample(spark, twelve_tasks).count() == 1 and seen == [["12", "12"]]
