@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from ebbline import session
 from ebbline.features import jobs as feature_jobs
+from ebbline.kpi import dashboard
+from ebbline.kpi import jobs as kpi_jobs
 from ebbline.operators.grouping import per_distinct_row
 from ebbline.plans import tables
 from ebbline.plans.workspace import Workspace
@@ -91,3 +93,8 @@ def test_a_streams_first_batch_is_merged_once_into_as_many_buckets_as_it_needs(
 def test_the_tasks_that_label_clients_grow_in_number_with_the_extract(spark, twelve_tasks, tasks_during):
     seen = tasks_during(feature_jobs, "materialise")
     assert feature_jobs.stratified_sample(spark, twelve_tasks).count() == 1 and seen == [["12", "12"]]
+
+
+def test_the_tasks_that_count_balances_grow_in_number_with_the_extract(spark, twelve_tasks, tasks_during):
+    seen = tasks_during(dashboard, "exact_quantiles")
+    assert kpi_jobs.dashboard_filtered_panels(spark, twelve_tasks, (), (), ()).count() and seen == [["12", "12"]]
