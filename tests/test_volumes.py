@@ -1,5 +1,7 @@
 """How much the jobs shuffle and store."""
 
+from ebbline.features import oversampling
+from ebbline.operators.ranking import with_position
 from ebbline.plans import tables
 from ebbline.plans.workspace import Workspace
 from ebbline.preparation import cleaning
@@ -21,3 +23,15 @@ def test_the_events_carry_no_needless_column_on_their_way_into_the_fact(spark, o
     assert not {"last_review_date", "next__review_date", "account_status"} & set(builder._keyed_events.columns)
     fact = build_fact(builder._keyed_events.drop("row_no"), builder.clients, star.tables, workspace.settings.as_of)
     assert set(fact.collect()) == set(star.fact.collect())
+
+
+def test_oversampling_numbers_the_clients_without_their_vectors(noisy_clients, monkeypatch):
+    numbered = []
+
+    def watched(rows, *arguments):
+        numbered.append(rows.columns)
+        return with_position(rows, *arguments)
+
+    monkeypatch.setattr(oversampling, "with_position", watched)
+    sizes = dict(oversampling.oversample(noisy_clients, "features", 42).groupBy("churn").count().collect())
+    assert numbered == [["customer_no"]] and sizes[0] == sizes[1]
