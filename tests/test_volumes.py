@@ -1,11 +1,14 @@
 """How much the jobs shuffle and store."""
 
+import pyarrow.parquet as pq
+
 from ebbline.features import oversampling
 from ebbline.operators.ranking import with_position
 from ebbline.plans import tables
 from ebbline.plans.workspace import Workspace
 from ebbline.preparation import cleaning
 from ebbline.settings import Settings
+from ebbline.sources.folder import Folder
 from ebbline.warehouse.fact import build_fact
 from tests.extracts import event, write_folder
 
@@ -35,3 +38,9 @@ def test_oversampling_numbers_the_clients_without_their_vectors(noisy_clients, m
     monkeypatch.setattr(oversampling, "with_position", watched)
     sizes = dict(oversampling.oversample(noisy_clients, "features", 42).groupBy("churn").count().collect())
     assert numbered == [["customer_no"]] and sizes[0] == sizes[1]
+
+
+def test_tables_are_stored_with_zstandard(spark, tmp_path):
+    Folder(spark, str(tmp_path)).write_table("numbers", spark.range(100).coalesce(1))
+    (file,) = tmp_path.glob("numbers/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
