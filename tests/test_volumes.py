@@ -1,12 +1,15 @@
 """How much the jobs shuffle and store."""
 
+import re
+
 import pyarrow.parquet as pq
 
-from ebbline.features import oversampling
+from ebbline.features import clients, oversampling
 from ebbline.operators.ranking import with_position
 from ebbline.plans import tables
 from ebbline.plans.workspace import Workspace
 from ebbline.preparation import cleaning
+from ebbline.session import materialise
 from ebbline.settings import Settings
 from ebbline.sources.folder import Folder
 from ebbline.warehouse.fact import build_fact
@@ -44,3 +47,14 @@ def test_tables_are_stored_with_zstandard(spark, tmp_path):
     Folder(spark, str(tmp_path)).write_table("numbers", spark.range(100).coalesce(1))
     (file,) = tmp_path.glob("numbers/*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_the_sums_of_a_client_are_shuffled_once(spark, odd_data, monkeypatch, capsys):
+    workspace = Workspace(spark, odd_data)
+    monkeypatch.setattr(clients, "materialise", lambda rows: rows.explain("formatted") or materialise(rows))
+    sources = tables.clean_events, tables.unstable_accounts, tables.clients
+    table = clients.from_events(*(source(workspace) for source in sources))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert sum("sum#" in columns for columns in shuffled) == 1
+    table.explain()
+    assert "Exchange" not in capsys.readouterr().out
