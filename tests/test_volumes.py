@@ -2,9 +2,11 @@
 
 import re
 
+import numpy as np
 import pyarrow.parquet as pq
 
 from ebbline.features import clients, oversampling
+from ebbline.models import support_vectors
 from ebbline.operators.ranking import with_position
 from ebbline.plans import tables
 from ebbline.plans.workspace import Workspace
@@ -58,3 +60,16 @@ def test_the_sums_of_a_client_are_shuffled_once(spark, odd_data, monkeypatch, ca
     assert sum("sum#" in columns for columns in shuffled) == 1
     table.explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_support_vector_passes_read_an_indicator_as_one_bit_and_lose_nothing():
+    chance = np.random.default_rng(5)
+    indicators = np.where(chance.random((1001, 30)) < 0.2, 1.9, -0.4)
+    features = np.column_stack([chance.normal(size=(1001, 2)), indicators, np.zeros(1001), np.arange(1001) % 3])
+    labels = chance.integers(2, size=1001)
+    block = support_vectors._packed(labels, features)
+    assert len(block["flags"]) + len(block["numbers"]) < features.nbytes / 9
+    expected = np.insert(features, 0, 1, axis=1) * (2 * labels[:, None] - 1)
+    np.testing.assert_array_equal(support_vectors._signed(**block), expected)
+    lone = support_vectors._packed(labels[:1], features[:1])
+    np.testing.assert_array_equal(support_vectors._signed(**lone), expected[:1])
