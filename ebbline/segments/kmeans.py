@@ -16,11 +16,13 @@ SEGMENTS = 4
 # attempt samples for longer.
 _SEEDING_STEPS = (2, 8, 32)
 
+_FIRST_LOOK_PER_CLUSTER = 100
+
 
 def with_cluster(points: DataFrame, clusters: int, seed: int, name: str, iterations: int = 50) -> DataFrame:
     """Add each client's k-means cluster, from 0. Equal points share a cluster."""
     train = TrainingSet.of(points, "point")
-    possible = points.select("point").distinct().limit(clusters).count()
+    possible = _distinct_points(points, clusters)
     # Spark's default solver fails if the seeding finds fewer centres than clusters.
     estimator = KMeans(featuresCol=INPUT, predictionCol=name, k=clusters, maxIter=iterations, solver="row")
     for attempt, steps in enumerate(_SEEDING_STEPS):
@@ -30,6 +32,14 @@ def with_cluster(points: DataFrame, clusters: int, seed: int, name: str, iterati
     return model.transform(points.withColumn(INPUT, array_to_vector("point"))).drop(INPUT)
 
 
+def _distinct_points(points: DataFrame, at_most: int) -> int:
+    """How many different points there are, up to a limit. A few rows usually reach it, which spares shuffling all."""
+    vectors = points.select("point")
+    if vectors.limit(at_most * _FIRST_LOOK_PER_CLUSTER).distinct().count() >= at_most:
+        return at_most
+    return vectors.distinct().limit(at_most).count()
+
+
 def with_distance_to_centre(segmented: DataFrame) -> DataFrame:
     """Add the size of each client's ``segment`` and their ``distance`` from its centre."""
     centres = segmented.groupBy("segment").agg(F.count("*").alias("segment_size"), mean_point().alias("centre"))

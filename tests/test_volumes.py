@@ -11,6 +11,7 @@ from ebbline.operators.ranking import with_position
 from ebbline.plans import tables
 from ebbline.plans.workspace import Workspace
 from ebbline.preparation import cleaning
+from ebbline.segments import kmeans
 from ebbline.session import materialise
 from ebbline.settings import Settings
 from ebbline.sources.folder import Folder
@@ -73,3 +74,10 @@ def test_support_vector_passes_read_an_indicator_as_one_bit_and_lose_nothing():
     np.testing.assert_array_equal(support_vectors._signed(**block), expected)
     lone = support_vectors._packed(labels[:1], features[:1])
     np.testing.assert_array_equal(support_vectors._signed(**lone), expected[:1])
+
+
+def test_all_points_are_compared_only_if_the_first_ones_are_too_alike(spark):
+    numbers = spark.range(0, 50_000, 1, 1)
+    varied = numbers.selectExpr("array(if(id < 40000, double(id), raise_error('read too far'))) point")
+    assert kmeans._distinct_points(varied, 4) == 4
+    assert kmeans._distinct_points(numbers.selectExpr("array(double(id div 20000)) point"), 4) == 3
