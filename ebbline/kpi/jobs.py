@@ -15,6 +15,7 @@ from ebbline.kpi.dashboard import USUAL_SCORES, USUAL_SEGMENTS, ClientFilters, p
 from ebbline.kpi.reporting import churn_by
 from ebbline.plans import tables
 from ebbline.plans.workspace import Workspace
+from ebbline.session import materialise
 from ebbline.warehouse.codes import industry_labels
 
 
@@ -135,7 +136,8 @@ def event_risk_scores(spark: SparkSession, data_dir: str, **filters: Unpack[Clie
 
 def risk_category_exposure(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:
     """Size each risk category by events, clients and balance, to plan retention work."""
-    return risk.category_sizes(risk.with_risk_score(_events(spark, data_dir, filters)))
+    with tables.bounded_tasks(Workspace(spark, data_dir)):
+        return materialise(risk.category_sizes(risk.with_risk_score(_events(spark, data_dir, filters))))
 
 
 def risk_matrix(spark: SparkSession, data_dir: str, **filters: Unpack[ClientFilters]) -> DataFrame:

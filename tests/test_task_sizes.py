@@ -98,3 +98,8 @@ def test_the_tasks_that_label_clients_grow_in_number_with_the_extract(spark, twe
 def test_the_tasks_that_count_balances_grow_in_number_with_the_extract(spark, twelve_tasks, tasks_during):
     seen = tasks_during(dashboard, "exact_quantiles")
     assert kpi_jobs.dashboard_filtered_panels(spark, twelve_tasks, (), (), ()).count() and seen == [["12", "12"]]
+
+
+def test_the_tasks_that_count_clients_at_risk_grow_in_number_with_the_extract(spark, twelve_tasks, tasks_during):
+    seen = tasks_during(kpi_jobs, "materialise")
+    assert kpi_jobs.risk_category_exposure(spark, twelve_tasks).first().events == 60 and seen == [["12", "12"]]
