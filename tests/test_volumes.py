@@ -81,3 +81,9 @@ def test_all_points_are_compared_only_if_the_first_ones_are_too_alike(spark):
     varied = numbers.selectExpr("array(if(id < 40000, double(id), raise_error('read too far'))) point")
     assert kmeans._distinct_points(varied, 4) == 4
     assert kmeans._distinct_points(numbers.selectExpr("array(double(id div 20000)) point"), 4) == 3
+
+
+def test_accounts_are_numbered_without_their_owners(spark, odd_data, capsys):
+    tables.star_builder(Workspace(spark, odd_data)).dimension("dim_account").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not any("customer_no" in columns for columns in shuffled)
