@@ -127,7 +127,9 @@ def closure_reason_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each account once as churned or not, and flag those whose events disagree."""
-    return entities.account_labels(tables.repaired_events(Workspace(spark, data_dir)))
+    workspace = Workspace(spark, data_dir)
+    with tables.bounded_tasks(workspace):
+        return materialise(entities.account_labels(tables.repaired_events(workspace)))
 
 
 def client_profile_bands(spark: SparkSession, data_dir: str) -> DataFrame:

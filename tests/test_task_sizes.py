@@ -16,6 +16,7 @@ from ebbline.profiling.jobs import duplicate_report
 from ebbline.streaming import events
 from ebbline.streaming.jobs import stream_ingest_events
 from ebbline.warehouse import build
+from ebbline.warehouse import jobs as warehouse_jobs
 from ebbline.warehouse.jobs import fact_account_event, reload_warehouse
 from tests.extracts import event, write_folder
 
@@ -103,3 +104,8 @@ def test_the_tasks_that_count_balances_grow_in_number_with_the_extract(spark, tw
 def test_the_tasks_that_count_clients_at_risk_grow_in_number_with_the_extract(spark, twelve_tasks, tasks_during):
     seen = tasks_during(kpi_jobs, "materialise")
     assert kpi_jobs.risk_category_exposure(spark, twelve_tasks).first().events == 60 and seen == [["12", "12"]]
+
+
+def test_the_tasks_that_label_accounts_grow_in_number_with_the_extract(spark, twelve_tasks, tasks_during):
+    seen = tasks_during(warehouse_jobs, "materialise")
+    assert warehouse_jobs.account_churn_labels(spark, twelve_tasks).count() == 60 and seen == [["12", "12"]]
