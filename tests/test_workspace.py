@@ -11,7 +11,8 @@ import pytest
 from ebbline import session
 from ebbline.errors import ConfigurationError
 from ebbline.models.jobs import boosted_trees_churn, score_clients
-from ebbline.plans import tables
+from ebbline.models.training import INPUT
+from ebbline.plans import learning, tables
 from ebbline.plans.workspace import Workspace
 from ebbline.settings import AS_OF_KEY
 from ebbline.streaming.jobs import stream_ingest_events
@@ -93,3 +94,11 @@ def test_default_options_leave_the_owners_choices_alone(spark):
     with session.default_options(spark, {"spark.sql.shuffle.partitions": "99", "spark.ebbline.seed": "7"}):
         assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.ebbline.seed")) == ("3", "7")
     assert spark.conf.get("spark.ebbline.seed", None) is None
+
+
+def test_the_retained_model_learns_from_the_same_vectors_without_storing_them(spark, odd_data, workspace_dir):
+    workspace = Workspace(spark, odd_data)
+    real = learning.balanced_set(workspace).rows.where("copy_no = 0").select("customer_no", INPUT).collect()
+    assert learning.scaling(workspace).means and not workspace.is_current("encoded_clients")
+    stored = learning.model_matrix(workspace).where("split = 'train'").select("customer_no", "features")
+    assert {client: list(vector) for client, vector in real} == dict(stored.collect())
