@@ -87,3 +87,16 @@ def test_accounts_are_numbered_without_their_owners(spark, odd_data, capsys):
     tables.star_builder(Workspace(spark, odd_data)).dimension("dim_account").explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
     assert shuffled and not any("customer_no" in columns for columns in shuffled)
+
+
+def test_oversampling_picks_out_the_smaller_class_once(noisy_clients, tmp_path, monkeypatch):
+    train = Folder(noisy_clients.sparkSession, str(tmp_path)).write_table("train", noisy_clients)
+    files, draw = [], oversampling._draw_parents
+
+    def watched(minority, *arguments):
+        files.append(minority.inputFiles())
+        return draw(minority, *arguments)
+
+    monkeypatch.setattr(oversampling, "_draw_parents", watched)
+    sizes = dict(oversampling.oversample(train, "features", 42).groupBy("churn").count().collect())
+    assert files == [[]] and sizes[0] == sizes[1]
