@@ -109,3 +109,11 @@ def test_the_tasks_that_count_clients_at_risk_grow_in_number_with_the_extract(sp
 def test_the_tasks_that_label_accounts_grow_in_number_with_the_extract(spark, twelve_tasks, tasks_during):
     seen = tasks_during(warehouse_jobs, "materialise")
     assert warehouse_jobs.account_churn_labels(spark, twelve_tasks).count() == 60 and seen == [["12", "12"]]
+
+
+def test_shuffled_rows_that_compress_well_are_not_merged_into_large_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100_000)
+    rows = spark.range(3_000_000).select(F.xxhash64("id").alias("key"))
+    with session.default_options(spark, session.bounded_task_options(spark, rows.count())):
+        tasks = rows.distinct().groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < 2.1 * session.ROWS_PER_TASK
